@@ -1,0 +1,108 @@
+"""The matrix arithmetic that the neighbour search runs inside its tasks.
+
+The module is shipped with each task, so executors do not need this package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Distances held at once by a task.
+_WORKING_SET = 2**21
+
+# Distances from a matrix product are slightly off. Comparisons allow this much, relative to the
+# squared lengths involved, and the few pairs that pass are then measured directly.
+_SLACK = 1e-11
+
+
+def nearest_centre(batch: pa.RecordBatch, centres: np.ndarray) -> pa.RecordBatch:
+    """Add each point's ``cell`` and its ``offset``, the distance from that cell's centre."""
+    points = _matrix(batch["features"])
+    cells = np.concatenate([squared.argmin(axis=1) for _, squared, _ in _blocks(points, centres)])
+    offsets = np.linalg.norm(points - centres[cells], axis=1)
+    return batch.append_column("cell", pa.array(cells, pa.int32())).append_column(
+        "offset", pa.array(offsets)
+    )
+
+
+def cells_in_reach(
+    batch: pa.RecordBatch, centres: np.ndarray, radii: np.ndarray, probes: int
+) -> pa.RecordBatch:
+    """Add ``cells``: the other cells that can hold a point within ``reach``, nearest first.
+
+    A cell is out of reach if its ball is, or if the plane that parts it from the query's own cell
+    is. Only the first ``probes`` cells are listed, unless the query still lacks neighbours.
+    """
+    points = _matrix(batch["features"])
+    homes, reaches = batch["cell"].to_numpy(), batch["reach"].to_numpy()
+    listed, counts = [], []
+    for rows, squared, slack in _blocks(points, centres):
+        home, reach = homes[rows, None], reaches[rows, None]
+        lead = squared - np.take_along_axis(squared, home, axis=1) - 2 * slack
+        between, between_slack = _squared_distances(centres[homes[rows]], centres)
+        to_plane = lead / (2 * np.sqrt(between + between_slack))
+        to_ball = np.sqrt(np.maximum(squared - slack, 0)) - radii
+        possible = (np.maximum(to_plane, to_ball) <= reach) & (np.arange(len(centres)) != home)
+        order = squared.argsort(axis=1)
+        chosen = np.take_along_axis(possible, order, axis=1)
+        chosen &= (chosen.cumsum(axis=1) <= probes) | np.isinf(reach)
+        listed.append(order[chosen])
+        counts.append(chosen.sum(axis=1))
+    starts = pa.array(np.concatenate([[0], *counts]).cumsum(), pa.int32())
+    cells = pa.ListArray.from_arrays(starts, pa.array(np.concatenate(listed), pa.int32()))
+    return batch.append_column("cells", cells)
+
+
+def search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """For each query, its ``k`` nearest members within ``reach``. Ties go to the smaller id."""
+    members = members.sort_by("neighbour_id")
+    query, member, distance = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
+    if queries.num_rows and members.num_rows:
+        points, others = _matrix(queries["features"]), _matrix(members["neighbour_features"])
+        reaches = queries["reach"].to_numpy()
+        ids, other_ids = queries["account_id"].to_numpy(), members["neighbour_id"].to_numpy()
+        for rows, squared, slack in _blocks(points, others):
+            limit = reaches[rows, None] ** 2
+            if len(others) > k:
+                # One more than k, because a query may find itself.
+                limit = np.minimum(limit, np.partition(squared + slack, k, axis=1)[:, k, None])
+            i, j = np.nonzero(squared - slack <= limit)
+            i += rows.start
+            i, j = i[ids[i] != other_ids[j]], j[ids[i] != other_ids[j]]
+            exact = np.linalg.norm(points[i] - others[j], axis=1)
+            order = np.lexsort((j, exact, i))
+            best = order[np.arange(len(i)) - np.searchsorted(i, i) < k]
+            query.append(i[best])
+            member.append(j[best])
+            distance.append(exact[best])
+    return (
+        queries.select(["account_id", "probe"])
+        .take(np.concatenate(query))
+        .append_column("neighbour_id", members["neighbour_id"].take(np.concatenate(member)))
+        .append_column("distance", pa.array(np.concatenate(distance)))
+    )
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _squared_distances(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    lengths = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1)
+    return lengths - 2 * (a @ b.T), _SLACK * lengths + np.finfo(float).tiny
+
+
+def _blocks(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    step = max(1, _WORKING_SET // len(b))
+    for start in range(0, len(a), step):
+        rows = slice(start, start + step)
+        yield rows, *_squared_distances(a[rows], b)
