@@ -34,12 +34,14 @@ class Forest:
     neighbour_recall: float | None = None
 
     def classifier(self) -> RandomForestClassifier:
-        # MLlib bounds the rows of each child rather than those of the node that splits.
+        # MLlib bounds the rows of each child rather than those of the node that splits. Caching
+        # node ids saves sending the whole growing forest to every task at every level.
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.effective().depth,
             minInstancesPerNode=max(1, self.min_split_rows // 2),
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
             seed=self.seed,
         )
 
@@ -113,6 +115,17 @@ def grid(family: type[Settings], **choices: Sequence) -> tuple[Settings, ...]:
     return tuple(family(**dict(zip(choices, values, strict=True))) for values in combinations)
 
 
+def with_neighbour_recall(grids: Grids, recall: float | None) -> Grids:
+    """The same grids with every forest oversampling at this recall; None is the exact search."""
+    return {
+        name: [
+            replace(settings, neighbour_recall=recall) if isinstance(settings, Forest) else settings
+            for settings in candidates
+        ]
+        for name, candidates in grids.items()
+    }
+
+
 FULL_GRIDS: Grids = {
     "forest": grid(Forest, trees=[100, 200], depth=[None, 15, 20], min_split_rows=[2, 5]),
     "boosted": grid(
@@ -133,9 +146,9 @@ FULL_GRIDS: Grids = {
 
 # Two small candidates a family: the same workflow at a small fraction of the cost.
 QUICK_GRIDS: Grids = {
-    "forest": grid(Forest, trees=[30], depth=[6, 9]),
+    "forest": grid(Forest, trees=[20], depth=[5, 8]),
     "boosted": grid(
-        Boosted, trees=[15], depth=[3], learning_rate=[0.3], weight_positives=[False, True]
+        Boosted, trees=[10], depth=[3], learning_rate=[0.3], weight_positives=[False, True]
     ),
-    "balanced": grid(BalancedBoosted, trees=[15], learning_rate=[0.3], max_leaves=[4, 8]),
+    "balanced": grid(BalancedBoosted, trees=[10], learning_rate=[0.3], max_leaves=[4, 8]),
 }

@@ -19,7 +19,7 @@ from ledger_risk.runtime import materialize
 Classifier = GBTClassificationModel | RandomForestClassificationModel
 
 # Every level of every tree is a job over all partitions, so small ones cost more than they gain.
-_LEAST_PARTITION_ROWS = 10_000
+_LEAST_PARTITION_ROWS = 3_000
 _MOST_PARTITION_ROWS = 250_000
 
 # Declares two classes even if a fit sees only one, so that there is always a fraud probability.
@@ -44,7 +44,7 @@ class FitRows:
             raise ValueError("There are no labelled train accounts to fit a model on.")
         cores = rows.sparkSession.sparkContext.defaultParallelism
         partitions = max(
-            min(math.ceil(size / _LEAST_PARTITION_ROWS), cores),
+            min(size // _LEAST_PARTITION_ROWS, cores),
             math.ceil(size / _MOST_PARTITION_ROWS),
         )
         arranged = rows.repartition(partitions, *identity).sortWithinPartitions(*identity)
