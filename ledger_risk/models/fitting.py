@@ -66,6 +66,10 @@ def fit(settings: Settings, data: FitRows, train_counts: ClassCounts) -> Classif
         weight_by_label(settings.class_weights(data.counts, train_counts)).alias("weight"),
     )
     model = settings.classifier().setWeightCol("weight").fit(examples)
+    if isinstance(model, RandomForestClassificationModel):
+        # A forest's training summary holds the session and would travel to every scoring task.
+        # That fails outright once the session has used an Observation.
+        model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
     return model.setFeaturesCol("_vector").setRawPredictionCol("").setPredictionCol("")
 
 

@@ -90,11 +90,14 @@ def pr_curve(counts: DataFrame) -> DataFrame:
 
 
 def roc_curve(counts: DataFrame) -> DataFrame:
-    """The ROC curve from the origin, without inner points that lie between two equal steps."""
+    """The ROC curve from the origin, without inner points that lie between two equal steps.
+
+    The rate of an absent class is null throughout.
+    """
     corners = counts.where("flagged = positives + negatives OR NOT repeats_step").selectExpr(
         "*", "try_divide(fp, fp + tn) AS fpr", "try_divide(tp, tp + fn) AS tpr"
     )
-    return _with_start(corners, {"fpr": "0D", "tpr": "0D"})
+    return _with_start(corners, {"fpr": "0 * fpr", "tpr": "0 * tpr"})
 
 
 def evaluate_at(

@@ -129,8 +129,7 @@ class SlicedGroups:
         )
         across = _window(self.keys, [_SLICE])
         carried = slices.selectExpr(
-            *self.keys,
-            _SLICE,
+            *(f"{name} AS _carried_{name}" for name in (*self.keys, _SLICE)),
             *(f"sum({name}) OVER ({across} {_BEFORE}) AS _carried_{name}" for name in running),
             *(f"sum({name}) OVER ({across} {_ALL}) AS _carried_{name}" for name in totals),
             *(f"lag({name}) OVER ({across}) AS _carried_{name}" for name in previous),
@@ -140,7 +139,8 @@ class SlicedGroups:
             **{n: f"coalesce(_carried_{n}, {n})" for n in totals},
             **{n: f"IF(_opens_slice, _carried_{n}, {n})" for n in previous},
         }
-        return within_slice.join(F.broadcast(carried), [*self.keys, _SLICE], "left").selectExpr(
+        same_slice = " AND ".join(f"{name} <=> _carried_{name}" for name in (*self.keys, _SLICE))
+        return within_slice.join(F.broadcast(carried), F.expr(same_slice), "left").selectExpr(
             *(f"{corrected.get(name, name)} AS {name}" for name in within_slice.columns)
         )
 

@@ -8,6 +8,8 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from ledger_risk.domain import MODEL_NAMES
 from ledger_risk.models import search
@@ -128,6 +130,13 @@ def test_a_tiny_class_gets_the_first_candidate_untuned(spark, first, positives):
     assert all(0 <= row.score <= 1 for row in with_scores(train, {"score": tuned.model}).collect())
 
 
+def test_a_forest_scores_in_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    train = made_up_train(spark, 8, 8)
+    model = search.TrainingData(train).fit(SMALL_FOREST)
+    assert len(with_scores(train.repartition(2), {"score": model}).collect()) == 16
+
+
 def test_training_without_labels_is_an_error(spark):
     with pytest.raises(ValueError, match="no labelled train accounts"):
         search.TrainingData(made_up_train(spark, 0, 0))
