@@ -48,17 +48,6 @@ def soft_vote(scores: Sequence[Column]) -> Column:
     return nan_to_null(reduce(operator.add, scores) / len(scores))
 
 
-def count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many entries of a sorted array of up to ``length`` are <= ``value``, by bisection."""
-    steps = [str(2**power) for power in reversed(range(max(length, 1).bit_length()))]
-
-    def advance(count: Column, step: Column) -> Column:
-        further = count + step
-        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(count)
-
-    return F.aggregate(F.expr(f"array({', '.join(steps)})"), F.lit(0), advance)
-
-
 def sql_text(value: str) -> str:
     """``value`` as a Spark SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

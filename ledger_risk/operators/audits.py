@@ -17,7 +17,6 @@ from ledger_risk.domain import (
     MONEY_TOLERANCE,
     OUTGOING_ACTIONS,
     TEST,
-    TIME_ORDER,
 )
 from ledger_risk.functions.values import counterparty_type, sql_texts
 from ledger_risk.operators.profiles import per_account
@@ -141,7 +140,7 @@ def balance_audit(txns: DataFrame) -> DataFrame:
              WHEN txn_action = 'CASH_IN' THEN old_balance + amount
              WHEN txn_action IN ({sql_texts(OUTGOING_ACTIONS)}) THEN old_balance - amount END"""
     return per_account(
-        with_history(slice_accounts(account_rows(txns), TIME_ORDER)),
+        with_history(slice_accounts(account_rows(txns))),
         {
             "txn_count": "count(*)",
             "wrong_sums": f"count_if(abs(new_balance - {expected_balance}) > {MONEY_TOLERANCE}D)",

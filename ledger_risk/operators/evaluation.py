@@ -7,14 +7,16 @@ is flagged when its score reaches the threshold, and F1 always means that of the
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.domain import DEFAULT_THRESHOLD, EPSILON
-from ledger_risk.functions.values import count_at_most, sql_texts
-from ledger_risk.operators.slicing import scan_in_order
+from ledger_risk.functions.values import sql_texts
+from ledger_risk.operators.slicing import scan_in_order, with_bucket
 from ledger_risk.runtime import materialize
 
 CELLS = ("tp", "fp", "fn", "tn")
@@ -50,7 +52,7 @@ def threshold_counts(scores: DataFrame) -> DataFrame:
     ``precision_rate``, ``recall_rate`` and ``f1`` describe flagging from it upwards.
     ``repeats_step`` tells whether the next lower score is held by as many of each class.
     """
-    return _sweep(_count_classes(scores, F.col("score").alias("threshold")))
+    return _sweep(_count_classes(scores, "score"))
 
 
 def approx_threshold_counts(scores: DataFrame, quantiles: int = 2000) -> DataFrame:
@@ -61,22 +63,23 @@ def approx_threshold_counts(scores: DataFrame, quantiles: int = 2000) -> DataFra
     The counts at each threshold are exact, and only sketches and bin counts are shuffled.
     """
     scores = materialize(scores)
-    ranks = ", ".join(f"{step / quantiles!r}D" for step in range(quantiles + 1))
+    ranks = f"from_json('{[step / quantiles for step in range(quantiles + 1)]}', 'array<double>')"
     sketched = (
         scores.where("fraudster = 1")
         .groupBy("model_name")
-        .agg(F.expr(f"percentile_approx(score, array({ranks}), {10 * quantiles}) AS edges"))
-        .selectExpr("model_name", "to_json(array_distinct(edges))")
+        .agg(F.expr(f"percentile_approx(score, {ranks}, {10 * quantiles})"))
         .collect()
     )
-    edges = F.expr("cast(array() AS array<double>)")
-    for name, listed in sketched:
-        own = F.from_json(F.lit(listed), "array<double>")
-        edges = F.when(F.col("model_name") == name, own).otherwise(edges)
-    binned = scores.withColumn("bin", count_at_most(edges, quantiles + 1, F.col("score")))
-    on_edge = F.get(edges, F.col("bin") - 1) == F.col("score")
-    lowest = F.min("score").alias("threshold")
-    return _sweep(_count_classes(binned, F.col("bin"), on_edge.alias("on_edge"), extra=[lowest]))
+    # A second edge just above each quantile gives tied scores a bin to themselves.
+    edges = {
+        (name, edge)
+        for name, found in sketched
+        for quantile in found
+        for edge in (quantile, math.nextafter(quantile, math.inf))
+    }
+    listed = [json.dumps({"model_name": name, "score": edge}) for name, edge in sorted(edges)]
+    binned = with_bucket(scores, "bin", "struct(model_name, score)", listed)
+    return _sweep(_count_classes(binned, "bin"))
 
 
 def f1_by_threshold(counts: DataFrame) -> DataFrame:
@@ -181,11 +184,11 @@ def classification_report(cells: DataFrame) -> DataFrame:
     )
 
 
-def _count_classes(scores: DataFrame, *bins: Column, extra: Sequence[Column] = ()) -> DataFrame:
-    return scores.groupBy("model_name", *bins).agg(
+def _count_classes(scores: DataFrame, step: str) -> DataFrame:
+    return scores.groupBy("model_name", step).agg(
+        F.expr("min(score) AS threshold"),
         F.expr("count_if(fraudster = 1) AS positives"),
         F.expr("count_if(fraudster != 1) AS negatives"),
-        *extra,
     )
 
 

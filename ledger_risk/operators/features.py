@@ -28,8 +28,8 @@ from ledger_risk.domain import (
 )
 from ledger_risk.functions.calendar import day_index
 from ledger_risk.operators import profiles, summary
-from ledger_risk.operators.profiles import AMOUNT_ORDER, Aggregates, per_account
-from ledger_risk.operators.slicing import SlicedGroups
+from ledger_risk.operators.profiles import Aggregates, per_account
+from ledger_risk.operators.slicing import SO_FAR, WHOLE_GROUP, SlicedGroups
 from ledger_risk.operators.transactions import (
     IS_TRANSFER,
     account_rows,
@@ -103,7 +103,7 @@ def _measure(
     row_count = None
     if latest_days is None:
         row_count, latest_days = measure_splits(txns)
-    accounts = slice_accounts(account_rows(txns), TIME_ORDER, AMOUNT_ORDER, row_count=row_count)
+    accounts = slice_accounts(account_rows(txns), row_count)
     rows = _with_marks(accounts, rules.round_unit)
     measured = per_account(
         rows.withColumn("is_recent", is_recent(latest_days, rules.recent_days)),
@@ -141,7 +141,7 @@ def _with_marks(accounts: SlicedGroups, round_unit: float) -> DataFrame:
     by_counterparty = accounts.window(["external_id", f"NOT {IS_TRANSFER}"])
 
     def place_since(opens: str) -> str:
-        opening_step = f"max(IF({opens}, step_no, NULL)) OVER ({by_time} ROWS UNBOUNDED PRECEDING)"
+        opening_step = f"max(IF({opens}, step_no, NULL)) OVER ({by_time} {SO_FAR})"
         return f"IF(txn_hour IS NOT NULL, step_no - {opening_step} + 1, NULL)"
 
     day, previous_day = day_index(F.col("txn_hour")), day_index(F.col("previous_hour"))
@@ -156,8 +156,7 @@ def _with_marks(accounts: SlicedGroups, round_unit: float) -> DataFrame:
         .selectExpr(
             "*",
             f"bigint(row_number() OVER ({by_amount})) AS amount_rank",
-            f"count(amount) OVER ({by_amount}"
-            " ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS known_amounts",
+            f"count(amount) OVER ({by_amount} {WHOLE_GROUP}) AS known_amounts",
             "external_id IS NOT NULL AND external_id IS DISTINCT FROM"
             f" lag(external_id) OVER ({by_counterparty}) AS opens_counterparty",
         )

@@ -86,10 +86,7 @@ def stratified_folds(labels: DataFrame, folds: int = FOLDS) -> DataFrame:
         passed = (f"int(class_rank > {end})" for end in accumulate(blocks))
         fold = F.when(F.col("fraudster") == label, F.expr(" + ".join(passed))).otherwise(fold)
         place += size
-    order = ("row_pos",)
-    ranked = slice_groups(labels, ["fraudster"], order, row_count=place).scan(
-        order, position="class_rank"
-    )
+    ranked = slice_groups(labels, ["fraudster"], place).scan(["row_pos"], position="class_rank")
     return ranked.select(*labels.columns, fold.alias("fold"))
 
 

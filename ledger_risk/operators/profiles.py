@@ -20,7 +20,6 @@ from ledger_risk.domain import (
     LONE_TRANSACTION_GAP_HOURS,
     NO_WITHDRAWALS,
     ROUND_UNIT,
-    TIME_ORDER,
     TIME_PERIODS,
 )
 from ledger_risk.functions.values import guarded_ratio, sql_text
@@ -38,8 +37,6 @@ from ledger_risk.operators.transactions import (
 
 Aggregates = Mapping[str, str]
 
-AMOUNT_ORDER = ("amount", "txn_seq")
-
 VOLUME = {"total_transactions": "count(*)"}
 
 # The one or two middle ranks of n amounts are those whose double lies between n and n + 2.
@@ -128,14 +125,13 @@ def per_account(rows: DataFrame, aggregates: Aggregates) -> DataFrame:
 
 def with_amount_ranks(accounts: SlicedGroups) -> DataFrame:
     """Rank each account's amounts, which gives exact medians without holding them in memory."""
-    return accounts.scan(
-        AMOUNT_ORDER, position="amount_rank", totals={"known_amounts": "int(amount IS NOT NULL)"}
-    )
+    known = {"known_amounts": "int(amount IS NOT NULL)"}
+    return accounts.scan(("amount", "txn_seq"), position="amount_rank", totals=known)
 
 
 def amount_profile(txns: DataFrame) -> DataFrame:
     """Count, mean, exact median, sample deviation and extremes of each account's amounts."""
-    ranked = with_amount_ranks(slice_accounts(account_rows(txns), AMOUNT_ORDER))
+    ranked = with_amount_ranks(slice_accounts(account_rows(txns)))
     return per_account(ranked, VOLUME | AMOUNTS)
 
 
@@ -226,7 +222,7 @@ def balance_profile(txns: DataFrame) -> DataFrame:
 
 def balance_velocity(txns: DataFrame) -> DataFrame:
     """Mean absolute change between consecutive balances; 0 if any balance is unknown."""
-    return per_account(with_history(slice_accounts(account_rows(txns), TIME_ORDER)), VELOCITY)
+    return per_account(with_history(slice_accounts(account_rows(txns))), VELOCITY)
 
 
 def ending_balance(txns: DataFrame, ties: Literal["last", "first"] = "last") -> DataFrame:

@@ -6,8 +6,9 @@ is windowed on its own, and a small table with one row per slice carries counts,
 values across the cuts. Ordinary groups stay whole, and without a large group the plan is a plain
 window.
 
-A sample only chooses where the cuts fall. Every row is processed, and any choice of cuts gives the
-same result. The input is read more than once, so pass a file scan or a computed table.
+As in Spark's own range partitioning, a sample only chooses where the cuts fall. Every row is
+processed, and any choice of cuts gives the same result. The input is read more than once, so pass
+a file scan or a stored table.
 """
 
 from __future__ import annotations
@@ -17,16 +18,20 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from ledger_risk.domain import SEED
-from ledger_risk.functions.values import count_at_most
+from ledger_risk.functions.values import sql_text
 from ledger_risk.runtime import int_setting
 
-Order = tuple[str, ...]
+Order = Sequence[str]
+Expressions = Mapping[str, str]
 
 LARGE_GROUP_SETTING = "spark.ledger_risk.largeGroupRows"
 
+SO_FAR = "ROWS UNBOUNDED PRECEDING"
+WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 _DEFAULT_LARGE_GROUP_ROWS = 50_000
 
 # However large a table is, it has about _MAX_LARGE_GROUPS * _SLICES_AT_LIMIT slices at most. That
@@ -40,26 +45,25 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class SlicedGroups:
-    """A table, its grouping keys, and where its large groups are cut in each order.
+    """A table, its grouping keys, and the groups that have more than about ``limit`` rows.
 
-    Orders are ascending with nulls last and should leave no ties within a group. Large groups are
-    known by a hash of their keys; a collision merely treats one more group as large.
+    Large groups are known by a hash of their keys; a collision merely slices one more group.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
-    large: tuple[int, ...]
-    cuts: Mapping[Order, Sequence[str]]
+    limit: int
+    large: tuple[int, ...] = ()
 
     def ordinary_rows(self) -> DataFrame:
         """The rows of the groups that fit one task."""
-        return self.rows.where(f"NOT {self._is_large(_group_hash(self.keys))}")
+        return self.rows.where(f"NOT {self._is_large}")
 
     def large_only(self) -> SlicedGroups:
-        """The same slicing without the ordinary groups."""
-        return replace(self, rows=self.rows.where(self._is_large(_group_hash(self.keys))))
+        """The same table without the ordinary groups."""
+        return replace(self, rows=self.rows.where(self._is_large))
 
-    def window(self, order: Sequence[str]) -> str:
+    def window(self, order: Order) -> str:
         """A SQL window over each slice of a scanned table. It needs no further shuffle."""
         return _window((*self.keys, _SLICE) if self.large else self.keys, order)
 
@@ -68,132 +72,129 @@ class SlicedGroups:
         order: Order,
         *,
         position: str | None = None,
-        running: Mapping[str, str] | None = None,
-        totals: Mapping[str, str] | None = None,
-        previous: Mapping[str, str] | None = None,
+        running: Expressions | None = None,
+        totals: Expressions | None = None,
+        previous: Expressions | None = None,
     ) -> DataFrame:
         """Walk each group in ``order`` and add the requested columns.
 
+        The order is ascending with nulls last, and should leave no ties within a group.
         ``position`` names a row number from 1. The mappings go from new names to SQL expressions:
         ``running`` sums up to and including the row, ``totals`` sums over the whole group, and
         ``previous`` takes the value of the row before.
         """
         running, totals, previous = running or {}, totals or {}, previous or {}
         window = self.window(order)
-        within_slice = (self._with_slice(order) if self.large else self.rows).selectExpr(
+        rows = self._with_slice(order) if self.large else self.rows
+        scanned = rows.selectExpr(
             "*",
             *([f"bigint(row_number() OVER ({window})) AS {position}"] if position else []),
-            *(f"sum({sql}) OVER ({window} {_SO_FAR}) AS {name}" for name, sql in running.items()),
-            *(f"sum({sql}) OVER ({window} {_ALL}) AS {name}" for name, sql in totals.items()),
-            *(f"lag({sql}) OVER ({window}) AS {name}" for name, sql in previous.items()),
+            *(f"sum({sql}) OVER ({window} {SO_FAR}) AS {n}" for n, sql in running.items()),
+            *(f"sum({sql}) OVER ({window} {WHOLE_GROUP}) AS {n}" for n, sql in totals.items()),
+            *(f"lag({sql}) OVER ({window}) AS {n}" for n, sql in previous.items()),
             f"row_number() OVER ({window}) = 1 AS _opens_slice",
         )
         if self.large:
-            sums = {position: "1", **running} if position else running
-            within_slice = self._stitch(within_slice, order, sums, totals, previous)
-        return within_slice.drop("_opens_slice")
+            running = {position: "1", **running} if position else running
+            carried = self._carried(rows, order, running, totals, previous)
+            corrected = {
+                **{n: f"coalesce({n} + _carried_{n}, {n}, _carried_{n})" for n in running},
+                **{n: f"coalesce(_carried_{n}, {n})" for n in totals},
+                **{n: f"IF(_opens_slice, _carried_{n}, {n})" for n in previous},
+            }
+            same_slice = " AND ".join(f"{n} <=> _carried_{n}" for n in (*self.keys, _SLICE))
+            scanned = scanned.join(F.broadcast(carried), F.expr(same_slice), "left").selectExpr(
+                *(f"{corrected.get(name, name)} AS {name}" for name in scanned.columns)
+            )
+        return scanned.drop("_opens_slice")
 
-    def _is_large(self, group_hash: str) -> str:
+    @property
+    def _group_hash(self) -> str:
+        return f"xxhash64({', '.join(self.keys) or 0})"
+
+    @property
+    def _is_large(self) -> str:
         listed = ", ".join(f"{value}L" for value in self.large)
-        return f"({group_hash} IN ({listed}))" if self.large else "false"
+        return f"({self._group_hash} IN ({listed}))" if self.large else "false"
+
+    def _probes(self) -> tuple[DataFrame, int]:
+        """A sample of bounded size, and how many of its rows a group at the limit would have."""
+        at_limit = min(_PROBES_AT_LIMIT, self.limit)
+        return self.rows.sample(at_limit / self.limit, SEED), at_limit
 
     def _with_slice(self, order: Order) -> DataFrame:
-        """Give each row of a large group the number of cuts at or before it."""
-        located = self.rows.selectExpr("*", f"{_point(self.keys, order)} AS _point")
-        cuts = self.cuts[order]
-        cut_points = F.from_json(
-            F.lit(f"[{','.join(cuts)}]"), ArrayType(located.schema["_point"].dataType)
+        """Give each row of a large group the number of its slice."""
+        probes, at_limit = self._probes()
+        point = f"struct({self._group_hash}, {_nulls_last(order)})"
+        rank = f"row_number() OVER ({_window(self.keys, order)}) AS rank"
+        cuts = (
+            probes.where(self._is_large)
+            .selectExpr(self._group_hash, rank, f"to_json({point})")
+            .where(f"rank % {max(1, at_limit // _SLICES_AT_LIMIT)} = 0")
+            .collect()
         )
-        number = count_at_most(cut_points, len(cuts), F.col("_point"))
-        is_large = F.expr(self._is_large("_point.group_hash"))
-        return located.withColumn(_SLICE, F.when(is_large, number)).drop("_point")
+        located = f"IF({self._is_large}, {point}, NULL)"
+        return with_bucket(self.rows, _SLICE, located, [cut for *_, cut in sorted(cuts)])
 
-    def _stitch(
+    def _carried(
         self,
-        within_slice: DataFrame,
+        sliced: DataFrame,
         order: Order,
-        running: Mapping[str, str],
-        totals: Mapping[str, str],
-        previous: Mapping[str, str],
+        running: Expressions,
+        totals: Expressions,
+        previous: Expressions,
     ) -> DataFrame:
-        """Correct results computed within slices by what the group's other slices hold."""
+        """One row per slice with what it needs to know of its group's other slices."""
         last = f"struct({_nulls_last(order)})"
         slices = (
-            self.large_only()
-            ._with_slice(order)
-            .groupBy(*self.keys, _SLICE)
+            sliced.where(self._is_large)
+            .groupBy(_SLICE, *self.keys)
             .agg(
                 *(F.expr(f"sum({sql}) AS {name}") for name, sql in {**running, **totals}.items()),
                 *(F.expr(f"max_by({sql}, {last}) AS {name}") for name, sql in previous.items()),
             )
         )
         across = _window(self.keys, [_SLICE])
-        carried = slices.selectExpr(
+        return slices.selectExpr(
             *(f"{name} AS _carried_{name}" for name in (*self.keys, _SLICE)),
             *(f"sum({name}) OVER ({across} {_BEFORE}) AS _carried_{name}" for name in running),
-            *(f"sum({name}) OVER ({across} {_ALL}) AS _carried_{name}" for name in totals),
+            *(f"sum({name}) OVER ({across} {WHOLE_GROUP}) AS _carried_{name}" for name in totals),
             *(f"lag({name}) OVER ({across}) AS _carried_{name}" for name in previous),
         )
-        corrected = {
-            **{n: f"coalesce({n} + _carried_{n}, {n}, _carried_{n})" for n in running},
-            **{n: f"coalesce(_carried_{n}, {n})" for n in totals},
-            **{n: f"IF(_opens_slice, _carried_{n}, {n})" for n in previous},
-        }
-        same_slice = " AND ".join(f"{name} <=> _carried_{name}" for name in (*self.keys, _SLICE))
-        return within_slice.join(F.broadcast(carried), F.expr(same_slice), "left").selectExpr(
-            *(f"{corrected.get(name, name)} AS {name}" for name in within_slice.columns)
-        )
-
 
-_SO_FAR = "ROWS UNBOUNDED PRECEDING"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
-
-def slice_groups(
-    rows: DataFrame, keys: Sequence[str], *orders: Order, row_count: int | None = None
-) -> SlicedGroups:
-    """Find the groups that would overload a task, and cut points for them in each order.
+def slice_groups(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> SlicedGroups:
+    """Find the groups that would overload a task.
 
     ``row_count`` saves a count when the caller already knows roughly how many rows there are.
     """
-    keys = tuple(keys)
     row_count = rows.count() if row_count is None else row_count
-    limit = _large_group_limit(rows.sparkSession, row_count)
-    if row_count <= limit:
-        return SlicedGroups(rows, keys, (), {})
-
-    probes_at_limit = min(_PROBES_AT_LIMIT, limit)
-    stride = max(1, probes_at_limit // _SLICES_AT_LIMIT)
-    group_hash = _group_hash(keys)
-    probes = rows.sample(probes_at_limit / limit, SEED).selectExpr(
-        f"{group_hash} AS group_hash",
-        *(
-            f"IF(row_number() OVER ({_window([group_hash], order)}) % {stride} = 0,"
-            f" {_point(keys, order)}, NULL) AS cut_{index}"
-            for index, order in enumerate(orders)
-        ),
-    )
-    cut_lists = [
-        F.expr(f"transform(sort_array(collect_list(cut_{index})), cut -> to_json(cut))")
-        for index in range(len(orders))
-    ]
-    large = sorted(
-        probes.groupBy("group_hash")
-        .agg(F.expr("count(*) AS probes"), F.array(*cut_lists).alias("cuts"))
-        .where(f"probes >= {probes_at_limit}")
-        .collect()
-    )
-    cuts = {
-        order: [cut for group in large for cut in group.cuts[index]]
-        for index, order in enumerate(orders)
-    }
-    return SlicedGroups(rows, keys, tuple(group.group_hash for group in large), cuts)
+    groups = SlicedGroups(rows, tuple(keys), _large_group_limit(rows.sparkSession, row_count))
+    if row_count <= groups.limit:
+        return groups
+    probes, at_limit = groups._probes()
+    large = probes.groupBy(F.expr(groups._group_hash)).count().where(f"count >= {at_limit}")
+    return replace(groups, large=tuple(sorted(group_hash for group_hash, _ in large.collect())))
 
 
 def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Order, **columns) -> DataFrame:
     """Slice ``rows`` and add the columns that :meth:`SlicedGroups.scan` describes."""
-    return slice_groups(rows, keys, order).scan(order, **columns).drop(_SLICE)
+    return slice_groups(rows, keys).scan(order, **columns).drop(_SLICE)
+
+
+def with_bucket(rows: DataFrame, name: str, value: str, edges: Sequence[str]) -> DataFrame:
+    """Add how many of the ``edges`` are at or below a SQL ``value``; null if the value is.
+
+    The edges are ascending JSON texts of the value's type. The bisection is unrolled into one
+    projection a step, each holding only the edges it can reach, so it runs as generated code.
+    """
+    located = rows.selectExpr("*", f"{value} AS _value", "IF(_value IS NULL, NULL, 0) AS _node")
+    edge_type = f"array<{located.schema['_value'].dataType.simpleString()}>"
+    for level in reversed(range(len(edges).bit_length())):
+        reachable = sql_text(f"[{','.join(edges[2**level - 1 :: 2 ** (level + 1)])}]")
+        is_past = f"get(from_json({reachable}, '{edge_type}'), _node) <= _value"
+        located = located.selectExpr("* EXCEPT (_node)", f"2 * _node + IF({is_past}, 1, 0) AS _node")
+    return located.selectExpr("* EXCEPT (_value, _node)", f"_node AS {name}")
 
 
 def _large_group_limit(spark: SparkSession, row_count: int) -> int:
@@ -206,19 +207,10 @@ def _large_group_limit(spark: SparkSession, row_count: int) -> int:
     return max(floor, row_count // min(2 * partitions, _MAX_LARGE_GROUPS))
 
 
-def _group_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys) or 0})"
-
-
 def _nulls_last(order: Order) -> str:
     return ", ".join(f"{column} IS NULL, {column}" for column in order)
 
 
-def _point(keys: Sequence[str], order: Order) -> str:
-    """A struct that sorts by group and then in ``order``."""
-    return f"struct({_group_hash(keys)} AS group_hash, {_nulls_last(order)})"
-
-
-def _window(partition: Sequence[str], order: Sequence[str]) -> str:
+def _window(partition: Sequence[str], order: Order) -> str:
     ordering = "ORDER BY " + ", ".join(f"{column} NULLS LAST" for column in order)
     return f"PARTITION BY {', '.join(partition)} {ordering}" if partition else ordering

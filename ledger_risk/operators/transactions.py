@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledger_risk.domain import ACCOUNT, DAYS_PER_WEEK, HOURS_PER_DAY, ROUND_UNIT, TIME_ORDER
 from ledger_risk.functions import calendar
 from ledger_risk.functions.values import counterparty_type, is_round_amount, nan_to_null, sql_text
-from ledger_risk.operators.slicing import Order, SlicedGroups, slice_groups
+from ledger_risk.operators.slicing import SlicedGroups, slice_groups
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +39,10 @@ def account_rows(txns: DataFrame) -> DataFrame:
     return without_nan(with_overdraft_flag(txns)).where("account_id IS NOT NULL")
 
 
-def slice_accounts(rows: DataFrame, *orders: Order, row_count: int | None = None) -> SlicedGroups:
+def slice_accounts(rows: DataFrame, row_count: int | None = None) -> SlicedGroups:
     """Find the accounts with too many rows for one task."""
     # The id leads because sorts compare a prefix of their first key before anything else.
-    return slice_groups(rows, ACCOUNT[::-1], *orders, row_count=row_count)
+    return slice_groups(rows, ACCOUNT[::-1], row_count)
 
 
 def with_day(txns: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def with_history(accounts: SlicedGroups) -> DataFrame:
 
 def account_timeline(txns: DataFrame) -> DataFrame:
     """Number each account's transactions in time order, with the changes since the one before."""
-    return with_history(slice_accounts(account_rows(txns), TIME_ORDER)).selectExpr(
+    return with_history(slice_accounts(account_rows(txns))).selectExpr(
         "txn_seq",
         *ACCOUNT,
         "txn_hour",

@@ -4,7 +4,6 @@ import csv
 import io
 import math
 import re
-from bisect import bisect_right
 from fractions import Fraction
 
 import pytest
@@ -57,14 +56,6 @@ def test_soft_vote_needs_every_score(spark):
     assert evaluate(spark, "double", [1.0, NAN, None], with_two_others) == [0.5, None, None]
 
 
-@pytest.mark.parametrize("length", [0, 1, 2, 7, 8, 9])
-def test_bisection_agrees_with_the_standard_library(spark, length):
-    entries = [2 * (index // 2) for index in range(length)]
-    array = F.lit(entries).cast("array<int>")
-    found = evaluate(spark, "int", range(-1, 11), lambda x: values.count_at_most(array, length, x))
-    assert found == [bisect_right(entries, x) for x in range(-1, 11)]
-
-
 def test_text_survives_as_a_sql_literal(spark):
     text = "it's a \\ and a \\' and \"more\""
     assert spark.sql(f"SELECT {values.sql_text(text)}").first()[0] == text

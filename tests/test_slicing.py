@@ -1,11 +1,17 @@
 """Large groups are spread over many slices and still give the results of a plain window."""
 
 import random
+from bisect import bisect_right
 from itertools import accumulate, groupby
 
 import pytest
 
-from ledger_risk.operators.slicing import LARGE_GROUP_SETTING, scan_in_order, slice_groups
+from ledger_risk.operators.slicing import (
+    LARGE_GROUP_SETTING,
+    scan_in_order,
+    slice_groups,
+    with_bucket,
+)
 from tests.support import assert_same_rows, physical_plan, records, session_settings, table
 
 ORDER = ("hour", "seq")
@@ -54,6 +60,13 @@ def test_scan_matches_walking_each_group(spark, keys, large_group_rows):
     assert_same_rows(scanned, list(walk(records(rows), lambda row: [str(row[k]) for k in keys])))
 
 
+@pytest.mark.parametrize("length", [0, 1, 2, 7, 8, 9])
+def test_buckets_agree_with_the_standard_bisection(spark, length):
+    edges = [2 * (index // 2) for index in range(length)]
+    found = with_bucket(spark.range(-1, 11), "bucket", "id", [str(edge) for edge in edges])
+    assert found.collect() == [(value, bisect_right(edges, value)) for value in range(-1, 11)]
+
+
 @pytest.fixture(scope="module")
 def a_third_in_one_hour(spark):
     return spark.range(600_000).selectExpr(
@@ -62,7 +75,7 @@ def a_third_in_one_hour(spark):
 
 
 def test_a_third_of_all_rows_is_spread_evenly(a_third_in_one_hour):
-    groups = slice_groups(a_third_in_one_hour, ["key"], ORDER)
+    groups = slice_groups(a_third_in_one_hour, ["key"])
     assert groups.large_only().rows.count() == 200_000
     assert groups.ordinary_rows().count() == 400_000
 
