@@ -75,6 +75,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
                 type=float,
                 help="oversample with approximate neighbours that reach this recall, such as 0.95",
             )
+        if "earlier" in takes:
+            command.add_argument("--earlier", help="output location of the run whose flags to use")
         if "strict" in takes:
             command.add_argument(
                 "--strict", action="store_true", help="stop if a label has no features"

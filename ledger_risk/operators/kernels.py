@@ -1,4 +1,4 @@
-"""The matrix arithmetic that the neighbour search runs inside its tasks.
+"""The array arithmetic that the neighbour and network searches run inside their tasks.
 
 The module is shipped with each task, so executors do not need this package installed.
 """
@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Distances held at once by a task.
 _WORKING_SET = 2**21
 
+# Arrow batches of edges held at once by a task: two million edges at the default batch size.
+_BATCHES_OF_EDGES = 200
+
 # Distances from a matrix product are slightly off. Comparisons allow this much, relative to the
 # squared lengths involved, and the few pairs that pass are then measured directly.
 _SLACK = 1e-11
@@ -90,6 +94,21 @@ def search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     )
 
 
+def lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For edges ``a``, ``b``: each ``node`` and the lowest one that a run of batches links it to."""
+    while run := list(islice(batches, _BATCHES_OF_EDGES)):
+        ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in run])
+        nodes, numbers = np.unique(ends, return_inverse=True)
+        a, b = numbers.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (a != b).any():
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root != root[root]).any():
+                root = root[root]
+            a, b = root[a], root[b]
+        yield pa.record_batch({"node": nodes, "lowest": nodes[root]})
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.domain import ACCOUNT, EPSILON, FOLDS
+from ledger_risk.functions.values import sql_texts
 from ledger_risk.operators.slicing import slice_groups
 from ledger_risk.runtime import materialize
 
@@ -47,9 +48,9 @@ class ClassCounts(NamedTuple):
         return 1.0, self.negatives / (self.positives + EPSILON)
 
 
-def in_split(rows: DataFrame, split: str) -> DataFrame:
-    """The rows of one split."""
-    return rows.where(F.col("split_name") == split)
+def in_split(rows: DataFrame, *splits: str) -> DataFrame:
+    """The rows of the given splits."""
+    return rows.where(f"split_name IN ({sql_texts(splits)})")
 
 
 def align_labels(matrix: DataFrame, labels: DataFrame, *, strict: bool = False) -> DataFrame:

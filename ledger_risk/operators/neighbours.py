@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.domain import NEIGHBOURS, SEED
-from ledger_risk.operators.distances import cells_in_reach, nearest_centre, search_tile
+from ledger_risk.operators.kernels import cells_in_reach, nearest_centre, search_tile
 from ledger_risk.runtime import int_setting, materialize, small_table
 from ledger_risk.schemas import INT, struct_of
 

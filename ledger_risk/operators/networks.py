@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledger_risk.domain import TRAIN
+from ledger_risk.operators.kernels import lowest_connected
 from ledger_risk.operators.labels import in_split
 from ledger_risk.operators.transactions import IS_REFUSED, filter_action, with_overdraft_flag
 from ledger_risk.runtime import concurrently, spool
@@ -66,37 +67,40 @@ def transfer_networks(txns: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add a ``component`` label to ``nodes``, given edges ``a``, ``b`` between their ``node`` ids.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node takes
-    the lowest hashed id among itself and its neighbours as its new id, and nodes with the same new
-    id merge. The graph shrinks by a constant factor a pass even if it is one long chain. xxhash64
-    is one-to-one on a 64-bit integer, so unconnected nodes never merge.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass hashes the ids, and
+    every node merges into the lowest node that some task's edges connect it with. The graph shrinks
+    by a constant factor a pass even if it is one long chain, and faster as each task comes to see
+    more of it. xxhash64 is one-to-one on a 64-bit integer, so unconnected nodes never merge.
     """
-    renamings = []
+    merges = []
     edges, remaining = _spool_and_count(edges)
     while remaining:
-        renaming = (
-            edges.selectExpr("explode(array(a, b)) AS node", "least(xxhash64(a), xxhash64(b)) AS id")
+        hashed = edges.selectExpr("xxhash64(a) AS a", "xxhash64(b) AS b")
+        merge = spool(
+            hashed.mapInArrow(lowest_connected, "node bigint, lowest bigint")
             .groupBy("node")
-            .agg(F.expr("min(id) AS renamed"))
+            .agg(F.expr("min(lowest) AS merged_into"))
         )
-        renamings.append(renaming := spool(renaming))
+        merges.append(merge)
         edges, remaining = _spool_and_count(
-            edges.join(renaming.toDF("a", "new_a"), "a")
-            .join(renaming.toDF("b", "new_b"), "b")
+            hashed.join(merge.toDF("a", "new_a"), "a")
+            .join(merge.toDF("b", "new_b"), "b")
             .where("new_a != new_b")
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
 
     # A component is known by the pass in which it became a single node, and by that node's id.
-    levels = [nodes.selectExpr("*", "node AS renamed"), *renamings]
-    labelled = None
-    for level, renaming in reversed(list(enumerate(levels))):
-        component = f"struct({level} AS level, renamed)"
-        if labelled is not None:
-            later = labelled.selectExpr("node AS renamed", "component AS later")
-            renaming, component = renaming.join(later, "renamed", "left"), f"nvl(later, {component})"
-        labelled = renaming.selectExpr("*", f"{component} AS component")
+    # Labels flow from the last and smallest pass back to the first.
+    levels = [nodes.selectExpr("*", "node AS merged_into"), *merges]
+    labelled = levels.pop().selectExpr("*", f"struct({len(levels)}, merged_into) AS component")
+    while levels:
+        later = labelled.selectExpr("node AS later_node", "component AS later")
+        labelled = (
+            levels.pop()
+            .join(later, F.expr("later_node = xxhash64(merged_into)"), "left")
+            .selectExpr("*", f"coalesce(later, struct({len(levels)}, merged_into)) AS component")
+        )
     return labelled.select(*nodes.columns, "component")
 
 

@@ -182,11 +182,26 @@ def recent_activity(txns: DataFrame, days: int = DAYS_PER_WEEK) -> DataFrame:
 
 
 def daily_counts(txns: DataFrame) -> DataFrame:
-    """Transactions per account and active day. Also works on a stream."""
+    """Transactions per account and active day."""
     dated = with_day(txns.where("account_id IS NOT NULL AND txn_hour IS NOT NULL"))
     return dated.groupBy(*ACCOUNT, "day_index").agg(F.expr("count(*) AS txn_count"))
 
 
+def trailing_weeks(txns: DataFrame) -> DataFrame:
+    """Transactions and round amounts per account in the seven days up to every ``end_day``."""
+    dated = time_features(txns.where("account_id IS NOT NULL AND txn_hour IS NOT NULL"))
+    end_days = f"sequence(day_index, day_index + {DAYS_PER_WEEK - 1})"
+    return (
+        dated.groupBy(*ACCOUNT, "day_index")
+        .agg(F.expr("count(*) AS txn_count"), F.expr("sum(is_round_amount) AS round_count"))
+        # Gathering an account's days first shuffles each day once instead of seven times.
+        .repartition(*ACCOUNT)
+        .selectExpr("*", f"explode({end_days}) AS end_day")
+        .groupBy(*ACCOUNT, "end_day")
+        .agg(F.expr("sum(txn_count) AS txn_count"), F.expr("sum(round_count) AS round_count"))
+    )
+
+
 def daily_velocity(txns: DataFrame) -> DataFrame:
     """Busiest day, mean activity per active day, active days, and all rows per active day."""
     days = (

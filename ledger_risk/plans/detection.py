@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_risk.domain import TEST
-from ledger_risk.models.detector import train_detector
+from ledger_risk.models.detector import Detector, train_detector
 from ledger_risk.models.families import QUICK_GRIDS, Grids
 from ledger_risk.operators.labels import in_split
 from ledger_risk.operators.roster import flag_roster
@@ -46,6 +46,7 @@ def detect_accounts_from_files(
     Publishes a flag file per delivery as ``flags``, the ``model`` and the ``quarantine``.
     """
     deliveries = Deliveries.at(spark, data_dir, INPUT_KINDS)
+    deliveries.store()
     matrix, roster, *_ = concurrently(
         spark,
         [
@@ -58,6 +59,13 @@ def detect_accounts_from_files(
     return _detect(matrix, ingestion.delivered_labels(deliveries), roster, output, grids, strict)
 
 
+def detect_with_stored_model(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Flag the roster with the detector that an earlier detection published at ``output``."""
+    detector = Detector.load(Output.of_job(spark, output, "model"))
+    matrix = feature_matrix(spark, data_dir, [TEST])
+    return _publish_flags(detector, matrix, ROSTER.read(spark, data_dir), output)
+
+
 def _detect(
     matrix: DataFrame,
     labels: DataFrame,
@@ -68,13 +76,19 @@ def _detect(
 ) -> DataFrame:
     spark = matrix.sparkSession
     detector = train_detector(matrix, labels, grids, strict=strict).detector
-
-    def publish_flags() -> DataFrame:
-        flags = flag_roster(roster, detector.score(in_split(matrix, TEST)), detector.threshold)
-        write_flags(flags, Output.of_job(spark, output, "flags"))
-        return flags
-
     flags, _ = concurrently(
-        spark, [publish_flags, lambda: detector.save(Output.of_job(spark, output, "model"))]
+        spark,
+        [
+            lambda: _publish_flags(detector, matrix, roster, output),
+            lambda: detector.save(Output.of_job(spark, output, "model")),
+        ],
     )
     return flags
+
+
+def _publish_flags(
+    detector: Detector, matrix: DataFrame, roster: DataFrame, output: str | None
+) -> DataFrame:
+    flags = flag_roster(roster, detector.score(in_split(matrix, TEST)), detector.threshold)
+    write_flags(flags, Output.of_job(matrix.sparkSession, output, "flags"))
+    return flags

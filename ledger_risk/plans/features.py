@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_risk.domain import ACCOUNT, DAYS_PER_MONTH, HOURS_PER_DAY
 from ledger_risk.operators import features, matrix, profiles, summary, transactions
+from ledger_risk.operators.labels import in_split
 from ledger_risk.schemas import ENGINEERED_FEATURES
 from ledger_risk.sources.tables import SUMMARIES, TRANSACTIONS
 from ledger_risk.sources.versions import Output
@@ -125,10 +128,13 @@ def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.account_features(TRANSACTIONS.read(spark, data_dir))
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 61-feature model input: the supplied summaries, then the engineered features."""
-    txns, summaries = TRANSACTIONS.read(spark, data_dir), SUMMARIES.read(spark, data_dir)
-    return matrix.feature_matrix(txns, summaries)
+def feature_matrix(spark: SparkSession, data_dir: str, splits: Sequence[str] = ()) -> DataFrame:
+    """The 61-feature model input: the supplied summaries, then the engineered features.
+
+    Name the ``splits`` to read only those. A filter on the result cannot pass the outer join.
+    """
+    inputs = [table.read(spark, data_dir) for table in (TRANSACTIONS, SUMMARIES)]
+    return matrix.feature_matrix(*(in_split(rows, *splits) if splits else rows for rows in inputs))
 
 
 def feature_matrix_from_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,14 @@ from ledger_risk.sources.versions import Output
 log = logging.getLogger(__name__)
 
 
-def finalize_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Reconcile an earlier run's flags with the roster, fill the gaps and publish the flag file."""
-    flags = materialize(_reconciled(spark, data_dir))
+def finalize_flags(
+    spark: SparkSession, data_dir: str, output: str | None = None, earlier: str | None = None
+) -> DataFrame:
+    """Reconcile an earlier run's flags with the roster, fill the gaps and publish the flag file.
+
+    The flags are the data folder's saved ones, or those published at the ``earlier`` run's output.
+    """
+    flags = materialize(_reconciled(spark, data_dir, earlier))
     if log.isEnabledFor(logging.INFO):
         log.info("First roster rows before: %s", _first_rows(ROSTER.read(spark, data_dir)))
         log.info("First roster rows after: %s", _first_rows(flags))
@@ -109,12 +114,13 @@ def upsert_flags(spark: SparkSession, data_dir: str, output: str | None = None)
     return roster.flag_changes(before, run, table.read())
 
 
-def _reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
-    saved = None
-    if SAVED_FLAGS.exists(spark, data_dir):
-        saved = SAVED_FLAGS.read(spark, data_dir)
+def _reconciled(spark: SparkSession, data_dir: str, earlier: str | None = None) -> DataFrame:
+    if earlier:
+        saved = flag_files.read_flags(Output.of_job(spark, earlier, "flags"))
     else:
-        log.warning("There are no saved flags in %s; the roster keeps its own.", data_dir)
+        saved = SAVED_FLAGS.read(spark, data_dir) if SAVED_FLAGS.exists(spark, data_dir) else None
+    if saved is None:
+        log.warning("There are no saved flags in %s; the roster keeps its own.", earlier or data_dir)
     return roster.reconcile(ROSTER.read(spark, data_dir), saved)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledger_risk.domain import ACCOUNT
 from ledger_risk.operators import matrix
-from ledger_risk.runtime import concurrently, spool
+from ledger_risk.runtime import concurrently
 from ledger_risk.sources.deliveries import (
     FILE,
     INPUT_KINDS,
@@ -22,6 +22,7 @@ from ledger_risk.sources.deliveries import (
     SUMMARY_FILES,
     TRANSACTION_FILES,
     Deliveries,
+    FileKind,
 )
 from ledger_risk.sources.versions import Output, write_table
 
@@ -67,7 +68,7 @@ def load_splits(spark: SparkSession, data_dir: str, output: str | None = None) -
     deliveries = Deliveries.at(spark, data_dir, INPUT_KINDS)
     with Output.of_job(spark, output, "splits").publish() as folder:
 
-        def load(kind):
+        def load(kind: FileKind) -> DataFrame:
             table = write_table(deliveries.rows(kind), f"{folder}/{kind.name}", "split_name")
             return table.selectExpr("batch_id", f"'{kind.name}' AS kind", "split_name")
 
@@ -105,6 +106,7 @@ def feature_matrix_from_files(
 ) -> DataFrame:
     """Build the model input from raw transaction and summary files, and store it by split."""
     deliveries = Deliveries.at(spark, data_dir, [TRANSACTION_FILES, SUMMARY_FILES])
+    deliveries.store()
     stored = Output.of_job(spark, output, "feature_matrix")
     features, _ = concurrently(
         spark,
@@ -123,7 +125,7 @@ def quarantine(spark: SparkSession, deliveries: Deliveries, output: str | None)
 
 def delivered_matrix(deliveries: Deliveries) -> DataFrame:
     """The feature matrix of all deliveries taken together, in order of delivery and line."""
-    txns = spool(deliveries.transactions()).selectExpr("*", "struct(batch_id, line_no) AS txn_seq")
+    txns = deliveries.transactions().selectExpr("*", "struct(batch_id, line_no) AS txn_seq")
     summaries = _last_per_account(deliveries.rows(SUMMARY_FILES)).drop("batch_id", "line_no")
     return matrix.feature_matrix(txns, summaries)
 

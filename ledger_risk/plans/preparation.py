@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_risk.domain import TRAIN
+from ledger_risk.domain import TRAIN, VAL
 from ledger_risk.models.detector import standardise
 from ledger_risk.operators import labels, oversampling, scaling
 from ledger_risk.operators.labels import in_split
@@ -15,7 +15,7 @@ from ledger_risk.sources.tables import LABELS
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's mean and scale, learned from the train split."""
-    return scaling.fit_scaler(feature_matrix(spark, data_dir)).statistics(spark)
+    return scaling.fit_scaler(feature_matrix(spark, data_dir, [TRAIN])).statistics(spark)
 
 
 def apply_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +26,14 @@ def apply_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_labels(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each train and val label with its account's standardised features."""
-    matrix = materialize(feature_matrix(spark, data_dir).where("split_name != 'test'"))
+    matrix = materialize(feature_matrix(spark, data_dir, [TRAIN, VAL]))
     _, labelled = standardise(matrix, LABELS.read(spark, data_dir), strict=strict)
     return labelled
 
 
 def labelled_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train rows of :func:`align_labels`. The other splits are not read."""
-    matrix = materialize(in_split(feature_matrix(spark, data_dir), TRAIN))
+    matrix = materialize(feature_matrix(spark, data_dir, [TRAIN]))
     _, labelled = standardise(matrix, _train_labels(spark, data_dir))
     return labelled
 

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_risk.domain import ACCOUNT, TEST
+from ledger_risk.domain import ACCOUNT, TRAIN, VAL
 from ledger_risk.models.detector import Detector, fit_detector, train_detector, tune_families
 from ledger_risk.models.families import QUICK_GRIDS, Boosted, Forest, Grids
 from ledger_risk.models.search import TrainingData
@@ -59,7 +59,7 @@ def train_boosted_balanced(
 
 def train_ensemble(spark: SparkSession, data_dir: str, grids: Grids = QUICK_GRIDS) -> DataFrame:
     """Tune all families, then flag the val accounts by the mean of their probabilities."""
-    matrix = materialize(feature_matrix(spark, data_dir).where(f"split_name != '{TEST}'"))
+    matrix = materialize(feature_matrix(spark, data_dir, [TRAIN, VAL]))
     training = train_detector(matrix, LABELS.read(spark, data_dir), grids)
     scores = training.val_scores.drop("split_name", "row_pos")
     return flag_accounts(scores, training.detector.threshold, "flag")

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from ledger_risk.domain import SPLITS, TEST, TRAIN, VAL
 from ledger_risk.functions import csv_text
 from ledger_risk.functions.values import sql_text, sql_texts
 from ledger_risk.operators.slicing import scan_in_order
-from ledger_risk.runtime import broadcast_if_small, materialize
+from ledger_risk.runtime import broadcast_if_small, concurrently, materialize, spool
 from ledger_risk.sources import tables
 from ledger_risk.sources.text_files import read_delivery_folders
 
@@ -124,6 +124,7 @@ class Deliveries:
             .agg(F.expr("min(line_no) AS header_no"), F.expr("min_by(line_text, line_no) AS text"))
             .selectExpr(*FILE, "header_no", f"{csv_text.split_fields('text')} AS header")
         )
+        self._parsed = {layout: self._parse(kind) for layout, kind in _by_layout(kinds).items()}
 
     @classmethod
     def at(
@@ -134,9 +135,18 @@ class Deliveries:
             return cls(tables.CSV_LINES.read(spark, location), kinds)
         return cls(read_delivery_folders(spark, location), kinds)
 
+    def store(self) -> None:
+        """Parse the lines now and keep the result, for a job that needs it more than once."""
+        slim = (
+            parsed.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
+            for parsed in self._parsed.values()
+        )
+        stored = concurrently(self._lines.sparkSession, (partial(spool, rows) for rows in slim))
+        self._parsed = dict(zip(self._parsed, stored, strict=True))
+
     def rows(self, kind: FileKind) -> DataFrame:
         """``batch_id``, ``split_name``, ``line_no`` and the typed values of each readable line."""
-        readable = self._parse(kind).where("reason IS NULL")
+        readable = self._parsed[tuple(kind.columns)].where(f"{kind.selector} AND reason IS NULL")
         return readable.selectExpr(
             "batch_id", f"{kind.split_name} AS split_name", "line_no", *kind.column_names
         )
@@ -159,7 +169,7 @@ class Deliveries:
     def rejected_lines(self) -> DataFrame:
         """Every unreadable line, unchanged, with the reason and the leftmost bad column."""
         columns = [*FILE, "line_no", "reason", "bad_column", "line_text"]
-        parsed = (self._parse(kind).selectExpr(*columns) for kind in self._by_layout())
+        parsed = (lines.selectExpr(*columns) for lines in self._parsed.values())
         return reduce(DataFrame.union, parsed).where("reason IS NOT NULL")
 
     def files(self) -> DataFrame:
@@ -197,15 +207,6 @@ class Deliveries:
         )
         _warn_of(missing, "expected files are missing")
 
-    def _by_layout(self) -> list[FileKind]:
-        """Merge the kinds that have the same columns, so that one scan can check them all."""
-        merged: dict[tuple[str, ...], FileKind] = {}
-        for kind in self.kinds:
-            known = merged.get(tuple(kind.columns), kind)
-            splits = {**known.splits, **kind.splits}
-            merged[tuple(kind.columns)] = FileKind(known.name, splits, kind.columns)
-        return list(merged.values())
-
     def _with_headers(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
         return lines.join(broadcast_if_small(headers, self._file_count), FILE)
 
@@ -258,6 +259,15 @@ class Deliveries:
         )
 
 
+def _by_layout(kinds: Sequence[FileKind]) -> dict[tuple[str, ...], FileKind]:
+    """Merge the kinds that have the same columns, so that one scan parses them all."""
+    merged: dict[tuple[str, ...], FileKind] = {}
+    for kind in kinds:
+        known = merged.get(tuple(kind.columns), kind)
+        merged[tuple(kind.columns)] = replace(known, splits={**known.splits, **kind.splits})
+    return merged
+
+
 def _warn_of(files: DataFrame, problem: str) -> None:
     examples = files.orderBy(*FILE).take(_EXAMPLES_IN_WARNINGS)
     if examples:

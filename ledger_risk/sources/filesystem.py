@@ -17,12 +17,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def is_folder(spark: SparkSession, location: str) -> bool:
-    """Whether the existing ``location`` is a folder rather than a file."""
-    system, path = _resolve(spark, location)
-    return system.getFileStatus(path).isDirectory()
-
-
 def absolute_path(spark: SparkSession, location: str) -> str:
     """The path of ``location`` from the root of its file system, without scheme or host."""
     system, path = _resolve(spark, location)

@@ -6,9 +6,10 @@ Every few versions the whole table is written instead, so a read never merges mo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +26,14 @@ _CHANGES, _WHOLE = "changes", "whole"
 class KeyedTable:
     """A stored table with one row per key.
 
-    Columns listed in ``peaks`` keep the greatest value ever upserted rather than the newest. Without
-    a ``schema`` the table can be read only once something has been written.
+    ``combine`` names the columns whose upserted values accumulate instead of replacing each other,
+    and how. Without a ``schema`` the table can be read only once something has been written.
     """
 
     output: Output
     keys: Sequence[str]
     schema: StructType | None = None
-    peaks: Sequence[str] = ()
+    combine: Mapping[str, Literal["sum", "max"]] = field(default_factory=dict)
     max_layers: int = 12
 
     def read(self) -> DataFrame:
@@ -84,7 +85,9 @@ class KeyedTable:
         names = layers[0].columns
         aged = (layer.selectExpr(*names, f"{age} AS _age") for age, layer in enumerate(layers))
         values = (
-            f"max({name}) AS {name}" if name in self.peaks else f"min_by({name}, _age) AS {name}"
+            f"{self.combine[name]}({name}) AS {name}"
+            if name in self.combine
+            else f"min_by({name}, _age) AS {name}"
             for name in names
             if name not in self.keys
         )

@@ -1,8 +1,9 @@
 """Tables about accounts, kept current from a stream of transactions.
 
-Transactions can be days late and must still count, so there is no watermark. State is a few numbers
-per account and period, never the transactions themselves, and it ends with the month's checkpoint.
-Every aggregate is combined on the map side, so a very busy account costs one row per task.
+Transactions can be days late and must still count, so there is no watermark. Plain counts are added
+to their table and need no state. The other jobs keep a few numbers per account or period in the
+state store, which ends with the month's checkpoint. Every aggregate is combined on the map side, so
+a very busy account does not overload a task.
 """
 
 from __future__ import annotations
@@ -10,17 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_risk.domain import ACCOUNT, DAYS_PER_WEEK
+from ledger_risk.domain import ACCOUNT
 from ledger_risk.operators import profiles
 from ledger_risk.operators.summary import plain_metrics
 from ledger_risk.operators.transactions import (
     account_rows,
-    time_features,
     with_day,
     with_overdraft_flag,
     without_nan,
 )
-from ledger_risk.streaming.sinks import StreamJob, append_to_table, upsert_into_table
+from ledger_risk.streaming.sinks import StreamJob, add_to_table, append_to_table, upsert_into_table
 
 
 def ingest_transactions(txns: DataFrame, location: str, interval: str | None = None) -> StreamJob:
@@ -43,20 +43,12 @@ def ingest_transactions(txns: DataFrame, location: str, interval: str | None = N
 
 def keep_daily_counts(txns: DataFrame, location: str, interval: str | None = None) -> StreamJob:
     """Each account's number of transactions per active day."""
-    keys = (*ACCOUNT, "day_index")
-    return upsert_into_table(profiles.daily_counts(txns), location, interval, keys)
+    return add_to_table(txns, location, interval, (*ACCOUNT, "day_index"), profiles.daily_counts)
 
 
 def keep_trailing_weeks(txns: DataFrame, location: str, interval: str | None = None) -> StreamJob:
     """Each account's transactions and round amounts in the seven days up to every ``end_day``."""
-    keys = (*ACCOUNT, "end_day")
-    weeks = (
-        time_features(txns.where("account_id IS NOT NULL AND txn_hour IS NOT NULL"))
-        .selectExpr("*", f"explode(sequence(day_index, day_index + {DAYS_PER_WEEK - 1})) AS end_day")
-        .groupBy(*keys)
-        .agg(F.expr("count(*) AS txn_count"), F.expr("sum(is_round_amount) AS round_count"))
-    )
-    return upsert_into_table(weeks, location, interval, keys)
+    return add_to_table(txns, location, interval, (*ACCOUNT, "end_day"), profiles.trailing_weeks)
 
 
 def keep_ending_balances(txns: DataFrame, location: str, interval: str | None = None) -> StreamJob:

@@ -1,27 +1,37 @@
 """Backfills: feeding a stored table through a streaming job in several batches."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_risk.sources import filesystem
 from ledger_risk.sources.tables import Table
 from ledger_risk.sources.versions import Output
 
+_LEAST_ROWS_PER_TASK = 25_000
+
 
 def replay(
     spark: SparkSession, table: Table, data_dir: str, location: str, batches: int = 3
 ) -> DataFrame:
     """Read a stored table as a stream of about ``batches`` batches, for the job at ``location``.
 
-    A batch is made of whole files. A folder of files is read where it lies, and a resumed job picks
-    up the files added since. A table that is one file is first divided, in ranges of its first
-    column, and a resumed job reads that same copy again.
+    A batch is made of whole files. A table with enough files is read where it lies. One with too
+    few is first copied into smaller files, and a resumed job reads that same copy again.
     """
-    folder = table.location(data_dir)
-    rows = table.read(spark, data_dir)
-    files_per_batch = max(1, len(rows.inputFiles()) // batches)
-    if not filesystem.is_folder(spark, folder):
-        copy = Output(spark, f"{location}/replayed")
-        if copy.current() is None:
-            copy.replace_table(rows.repartitionByRange(batches, rows.columns[0]))
-        folder = copy.current().folder
-    return table.watch(spark, folder, files_per_batch).select(*rows.columns)
+    folder, rows = table.location(data_dir), table.read(spark, data_dir)
+    copy = Output(spark, f"{location}/replayed")
+    if copy.current() or len(rows.inputFiles()) < max(batches, 2):
+        folder = _divided_copy(rows, copy, batches)
+    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return table.watch(spark, folder, math.ceil(files / batches)).select(*rows.columns)
+
+
+def _divided_copy(rows: DataFrame, copy: Output, batches: int) -> str:
+    """Write enough files for every batch to keep the cluster busy, without shuffling."""
+    if copy.current() is None:
+        batch_rows = math.ceil(rows.count() / batches)
+        cores = copy.spark.sparkContext.defaultParallelism
+        tasks = max(1, min(cores, batch_rows // _LEAST_ROWS_PER_TASK))
+        with copy.publish() as folder:
+            rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(folder)
+    return copy.current().folder

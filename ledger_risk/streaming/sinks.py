@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledger_risk.sources.keyed_table import KeyedTable
@@ -56,6 +56,29 @@ def append_to_table(
     )
 
 
+def add_to_table(
+    rows: DataFrame,
+    location: str,
+    interval: str | None,
+    keys: Sequence[str],
+    count: Callable[[DataFrame], DataFrame],
+) -> StreamJob:
+    """Add what ``count`` finds in each batch to the totals of a keyed table.
+
+    The stream itself keeps no state, so nothing has to expire and no row is ever too late.
+    """
+    schema = count(rows).schema.toNullable()
+    totals = {name: "sum" for name in schema.names if name not in keys}
+    table = KeyedTable(_table_at(rows.sparkSession, location), keys, schema, totals)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if not table.has_batch(batch_id):
+            table.upsert(count(batch), batch_id)
+
+    writer = stream_writer(rows, location, interval)
+    return StreamJob([writer.foreachBatch(apply_batch).start()], table.read)
+
+
 def upsert_into_table(
     aggregated: DataFrame,
     location: str,
@@ -73,7 +96,7 @@ def upsert_into_table(
     """
     spark = aggregated.sparkSession
     schema = to_rows(aggregated).schema.toNullable()
-    table = KeyedTable(Output(spark, f"{location}/table"), keys, schema, peaks)
+    table = KeyedTable(_table_at(spark, location), keys, schema, dict.fromkeys(peaks, "max"))
     if initial is not None and not table.has_batch(0):
         table.upsert(initial, 0)
 
@@ -86,3 +109,7 @@ def upsert_into_table(
 
     writer = stream_writer(aggregated, location, interval).outputMode("update")
     return StreamJob([writer.foreachBatch(apply_batch).start()], table.read)
+
+
+def _table_at(spark: SparkSession, location: str) -> Output:
+    return Output(spark, f"{location}/table")

@@ -38,6 +38,12 @@ def test_without_saved_flags_the_roster_keeps_its_own(spark, tmp_path, caplog):
     assert "no saved flags" in caplog.text
 
 
+def test_feeding_the_published_flags_back_changes_no_flag(spark, tiny_dir, tmp_path):
+    first = flags.finalize_flags(spark, tiny_dir, str(tmp_path))
+    again = flags.finalize_flags(spark, tiny_dir, str(tmp_path), earlier=str(tmp_path))
+    assert sorted(again.collect()) == sorted((*row[:3], False) for row in first.collect())
+
+
 def test_unscored_accounts_are_counted_once_and_not_flagged(spark, caplog):
     scores = table(spark, "account_id string, score double", [("C1", 0.4), ("C9", 0.39), ("C2", 1.0)])
     result = roster.flag_roster(table(spark, schemas.FLAGS, ROSTER), scores, 0.4)

@@ -5,8 +5,10 @@ from collections import defaultdict
 from itertools import pairwise
 from unittest.mock import patch
 
+import pytest
+
 from ledger_risk.operators import networks
-from tests.support import table
+from tests.support import session_settings, table
 
 
 def breadth_first(links, sources):
@@ -22,14 +24,19 @@ def breadth_first(links, sources):
     return found
 
 
-def test_a_long_chain_and_a_hub_contract_in_few_passes(spark):
+@pytest.mark.parametrize("batch_rows", [1, 10_000], ids=["tasks see little", "tasks see much"])
+def test_a_long_chain_and_a_hub_contract_in_few_passes(spark, batch_rows):
     dice = random.Random(8)
     edges = [
         *pairwise(range(3000)),
         *((3000, leaf) for leaf in range(3001, 5000)),
         *((dice.randrange(5000, 6000), dice.randrange(5000, 6000)) for _ in range(450)),
     ]
-    with patch.object(networks, "spool", wraps=networks.spool) as spool:
+    dice.shuffle(edges)
+    with (
+        session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}),
+        patch.object(networks, "spool", wraps=networks.spool) as spool,
+    ):
         labelled = networks.connected_components(
             spark.range(6000).toDF("node"), table(spark, "a long, b long", edges)
         )
