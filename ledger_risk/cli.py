@@ -63,13 +63,13 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description, takes = inspect.getdoc(job), inspect.signature(job).parameters
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        purpose, takes = inspect.getdoc(job), inspect.signature(job).parameters
+        command = commands.add_parser(name, help=purpose.split("\n")[0], description=purpose)
         command.add_argument("--input", required=True, help="data folder or folder of deliveries")
-        command.add_argument("--output", required="output" in takes, help="where to publish results")
+        command.add_argument("--output", required="output" in takes, help="where to publish")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         if "grids" in takes:
-            command.add_argument("--grid", choices=_GRIDS, default="full", help="size of the search")
+            command.add_argument("--grid", choices=_GRIDS, default="full", help="search size")
             command.add_argument(
                 "--neighbour-recall",
                 type=float,

@@ -42,7 +42,7 @@ def typed_value(text: str, kind: DataType) -> str:
 
 
 def _whole_number(text: str, sql_type: str) -> str:
-    """Judge wholeness on the digits, because a cast would hide a tiny fraction by rounding."""
+    """Decide wholeness on the digits, because a cast would hide a tiny fraction by rounding."""
 
     def part(pattern: str) -> str:
         return f"regexp_extract({text}, r'{pattern}')"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import get_args
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from ledger_risk.domain import DEFAULT_THRESHOLD, TRAIN, VAL
 from ledger_risk.models.families import FULL_GRIDS, Grids, Settings
 from ledger_risk.models.fitting import Classifier, with_scores
-from ledger_risk.models.search import TrainingData, TunedModel
+from ledger_risk.models.search import TrainingData
 from ledger_risk.operators import ensemble
 from ledger_risk.operators.ensemble import ENSEMBLE
 from ledger_risk.operators.labels import align_labels, in_split
@@ -29,11 +29,15 @@ _CLASSIFIERS = {kind.__name__: kind for kind in get_args(Classifier)}
 
 @dataclass(frozen=True)
 class Detector:
-    """Everything needed to turn a feature matrix into scores and flags."""
+    """Everything needed to turn a feature matrix into scores and flags.
+
+    ``report`` records each model's settings and val metrics, for whoever must justify a flag later.
+    """
 
     scaler: Scaler
     members: Mapping[str, Classifier]
     threshold: float = DEFAULT_THRESHOLD
+    report: Mapping[str, Mapping] = field(default_factory=dict)
 
     def score(self, matrix: DataFrame) -> DataFrame:
         """Replace unscaled ``features`` by each member's probability and their mean, ``score``."""
@@ -44,6 +48,7 @@ class Detector:
         description = {
             "threshold": self.threshold,
             "members": {name: type(model).__name__ for name, model in self.members.items()},
+            "report": self.report,
             "features": [feature._asdict() for feature in self.scaler.features],
         }
         with output.publish() as folder:
@@ -69,15 +74,14 @@ class Detector:
             name: _CLASSIFIERS[kind].load(f"{folder}/{name}")
             for name, kind in description["members"].items()
         }
-        return cls(scaler, members, description["threshold"])
+        return cls(scaler, members, description["threshold"], description["report"])
 
 
 @dataclass(frozen=True)
 class Training:
-    """A trained detector, the searches behind it and its scores for the labelled val accounts."""
+    """A trained detector and its scores for the labelled val accounts."""
 
     detector: Detector
-    searches: Mapping[str, TunedModel]
     val_scores: DataFrame
 
 
@@ -89,13 +93,6 @@ def standardise(
     return scaler, align_labels(scaler.apply(matrix), labels, strict=strict)
 
 
-def tune_families(labelled: DataFrame, grids: Grids = FULL_GRIDS) -> dict[str, TunedModel]:
-    """Search every family's grid on the same folds of the train accounts."""
-    data = TrainingData(in_split(labelled, TRAIN))
-    searches = (partial(data.tune, name, candidates) for name, candidates in grids.items())
-    return dict(zip(grids, concurrently(data.spark, searches), strict=True))
-
-
 def train_detector(
     matrix: DataFrame, labels: DataFrame, grids: Grids = FULL_GRIDS, *, strict: bool = False
 ) -> Training:
@@ -106,7 +103,9 @@ def train_detector(
     twice, so it should be stored.
     """
     scaler, labelled = standardise(matrix, labels, strict=strict)
-    searches = tune_families(labelled, grids)
+    data = TrainingData(in_split(labelled, TRAIN))
+    tuned = concurrently(data.spark, (partial(data.tune, *family) for family in grids.items()))
+    searches = dict(zip(grids, tuned, strict=True))
     members = {name: search.model for name, search in searches.items()}
     val_scores = materialize(_score_standardised(in_split(labelled, VAL), members))
     scores = ensemble.member_scores(list(members))
@@ -115,13 +114,17 @@ def train_detector(
     calibration = ensemble.calibrate(val_scores, scores)
     calibration.report()
     threshold = calibration.thresholds[next(reversed(scores))]
-    return Training(Detector(scaler, members, threshold), searches, val_scores)
+    report = {card.model_name: card.asDict() for card in calibration.scorecard.collect()}
+    for name, search in searches.items():
+        report[name] |= {"settings": asdict(search.settings), "candidate_f1s": search.candidate_f1s}
+    return Training(Detector(scaler, members, threshold, report), val_scores)
 
 
 def fit_detector(matrix: DataFrame, labels: DataFrame, name: str, settings: Settings) -> Detector:
     """Fit a scaler and a single model with fixed settings. Only train labels are used."""
     scaler, train = standardise(matrix, in_split(labels, TRAIN))
-    return Detector(scaler, {name: TrainingData(train).fit(settings)})
+    model = TrainingData(train).fit(settings)
+    return Detector(scaler, {name: model}, report={name: {"settings": asdict(settings)}})
 
 
 def _score_standardised(accounts: DataFrame, members: Mapping[str, Classifier]) -> DataFrame:

@@ -73,7 +73,8 @@ class Boosted:
 
     def class_weights(self, in_fit: ClassCounts, in_train: ClassCounts) -> tuple[float, float]:
         # A lone class has nothing to be weighted against.
-        return in_train.positive_weights() if self.weight_positives and all(in_train) else (1.0, 1.0)
+        is_weighted = self.weight_positives and all(in_train)
+        return in_train.positive_weights() if is_weighted else (1.0, 1.0)
 
     def effective(self) -> Boosted:
         return self

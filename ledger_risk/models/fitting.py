@@ -52,7 +52,9 @@ class FitRows:
 
     def oversampled(self, forest: Forest) -> FitRows:
         """These rows with their minority class topped up from among themselves."""
-        rows = smote(self.rows, seed=forest.seed, recall=forest.neighbour_recall, counts=self.counts)
+        rows = smote(
+            self.rows, seed=forest.seed, recall=forest.neighbour_recall, counts=self.counts
+        )
         larger = max(self.counts)
         counts = ClassCounts(larger, larger) if min(self.counts) > 1 else self.counts
         return FitRows.arrange(rows, counts, "account_id", "base_id", "gap")

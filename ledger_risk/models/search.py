@@ -61,8 +61,9 @@ class TrainingData:
         self.spark = train.sparkSession
         self.folds = range(folds)
         self.counts = ClassCounts.of(train)
-        folded = stratified_folds(train, folds).select("account_id", "fold", "fraudster", "features")
-        self._all = FitRows.arrange(folded, self.counts, "account_id")
+        folded = stratified_folds(train, folds)
+        columns = ["account_id", "fold", "fraudster", "features"]
+        self._all = FitRows.arrange(folded.select(*columns), self.counts, "account_id")
         sizes = self._all.rows.groupBy("fold", "fraudster").count().collect()
         size_of = {(fold, label): size for fold, label, size in sizes}
         self._fold_counts = {
@@ -71,14 +72,14 @@ class TrainingData:
         }
 
     def tune(self, name: str, candidates: Sequence[Settings]) -> TunedModel:
-        """Refit the candidate with the highest mean F1 over the folds, the earliest on a tie.
-
-        If a class is too small to appear in every fold, the first candidate is taken untuned.
-        """
-        if min(self.counts) < len(self.folds):
-            log.warning("%s: too few accounts in a class to tune; using %s", name, candidates[0])
-            return TunedModel(candidates[0], self.fit(candidates[0]), (), ())
-
+        """:meth:`search`, or the first candidate untuned if a class cannot fill every fold."""
+        if min(self.counts) >= len(self.folds):
+            return self.search(name, candidates)
+        log.warning("%s: too few accounts in a class to tune; using %s", name, candidates[0])
+        return TunedModel(candidates[0], self.fit(candidates[0]), (), ())
+
+    def search(self, name: str, candidates: Sequence[Settings]) -> TunedModel:
+        """Refit the candidate with the highest mean F1 over the folds, the earliest on a tie."""
         rows = self._fit_rows(candidates, [*self.folds, _NO_FOLD])
         # Candidates that MLlib cannot tell apart are fitted only once.
         trials = list(product(dict.fromkeys(c.effective() for c in candidates), self.folds))

@@ -164,7 +164,8 @@ def confusion_matrix(cells: DataFrame) -> DataFrame:
 def classification_report(cells: DataFrame) -> DataFrame:
     """Five rows per model from its confusion counts: both classes, accuracy and two averages."""
     total = "(tp + fp + fn + tn)"
-    class_0 = [_ratio("tn", "tn + fn"), _ratio("tn", "tn + fp"), _ratio("2 * tn", "2 * tn + fp + fn")]
+    f1_of_0 = _ratio("2 * tn", "2 * tn + fp + fn")
+    class_0 = [_ratio("tn", "tn + fn"), _ratio("tn", "tn + fp"), f1_of_0]
     class_1 = [_ratio("tp", "tp + fp"), _ratio("tp", "tp + fn"), _F1]
     both = list(zip(class_0, class_1, strict=True))
     report = {

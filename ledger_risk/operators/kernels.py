@@ -95,7 +95,7 @@ def search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
 
 
 def lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For edges ``a``, ``b``: each ``node`` and the lowest one that a run of batches links it to."""
+    """For edges ``a``, ``b``: each ``node`` and the lowest that a run of batches links it to."""
     while run := list(islice(batches, _BATCHES_OF_EDGES)):
         ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in run])
         nodes, numbers = np.unique(ends, return_inverse=True)

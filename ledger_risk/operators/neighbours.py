@@ -43,7 +43,7 @@ _UNKNOWN_REACH = "double('inf')"
 def nearest_neighbours(
     accounts: DataFrame, k: int = NEIGHBOURS, recall: float | None = None
 ) -> DataFrame:
-    """``account_id``, ``neighbour_rank``, ``neighbour_id`` and ``distance`` of the k nearest others.
+    """Each account's k nearest others: ``neighbour_rank``, ``neighbour_id`` and ``distance``.
 
     ``accounts`` has unique ids and a ``features`` array. Equal distances rank by id. The search is
     exact unless ``recall`` is given. In that case accounts visit only as many cells as an exact
@@ -147,7 +147,7 @@ class _CellIndex:
 
 
 def _find_centres(points: DataFrame, count: int, cells: int) -> np.ndarray:
-    """Cell centres from a few steps of k-means. Their quality affects only the speed of a search."""
+    """Cell centres from a few steps of k-means. Their quality affects only speed."""
     training = (
         _share_of(points, cells * _TRAINING_ROWS_PER_CELL / count)
         .repartition(math.ceil(cells / _TRAINING_ROWS_PER_CELL), "account_id")
@@ -159,7 +159,7 @@ def _find_centres(points: DataFrame, count: int, cells: int) -> np.ndarray:
 
 
 def _share_of(accounts: DataFrame, share: float) -> DataFrame:
-    """Roughly ``share`` of the accounts, chosen by id so that the layout of the rows is no factor."""
+    """Roughly ``share`` of the accounts, chosen by id so that row layout is no factor."""
     return accounts.where(f"shiftrightunsigned(xxhash64(account_id), 11) < {share * 2**53!r}D")
 
 

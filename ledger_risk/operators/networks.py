@@ -7,22 +7,18 @@ shared folder, which keeps plans short and survives the loss of executors.
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.domain import TRAIN
 from ledger_risk.operators.kernels import lowest_connected
 from ledger_risk.operators.labels import in_split
+from ledger_risk.operators.slicing import look_up
 from ledger_risk.operators.transactions import IS_REFUSED, filter_action, with_overdraft_flag
-from ledger_risk.runtime import concurrently, spool
-
-# Most paths are short. A search that outlasts this many passes starts to jump along chains.
-_PASSES_BEFORE_SHORTCUTS = 16
+from ledger_risk.runtime import broadcast_if_small, materialize, spool
 
-_MAX_UNMERGED_PASSES = 16
+# Most paths are short, so shortcuts start late. They stop doubling at a length of 2 ** 28.
+_PASSES_THAT_ADD_SHORTCUTS = range(17, 45)
 
 
 def transfer_links(txns: DataFrame) -> DataFrame:
@@ -61,7 +57,7 @@ def transfer_networks(txns: DataFrame) -> DataFrame:
         F.expr("count(*) AS network_size"),
         F.expr("size(array_distinct(flatten(collect_set(splits)))) AS network_splits"),
     )
-    return members.select("account_id", "component").join(networks, "component").drop("component")
+    return look_up(members, networks, ["component"]).select("account_id", *networks.columns[1:])
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -73,8 +69,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     more of it. xxhash64 is one-to-one on a 64-bit integer, so unconnected nodes never merge.
     """
     merges = []
-    edges, remaining = _spool_and_count(edges)
-    while remaining:
+    edges = spool(edges)
+    while not edges.isEmpty():
         hashed = edges.selectExpr("xxhash64(a) AS a", "xxhash64(b) AS b")
         merge = spool(
             hashed.mapInArrow(lowest_connected, "node bigint, lowest bigint")
@@ -82,7 +78,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .agg(F.expr("min(lowest) AS merged_into"))
         )
         merges.append(merge)
-        edges, remaining = _spool_and_count(
+        edges = spool(
             hashed.join(merge.toDF("a", "new_a"), "a")
             .join(merge.toDF("b", "new_b"), "b")
             .where("new_a != new_b")
@@ -123,58 +119,36 @@ def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
     per hop, so a long search also adds shortcuts of doubling length, which cross a chain of n
     accounts in about log n passes. A shortcut stands for a real path and changes no distance.
     """
-    steps, frontier = concurrently(
-        links.sparkSession,
-        [
-            lambda: spool(links.selectExpr("sender", "recipient", "1 AS length")),
-            lambda: spool(sources.selectExpr("account_id", "0 AS hops", "account_id AS source_id")),
-        ],
-    )
-    found = [frontier]
+    steps = spool(links.selectExpr("sender", "recipient", "1 AS length"))
     jumps = steps.groupBy("recipient").agg(F.expr("min(sender) AS sender"), F.expr("1 AS length"))
-    for passes in count(1):
-        if passes > _PASSES_BEFORE_SHORTCUTS and jumps is not None:
-            jumps = _double(jumps, _best_paths(found), passes - _PASSES_BEFORE_SHORTCUTS)
-            steps = steps if jumps is None else steps.unionByName(jumps)
-        offered = frontier.withColumnRenamed("account_id", "sender").join(steps, "sender")
-        offers = offered.selectExpr("recipient AS account_id", "hops + length AS hops", "source_id")
-        known = reduce(DataFrame.union, found).toDF("known_id", "known_hops", "known_source")
-        no_better = "known_id = account_id AND (known_hops, known_source) <= (hops, source_id)"
-        frontier, improved = _spool_and_count(
-            _best_paths([offers]).join(known, F.expr(no_better), "anti")
+    reached = materialize(
+        sources.selectExpr("account_id", "0 AS hops", "account_id AS source_id", "true AS is_new")
+    )
+    passes = 0
+    while improved := reached.where("is_new").count():
+        passes += 1
+        if passes in _PASSES_THAT_ADD_SHORTCUTS:
+            jumps = spool(_doubled(jumps, reached))
+            steps = steps.unionByName(jumps)
+        frontier = reached.where("is_new").selectExpr("account_id AS sender", "hops", "source_id")
+        offers = steps.join(broadcast_if_small(frontier, improved), "sender").selectExpr(
+            "recipient", "hops + length", "source_id", "true"
         )
-        if not improved:
-            return _best_paths(found)
-        found.append(frontier)
-        if len(found) > _MAX_UNMERGED_PASSES:
-            found = [spool(_best_paths(found))]
-
+        # An offer that merely equals what is known sorts after it, and so does not count as new.
+        reached = materialize(
+            reached.withColumn("is_new", F.lit(False))
+            .union(offers)
+            .groupBy("account_id")
+            .agg(F.expr("min(struct(hops, source_id, is_new)) AS best"))
+            .selectExpr("account_id", "best.*")
+        )
+    return reached.drop("is_new")
 
-def _double(jumps: DataFrame, reached: DataFrame, doublings: int) -> DataFrame | None:
-    """Join jumps end to end, for accounts not yet reached; None once no more can be of use.
 
-    Each account has one jump leading to it, so doubling never adds rows.
-    """
+def _doubled(jumps: DataFrame, reached: DataFrame) -> DataFrame:
+    """Join jumps end to end for the accounts not yet reached. Each has one, so none are added."""
     wanted = jumps.join(reached.selectExpr("account_id AS recipient"), "recipient", "anti")
     earlier = jumps.selectExpr("sender AS origin", "recipient AS sender", "length AS lead")
-    doubled, size = _spool_and_count(
-        wanted.join(earlier, "sender").selectExpr(
-            "origin AS sender", "recipient", "lead + length AS length"
-        )
+    return wanted.join(earlier, "sender").selectExpr(
+        "origin AS sender", "recipient", "lead + length AS length"
     )
-    return doubled if size and doublings < 30 else None
-
-
-def _best_paths(paths: list[DataFrame]) -> DataFrame:
-    return (
-        reduce(DataFrame.union, paths)
-        .groupBy("account_id")
-        .agg(F.expr("min(struct(hops, source_id)) AS best"))
-        .selectExpr("account_id", "best.*")
-    )
-
-
-def _spool_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    observation = Observation()
-    stored = spool(rows.observe(observation, F.expr("count(*) AS rows")))
-    return stored, observation.get["rows"]

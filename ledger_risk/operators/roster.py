@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledger_risk.functions.values import normalize_flag
 from ledger_risk.operators.ensemble import flag_accounts
-from ledger_risk.operators.slicing import scan_in_order
+from ledger_risk.operators.slicing import look_up, scan_in_order
 from ledger_risk.runtime import materialize
 
 log = logging.getLogger(__name__)
@@ -33,11 +33,9 @@ def latest_flags(
     )
 
 
-def conform_to_roster(
-    roster: DataFrame, accounts: DataFrame, keys: Sequence[str] = ("account_id",)
-) -> DataFrame:
+def conform_to_roster(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per roster row with its account's columns, in place of the roster's own flag."""
-    return roster.drop("fraudster").join(accounts, list(keys), "left")
+    return look_up(roster.drop("fraudster"), accounts, ["account_id"])
 
 
 def fill_flags(flags: DataFrame) -> DataFrame:
@@ -59,7 +57,7 @@ def reconcile_batches(
     keys = ("batch_id", "account_id")
     latest = latest_flags(predictions, keys, "line_no").selectExpr(*keys, "fraudster AS predicted")
     flags = (
-        rosters.join(latest, list(keys), "left")
+        look_up(rosters, latest, keys)
         .join(predicted_batches.selectExpr("batch_id", "true AS listed"), "batch_id", "left")
         .selectExpr(
             "batch_id",

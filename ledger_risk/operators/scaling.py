@@ -1,7 +1,7 @@
 """Standardising features with statistics learned from the train split alone.
 
 MLlib's scaler divides by the sample deviation and erases features that are constant in train. This
-one uses the population deviation and leaves such features unscaled, so a change in them still shows.
+one uses the population deviation and leaves such features unscaled, so that changes still show.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Ordered work on groups of any size: positions, running totals and previous values.
+"""Work on groups of any size: positions, running totals, previous values and lookups.
 
 A plain window sorts each group in one task, which fails when one account, file or model holds a
 large share of a table. Here such groups are cut into consecutive slices of their order. Each slice
@@ -163,7 +163,9 @@ class SlicedGroups:
         )
 
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> SlicedGroups:
+def slice_groups(
+    rows: DataFrame, keys: Sequence[str], row_count: int | None = None
+) -> SlicedGroups:
     """Find the groups that would overload a task.
 
     ``row_count`` saves a count when the caller already knows roughly how many rows there are.
@@ -182,6 +184,21 @@ def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Order, **columns)
     return slice_groups(rows, keys).scan(order, **columns).drop(_SLICE)
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per key, however often a key occurs in ``rows``.
+
+    Large groups are not shuffled at all. Their rows of ``table``, which are as few as they are, are
+    broadcast to them. Adaptive execution cannot be relied on for this, because it leaves a skewed
+    join alone if one side comes straight from an aggregate on the same keys.
+    """
+    groups = slice_groups(rows, keys)
+    joined = groups.ordinary_rows().join(table, list(keys), how)
+    if groups.large:
+        few = F.broadcast(replace(groups, rows=table).large_only().rows)
+        joined = joined.unionByName(groups.large_only().rows.join(few, list(keys), how))
+    return joined
+
+
 def with_bucket(rows: DataFrame, name: str, value: str, edges: Sequence[str]) -> DataFrame:
     """Add how many of the ``edges`` are at or below a SQL ``value``; null if the value is.
 
@@ -193,8 +210,8 @@ def with_bucket(rows: DataFrame, name: str, value: str, edges: Sequence[str]) ->
     for level in reversed(range(len(edges).bit_length())):
         reachable = sql_text(f"[{','.join(edges[2**level - 1 :: 2 ** (level + 1)])}]")
         is_past = f"get(from_json({reachable}, '{edge_type}'), _node) <= _value"
-        located = located.selectExpr("* EXCEPT (_node)", f"2 * _node + IF({is_past}, 1, 0) AS _node")
-    return located.selectExpr("* EXCEPT (_value, _node)", f"_node AS {name}")
+        located = located.withColumn("_node", F.expr(f"2 * _node + IF({is_past}, 1, 0)"))
+    return located.drop("_value").withColumnRenamed("_node", name)
 
 
 def _large_group_limit(spark: SparkSession, row_count: int) -> int:

@@ -18,7 +18,8 @@ usable AS (
 ),
 steps AS (
     SELECT model_name, score AS threshold,
-           count(*) FILTER (fraudster = 1) AS positives, count(*) FILTER (fraudster = 0) AS negatives
+           count(*) FILTER (fraudster = 1) AS positives,
+           count(*) FILTER (fraudster = 0) AS negatives
     FROM usable
     GROUP BY ALL
 ),
@@ -38,7 +39,8 @@ sweep AS (
 ),
 best AS (
     SELECT model_name, coalesce(threshold, 0.5) AS threshold, coalesce(f1, 0) AS f1,
-           coalesce(tp, 0) AS tp, coalesce(fp, 0) AS fp, coalesce(fn, 0) AS fn, coalesce(tn, 0) AS tn
+           coalesce(tp, 0) AS tp, coalesce(fp, 0) AS fp,
+           coalesce(fn, 0) AS fn, coalesce(tn, 0) AS tn
     FROM models LEFT JOIN sweep s USING (model_name)
     QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY s.f1 DESC, s.threshold) = 1
 )"""

@@ -18,7 +18,7 @@ _FIRST_HOUR_OF_LAST_DAY = (DAYS_PER_MONTH - 1) * HOURS_PER_DAY
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day, clock hour, period, weekend flag, counterparty type and roundness of each transaction."""
+    """Day, hour, period, weekend flag, counterparty type and roundness of each transaction."""
     return transactions.time_features(TRANSACTIONS.read(spark, data_dir)).select(
         "txn_seq",
         *ACCOUNT,

@@ -36,7 +36,7 @@ def finalize_flags(
 
 
 def finalize_flag_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fill each delivery's roster from its predictions file, if it has one, and publish them all."""
+    """Fill each delivery's roster from its predictions file, if it has one, and publish it."""
     deliveries = Deliveries.at(spark, data_dir, [ROSTER_FILES, PREDICTION_FILES])
     deliveries.report_missing_files([PREDICTION_FILES])
     flags = materialize(
@@ -120,7 +120,7 @@ def _reconciled(spark: SparkSession, data_dir: str, earlier: str | None = None)
     else:
         saved = SAVED_FLAGS.read(spark, data_dir) if SAVED_FLAGS.exists(spark, data_dir) else None
     if saved is None:
-        log.warning("There are no saved flags in %s; the roster keeps its own.", earlier or data_dir)
+        log.warning("Found no saved flags in %s; the roster keeps its own.", earlier or data_dir)
     return roster.reconcile(ROSTER.read(spark, data_dir), saved)
 
 

@@ -1,4 +1,4 @@
-"""The results of ``plans.ingestion`` in DuckDB SQL, which judges a line one field at a time."""
+"""The results of ``plans.ingestion`` in DuckDB SQL, which checks a line one field at a time."""
 
 from ledger_risk.plans.features_sql import FEATURE_MATRIX
 from ledger_risk.sources.deliveries import (

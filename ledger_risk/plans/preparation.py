@@ -55,7 +55,9 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return oversampling.minority_neighbours(labelled_train(spark, data_dir))
 
 
-def approx_minority_neighbours(spark: SparkSession, data_dir: str, recall: float = 0.96) -> DataFrame:
+def approx_minority_neighbours(
+    spark: SparkSession, data_dir: str, recall: float = 0.96
+) -> DataFrame:
     """Five near minority neighbours of each minority train account, for very large minorities."""
     return oversampling.minority_neighbours(labelled_train(spark, data_dir), recall=recall)
 

@@ -7,17 +7,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_risk.domain import ACCOUNT, TRAIN, VAL
-from ledger_risk.models.detector import Detector, fit_detector, train_detector, tune_families
+from ledger_risk.models.detector import Detector, fit_detector, train_detector
 from ledger_risk.models.families import QUICK_GRIDS, Boosted, Forest, Grids
 from ledger_risk.models.search import TrainingData
 from ledger_risk.operators.ensemble import flag_accounts
 from ledger_risk.plans.features import feature_matrix
 from ledger_risk.plans.preparation import labelled_train
-from ledger_risk.runtime import materialize, small_table
+from ledger_risk.runtime import concurrently, materialize, small_table
 from ledger_risk.schemas import BIGINT, DOUBLE, DOUBLES, INT, STRING, struct_of
 from ledger_risk.sources.tables import LABELS
 from ledger_risk.sources.versions import Output
@@ -67,9 +68,11 @@ def train_ensemble(spark: SparkSession, data_dir: str, grids: Grids = QUICK_GRID
 
 def grid_search(spark: SparkSession, data_dir: str, grids: Grids = QUICK_GRIDS) -> DataFrame:
     """Each family's winning settings, their results on each fold and all candidates' mean F1."""
+    data = TrainingData(labelled_train(spark, data_dir))
+    searches = concurrently(spark, (partial(data.search, *family) for family in grids.items()))
     results = [
         (name, *fold, fold.f1, max(tuned.candidate_f1s), str(tuned.settings), tuned.candidate_f1s)
-        for name, tuned in tune_families(labelled_train(spark, data_dir), grids).items()
+        for name, tuned in zip(grids, searches, strict=True)
         for fold in tuned.folds
     ]
     return small_table(spark, results, _SEARCH_RESULTS)

@@ -56,7 +56,9 @@ def keep_ending_balances(txns: DataFrame, location: str, interval: str | None =
     return upsert_into_table(profiles.ending_balance(txns), location, interval, ACCOUNT)
 
 
-def keep_account_summaries(txns: DataFrame, location: str, interval: str | None = None) -> StreamJob:
+def keep_account_summaries(
+    txns: DataFrame, location: str, interval: str | None = None
+) -> StreamJob:
     """The twelve summary metrics of every account.
 
     A peak frequency is an aggregate of an aggregate, which a stream cannot update. Instead one

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledger_risk import schemas
 from ledger_risk.domain import ACCOUNT
 from ledger_risk.operators.features import DEFAULT_RULES, FeatureRules, features_with_summary
+from ledger_risk.operators.slicing import look_up
 from ledger_risk.operators.transactions import is_recent, measure_splits, with_overdraft_flag
 from ledger_risk.runtime import spool
 from ledger_risk.sources import filesystem
@@ -54,7 +55,7 @@ class FeatureStore:
                 )
             else:
                 touched = fresh.select(*ACCOUNT).distinct()
-                rows = spool(history.join(touched, list(ACCOUNT), "semi")).unionByName(fresh)
+                rows = spool(look_up(history, touched, ACCOUNT, "semi")).unionByName(fresh)
                 changes = self._recomputed(rows, latest_days, name)
                 if latest_days != earlier_days:
                     changes = changes.unionByName(self._recounted(history, touched, latest_days))

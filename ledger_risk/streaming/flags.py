@@ -27,7 +27,7 @@ _SCORES = struct_of(account_id=STRING, total_transactions=BIGINT, score=DOUBLE)
 def keep_roster_flags(
     flags: DataFrame, roster: DataFrame, location: str, interval: str | None = None
 ) -> StreamJob:
-    """A flag for every roster row: 0 at first, then its account's flag with the highest position."""
+    """A flag for every roster row: 0 at first, then its account's last one by position."""
     listed = roster.select("row_pos", "account_id")
 
     def to_roster_rows(changed: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ class StreamJob:
 def stream_writer(rows: DataFrame, location: str, interval: str | None) -> DataStreamWriter:
     """A writer with the job's checkpoint and trigger."""
     writer = rows.writeStream.option("checkpointLocation", f"{location}/checkpoint")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def append_to_table(

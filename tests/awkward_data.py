@@ -126,11 +126,12 @@ def _csv_file(dice: random.Random, kind: FileKind, size: int, drop_last: bool) -
             return str(dice.randint(0, 719))
         return dice.choice(_GOOD_WHOLE if is_whole else _GOOD_DECIMAL)
 
+    def written(text: str) -> str:
+        is_quoted = "," in text or '"' in text or dice.random() < 0.1
+        return '"' + text.replace('"', '""') + '"' if is_quoted else text
+
     def line(fields: Sequence[str]) -> str:
-        return ",".join(
-            '"' + text.replace('"', '""') + '"' if set(text) & set(',"') or dice.random() < 0.1 else text
-            for text in fields
-        )
+        return ",".join(map(written, fields))
 
     def data_line() -> str:
         fields = [field(header) for header in headers]

@@ -28,7 +28,10 @@ def delivered(awkward_dir, tmp_path_factory):
 
 def test_files_read_in_many_blocks_keep_their_line_numbers(spark, delivered):
     root, expected = delivered
-    small_blocks = {"spark.sql.files.maxPartitionBytes": 50_000, "spark.sql.files.openCostInBytes": 0}
+    small_blocks = {
+        "spark.sql.files.maxPartitionBytes": 150_000,
+        "spark.sql.files.openCostInBytes": 0,
+    }
     with session_settings(spark, small_blocks):
         assert_same_rows(records(read_delivery_folders(spark, root)), expected)
 

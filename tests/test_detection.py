@@ -41,7 +41,9 @@ def test_detection_from_tables(spark, sample_dir, tmp_path, caplog):
     assert [row[:2] for row in flags] == [tuple(row.values()) for row in roster]
     assert_flags_follow_scores(flags, features_sql.FEATURE_MATRIX, sample_dir)
     assert written_flags(spark, tmp_path) == [(row.account_id, row.fraudster) for row in flags]
-    assert Detector.load(Output(spark, f"{tmp_path}/model")).threshold == flags[0].threshold
+    report = Detector.load(Output(spark, f"{tmp_path}/model")).report
+    assert report["ensemble"]["threshold"] == flags[0].threshold
+    assert run(spark, "detect_with_stored_model", sample_dir, tmp_path) == flags
 
     scored = [row for row in flags if row.scored]
     assert 0.05 <= fmean(row.fraudster for row in scored) <= 0.35
@@ -52,7 +54,7 @@ def test_detection_from_tables(spark, sample_dir, tmp_path, caplog):
         for flag in (0, 1)
     )
     assert flagged >= 1.3 * others
-    for report in ("forest: best settings", "boosted on val: threshold=", "ensemble on val: thresh"):
+    for report in ("forest: best settings", "boosted on val: threshold=", "ensemble on val:"):
         assert report in caplog.text
     assert "roster accounts have no score" in caplog.text
 

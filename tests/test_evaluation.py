@@ -83,8 +83,8 @@ def test_the_approximate_sweep_is_close_however_the_scores_are_spread(spark):
         assert close.roc_auc == pytest.approx(exact.roc_auc, abs=0.001)
         assert close.pr_auc == pytest.approx(exact.pr_auc, abs=0.005)
         assert close.f1 == pytest.approx(exact.f1, abs=0.002)
-        own = scores.where((scores.model_name == close.model_name) & (scores.score >= close.threshold))
-        assert own.count() == close.tp + close.fp
+        own = scores.where(scores.model_name == close.model_name)
+        assert own.where(own.score >= close.threshold).count() == close.tp + close.fp
 
 
 def test_approximate_metrics_are_exact_for_few_scores(spark, awkward_dir):

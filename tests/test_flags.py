@@ -45,7 +45,8 @@ def test_feeding_the_published_flags_back_changes_no_flag(spark, tiny_dir, tmp_p
 
 
 def test_unscored_accounts_are_counted_once_and_not_flagged(spark, caplog):
-    scores = table(spark, "account_id string, score double", [("C1", 0.4), ("C9", 0.39), ("C2", 1.0)])
+    rows = [("C1", 0.4), ("C9", 0.39), ("C2", 1.0)]
+    scores = table(spark, "account_id string, score double", rows)
     result = roster.flag_roster(table(spark, schemas.FLAGS, ROSTER), scores, 0.4)
     assert [row.fraudster for row in sorted(result.collect())] == [0, 0, 1, 0]
     assert "1 roster accounts have no score" in caplog.text
@@ -67,8 +68,8 @@ def test_a_valid_file_has_no_problems(spark, tmp_path, caplog):
 
 def test_merging_the_same_run_again_changes_nothing(spark, awkward_dir, tmp_path):
     first, again = (by_account(flags.upsert_flags(spark, awkward_dir, tmp_path)) for _ in range(2))
-    assert {row["outcome"] for row in first.values()} == {"inserted", "updated", "unchanged", "kept"}
-    assert {row["outcome"] for row in again.values()} == {"unchanged", "kept"}
+    assert {r["outcome"] for r in first.values()} == {"inserted", "updated", "unchanged", "kept"}
+    assert {r["outcome"] for r in again.values()} == {"unchanged", "kept"}
     assert {a: row["fraudster"] for a, row in again.items()} == {
         a: row["fraudster"] for a, row in first.items()
     }

@@ -1,4 +1,4 @@
-"""The search, the fits and the stored detector, judged on held-out accounts."""
+"""The search, the fits and the stored detector, measured on held-out accounts."""
 
 import json
 from dataclasses import replace
@@ -34,7 +34,8 @@ def made_up_train(spark, negatives, positives):
     dice = np.random.default_rng(10)
     classes = dice.permutation([0] * negatives + [1] * positives).tolist()
     rows = [(f"C{i}", i, y, dice.normal(8 * y, size=3).tolist()) for i, y in enumerate(classes)]
-    return table(spark, "account_id string, row_pos long, fraudster int, features array<double>", rows)
+    schema = "account_id string, row_pos long, fraudster int, features array<double>"
+    return table(spark, schema, rows)
 
 
 @pytest.fixture(scope="module")

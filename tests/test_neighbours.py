@@ -87,7 +87,8 @@ def test_oversampling_depends_on_the_seed_but_not_on_the_layout(spark, as_if_hug
     rows = records(smote(train))
     assert {row["fraudster"] for row in rows if row["synthetic"]} == {0}
     assert_same_rows(records(smote(train.repartition(5, "features"))), rows)
-    assert {row["gap"] for row in records(smote(train, seed=1))} & {r["gap"] for r in rows} == {None}
+    other_gaps = {row["gap"] for row in records(smote(train, seed=1))}
+    assert other_gaps & {row["gap"] for row in rows} == {None}
 
 
 @pytest.mark.parametrize("minority, expected_rows", [(0, 10), (1, 10), (2, 16), (5, 10)])

@@ -46,7 +46,8 @@ def test_a_long_chain_and_a_hub_contract_in_few_passes(spark, batch_rows):
 
     both_ways = edges + [edge[::-1] for edge in edges]
     assert sum(map(len, components.values())) == 6000
-    assert all(nodes == set(breadth_first(both_ways, [min(nodes)])) for nodes in components.values())
+    for nodes in components.values():
+        assert nodes == set(breadth_first(both_ways, [min(nodes)]))
     assert spool.call_count < 50
 
 
@@ -61,10 +62,10 @@ def test_paths_of_a_thousand_hops_take_few_passes(spark):
         *pairwise(["ring1", "ring2", "ring3", "ring1", chain[700]]),
     ]
     sources = ["S1", "S2", "S-without-links"]
-    with patch.object(networks, "spool", wraps=networks.spool) as spool:
+    with patch.object(networks, "materialize", wraps=networks.materialize) as one_pass:
         paths = networks.shortest_paths(
             table(spark, "sender string, recipient string", links),
             table(spark, "account_id string", [[source] for source in sources]),
         )
     assert {row[0]: row[1:] for row in paths.collect()} == breadth_first(links, sources)
-    assert spool.call_count < 100
+    assert one_pass.call_count < 50

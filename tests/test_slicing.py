@@ -8,6 +8,7 @@ import pytest
 
 from ledger_risk.operators.slicing import (
     LARGE_GROUP_SETTING,
+    look_up,
     scan_in_order,
     slice_groups,
     with_bucket,
@@ -86,6 +87,16 @@ def test_a_third_of_all_rows_is_spread_evenly(a_third_in_one_hour):
     assert last_place == 200_000
 
 
+def test_a_lookup_does_not_shuffle_its_large_groups(spark, a_third_in_one_hour):
+    sizes = a_third_in_one_hour.groupBy("key").count().where("key != '1'")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = look_up(a_third_in_one_hour, sizes, ["key"])
+        tasks = joined.where("key = 'hot'").selectExpr("spark_partition_id()").distinct().count()
+    assert tasks == a_third_in_one_hour.rdd.getNumPartitions()
+    assert joined.count() == 600_000
+    assert joined.exceptAll(a_third_in_one_hour.join(sizes, "key", "left")).isEmpty()
+
+
 def test_cut_points_are_parsed_once_and_not_for_every_row(a_third_in_one_hour):
     plan = physical_plan(scan_in_order(a_third_in_one_hour, ["key"], ORDER, position="place"))
     assert "json" not in plan.lower()

@@ -122,12 +122,12 @@ def test_streamed_scores_equal_batch_scores(spark, sample_dir):
 
 
 def deposits(spark, *rows):
-    filled = [(n, "test", a, hour, "CASH_IN", None, 1.0 + n, 0.0, 5.0 * n, 0) for n, a, hour in rows]
+    filled = [(n, "test", a, h, "CASH_IN", None, 1.0 + n, 0.0, 5.0 * n, 0) for n, a, h in rows]
     return table(spark, schemas.TRANSACTIONS, filled)
 
 
 def test_a_delivery_rewrites_only_the_accounts_it_changes(spark, tmp_path):
-    first = deposits(spark, (1, "idle", 0), (2, "fading", 250), (3, "busy", 400), (4, "steady", 399))
+    first = deposits(spark, (1, "idle", 0), (2, "fading", 250), (3, "busy", 400), (4, "calm", 399))
     second = deposits(spark, (3, "busy", 400), (5, "busy", 30), (6, "new", 480))
     store = FeatureStore(Output(spark, str(tmp_path)))
     store.merge(first, "first")
