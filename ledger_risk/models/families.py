@@ -1,7 +1,7 @@
 """The three model families and their search grids.
 
-A settings object describes one candidate: its MLlib classifier and how it offsets the rarity of
-fraud, by oversampling or by weighting.
+A settings object describes one candidate. Each has a ``classifier`` for MLlib, ``class_weights`` by
+label to offset the rarity of fraud, and ``effective`` settings, which are those MLlib really uses.
 """
 
 from __future__ import annotations
@@ -116,6 +116,19 @@ def grid(family: type[Settings], **choices: Sequence) -> tuple[Settings, ...]:
     return tuple(family(**dict(zip(choices, values, strict=True))) for values in combinations)
 
 
+def covering_run(candidate: Settings, candidates: Sequence[Settings]) -> Settings:
+    """The fit that can stand for a candidate in a search.
+
+    Settings that MLlib cannot tell apart need one fit. Boosting adds one tree after another, so the
+    longest of otherwise equal runs also contains the shorter ones.
+    """
+    run = candidate.effective()
+    if isinstance(run, Forest):
+        return run
+    alike = (c for c in candidates if replace(c.effective(), trees=run.trees) == run)
+    return replace(run, trees=max(c.trees for c in alike))
+
+
 def with_neighbour_recall(grids: Grids, recall: float | None) -> Grids:
     """The same grids with every forest oversampling at this recall; None is the exact search."""
     return {
@@ -151,5 +164,5 @@ QUICK_GRIDS: Grids = {
     "boosted": grid(
         Boosted, trees=[10], depth=[3], learning_rate=[0.3], weight_positives=[False, True]
     ),
-    "balanced": grid(BalancedBoosted, trees=[10], learning_rate=[0.3], max_leaves=[4, 8]),
+    "balanced": grid(BalancedBoosted, trees=[5, 10], learning_rate=[0.3], max_leaves=[8]),
 }

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_risk.models.families import Forest, Settings
@@ -72,7 +72,23 @@ def fit(settings: Settings, data: FitRows, train_counts: ClassCounts) -> Classif
         # A forest's training summary holds the session and would travel to every scoring task.
         # That fails outright once the session has used an Observation.
         model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
-    return model.setFeaturesCol("_vector").setRawPredictionCol("").setPredictionCol("")
+    return _for_scoring(model)
+
+
+def first_trees(model: Classifier, trees: int) -> Classifier:
+    """A boosted model as it was after its first ``trees``, or any model if that is all it has."""
+    weights = model.treeWeights
+    if trees == len(weights):
+        return model
+    # Python has no constructor for this model, so MLlib's public one is called on the JVM.
+    gateway = SparkSession.active().sparkContext._gateway
+    ml, grown = gateway.jvm.org.apache.spark.ml, model._java_obj.trees()
+    kept = gateway.new_array(ml.regression.DecisionTreeRegressionModel, trees)
+    kept_weights = gateway.new_array(gateway.jvm.double, trees)
+    for index in range(trees):
+        kept[index], kept_weights[index] = grown[index], weights[index]
+    shorter = ml.classification.GBTClassificationModel(model.uid, kept, kept_weights)
+    return _for_scoring(GBTClassificationModel(shorter))
 
 
 def with_scores(accounts: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
@@ -84,6 +100,10 @@ def with_scores(accounts: DataFrame, models: Mapping[str, Classifier]) -> DataFr
     return scored.drop("_vector")
 
 
+def _for_scoring(model: Classifier) -> Classifier:
+    return model.setFeaturesCol("_vector").setRawPredictionCol("").setPredictionCol("")
+
+
 def _vector() -> Column:
     # Single precision removes the last-bit noise of distributed sums, which could tip a split.
     return array_to_vector(F.col("features").cast("array<float>"))

@@ -1,8 +1,8 @@
 """Cross-validated search for a family's best settings.
 
 MLlib's cross-validator would resample once per candidate and does not expose confusion counts.
-Here each fold's rows are prepared once and shared by all candidates, and the fits run side by side.
-Oversampling and class weights see only the rows of their own fit, never the held-out fold.
+Here each fold's rows are prepared once, candidates that one fit can stand for share it, and the
+fits run side by side. Oversampling sees only the rows of its own fit, never the held-out fold.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from ledger_risk.domain import DEFAULT_THRESHOLD, FOLDS
-from ledger_risk.models.families import Forest, Settings
-from ledger_risk.models.fitting import Classifier, FitRows, fit, with_scores
+from ledger_risk.models.families import Forest, Settings, covering_run
+from ledger_risk.models.fitting import Classifier, FitRows, first_trees, fit, with_scores
 from ledger_risk.operators.labels import ClassCounts, stratified_folds
 from ledger_risk.runtime import concurrently
 
@@ -81,11 +81,14 @@ class TrainingData:
     def search(self, name: str, candidates: Sequence[Settings]) -> TunedModel:
         """Refit the candidate with the highest mean F1 over the folds, the earliest on a tie."""
         rows = self._fit_rows(candidates, [*self.folds, _NO_FOLD])
-        # Candidates that MLlib cannot tell apart are fitted only once.
-        trials = list(product(dict.fromkeys(c.effective() for c in candidates), self.folds))
-        outcomes = concurrently(self.spark, (partial(self._try, *t, rows[t]) for t in trials))
-        outcome_of = dict(zip(trials, outcomes, strict=True))
-        results = [[outcome_of[c.effective(), fold] for fold in self.folds] for c in candidates]
+        run_of = {candidate: covering_run(candidate, candidates) for candidate in candidates}
+        sizes = {run: {c.trees for c in run_of if run_of[c] == run} for run in run_of.values()}
+        trials = {
+            (run, fold): partial(self._try, run, sizes[run], fold, rows[run, fold])
+            for run, fold in product(sizes, self.folds)
+        }
+        outcomes = dict(zip(trials, concurrently(self.spark, trials.values()), strict=True))
+        results = [[outcomes[run_of[c], fold][c.trees] for fold in self.folds] for c in candidates]
         mean_f1s = [fmean(result.f1 for result in folds) for folds in results]
         winner = mean_f1s.index(max(mean_f1s))
         best = candidates[winner]
@@ -101,9 +104,10 @@ class TrainingData:
     def out_of_fold_scores(self, settings: Settings) -> DataFrame:
         """Every train account's ``score`` from a model that was fitted on the other folds."""
         rows = self._fit_rows([settings], self.folds)
-        scored = concurrently(
-            self.spark,
-            (partial(self._score_fold, *trial, data) for trial, data in rows.items()),
+        fits = (partial(fit, settings, data, self.counts) for data in rows.values())
+        scored = (
+            with_scores(self._held_out(fold), {"score": model})
+            for fold, model in zip(self.folds, concurrently(self.spark, fits), strict=True)
         )
         return reduce(DataFrame.union, scored).drop("features")
 
@@ -124,15 +128,23 @@ class TrainingData:
         rows = FitRows(self._all.rows.where(f"fold != {fold}"), ClassCounts(*left))
         return rows.oversampled(resampling) if resampling else rows
 
-    def _score_fold(self, settings: Settings, fold: int, rows: FitRows) -> DataFrame:
-        model = fit(settings, rows, self.counts)
-        return with_scores(self._all.rows.where(f"fold = {fold}"), {"score": model})
-
-    def _try(self, settings: Settings, fold: int, rows: FitRows) -> FoldResult:
-        scored = self._score_fold(settings, fold, rows)
-        flagged = ClassCounts.of(scored.where(f"score > {DEFAULT_THRESHOLD}"))
+    def _held_out(self, fold: int) -> DataFrame:
+        return self._all.rows.where(f"fold = {fold}")
+
+    def _try(
+        self, run: Settings, sizes: set[int], fold: int, rows: FitRows
+    ) -> dict[int, FoldResult]:
+        """Fit once, and measure the model on the held-out fold after each number of trees."""
+        model = fit(run, rows, self.counts)
+        stages = {f"after_{size}": first_trees(model, size) for size in sizes}
+        hits = (
+            f"count_if({stage} > {DEFAULT_THRESHOLD} AND fraudster = {label}) AS {stage}_{label}"
+            for stage, label in product(stages, (0, 1))
+        )
+        flagged = with_scores(self._held_out(fold), stages).selectExpr(*hits).first()
         counts = self._fold_counts[fold]
-        return FoldResult(fold, sum(counts), counts.positives, flagged.positives, flagged.negatives)
+        result = partial(FoldResult, fold, sum(counts), counts.positives)
+        return {n: result(tp=flagged[f"after_{n}_1"], fp=flagged[f"after_{n}_0"]) for n in sizes}
 
 
 def _resampling(settings: Settings) -> Forest | None:

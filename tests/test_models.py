@@ -15,7 +15,7 @@ from ledger_risk.domain import MODEL_NAMES
 from ledger_risk.models import search
 from ledger_risk.models.detector import Detector, fit_detector, train_detector
 from ledger_risk.models.families import FULL_GRIDS, BalancedBoosted, Boosted, Forest
-from ledger_risk.models.fitting import with_scores
+from ledger_risk.models.fitting import first_trees, with_scores
 from ledger_risk.operators.labels import ClassCounts
 from ledger_risk.plans import features, preparation_sql, training
 from ledger_risk.runtime import materialize
@@ -114,14 +114,22 @@ def test_out_of_fold_scores_rank_fraud_first(spark, sample_dir):
     assert roc_area(scored["score"], scored["fraudster"]) >= 0.8
 
 
-def test_equal_candidates_are_fitted_once_and_the_earliest_wins(spark):
+def test_alike_candidates_are_fitted_once_and_the_earliest_wins(spark):
     first = BalancedBoosted(trees=2, depth=2, max_leaves=50, min_leaf_rows=1)
     data = search.TrainingData(made_up_train(spark, 20, 10))
     with patch.object(search, "fit", wraps=search.fit) as fit:
-        tuned = data.tune("balanced", [first, replace(first, max_leaves=31)])
+        tuned = data.tune("balanced", [first, replace(first, max_leaves=31, trees=3)])
     assert (tuned.settings, tuned.candidate_f1s, fit.call_count) == (first, [1, 1], 3 + 1)
 
 
+def test_the_start_of_a_boosted_model_is_the_shorter_model(spark):
+    train = made_up_train(spark, 20, 10)
+    data = search.TrainingData(train)
+    cut = first_trees(data.fit(replace(SMALL_BOOSTED, trees=6)), SMALL_BOOSTED.trees)
+    scores = columns(with_scores(train, {"cut": cut, "short": data.fit(SMALL_BOOSTED)}))
+    assert scores["cut"] == scores["short"]
+
+
 @pytest.mark.parametrize("positives", [0, 2])
 @pytest.mark.parametrize("first", [SMALL_FOREST, replace(SMALL_BOOSTED, weight_positives=True)])
 def test_a_tiny_class_gets_the_first_candidate_untuned(spark, first, positives):
