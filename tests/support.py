@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -83,6 +84,16 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
+def run_jobs(spark: SparkSession, data_dir: str, jobs: Iterable[Callable]) -> dict[str, Future]:
+    """Run jobs side by side. Each outcome holds a job's result as an Arrow table, or its error."""
+
+    def run(job: Callable) -> pa.Table:
+        return job(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {job.__name__: pool.submit(run, job) for job in jobs}
+
+
 def records(rows: DataFrame) -> list[dict]:
     """A DataFrame's rows as dictionaries."""
     return [row.asDict() for row in rows.collect()]

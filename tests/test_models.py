@@ -8,26 +8,29 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
-from pyspark.sql import Observation
+from pyspark.sql import Observation, Row
 from pyspark.sql import functions as F
 
 from ledger_risk.domain import MODEL_NAMES
 from ledger_risk.models import search
 from ledger_risk.models.detector import Detector, fit_detector, train_detector
-from ledger_risk.models.families import FULL_GRIDS, BalancedBoosted, Boosted, Forest
+from ledger_risk.models.families import FULL_GRIDS, BalancedBoosted, Boosted, Forest, covering_run
 from ledger_risk.models.fitting import first_trees, with_scores
 from ledger_risk.operators.labels import ClassCounts
 from ledger_risk.plans import features, preparation_sql, training
 from ledger_risk.runtime import materialize
 from ledger_risk.sources.tables import LABELS
 from ledger_risk.sources.versions import Output
-from tests.support import assert_same_rows, f1_at, records, roc_area, run_sql, table
+from tests.support import assert_same_rows, f1_at, records, roc_area, run_jobs, run_sql, table
 
 SMALL_FOREST, SMALL_BOOSTED = Forest(trees=5, depth=3), Boosted(trees=3, depth=2)
 
-
-def columns(rows):
-    return rows.toArrow().to_pydict()
+TRAINING_JOBS = [
+    training.train_forest,
+    training.train_boosted,
+    training.train_boosted_balanced,
+    training.train_ensemble,
+]
 
 
 def made_up_train(spark, negatives, positives):
@@ -43,9 +46,16 @@ def matrix(spark, sample_dir):
     return materialize(features.feature_matrix(spark, sample_dir))
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, sample_dir):
+    jobs = [*TRAINING_JOBS, training.grid_search, training.resampled_fold_scores]
+    return run_jobs(spark, sample_dir, jobs)
+
+
 def test_full_grids_and_their_distinct_fits():
     assert [len(FULL_GRIDS[name]) for name in MODEL_NAMES] == [12, 24, 24]
-    assert [len({c.effective() for c in FULL_GRIDS[name]}) for name in MODEL_NAMES] == [12, 24, 8]
+    runs = [{covering_run(candidate, grid) for candidate in grid} for grid in FULL_GRIDS.values()]
+    assert [len(distinct) for distinct in runs] == [12, 12, 4]
 
 
 def test_settings_reach_the_classifiers(spark):
@@ -57,17 +67,9 @@ def test_settings_reach_the_classifiers(spark):
     assert BalancedBoosted().class_weights(in_fit, in_train) == pytest.approx((2 / 3, 2))
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        training.train_forest,
-        training.train_boosted,
-        training.train_boosted_balanced,
-        training.train_ensemble,
-    ],
-)
-def test_tuned_models_find_held_out_fraud(spark, sample_dir, job):
-    val = columns(job(spark, sample_dir))
+@pytest.mark.parametrize("job", TRAINING_JOBS)
+def test_tuned_models_find_held_out_fraud(outcomes, job):
+    val = outcomes[job.__name__].result().to_pydict()
     scores, labels, [threshold] = val["score"], val["fraudster"], set(val["threshold"])
     members = [val[name] for name in val if name.endswith("_score")] or [scores]
 
@@ -79,8 +81,8 @@ def test_tuned_models_find_held_out_fraud(spark, sample_dir, job):
     assert f1_at(threshold, scores, labels) == max(f1_at(t, scores, labels) for t in scores) >= 0.55
 
 
-def test_the_search_reports_the_winner_on_each_fold(spark, sample_dir):
-    results = training.grid_search(spark, sample_dir).collect()
+def test_the_search_reports_the_winner_on_each_fold(outcomes, sample_dir):
+    results = [Row(**row) for row in outcomes["grid_search"].result().to_pylist()]
     sizes = f"SELECT fold, count(*), sum(fraudster) FROM ({preparation_sql.STRATIFIED_FOLDS})"
     folds = [tuple(row.values()) for row in run_sql(f"{sizes} GROUP BY 1 ORDER BY 1", sample_dir)]
     for name in MODEL_NAMES:
@@ -106,11 +108,11 @@ def test_no_fit_sees_its_held_out_fold_even_as_a_neighbour(spark):
     assert sorted(folds_seen) == [[0, 1], [0, 2], [1, 2]]
 
 
-def test_out_of_fold_scores_rank_fraud_first(spark, sample_dir):
-    scored = training.resampled_fold_scores(spark, sample_dir)
+def test_out_of_fold_scores_rank_fraud_first(outcomes, sample_dir):
+    scored = outcomes["resampled_fold_scores"].result()
     folds = f"SELECT account_id, fold, fraudster FROM ({preparation_sql.STRATIFIED_FOLDS})"
-    assert_same_rows(records(scored.drop("score")), run_sql(folds, sample_dir))
-    scored = columns(scored)
+    assert_same_rows(scored.drop("score").to_pylist(), run_sql(folds, sample_dir))
+    scored = scored.to_pydict()
     assert roc_area(scored["score"], scored["fraudster"]) >= 0.8
 
 
@@ -126,8 +128,8 @@ def test_the_start_of_a_boosted_model_is_the_shorter_model(spark):
     train = made_up_train(spark, 20, 10)
     data = search.TrainingData(train)
     cut = first_trees(data.fit(replace(SMALL_BOOSTED, trees=6)), SMALL_BOOSTED.trees)
-    scores = columns(with_scores(train, {"cut": cut, "short": data.fit(SMALL_BOOSTED)}))
-    assert scores["cut"] == scores["short"]
+    scored = with_scores(train, {"cut": cut, "short": data.fit(SMALL_BOOSTED)}).collect()
+    assert [row.cut for row in scored] == [row.short for row in scored]
 
 
 @pytest.mark.parametrize("positives", [0, 2])

@@ -6,7 +6,14 @@ from importlib.util import find_spec
 import pytest
 
 from ledger_risk.cli import JOBS
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import AS_IF_HUGE, assert_same_rows, run_jobs, run_sql, session_settings
+
+# The fixture that holds each case's data, and the settings it runs under.
+CASES = {
+    "realistic": ("sample_dir", {}),
+    "awkward, as if huge": ("awkward_dir", AS_IF_HUGE),
+    "empty": ("empty_dir", {}),
+}
 
 
 def stated_sql(name: str) -> str | None:
@@ -14,22 +21,20 @@ def stated_sql(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if stated_sql(name)])
+@pytest.fixture(scope="module", params=CASES)
+def case(request, spark):
+    """Runs the selected jobs side by side, which is several times faster than one by one."""
+    fixture, settings = CASES[request.param]
+    data_dir = request.getfixturevalue(fixture)
+    selected = (test for test in request.session.items if test.module is request.module)
+    jobs = dict.fromkeys(JOBS[test.callspec.params["name"]] for test in selected)
+    with session_settings(spark, settings):
+        return request.param, data_dir, run_jobs(spark, data_dir, jobs)
 
 
-def assert_agrees(spark, name: str, data_dir: str) -> list[dict]:
+@pytest.mark.parametrize("name", [name for name in JOBS if stated_sql(name)])
+def test_job_agrees_with_its_sql(case, name):
+    case_name, data_dir, outcomes = case
     expected = run_sql(stated_sql(name), data_dir)
-    assert_same_rows(records(JOBS[name](spark, data_dir)), expected)
-    return expected
-
-
-def test_realistic_data(spark, tiny_dir, name):
-    assert assert_agrees(spark, name, tiny_dir)
-
-
-def test_awkward_data_on_the_routes_for_huge_inputs(spark, awkward_dir, as_if_huge, name):
-    assert assert_agrees(spark, name, awkward_dir)
-
-
-def test_empty_tables(spark, empty_dir, name):
-    assert_agrees(spark, name, empty_dir)
+    assert expected or case_name == "empty"
+    assert_same_rows(outcomes[name].result().to_pylist(), expected)
