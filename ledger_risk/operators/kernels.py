@@ -11,29 +11,29 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Distances held at once by a task.
-_WORKING_SET = 2**21
+_WORKING_SET = 2**19
 
 # Arrow batches of edges held at once by a task: two million edges at the default batch size.
 _BATCHES_OF_EDGES = 200
 
-# Distances from a matrix product are slightly off. Comparisons allow this much, relative to the
-# squared lengths involved, and the few pairs that pass are then measured directly.
+# Distances from a matrix product are slightly off. They are lowered by this much, relative to the
+# squared lengths involved, and the few pairs that then pass are measured directly.
 _SLACK = 1e-11
 
 
 def nearest_centre(batch: pa.RecordBatch, centres: np.ndarray) -> pa.RecordBatch:
     """Add each point's ``cell`` and its ``offset``, the distance from that cell's centre."""
     points = _matrix(batch["features"])
-    cells = np.concatenate([squared.argmin(axis=1) for _, squared, _ in _blocks(points, centres)])
+    cells = np.concatenate([squared.argmin(axis=1) for _, squared in _blocks(points, centres)])
     offsets = np.linalg.norm(points - centres[cells], axis=1)
-    return batch.append_column("cell", pa.array(cells, pa.int32())).append_column(
-        "offset", pa.array(offsets)
-    )
+    placed = batch.append_column("cell", pa.array(cells, pa.int32()))
+    return placed.append_column("offset", pa.array(offsets))
 
 
 def cells_in_reach(
@@ -46,14 +46,17 @@ def cells_in_reach(
     """
     points = _matrix(batch["features"])
     homes, reaches = batch["cell"].to_numpy(), batch["reach"].to_numpy()
+    # The most that rounding can have misplaced a cell's members across such a plane.
+    extents = np.linalg.norm(centres, axis=1) + np.maximum(radii, 0)
     listed, counts = [], []
-    for rows, squared, slack in _blocks(points, centres):
-        home, reach = homes[rows, None], reaches[rows, None]
-        lead = squared - np.take_along_axis(squared, home, axis=1) - 2 * slack
-        between, between_slack = _squared_distances(centres[homes[rows]], centres)
-        to_plane = lead / (2 * np.sqrt(between + between_slack))
-        to_ball = np.sqrt(np.maximum(squared - slack, 0)) - radii
-        possible = (np.maximum(to_plane, to_ball) <= reach) & (np.arange(len(centres)) != home)
+    for rows, squared in _blocks(points, centres):
+        home, reach = homes[rows], reaches[rows, None]
+        doubt = 8 * _SLACK * (extents**2 + extents[home, None] ** 2)
+        lead = squared - ((points[rows] - centres[home]) ** 2).sum(axis=1, keepdims=True) - doubt
+        between = np.vstack([block for _, block in _blocks(centres[home], centres)]) + doubt
+        possible = lead / (2 * np.sqrt(between + np.finfo(float).tiny)) <= reach
+        possible &= np.sqrt(np.maximum(squared, 0)) - radii <= reach
+        possible[np.arange(len(home)), home] = False
         order = squared.argsort(axis=1)
         chosen = np.take_along_axis(possible, order, axis=1)
         chosen &= (chosen.cumsum(axis=1) <= probes) | np.isinf(reach)
@@ -67,30 +70,25 @@ def cells_in_reach(
 def search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """For each query, its ``k`` nearest members within ``reach``. Ties go to the smaller id."""
     members = members.sort_by("neighbour_id")
-    query, member, distance = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if queries.num_rows and members.num_rows:
         points, others = _matrix(queries["features"]), _matrix(members["neighbour_features"])
         reaches = queries["reach"].to_numpy()
-        ids, other_ids = queries["account_id"].to_numpy(), members["neighbour_id"].to_numpy()
-        for rows, squared, slack in _blocks(points, others):
-            limit = reaches[rows, None] ** 2
-            if len(others) > k:
-                # One more than k, because a query may find itself.
-                limit = np.minimum(limit, np.partition(squared + slack, k, axis=1)[:, k, None])
-            i, j = np.nonzero(squared - slack <= limit)
+        own_place = pc.index_in(queries["account_id"], members["neighbour_id"])
+        itself = own_place.fill_null(-1).to_numpy()
+        for rows, squared in _blocks(points, others):
+            i, j = _candidates(squared, reaches[rows], points[rows], others, k + 1)
             i += rows.start
-            i, j = i[ids[i] != other_ids[j]], j[ids[i] != other_ids[j]]
-            exact = np.linalg.norm(points[i] - others[j], axis=1)
-            order = np.lexsort((j, exact, i))
-            best = order[np.arange(len(i)) - np.searchsorted(i, i) < k]
-            query.append(i[best])
-            member.append(j[best])
-            distance.append(exact[best])
+            i, j = i[j != itself[i]], j[j != itself[i]]
+            distances = np.linalg.norm(points[i] - others[j], axis=1)
+            best = np.lexsort((j, distances, i))[np.arange(len(i)) - np.searchsorted(i, i) < k]
+            found.append((i[best], j[best], distances[best]))
+    query, member, distance = map(np.concatenate, zip(*found, strict=True))
     return (
         queries.select(["account_id", "probe"])
-        .take(np.concatenate(query))
-        .append_column("neighbour_id", members["neighbour_id"].take(np.concatenate(member)))
-        .append_column("distance", pa.array(np.concatenate(distance)))
+        .take(query)
+        .append_column("neighbour_id", members["neighbour_id"].take(member))
+        .append_column("distance", pa.array(distance))
     )
 
 
@@ -115,13 +113,27 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _squared_distances(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lengths = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1)
-    return lengths - 2 * (a @ b.T), _SLACK * lengths + np.finfo(float).tiny
+def _blocks(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Squared distances from each block of ``a`` to all of ``b``, slightly low and never high."""
 
+    def lengths(points: np.ndarray) -> np.ndarray:
+        return (1 - _SLACK) * (points * points).sum(axis=1)
 
-def _blocks(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    left = np.column_stack([-2 * a, lengths(a), np.ones(len(a))])
+    right = np.column_stack([b, np.ones(len(b)), lengths(b)]).T
     step = max(1, _WORKING_SET // len(b))
     for start in range(0, len(a), step):
-        rows = slice(start, start + step)
-        yield rows, *_squared_distances(a[rows], b)
+        yield slice(start, start + step), left[start : start + step] @ right
+
+
+def _candidates(
+    squared: np.ndarray, reaches: np.ndarray, points: np.ndarray, others: np.ndarray, wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that may be within reach and among a point's ``wanted`` nearest."""
+    near = squared <= reaches[:, None] ** 2
+    crowded = np.flatnonzero(np.count_nonzero(near, axis=1) > wanted)
+    if len(crowded):
+        likely = np.argpartition(squared[crowded], wanted, axis=1)[:, :wanted]
+        farthest = ((points[crowded, None] - others[likely]) ** 2).sum(axis=2).max(axis=1)
+        near[crowded] &= squared[crowded] <= farthest[:, None]
+    return np.divmod(np.flatnonzero(near), len(others))
