@@ -124,7 +124,7 @@ def _measure(
         },
     )
     if accounts.large:
-        measured = _override(measured, _across_slices(accounts.large_only()))
+        measured = _override(measured, _across_slices(accounts.large_rows()))
     return measured.withColumns(
         {
             "cash_in_to_out_ratio": profiles.cash_in_to_out_ratio(),
@@ -164,19 +164,23 @@ def _with_marks(accounts: SlicedGroups, round_unit: float) -> DataFrame:
     return time_features(marked, round_unit)
 
 
-def _across_slices(large: SlicedGroups) -> DataFrame:
-    """Distinct counts, median and peaks of the large accounts, each split in its own way."""
-    counterparties = large.rows.groupBy(*ACCOUNT, "external_id").agg(
+def _across_slices(rows: DataFrame) -> DataFrame:
+    """Distinct counts, median and peaks of large accounts, each reduced before its shuffle."""
+    counterparties = rows.groupBy(*ACCOUNT, "external_id").agg(
         F.expr(f"bool_or({IS_TRANSFER}) AS is_recipient")
     )
     distinct_counts = {
         "unique_externals": "count(external_id)",
         "unique_transfer_recipients": "count(IF(is_recipient, external_id, NULL))",
     }
+    amounts = rows.groupBy(*ACCOUNT, "amount").agg(F.expr("count(amount) AS copies"))
+    ranked = slice_accounts(materialize(amounts)).scan(
+        ["amount"], running={"amount_rank": "copies"}, totals={"known_amounts": "copies"}
+    )
     return attach_features(
         per_account(counterparties, distinct_counts),
-        per_account(profiles.with_amount_ranks(large), profiles.MEDIAN),
-        summary.roll_up(large.rows).selectExpr(
+        per_account(ranked, profiles.MEDIAN),
+        summary.roll_up(rows).selectExpr(
             *ACCOUNT, "max_freq_h", "max_freq_d", "max_freq_d AS max_daily_transactions"
         ),
     )

@@ -23,7 +23,6 @@ from ledger_risk.domain import (
     TIME_PERIODS,
 )
 from ledger_risk.functions.values import guarded_ratio, sql_text
-from ledger_risk.operators.slicing import SlicedGroups
 from ledger_risk.operators.transactions import (
     IS_TRANSFER,
     account_rows,
@@ -39,11 +38,12 @@ Aggregates = Mapping[str, str]
 
 VOLUME = {"total_transactions": "count(*)"}
 
-# The one or two middle ranks of n amounts are those whose double lies between n and n + 2.
+# Needs each amount's rank in its account, or that of its last copy, and the number of amounts.
+# Ranks come from a sort, which can spill, so an exact median holds no values in memory.
 MEDIAN = {
-    "median_transaction_amount": (
-        "avg(IF(2 * amount_rank BETWEEN known_amounts AND known_amounts + 2, amount, NULL))"
-    )
+    "median_transaction_amount": """
+        (min(IF(2 * amount_rank >= known_amounts, amount, NULL))
+         + min(IF(2 * amount_rank > known_amounts, amount, NULL))) / 2"""
 }
 
 AMOUNTS = {
@@ -123,15 +123,13 @@ def per_account(rows: DataFrame, aggregates: Aggregates) -> DataFrame:
     )
 
 
-def with_amount_ranks(accounts: SlicedGroups) -> DataFrame:
-    """Rank each account's amounts, which gives exact medians without holding them in memory."""
-    known = {"known_amounts": "int(amount IS NOT NULL)"}
-    return accounts.scan(("amount", "txn_seq"), position="amount_rank", totals=known)
-
-
 def amount_profile(txns: DataFrame) -> DataFrame:
     """Count, mean, exact median, sample deviation and extremes of each account's amounts."""
-    ranked = with_amount_ranks(slice_accounts(account_rows(txns)))
+    ranked = slice_accounts(account_rows(txns)).scan(
+        ["amount", "txn_seq"],
+        position="amount_rank",
+        totals={"known_amounts": "int(amount IS NOT NULL)"},
+    )
     return per_account(ranked, VOLUME | AMOUNTS)
 
 

@@ -55,13 +55,19 @@ class SlicedGroups:
     limit: int
     large: tuple[int, ...] = ()
 
+    @property
+    def is_large(self) -> str:
+        """SQL that is true for the rows of the large groups."""
+        listed = ", ".join(f"{value}L" for value in self.large)
+        return f"({_group_hash(self.keys)} IN ({listed}))" if self.large else "false"
+
     def ordinary_rows(self) -> DataFrame:
         """The rows of the groups that fit one task."""
-        return self.rows.where(f"NOT {self._is_large}")
+        return self.rows.where(f"NOT {self.is_large}")
 
-    def large_only(self) -> SlicedGroups:
-        """The same table without the ordinary groups."""
-        return replace(self, rows=self.rows.where(self._is_large))
+    def large_rows(self) -> DataFrame:
+        """The rows of the other groups."""
+        return self.rows.where(self.is_large)
 
     def window(self, order: Order) -> str:
         """A SQL window over each slice of a scanned table. It needs no further shuffle."""
@@ -85,7 +91,10 @@ class SlicedGroups:
         """
         running, totals, previous = running or {}, totals or {}, previous or {}
         window = self.window(order)
-        rows = self._with_slice(order) if self.large else self.rows
+        rows = self.rows
+        if self.large:
+            cuts, point = self._cuts(order), self._point(order)
+            rows = with_bucket(rows, _SLICE, point, cuts)
         scanned = rows.selectExpr(
             "*",
             *([f"bigint(row_number() OVER ({window})) AS {position}"] if position else []),
@@ -96,7 +105,8 @@ class SlicedGroups:
         )
         if self.large:
             running = {position: "1", **running} if position else running
-            carried = self._carried(rows, order, running, totals, previous)
+            sliced = with_bucket(self.large_rows(), _SLICE, point, cuts)
+            carried = self._carried(sliced, order, running, totals, previous)
             corrected = {
                 **{n: f"coalesce({n} + _carried_{n}, {n}, _carried_{n})" for n in running},
                 **{n: f"coalesce(_carried_{n}, {n})" for n in totals},
@@ -108,33 +118,20 @@ class SlicedGroups:
             )
         return scanned.drop("_opens_slice")
 
-    @property
-    def _group_hash(self) -> str:
-        return f"xxhash64({', '.join(self.keys) or 0})"
-
-    @property
-    def _is_large(self) -> str:
-        listed = ", ".join(f"{value}L" for value in self.large)
-        return f"({self._group_hash} IN ({listed}))" if self.large else "false"
-
-    def _probes(self) -> tuple[DataFrame, int]:
-        """A sample of bounded size, and how many of its rows a group at the limit would have."""
-        at_limit = min(_PROBES_AT_LIMIT, self.limit)
-        return self.rows.sample(at_limit / self.limit, SEED), at_limit
-
-    def _with_slice(self, order: Order) -> DataFrame:
-        """Give each row of a large group the number of its slice."""
-        probes, at_limit = self._probes()
-        point = f"struct({self._group_hash}, {_nulls_last(order)})"
+    def _cuts(self, order: Order) -> list[str]:
+        """Ascending points, as JSON, that divide the large groups into slices."""
+        probes, at_limit = _probe(self.large_rows(), self.limit)
         rank = f"row_number() OVER ({_window(self.keys, order)}) AS rank"
         cuts = (
-            probes.where(self._is_large)
-            .selectExpr(self._group_hash, rank, f"to_json({point})")
+            probes.selectExpr(_group_hash(self.keys), rank, f"to_json({self._point(order)})")
             .where(f"rank % {max(1, at_limit // _SLICES_AT_LIMIT)} = 0")
             .collect()
         )
-        located = f"IF({self._is_large}, {point}, NULL)"
-        return with_bucket(self.rows, _SLICE, located, [cut for *_, cut in sorted(cuts)])
+        return [cut for *_, cut in sorted(cuts)]
+
+    def _point(self, order: Order) -> str:
+        """A struct that sorts by group and then in ``order``; null outside the large groups."""
+        return f"IF({self.is_large}, struct({_group_hash(self.keys)}, {_nulls_last(order)}), NULL)"
 
     def _carried(
         self,
@@ -146,13 +143,9 @@ class SlicedGroups:
     ) -> DataFrame:
         """One row per slice with what it needs to know of its group's other slices."""
         last = f"struct({_nulls_last(order)})"
-        slices = (
-            sliced.where(self._is_large)
-            .groupBy(_SLICE, *self.keys)
-            .agg(
-                *(F.expr(f"sum({sql}) AS {name}") for name, sql in {**running, **totals}.items()),
-                *(F.expr(f"max_by({sql}, {last}) AS {name}") for name, sql in previous.items()),
-            )
+        slices = sliced.groupBy(_SLICE, *self.keys).agg(
+            *(F.expr(f"sum({sql}) AS {name}") for name, sql in {**running, **totals}.items()),
+            *(F.expr(f"max_by({sql}, {last}) AS {name}") for name, sql in previous.items()),
         )
         across = _window(self.keys, [_SLICE])
         return slices.selectExpr(
@@ -174,8 +167,8 @@ def slice_groups(
     groups = SlicedGroups(rows, tuple(keys), _large_group_limit(rows.sparkSession, row_count))
     if row_count <= groups.limit:
         return groups
-    probes, at_limit = groups._probes()
-    large = probes.groupBy(F.expr(groups._group_hash)).count().where(f"count >= {at_limit}")
+    probes, at_limit = _probe(rows, groups.limit)
+    large = probes.groupBy(F.expr(_group_hash(keys))).count().where(f"count >= {at_limit}")
     return replace(groups, large=tuple(sorted(group_hash for group_hash, _ in large.collect())))
 
 
@@ -194,8 +187,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     groups = slice_groups(rows, keys)
     joined = groups.ordinary_rows().join(table, list(keys), how)
     if groups.large:
-        few = F.broadcast(replace(groups, rows=table).large_only().rows)
-        joined = joined.unionByName(groups.large_only().rows.join(few, list(keys), how))
+        few = F.broadcast(table.where(groups.is_large))
+        joined = joined.unionByName(groups.large_rows().join(few, list(keys), how))
     return joined
 
 
@@ -224,6 +217,16 @@ def _large_group_limit(spark: SparkSession, row_count: int) -> int:
     return max(floor, row_count // min(2 * partitions, _MAX_LARGE_GROUPS))
 
 
+def _probe(rows: DataFrame, limit: int) -> tuple[DataFrame, int]:
+    """A sample of bounded size, and how many of its rows a group at the limit would have."""
+    at_limit = min(_PROBES_AT_LIMIT, limit)
+    return rows.sample(at_limit / limit, SEED), at_limit
+
+
+def _group_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys) or 0})"
+
+
 def _nulls_last(order: Order) -> str:
     return ", ".join(f"{column} IS NULL, {column}" for column in order)
 

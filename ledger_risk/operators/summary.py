@@ -48,7 +48,7 @@ def account_summary(txns: DataFrame, include_refused: bool = False) -> DataFrame
     accounts = slice_accounts(account_rows(txns))
     summary = roll_up(accounts.ordinary_rows().repartition(*ACCOUNT), include_refused)
     if accounts.large:
-        summary = summary.unionByName(roll_up(accounts.large_only().rows, include_refused))
+        summary = summary.unionByName(roll_up(accounts.large_rows(), include_refused))
     return summary
 
 

@@ -77,7 +77,7 @@ def a_third_in_one_hour(spark):
 
 def test_a_third_of_all_rows_is_spread_evenly(a_third_in_one_hour):
     groups = slice_groups(a_third_in_one_hour, ["key"])
-    assert groups.large_only().rows.count() == 200_000
+    assert groups.large_rows().count() == 200_000
     assert groups.ordinary_rows().count() == 400_000
 
     scanned = groups.scan(ORDER, position="place")
