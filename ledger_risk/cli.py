@@ -95,7 +95,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.output:
         output = Output(spark, f"{arguments.output}/results/{arguments.job}")
         result = output.replace_table(result)
-        log.info("Wrote the result to %s", output.current().folder)
+        log.info("Wrote the result to %s", output.current_folder())
     return result
 
 

@@ -62,10 +62,7 @@ class Detector:
     @classmethod
     def load(cls, output: Output) -> Detector:
         """Load the current detector. One that expects other features is refused."""
-        current = output.current()
-        if current is None:
-            raise FileNotFoundError(f"No complete detector is stored at {output.location}")
-        folder = current.folder
+        folder = output.current_folder()
         description = json.loads(filesystem.read_text(output.spark, f"{folder}/{_DESCRIPTION}"))
         scaler = Scaler(tuple(FeatureScale(**feature) for feature in description["features"]))
         if tuple(feature.name for feature in scaler.features) != FEATURE_NAMES:

@@ -70,6 +70,7 @@ class TrainingData:
             fold: ClassCounts(size_of.get((fold, 0), 0), size_of.get((fold, 1), 0))
             for fold in (*self.folds, _NO_FOLD)
         }
+        self._prepared: dict[tuple[Forest | None, int], FitRows] = {}
 
     def tune(self, name: str, candidates: Sequence[Settings]) -> TunedModel:
         """:meth:`search`, or the first candidate untuned if a class cannot fill every fold."""
@@ -80,11 +81,11 @@ class TrainingData:
 
     def search(self, name: str, candidates: Sequence[Settings]) -> TunedModel:
         """Refit the candidate with the highest mean F1 over the folds, the earliest on a tie."""
-        rows = self._fit_rows(candidates, [*self.folds, _NO_FOLD])
+        self._prepare(candidates, [*self.folds, _NO_FOLD])
         run_of = {candidate: covering_run(candidate, candidates) for candidate in candidates}
         sizes = {run: {c.trees for c in run_of if run_of[c] == run} for run in run_of.values()}
         trials = {
-            (run, fold): partial(self._try, run, sizes[run], fold, rows[run, fold])
+            (run, fold): partial(self._try, run, sizes[run], fold)
             for run, fold in product(sizes, self.folds)
         }
         outcomes = dict(zip(trials, concurrently(self.spark, trials.values()), strict=True))
@@ -93,35 +94,26 @@ class TrainingData:
         winner = mean_f1s.index(max(mean_f1s))
         best = candidates[winner]
         log.info("%s: best settings %s, cross-validated F1 %.4f", name, best, mean_f1s[winner])
-        model = fit(best, rows[best.effective(), _NO_FOLD], self.counts)
-        return TunedModel(best, model, results[winner], mean_f1s)
+        return TunedModel(best, self.fit(best), results[winner], mean_f1s)
 
     def fit(self, settings: Settings) -> Classifier:
         """Fit one model on all train rows."""
-        rows = self._fit_rows([settings], [_NO_FOLD])
-        return fit(settings, rows[settings.effective(), _NO_FOLD], self.counts)
+        self._prepare([settings], [_NO_FOLD])
+        return self._fit(settings, _NO_FOLD)
 
     def out_of_fold_scores(self, settings: Settings) -> DataFrame:
         """Every train account's ``score`` from a model that was fitted on the other folds."""
-        rows = self._fit_rows([settings], self.folds)
-        fits = (partial(fit, settings, data, self.counts) for data in rows.values())
-        scored = (
-            with_scores(self._held_out(fold), {"score": model})
-            for fold, model in zip(self.folds, concurrently(self.spark, fits), strict=True)
-        )
+        self._prepare([settings], self.folds)
+        models = concurrently(self.spark, (partial(self._fit, settings, f) for f in self.folds))
+        scored = (with_scores(self._held_out(f), {"score": models[f]}) for f in self.folds)
         return reduce(DataFrame.union, scored).drop("features")
 
-    def _fit_rows(
-        self, candidates: Iterable[Settings], held_out: Iterable[int]
-    ) -> dict[tuple[Settings, int], FitRows]:
-        """The rows of each fit. Candidates that resample alike share theirs."""
-        recipes = {
-            (candidate.effective(), fold): (_resampling(candidate), fold)
-            for candidate, fold in product(candidates, held_out)
-        }
-        distinct = list(dict.fromkeys(recipes.values()))
-        prepared = concurrently(self.spark, (partial(self._without, *r) for r in distinct))
-        return {trial: prepared[distinct.index(recipe)] for trial, recipe in recipes.items()}
+    def _prepare(self, candidates: Iterable[Settings], held_out: Iterable[int]) -> None:
+        """Make the rows for these fits. Candidates that resample alike share theirs."""
+        wanted = set(product(map(_resampling, candidates), held_out))
+        missing = [recipe for recipe in wanted if recipe not in self._prepared]
+        made = concurrently(self.spark, (partial(self._without, *recipe) for recipe in missing))
+        self._prepared.update(zip(missing, made, strict=True))
 
     def _without(self, resampling: Forest | None, fold: int) -> FitRows:
         left = (a - b for a, b in zip(self.counts, self._fold_counts[fold], strict=True))
@@ -131,11 +123,12 @@ class TrainingData:
     def _held_out(self, fold: int) -> DataFrame:
         return self._all.rows.where(f"fold = {fold}")
 
-    def _try(
-        self, run: Settings, sizes: set[int], fold: int, rows: FitRows
-    ) -> dict[int, FoldResult]:
+    def _fit(self, settings: Settings, held_out: int) -> Classifier:
+        return fit(settings, self._prepared[_resampling(settings), held_out], self.counts)
+
+    def _try(self, run: Settings, sizes: set[int], fold: int) -> dict[int, FoldResult]:
         """Fit once, and measure the model on the held-out fold after each number of trees."""
-        model = fit(run, rows, self.counts)
+        model = self._fit(run, fold)
         stages = {f"after_{size}": first_trees(model, size) for size in sizes}
         hits = (
             f"count_if({stage} > {DEFAULT_THRESHOLD} AND fraudster = {label}) AS {stage}_{label}"

@@ -7,7 +7,12 @@ from ledger_risk.domain import ACCOUNT, HOURS_PER_DAY, TRAIN
 from ledger_risk.operators import profiles
 from ledger_risk.operators.features import attach_features
 from ledger_risk.operators.labels import in_split
-from ledger_risk.operators.transactions import account_rows, filter_action, time_features
+from ledger_risk.operators.transactions import (
+    IS_REFUSED,
+    account_rows,
+    filter_action,
+    time_features,
+)
 from ledger_risk.runtime import broadcast_if_small, materialize
 
 
@@ -93,6 +98,50 @@ def quick_transfer_fanout(txns: DataFrame, span_hours: int = HOURS_PER_DAY) -> D
     )
 
 
+def pass_through_accounts(txns: DataFrame, within_hours: int = HOURS_PER_DAY) -> DataFrame:
+    """How much of the cash that each account takes in leaves again at once.
+
+    ``passed_on`` sums the transfers and withdrawals in the hour of a deposit or less than
+    ``within_hours`` after it. ``pass_through_rate`` is its share of the deposits, at most 1.
+    """
+    by_hour = f"PARTITION BY {', '.join(ACCOUNT[::-1])} ORDER BY txn_hour ROWS UNBOUNDED PRECEDING"
+    hours = (
+        _money_moved(txns)
+        .where("txn_hour IS NOT NULL AND txn_action IN ('CASH_IN', 'CASH_OUT', 'TRANSFER')")
+        .groupBy(*ACCOUNT, "txn_hour")
+        .agg(
+            F.expr("sum(IF(txn_action = 'CASH_IN', amount, NULL)) AS came_in"),
+            F.expr("sum(IF(txn_action != 'CASH_IN', amount, NULL)) AS went_out"),
+        )
+        .selectExpr("*", f"max(IF(came_in > 0, txn_hour, NULL)) OVER ({by_hour}) AS last_deposit")
+    )
+    totals = {
+        "deposited": "sum(came_in)",
+        "passed_on": f"sum(IF(txn_hour - last_deposit < {within_hours}, went_out, NULL))",
+    }
+    return (
+        profiles.per_account(hours, totals)
+        .where("deposited > 0")
+        .selectExpr("*", "least(try_divide(passed_on, deposited), 1) AS pass_through_rate")
+    )
+
+
+def mutual_transfers(txns: DataFrame) -> DataFrame:
+    """Pairs of accounts that send money to each other, which blurs where it came from.
+
+    The smaller id is ``account_id``. Both directions fall into one group, so no join is needed.
+    """
+    amounts = [F.expr(f"sum(IF(account_id {order} external_id, amount, NULL))") for order in "<>"]
+    return (
+        filter_action(_money_moved(txns), "TRANSFER")
+        .where("account_id != external_id")
+        .groupBy(F.least("account_id", "external_id"), F.greatest("account_id", "external_id"))
+        .agg(F.count("*"), *amounts)
+        .toDF("account_id", "partner_id", "transfers", "sent", "received")
+        .dropna()
+    )
+
+
 def counterparty_exposure(txns: DataFrame, labels: DataFrame) -> DataFrame:
     """Each counterparty's business, and the share of its train-labelled customers that launder."""
     customers = (
@@ -113,3 +162,7 @@ def counterparty_exposure(txns: DataFrame, labels: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "try_divide(fraud_accounts, labelled_accounts) AS fraud_share")
     )
+
+
+def _money_moved(txns: DataFrame) -> DataFrame:
+    return account_rows(txns).where(f"amount > 0 AND NOT {IS_REFUSED}")

@@ -16,6 +16,16 @@ def quick_transfer_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.quick_transfer_fanout(TRANSACTIONS.read(spark, data_dir))
 
 
+def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each account's cash deposits that is transferred or withdrawn within a day."""
+    return patterns.pass_through_accounts(TRANSACTIONS.read(spark, data_dir))
+
+
+def mutual_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of accounts that send money back and forth, with the sums in each direction."""
+    return patterns.mutual_transfers(TRANSACTIONS.read(spark, data_dir))
+
+
 def counterparty_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counterparty's business, and how much of it comes from known fraudsters."""
     txns, labels = TRANSACTIONS.read(spark, data_dir), LABELS.read(spark, data_dir)

@@ -31,6 +31,35 @@ QUALIFY row_number() OVER (
     PARTITION BY split_name, account_id ORDER BY peak_recipients DESC, start_hour
 ) = 1"""
 
+_MONEY_MOVED = f"SELECT * FROM ({ACCOUNT_ROWS}) WHERE amount > 0 AND NOT refused"
+
+PASS_THROUGH_ACCOUNTS = f"""
+WITH moved AS ({_MONEY_MOVED} AND txn_hour IS NOT NULL),
+deposits AS (SELECT * FROM moved WHERE txn_action = 'CASH_IN'),
+prompt AS (
+    SELECT m.split_name, m.account_id, sum(m.amount) AS total
+    FROM moved m
+    SEMI JOIN deposits d ON d.split_name = m.split_name AND d.account_id = m.account_id
+        AND m.txn_hour BETWEEN d.txn_hour AND d.txn_hour + 23
+    WHERE m.txn_action IN ('CASH_OUT', 'TRANSFER')
+    GROUP BY ALL
+)
+SELECT split_name, account_id, deposited, coalesce(total, 0) AS passed_on,
+       least(passed_on / deposited, 1) AS pass_through_rate
+FROM (SELECT split_name, account_id, sum(amount) AS deposited FROM deposits GROUP BY ALL)
+LEFT JOIN prompt USING (split_name, account_id)"""
+
+MUTUAL_TRANSFERS = f"""
+WITH one_way AS (
+    SELECT account_id, external_id, count(*) AS transfers, sum(amount) AS amount
+    FROM ({_MONEY_MOVED} AND txn_action = 'TRANSFER')
+    GROUP BY ALL
+)
+SELECT a.account_id, b.account_id AS partner_id, a.transfers + b.transfers AS transfers,
+       a.amount AS sent, b.amount AS received
+FROM one_way a JOIN one_way b ON a.external_id = b.account_id AND b.external_id = a.account_id
+WHERE a.account_id < b.account_id"""
+
 COUNTERPARTY_EXPOSURE = f"""
 SELECT external_id, count(*) AS txn_count, count(DISTINCT account_id) AS accounts,
        coalesce(sum(amount), 0) AS total_amount,

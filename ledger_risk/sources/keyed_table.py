@@ -6,12 +6,13 @@ Every few versions the whole table is written instead, so a read never merges mo
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +20,7 @@ from ledger_risk.runtime import small_table
 from ledger_risk.sources import filesystem
 from ledger_risk.sources.versions import Output
 
-_CHANGES, _WHOLE = "changes", "whole"
+_CHANGES, _WHOLE, _DEFINITION = "changes", "whole", "table.json"
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,13 @@ class KeyedTable:
     combine: Mapping[str, Literal["sum", "max"]] = field(default_factory=dict)
     max_layers: int = 12
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> KeyedTable:
+        """Open a table that another job keeps, with the keys and rules it was written with."""
+        output = Output(spark, location)
+        definition = filesystem.read_text(spark, f"{output.current_folder()}/{_DEFINITION}")
+        return cls(output, **json.loads(definition))
+
     def read(self) -> DataFrame:
         """The current rows."""
         layers = self._layers()
@@ -66,6 +74,8 @@ class KeyedTable:
             changes.write.parquet(f"{folder}/{_CHANGES}")
         else:
             self._merge([changes, *layers]).write.parquet(f"{folder}/{_WHOLE}")
+        definition = json.dumps({"keys": self.keys, "combine": self.combine})
+        filesystem.create_text(self.output.spark, f"{folder}/{_DEFINITION}", definition)
 
     def _layers(self) -> list[DataFrame]:
         """The versions back to the last whole one, newest first."""

@@ -54,6 +54,13 @@ class Output:
         """The newest complete version, if there is one."""
         return next(self.versions(), None)
 
+    def current_folder(self) -> str:
+        """The folder of the newest complete version, which must exist."""
+        current = self.current()
+        if current is None:
+            raise FileNotFoundError(f"Nothing complete is stored at {self.location}")
+        return current.folder
+
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[str]:
         """Yield a new folder to fill. It becomes current only if the block ends without error."""

@@ -34,4 +34,4 @@ def _divided_copy(rows: DataFrame, copy: Output, batches: int) -> str:
         tasks = max(1, min(cores, batch_rows // _LEAST_ROWS_PER_TASK))
         with copy.publish() as folder:
             rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(folder)
-    return copy.current().folder
+    return copy.current_folder()

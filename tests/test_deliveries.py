@@ -41,7 +41,7 @@ def test_loading_twice_gives_the_same_tables(spark, delivered, awkward_dir, tmp_
     for _ in range(2):
         assert_same_rows(records(ingestion.load_splits(spark, delivered[0], tmp_path)), expected)
 
-    folder = Output(spark, f"{tmp_path}/splits").current().folder
+    folder = Output(spark, f"{tmp_path}/splits").current_folder()
     loaded = sum(file["loaded"] for file in expected if file["kind"] == "transactions")
     assert spark.read.parquet(f"{folder}/transactions").count() == loaded
     rejected = sum(file["rejected"] for file in expected)

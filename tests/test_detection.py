@@ -19,7 +19,7 @@ def run(spark, job, data_dir, output, *options):
 
 
 def written_flags(spark, output, subfolder=""):
-    parts = sorted(Path(Output(spark, f"{output}/flags").current().folder, subfolder).glob("*.csv"))
+    parts = sorted(Path(Output(spark, f"{output}/flags").current_folder(), subfolder).glob("*.csv"))
     header, *rows = csv.reader("".join(part.read_text("utf-8") for part in parts).splitlines())
     assert header == ["AccountID", "Fraudster"]
     return [(account or None, int(flag)) for account, flag in rows]

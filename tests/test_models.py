@@ -178,7 +178,7 @@ def test_a_stored_detector_scores_as_before_and_checks_its_features(
     fit.assert_not_called()
     assert_same_rows(records(scored), records(detector.score(matrix).select(*scored.columns)))
 
-    description = json.loads(Path(output.current().folder, "detector.json").read_text())
+    description = json.loads(Path(output.current_folder(), "detector.json").read_text())
     assert description["features"][0]["name"] == "num_transactions"
     reordered = replace(detector.scaler, features=detector.scaler.features[::-1])
     replace(detector, scaler=reordered).save(output)

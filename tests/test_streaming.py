@@ -87,7 +87,8 @@ def test_a_running_job_keeps_its_table_current(spark, awkward_dir, tmp_path):
         job.queries[0].processAllAvailable()
     finally:
         job.stop()
-    assert_same_rows(records(job.read()), run_sql(streams_sql.STREAM_DAILY_COUNTS, awkward_dir))
+    stored = KeyedTable.at(spark, f"{tmp_path}/job/table").read()
+    assert_same_rows(records(stored), run_sql(streams_sql.STREAM_DAILY_COUNTS, awkward_dir))
 
 
 def test_a_finished_backfill_counts_nothing_twice(spark, tiny_dir, tmp_path):
