@@ -48,8 +48,8 @@ def smote(
         return originals
 
     minority = train.where(f"fraudster = {label}")
-    lots = minority.selectExpr("account_id", "features", f"xxhash64({seed}, account_id) AS lot")
-    bases = slice_groups(lots, [], size).scan(["lot", "account_id"], position="turn")
+    lots = minority.selectExpr("*", f"xxhash64({seed}, account_id) AS lot")
+    bases = slice_groups(lots, ["fraudster"], size).scan(["lot", "account_id"], position="turn")
     draws = train.sparkSession.range(shortfall).selectExpr(
         f"id % {size} + 1 AS turn",
         f"int(pmod(xxhash64({seed}, 'neighbour', id), {min(k, size - 1)})) + 1 AS neighbour_rank",

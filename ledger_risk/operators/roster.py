@@ -113,27 +113,28 @@ def flag_summary(filled: DataFrame) -> DataFrame:
 
 def flag_file_problems(roster: DataFrame, saved: DataFrame) -> DataFrame:
     """Compare a flag file with the roster row by row and list every breach."""
-
-    def numbered(rows: DataFrame) -> DataFrame:
-        return scan_in_order(rows, [], ("row_pos",), position="row_no")
-
-    expected = numbered(roster).selectExpr(
-        "row_no", "true AS on_roster", "account_id AS roster_account_id"
-    )
-    found = numbered(saved).selectExpr(
-        "row_no", "true AS in_file", "account_id AS saved_account_id", "fraudster"
+    columns = ("row_pos", "account_id", "fraudster")
+    expected = roster.selectExpr("true AS on_roster", *columns)
+    both = expected.union(saved.selectExpr("false", *columns))
+    pairs = (
+        scan_in_order(both, ["on_roster"], ["row_pos"], position="row_no")
+        .groupBy("row_no")
+        .agg(
+            F.expr("bool_and(on_roster) AS is_missing"),
+            F.expr("bool_and(NOT on_roster) AS is_extra"),
+            F.expr("max(IF(on_roster, account_id, NULL)) AS roster_account_id"),
+            F.expr("max(IF(on_roster, NULL, account_id)) AS saved_account_id"),
+            F.expr("max(IF(on_roster, NULL, fraudster)) AS saved_flag"),
+        )
     )
     problem = """
-        CASE WHEN in_file IS NULL THEN 'missing_row'
-             WHEN on_roster IS NULL THEN 'extra_row'
+        CASE WHEN is_missing THEN 'missing_row'
+             WHEN is_extra THEN 'extra_row'
              WHEN (saved_account_id = roster_account_id) IS NOT TRUE THEN 'wrong_account'
-             WHEN (fraudster IN (0, 1)) IS NOT TRUE THEN 'bad_flag'
+             WHEN (saved_flag IN (0, 1)) IS NOT TRUE THEN 'bad_flag'
         END AS problem"""
-    return (
-        expected.join(found, "row_no", "full")
-        .selectExpr("row_no", problem, "roster_account_id", "saved_account_id")
-        .where("problem IS NOT NULL")
-    )
+    checked = pairs.selectExpr("row_no", problem, "roster_account_id", "saved_account_id")
+    return checked.where("problem IS NOT NULL")
 
 
 def flag_changes(before: DataFrame, run: DataFrame, after: DataFrame) -> DataFrame:

@@ -32,13 +32,14 @@ SO_FAR = "ROWS UNBOUNDED PRECEDING"
 WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-_DEFAULT_LARGE_GROUP_ROWS = 50_000
+# A task sorts this many rows in a fraction of a second.
+_LEAST_LARGE_GROUP_ROWS = 50_000
 
 # However large a table is, it has about _MAX_LARGE_GROUPS * _SLICES_AT_LIMIT slices at most. That
 # bounds the cut points and the table of slices, which are both sent to every task.
 _MAX_LARGE_GROUPS = 16_384
-_SLICES_AT_LIMIT = 4
-_PROBES_AT_LIMIT = 128
+_SLICES_AT_LIMIT = 8
+_PROBES_AT_LIMIT = 32 * _SLICES_AT_LIMIT
 
 _SLICE = "_slice"
 
@@ -208,13 +209,13 @@ def with_bucket(rows: DataFrame, name: str, value: str, edges: Sequence[str]) ->
 
 
 def _large_group_limit(spark: SparkSession, row_count: int) -> int:
-    """A group is large once it would fill half an average shuffle partition by itself."""
+    """Slicing costs extra passes. It pays from two average partitions or a fifth of the table."""
     partitions = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         int_setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", 1),
     )
-    floor = int_setting(spark, LARGE_GROUP_SETTING, _DEFAULT_LARGE_GROUP_ROWS)
-    return max(floor, row_count // min(2 * partitions, _MAX_LARGE_GROUPS))
+    suggested = max(_LEAST_LARGE_GROUP_ROWS, min(2 * row_count // partitions, row_count // 5))
+    return max(int_setting(spark, LARGE_GROUP_SETTING, suggested), row_count // _MAX_LARGE_GROUPS)
 
 
 def _probe(rows: DataFrame, limit: int) -> tuple[DataFrame, int]:
@@ -224,7 +225,7 @@ def _probe(rows: DataFrame, limit: int) -> tuple[DataFrame, int]:
 
 
 def _group_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys) or 0})"
+    return f"xxhash64({', '.join(keys)})"
 
 
 def _nulls_last(order: Order) -> str:
@@ -232,5 +233,5 @@ def _nulls_last(order: Order) -> str:
 
 
 def _window(partition: Sequence[str], order: Order) -> str:
-    ordering = "ORDER BY " + ", ".join(f"{column} NULLS LAST" for column in order)
-    return f"PARTITION BY {', '.join(partition)} {ordering}" if partition else ordering
+    ordering = ", ".join(f"{column} NULLS LAST" for column in order)
+    return f"PARTITION BY {', '.join(partition)} ORDER BY {ordering}"

@@ -12,8 +12,8 @@ from ledger_risk.sources import filesystem
 def read_lines(spark: SparkSession, location: str, *, as_one_file: bool = False) -> DataFrame:
     """``file_path``, ``line_no`` from 1 and ``line_text`` of the CSV files below ``location``.
 
-    With ``as_one_file`` the numbering runs on through the files in the order of their names, which
-    is how the parts of a sorted Spark output belong together.
+    With ``as_one_file`` the numbering runs on through a folder's files in name order, which is
+    how the parts of a sorted Spark output belong together.
     """
     scan = spark.read.text(location, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}")
     # The ids are consecutive within a block of a file. Writing them down keeps them stable.
@@ -28,11 +28,8 @@ def read_lines(spark: SparkSession, location: str, *, as_one_file: bool = False)
     blocks = lines.groupBy("file_path", "block").agg(
         F.expr("count(*) AS lines"), F.expr("max(read_id) AS last_id")
     )
-    order = (
-        "ORDER BY length(file_path), file_path, block"
-        if as_one_file
-        else "PARTITION BY file_path ORDER BY block"
-    )
+    file = "regexp_replace(file_path, '[^/]*$', '')" if as_one_file else "file_path"
+    order = f"PARTITION BY {file} ORDER BY length(file_path), file_path, block"
     shifts = materialize(
         blocks.selectExpr("file_path", "block", f"sum(lines) OVER ({order}) - last_id AS shift")
     )

@@ -39,9 +39,8 @@ def walk(rows, group_of):
             yield {**row, "place": i + 1, "so_far": sums[i], "total": sums[-1], "before": before}
 
 
-@pytest.mark.parametrize("keys", [["key"], []], ids=["keyed", "whole table"])
-@pytest.mark.parametrize("large_group_rows", [8, 10_000])
-def test_scan_matches_walking_each_group(spark, keys, large_group_rows):
+@pytest.mark.parametrize("large_group_rows", [2, 8, 64, 10_000])
+def test_scan_matches_walking_each_group(spark, large_group_rows):
     dice = random.Random(1)
     rows = table(
         spark,
@@ -57,8 +56,8 @@ def test_scan_matches_walking_each_group(spark, keys, large_group_rows):
         ],
     )
     with session_settings(spark, {LARGE_GROUP_SETTING: large_group_rows}):
-        scanned = records(scan_in_order(rows, keys, ORDER, **COLUMNS))
-    assert_same_rows(scanned, list(walk(records(rows), lambda row: [str(row[k]) for k in keys])))
+        scanned = records(scan_in_order(rows, ["key"], ORDER, **COLUMNS))
+    assert_same_rows(scanned, list(walk(records(rows), lambda row: str(row["key"]))))
 
 
 @pytest.mark.parametrize("length", [0, 1, 2, 7, 8, 9])
