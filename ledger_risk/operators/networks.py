@@ -120,7 +120,7 @@ def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
     accounts in about log n passes. A shortcut stands for a real path and changes no distance.
     """
     steps = spool(links.selectExpr("sender", "recipient", "1 AS length"))
-    jumps = steps.groupBy("recipient").agg(F.expr("min(sender) AS sender"), F.expr("1 AS length"))
+    jumps = _jumps(steps)
     reached = materialize(
         sources.selectExpr("account_id", "0 AS hops", "account_id AS source_id", "true AS is_new")
     )
@@ -146,9 +146,15 @@ def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _doubled(jumps: DataFrame, reached: DataFrame) -> DataFrame:
-    """Join jumps end to end for the accounts not yet reached. Each has one, so none are added."""
+    """Join jumps end to end, for the accounts that are not yet reached."""
     wanted = jumps.join(reached.selectExpr("account_id AS recipient"), "recipient", "anti")
     earlier = jumps.selectExpr("sender AS origin", "recipient AS sender", "length AS lead")
-    return wanted.join(earlier, "sender").selectExpr(
-        "origin AS sender", "recipient", "lead + length AS length"
-    )
+    longer = wanted.join(earlier, "sender").where("origin != recipient")
+    return _jumps(longer.selectExpr("origin AS sender", "recipient", "lead + length AS length"))
+
+
+def _jumps(paths: DataFrame) -> DataFrame:
+    """Two ways into each account to build shortcuts from, as a chain may run in both directions."""
+    ways = "array_distinct(array(min(struct(sender, length)), max(struct(sender, length))))"
+    chosen = paths.groupBy("recipient").agg(F.expr(f"{ways} AS ways"))
+    return chosen.selectExpr("recipient", "inline(ways)")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_risk.domain import TRAIN, VAL
@@ -24,17 +26,13 @@ def apply_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.fit_scaler(matrix).apply(matrix)
 
 
-def align_labels(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def align_labels(
+    spark: SparkSession, data_dir: str, splits: Sequence[str] = (TRAIN, VAL), strict: bool = False
+) -> DataFrame:
     """Each train and val label with its account's standardised features."""
-    matrix = materialize(feature_matrix(spark, data_dir, [TRAIN, VAL]))
-    _, labelled = standardise(matrix, LABELS.read(spark, data_dir), strict=strict)
-    return labelled
-
-
-def labelled_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The train rows of :func:`align_labels`. The other splits are not read."""
-    matrix = materialize(feature_matrix(spark, data_dir, [TRAIN]))
-    _, labelled = standardise(matrix, _train_labels(spark, data_dir))
+    matrix = materialize(feature_matrix(spark, data_dir, sorted({TRAIN, *splits})))
+    known = in_split(LABELS.read(spark, data_dir), *splits)
+    _, labelled = standardise(matrix, known, strict=strict)
     return labelled
 
 
@@ -52,19 +50,19 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five exactly nearest minority neighbours of each minority train account."""
-    return oversampling.minority_neighbours(labelled_train(spark, data_dir))
+    return oversampling.minority_neighbours(align_labels(spark, data_dir, [TRAIN]))
 
 
 def approx_minority_neighbours(
     spark: SparkSession, data_dir: str, recall: float = 0.96
 ) -> DataFrame:
     """Five near minority neighbours of each minority train account, for very large minorities."""
-    return oversampling.minority_neighbours(labelled_train(spark, data_dir), recall=recall)
+    return oversampling.minority_neighbours(align_labels(spark, data_dir, [TRAIN]), recall=recall)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train accounts, with synthetic minority rows added until the classes are equal."""
-    return oversampling.smote(labelled_train(spark, data_dir))
+    return oversampling.smote(align_labels(spark, data_dir, [TRAIN]))
 
 
 def _train_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ledger_risk.models.families import QUICK_GRIDS, Boosted, Forest, Grids
 from ledger_risk.models.search import TrainingData
 from ledger_risk.operators.ensemble import flag_accounts
 from ledger_risk.plans.features import feature_matrix
-from ledger_risk.plans.preparation import labelled_train
+from ledger_risk.plans.preparation import align_labels
 from ledger_risk.runtime import concurrently, materialize, small_table
 from ledger_risk.schemas import BIGINT, DOUBLE, DOUBLES, INT, STRING, struct_of
 from ledger_risk.sources.tables import LABELS
@@ -68,7 +68,7 @@ def train_ensemble(spark: SparkSession, data_dir: str, grids: Grids = QUICK_GRID
 
 def grid_search(spark: SparkSession, data_dir: str, grids: Grids = QUICK_GRIDS) -> DataFrame:
     """Each family's winning settings, their results on each fold and all candidates' mean F1."""
-    data = TrainingData(labelled_train(spark, data_dir))
+    data = TrainingData(align_labels(spark, data_dir, [TRAIN]))
     searches = concurrently(spark, (partial(data.search, *family) for family in grids.items()))
     results = [
         (name, *fold, fold.f1, max(tuned.candidate_f1s), str(tuned.settings), tuned.candidate_f1s)
@@ -82,7 +82,7 @@ def resampled_fold_scores(
     spark: SparkSession, data_dir: str, settings: Forest = DEFAULT_FOREST
 ) -> DataFrame:
     """Score each train account with a forest that saw neither it nor a row made from it."""
-    return TrainingData(labelled_train(spark, data_dir)).out_of_fold_scores(settings)
+    return TrainingData(align_labels(spark, data_dir, [TRAIN])).out_of_fold_scores(settings)
 
 
 def score_accounts(

@@ -56,6 +56,7 @@ def test_paths_of_a_thousand_hops_take_few_passes(spark):
     chain = [f"C{number}" for number in dice.sample(range(10_000), 1200)]
     links = [
         *pairwise(["S2", *chain, chain[900]]),
+        *pairwise(reversed(chain[100:800])),
         ("S1", chain[0]),
         (chain[300], chain[340]),
         *pairwise([chain[500], "D1", "D2", "D3", chain[502]]),
