@@ -21,7 +21,7 @@ from ledger_risk.domain import DEFAULT_THRESHOLD, FOLDS
 from ledger_risk.models.families import Forest, Settings, covering_run
 from ledger_risk.models.fitting import Classifier, FitRows, first_trees, fit, with_scores
 from ledger_risk.operators.labels import ClassCounts, stratified_folds
-from ledger_risk.runtime import concurrently
+from ledger_risk.runtime import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -104,9 +104,14 @@ class TrainingData:
     def out_of_fold_scores(self, settings: Settings) -> DataFrame:
         """Every train account's ``score`` from a model that was fitted on the other folds."""
         self._prepare([settings], self.folds)
-        models = concurrently(self.spark, (partial(self._fit, settings, f) for f in self.folds))
-        scored = (with_scores(self._held_out(f), {"score": models[f]}) for f in self.folds)
-        return reduce(DataFrame.union, scored).drop("features")
+
+        def score(fold: int) -> DataFrame:
+            model = self._fit(settings, fold)
+            # Stored fold by fold, or every task of the union would have to load all the models.
+            return materialize(with_scores(self._held_out(fold), {"score": model}).drop("features"))
+
+        scored = concurrently(self.spark, (partial(score, fold) for fold in self.folds))
+        return reduce(DataFrame.union, scored)
 
     def _prepare(self, candidates: Iterable[Settings], held_out: Iterable[int]) -> None:
         """Make the rows for these fits. Candidates that resample alike share theirs."""

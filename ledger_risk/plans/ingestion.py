@@ -1,10 +1,12 @@
 """Jobs that read raw CSV deliveries.
 
 ``data_dir`` is either a folder of delivery folders or a data folder with a table of raw lines.
+No job fails on an unreadable line. The readers leave it out, and ``rejected_lines`` lists it.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,8 @@ from ledger_risk.sources.deliveries import (
 )
 from ledger_risk.sources.versions import Output, write_table
 
+log = logging.getLogger(__name__)
+
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the transaction files, with their delivery and line number."""
@@ -119,8 +123,12 @@ def feature_matrix_from_files(
 
 
 def quarantine(spark: SparkSession, deliveries: Deliveries, output: str | None) -> DataFrame:
-    """Publish the unreadable lines of these deliveries."""
-    return Output.of_job(spark, output, "quarantine").replace_table(deliveries.rejected_lines())
+    """Publish the unreadable lines of these deliveries, with a warning if there are any."""
+    stored = Output.of_job(spark, output, "quarantine")
+    lines = stored.replace_table(deliveries.rejected_lines())
+    if count := lines.count():
+        log.warning("%d unreadable lines were set aside in %s", count, stored.location)
+    return lines
 
 
 def delivered_matrix(deliveries: Deliveries) -> DataFrame:
