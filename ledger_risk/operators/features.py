@@ -104,28 +104,34 @@ def _measure(
     row_count = None
     if latest_days is None:
         row_count, latest_days = measure_splits(txns)
-    accounts = slice_accounts(account_rows(txns), row_count)
-    rows = _with_marks(accounts, rules.round_unit)
-    measured = per_account(
-        rows.withColumn("is_recent", is_recent(latest_days, rules.recent_days)),
-        {
-            **profiles.VOLUME,
-            **profiles.AMOUNTS,
-            **profiles.counts_and_shares("txn_action", ACTIONS),
-            **profiles.counts_and_shares("external_type", COUNTERPARTY_TYPES, "count_external"),
-            **profiles.RATES,
-            **profiles.TIMING,
-            **profiles.BALANCES,
-            **profiles.VELOCITY,
-            **profiles.RECENCY,
-            **profiles.TRANSFER_AMOUNTS,
-            **profiles.mean_gap(rules.lone_gap_hours),
-            **_FROM_MARKS,
-            **extra,
-        },
-    )
-    if accounts.large:
-        measured = _override(measured, _across_slices(accounts.large_rows()))
+    aggregates = {
+        **profiles.VOLUME,
+        **profiles.AMOUNTS,
+        **profiles.counts_and_shares("txn_action", ACTIONS),
+        **profiles.counts_and_shares("external_type", COUNTERPARTY_TYPES, "count_external"),
+        **profiles.RATES,
+        **profiles.TIMING,
+        **profiles.BALANCES,
+        **profiles.VELOCITY,
+        **profiles.RECENCY,
+        **profiles.TRANSFER_AMOUNTS,
+        **profiles.mean_gap(rules.lone_gap_hours),
+        **_FROM_MARKS,
+        **extra,
+    }
+    recent = is_recent(latest_days, rules.recent_days)
+
+    def in_one_pass(accounts: SlicedGroups) -> DataFrame:
+        rows = time_features(_with_marks(accounts), rules.round_unit)
+        return per_account(rows.withColumn("is_recent", recent), aggregates)
+
+    ordinary, large = slice_accounts(account_rows(txns), row_count).apart()
+    measured = in_one_pass(ordinary)
+    if large:
+        # Dropping the columns that slices cannot give also drops their sorts from the plan.
+        whole = _across_slices(large.rows)
+        sliced = in_one_pass(large).drop(*set(whole.columns) - set(ACCOUNT))
+        measured = measured.union(attach_features(sliced, whole).selectExpr(*measured.columns))
     return measured.withColumns(
         {
             "cash_in_to_out_ratio": profiles.cash_in_to_out_ratio(),
@@ -134,7 +140,7 @@ def _measure(
     )
 
 
-def _with_marks(accounts: SlicedGroups, round_unit: float) -> DataFrame:
+def _with_marks(accounts: SlicedGroups) -> DataFrame:
     """Shuffle once and mark each row by its neighbours in time, amount and counterparty."""
     by_time = accounts.window(TIME_ORDER)
     by_amount = accounts.window(["amount"])
@@ -146,7 +152,7 @@ def _with_marks(accounts: SlicedGroups, round_unit: float) -> DataFrame:
         return f"IF(txn_hour IS NOT NULL, step_no - {opening_step} + 1, NULL)"
 
     day, previous_day = day_index(F.col("txn_hour")), day_index(F.col("previous_hour"))
-    marked = (
+    return (
         with_history(accounts)
         .withColumn("opens_day", day.isNotNull() & ~day.eqNullSafe(previous_day))
         .selectExpr(
@@ -162,7 +168,6 @@ def _with_marks(accounts: SlicedGroups, round_unit: float) -> DataFrame:
             f" lag(external_id) OVER ({by_counterparty}) AS opens_counterparty",
         )
     )
-    return time_features(marked, round_unit)
 
 
 def _across_slices(rows: DataFrame) -> DataFrame:
@@ -185,15 +190,3 @@ def _across_slices(rows: DataFrame) -> DataFrame:
             *ACCOUNT, "max_freq_h", "max_freq_d", "max_freq_d AS max_daily_transactions"
         ),
     )
-
-
-def _override(measured: DataFrame, large_accounts: DataFrame) -> DataFrame:
-    """Prefer the values in ``large_accounts``, whose number of rows the slicing bounds."""
-    names = [name for name in large_accounts.columns if name not in ACCOUNT]
-    packed = large_accounts.select(*ACCOUNT, F.struct(*names).alias("whole"))
-    return measured.join(F.broadcast(packed), list(ACCOUNT), "left").selectExpr(
-        *(
-            f"coalesce(whole.{name}, {name}) AS {name}" if name in names else name
-            for name in measured.columns
-        )
-    )

@@ -62,13 +62,12 @@ class SlicedGroups:
         listed = ", ".join(f"{value}L" for value in self.large)
         return f"({_group_hash(self.keys)} IN ({listed}))" if self.large else "false"
 
-    def ordinary_rows(self) -> DataFrame:
-        """The rows of the groups that fit one task."""
-        return self.rows.where(f"NOT {self.is_large}")
-
-    def large_rows(self) -> DataFrame:
-        """The rows of the other groups."""
-        return self.rows.where(self.is_large)
+    def apart(self) -> tuple[SlicedGroups, SlicedGroups | None]:
+        """The groups that fit one task, and the large groups if there are any."""
+        if not self.large:
+            return self, None
+        ordinary = replace(self, rows=self.rows.where(f"NOT {self.is_large}"), large=())
+        return ordinary, replace(self, rows=self._large_rows())
 
     def window(self, order: Order) -> str:
         """A SQL window over each slice of a scanned table. It needs no further shuffle."""
@@ -106,7 +105,7 @@ class SlicedGroups:
         )
         if self.large:
             running = {position: "1", **running} if position else running
-            sliced = with_bucket(self.large_rows(), _SLICE, point, cuts)
+            sliced = with_bucket(self._large_rows(), _SLICE, point, cuts)
             carried = self._carried(sliced, order, running, totals, previous)
             corrected = {
                 **{n: f"coalesce({n} + _carried_{n}, {n}, _carried_{n})" for n in running},
@@ -119,9 +118,12 @@ class SlicedGroups:
             )
         return scanned.drop("_opens_slice")
 
+    def _large_rows(self) -> DataFrame:
+        return self.rows.where(self.is_large)
+
     def _cuts(self, order: Order) -> list[str]:
         """Ascending points, as JSON, that divide the large groups into slices."""
-        probes, at_limit = _probe(self.large_rows(), self.limit)
+        probes, at_limit = _probe(self._large_rows(), self.limit)
         rank = f"row_number() OVER ({_window(self.keys, order)}) AS rank"
         cuts = (
             probes.selectExpr(_group_hash(self.keys), rank, f"to_json({self._point(order)})")
@@ -185,11 +187,11 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     broadcast to them. Adaptive execution cannot be relied on for this, because it leaves a skewed
     join alone if one side comes straight from an aggregate on the same keys.
     """
-    groups = slice_groups(rows, keys)
-    joined = groups.ordinary_rows().join(table, list(keys), how)
-    if groups.large:
-        few = F.broadcast(table.where(groups.is_large))
-        joined = joined.unionByName(groups.large_rows().join(few, list(keys), how))
+    ordinary, large = slice_groups(rows, keys).apart()
+    joined = ordinary.rows.join(table, list(keys), how)
+    if large:
+        few = F.broadcast(table.where(large.is_large))
+        joined = joined.unionByName(large.rows.join(few, list(keys), how))
     return joined
 
 

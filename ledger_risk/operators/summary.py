@@ -45,11 +45,9 @@ def account_summary(txns: DataFrame, include_refused: bool = False) -> DataFrame
     Ordinary accounts are shuffled once and rolled up in place. Very large ones are reduced before
     each level's shuffle instead, so that no task receives all their rows.
     """
-    accounts = slice_accounts(account_rows(txns))
-    summary = roll_up(accounts.ordinary_rows().repartition(*ACCOUNT), include_refused)
-    if accounts.large:
-        summary = summary.unionByName(roll_up(accounts.large_rows(), include_refused))
-    return summary
+    ordinary, large = slice_accounts(account_rows(txns)).apart()
+    summary = roll_up(ordinary.rows.repartition(*ACCOUNT), include_refused)
+    return summary.union(roll_up(large.rows, include_refused)) if large else summary
 
 
 def roll_up(rows: DataFrame, include_refused: bool = False) -> DataFrame:

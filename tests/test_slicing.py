@@ -76,8 +76,7 @@ def a_third_in_one_hour(spark):
 
 def test_a_third_of_all_rows_is_spread_evenly(a_third_in_one_hour):
     groups = slice_groups(a_third_in_one_hour, ["key"])
-    assert groups.large_rows().count() == 200_000
-    assert groups.ordinary_rows().count() == 400_000
+    assert [part.rows.count() for part in groups.apart()] == [400_000, 200_000]
 
     scanned = groups.scan(ORDER, position="place")
     in_slice = scanned.selectExpr("place", f"row_number() OVER ({groups.window(ORDER)}) AS n")
