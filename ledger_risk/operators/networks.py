@@ -1,8 +1,8 @@
 """The graph of transfers between accounts: its connected networks, and distances from fraudsters.
 
-Both searches run in passes of aggregates and equi-joins, with no limit on their number. A hub is
-reduced on the map side and never has its links gathered in one place. Each pass is written to the
-shared folder, which keeps plans short and survives the loss of executors.
+Both searches run in passes of aggregates and equi-joins, with no limit on their number. Aggregates
+reduce a hub on the map side, and adaptive execution splits it in the joins. Each pass is written to
+the shared folder, which keeps plans short and survives the loss of executors.
 """
 
 from __future__ import annotations

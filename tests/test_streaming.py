@@ -97,6 +97,19 @@ def test_a_finished_backfill_counts_nothing_twice(spark, tiny_dir, tmp_path):
     assert_same_rows(records(again), run_sql(streams_sql.STREAM_ENDING_BALANCE, tiny_dir))
 
 
+@pytest.mark.parametrize("files, is_copied", [(1, True), (6, False)])
+def test_a_backfill_runs_in_three_batches(spark, tiny_dir, tmp_path, files, is_copied):
+    data_dir, output = str(tmp_path / "data"), tmp_path / "out"
+    txns = TRANSACTIONS.read(spark, tiny_dir)
+    txns.repartition(files).write.parquet(TRANSACTIONS.location(data_dir))
+
+    counts = streams.stream_daily_counts(spark, data_dir, str(output))
+
+    assert_same_rows(records(counts), run_sql(streams_sql.STREAM_DAILY_COUNTS, tiny_dir))
+    assert len(list(Output(spark, f"{output}/daily_counts/table").versions())) == 3
+    assert (output / "daily_counts" / "replayed").exists() == is_copied
+
+
 def test_scores_catch_up_after_a_stop_between_features_and_scores(spark, awkward_dir, tmp_path):
     matrix = features.feature_matrix_from_transactions(spark, awkward_dir)
     detector = fit_detector(matrix, LABELS.read(spark, awkward_dir), "boosted", Boosted(trees=5))
