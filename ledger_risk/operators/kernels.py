@@ -97,16 +97,19 @@ def lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     while run := list(islice(batches, _BATCHES_OF_EDGES)):
         ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in run])
         nodes, numbers = np.unique(ends, return_inverse=True)
-        a, b = numbers.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (a != b).any():
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root != root[root]).any():
-                root = root[root]
-            a, b = root[a], root[b]
+        root = unite(np.arange(len(nodes)), *numbers.reshape(2, -1))
         yield pa.record_batch({"node": nodes, "lowest": nodes[root]})
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join nodes ``a`` to nodes ``b``, where ``root`` holds the lowest node of each one's set."""
+    while ((a := root[a]) != (b := root[b])).any():
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()

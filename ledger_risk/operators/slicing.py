@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledger_risk.domain import SEED
 from ledger_risk.functions.values import sql_text
-from ledger_risk.runtime import int_setting
+from ledger_risk.runtime import int_setting, shuffle_partitions
 
 Order = Sequence[str]
 Expressions = Mapping[str, str]
@@ -212,10 +212,7 @@ def with_bucket(rows: DataFrame, name: str, value: str, edges: Sequence[str]) ->
 
 def _large_group_limit(spark: SparkSession, row_count: int) -> int:
     """Slicing costs extra passes. It pays from two average partitions or a fifth of the table."""
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        int_setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", 1),
-    )
+    partitions = shuffle_partitions(spark)
     suggested = max(_LEAST_LARGE_GROUP_ROWS, min(2 * row_count // partitions, row_count // 5))
     return max(int_setting(spark, LARGE_GROUP_SETTING, suggested), row_count // _MAX_LARGE_GROUPS)
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -53,6 +54,30 @@ def int_setting(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(name, str(default)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with in this session."""
+    return max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        int_setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", 1),
+    )
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without one."""
     context = spark.sparkContext
@@ -78,7 +103,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
+def spool(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to Parquet in the shared folder and read them back.
 
     Unlike a checkpoint, the copy has a true size and can be read column by column. That suits wide
@@ -86,7 +111,7 @@ def spool(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = work_folder(spark, "spool")
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression=compression)
     return spark.read.schema(rows.schema).parquet(location)
 
 

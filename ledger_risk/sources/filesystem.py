@@ -43,10 +43,15 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
+    return read_bytes(spark, location).decode()
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
     """The content of a small file."""
     system, path = _resolve(spark, location)
     stream = system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()

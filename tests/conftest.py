@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from ledger_risk.runtime import build_session
+from ledger_risk.runtime import build_session, session_settings
 from tests.awkward_data import write_awkward_folder
-from tests.support import AS_IF_HUGE, session_settings, write_data_folder
+from tests.support import AS_IF_HUGE, write_data_folder
 
 # The tests run many tiny plans, for which the optimising compiler never pays off.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -39,22 +38,6 @@ AS_IF_HUGE = {
 }
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def table(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of the given rows."""
     return small_table(spark, rows, StructType.fromDDL(schema) if type(schema) is str else schema)

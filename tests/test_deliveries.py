@@ -6,9 +6,10 @@ from itertools import groupby
 import pytest
 
 from ledger_risk.plans import ingestion, ingestion_sql
+from ledger_risk.runtime import session_settings
 from ledger_risk.sources.text_files import read_delivery_folders
 from ledger_risk.sources.versions import Output
-from tests.support import assert_same_rows, physical_plan, records, run_sql, session_settings
+from tests.support import assert_same_rows, physical_plan, records, run_sql
 
 
 @pytest.fixture(scope="module")

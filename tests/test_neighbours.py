@@ -8,7 +8,8 @@ import pytest
 from ledger_risk.operators.neighbours import CELL_ROWS_SETTING, nearest_neighbours
 from ledger_risk.operators.oversampling import smote
 from ledger_risk.plans import preparation, preparation_sql
-from tests.support import assert_same_rows, records, run_sql, session_settings, table
+from ledger_risk.runtime import session_settings
+from tests.support import assert_same_rows, records, run_sql, table
 
 ACCOUNTS = "account_id string, fraudster int, features array<double>"
 

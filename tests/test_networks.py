@@ -8,7 +8,8 @@ from unittest.mock import patch
 import pytest
 
 from ledger_risk.operators import networks
-from tests.support import session_settings, table
+from ledger_risk.runtime import session_settings
+from tests.support import table
 
 
 def breadth_first(links, sources):

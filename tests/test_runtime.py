@@ -5,7 +5,8 @@ from unittest.mock import MagicMock
 import pytest
 
 from ledger_risk import runtime
-from tests.support import physical_plan, session_settings
+from ledger_risk.runtime import session_settings
+from tests.support import physical_plan
 
 
 def session_without_folder(master):

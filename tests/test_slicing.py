@@ -13,7 +13,8 @@ from ledger_risk.operators.slicing import (
     slice_groups,
     with_bucket,
 )
-from tests.support import assert_same_rows, physical_plan, records, session_settings, table
+from ledger_risk.runtime import session_settings
+from tests.support import assert_same_rows, physical_plan, records, table
 
 ORDER = ("hour", "seq")
 COLUMNS = {

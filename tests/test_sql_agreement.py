@@ -6,7 +6,8 @@ from importlib.util import find_spec
 import pytest
 
 from ledger_risk.cli import JOBS
-from tests.support import AS_IF_HUGE, assert_same_rows, run_jobs, run_sql, session_settings
+from ledger_risk.runtime import session_settings
+from tests.support import AS_IF_HUGE, assert_same_rows, run_jobs, run_sql
 
 # The fixture that holds each case's data, and the settings it runs under.
 CASES = {
