@@ -97,6 +97,12 @@ def as_strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in as_bytes(texts)]
 
 
+def hashes_of(texts: pa.Array, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each text."""
+    hashes = map(xxhash.xxh3_64_intdigest, as_bytes(texts), repeat(seed))
+    return np.fromiter(hashes, np.uint64, len(texts))
+
+
 def as_lists(values: pa.Array | np.ndarray, counts: Sequence[int]) -> pa.ListArray:
     """Divide ``values`` into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
@@ -149,8 +155,7 @@ class Words:
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word."""
-        known = map(xxhash.xxh3_64_intdigest, as_bytes(self.vocabulary), repeat(seed))
-        return np.fromiter(known, np.uint64, len(self.vocabulary))[self.codes]
+        return hashes_of(self.vocabulary, seed)[self.codes]
 
     def owners(self) -> np.ndarray:
         """The number of each word's text."""

@@ -4,19 +4,20 @@ Besides a weight, each term has a short vector, and every two terms of a text ad
 of their vectors. So an insult beside a mention of a group can count for more than the two apart,
 which no sum of weights can express.
 
-A term is a lower-cased run of letters and digits, hashed to 32 bits. It is present or absent, so
-one insult weighs the same in a long text as in a short one.
+The terms of a text are its lower-cased runs of letters and digits and their stems, hashed to 32 bits.
+A term is present or absent, so one insult weighs the same in a long text as in a short one.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.domain import SEED
@@ -25,6 +26,7 @@ from ledger_risk.llm.batches import (
     as_lists,
     as_strings,
     computed,
+    hashes_of,
     is_letter_or_mark,
     offsets_of,
     ranges,
@@ -34,6 +36,15 @@ from ledger_risk.llm.frames import settle, with_fields
 
 THRESHOLD = 0.5
 
+# Cutting a word after this many characters lets its inflections share terms in any language.
+_STEM_LENGTHS = (4, 5, 6, 7)
+
+# Among many terms some lean by chance. One is half believed once it explains this many nats.
+_EVIDENCE = 8.0
+
+# The prior variance of the weight of a term that does not lean towards toxic texts.
+_NEUTRAL_VARIANCE = 0.01
+
 
 @dataclass(frozen=True)
 class Training:
@@ -49,8 +60,8 @@ class Training:
     steps: int = 1500
     batch_docs: int = 256
     learning_rate: float = 0.03
-    weight_penalty: float = 0.1
-    factor_penalty: float = 2.0
+    weight_penalty: float = 0.2
+    factor_penalty: float = 10.0
     seed: int = SEED
 
 
@@ -77,8 +88,8 @@ def learn_toxicity(
     """Fit a model on the ``text`` of ``docs`` and the ``toxic`` flag of ``labels``, by ``doc_id``.
 
     Null ids and null flags teach nothing. A document labelled twice is toxic if either label says
-    so, repeated rows count once, and a null text is empty. Without labels every score is just
-    below one half, and with one class every text gets that class.
+    so, repeated rows count once, and a null text is empty. Without labels every score is a third,
+    and with one class every text gets that class.
     """
     drawn = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -98,7 +109,7 @@ def learn_toxicity(
     known = computed(lambda lists: [as_lists(*_known(lists, terms))], "terms array<int>", "terms")
     examples = with_fields(sample, known).withColumn("tie", F.hash("terms")).toArrow()
     examples = examples.sort_by([("doc_id", "ascending"), ("tie", "ascending")])
-    return _fit(examples, terms, telling["lean"].to_numpy(), training)
+    return _fit(examples, telling, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -109,60 +120,68 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def scores(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        probabilities = model.probabilities(*_known(*_hashed_terms(texts), model.terms))
+        (terms,) = _hashed_terms(texts, model.terms)
+        probabilities = model.probabilities(*_known(terms, model.terms))
         return probabilities, (probabilities >= THRESHOLD).astype(np.int32)
 
     return with_fields(docs, computed(scores, "score double, predicted int", "text"))
 
 
 def _telling_terms(sample: DataFrame, total: int, toxic: int, count: int) -> pa.Table:
-    """The terms that leave least entropy in the label, each with its ``lean`` towards one class."""
+    """The terms that explain most of the label, each with the prior ``variance`` of its weight.
 
-    def entropy(ones: str, rows: str) -> str:
-        ones, zeros, rows = (f"({n}) * ln(greatest({n}, 1))" for n in (ones, f"{rows} - ({ones})", rows))
-        return f"{rows} - {ones} - {zeros}"
+    The variance grows with how far, and how credibly, the term leans towards toxic texts.
+    """
 
-    left = f"{entropy('hits', 'docs')} + {entropy(f'{toxic} - hits', f'{total} - docs')}"
-    share = (toxic + 1) / (total + 2)
-    lean = f"ln((hits / {share}D + 1) / ((docs - hits) / {1 - share}D + 1)) AS lean"
+    def entropy(ones: Column, rows: Column) -> Column:
+        whole, first, second = (n * F.ln(F.greatest(n, F.lit(1))) for n in (rows, ones, rows - ones))
+        return whole - first - second
+
+    hits, docs, share = F.col("hits"), F.col("docs"), (toxic + 1) / (total + 2)
+    left = entropy(hits, docs) + entropy(toxic - hits, total - docs)
+    explained = entropy(F.lit(toxic), F.lit(total)) - left
+    lean = F.greatest(F.ln((hits / share + 1) / ((docs - hits) / (1 - share) + 1)), F.lit(0))
+    variance = _NEUTRAL_VARIANCE + lean**2 / (1 + F.exp(_EVIDENCE - explained))
     return (
         sample.selectExpr("explode(terms) AS term", "toxic")
         .groupBy("term")
         .agg(F.expr("count(*) AS docs"), F.expr("sum(toxic) AS hits"))
-        .orderBy(F.expr(left), F.desc("docs"), "term")
+        .orderBy(explained.desc(), docs.desc(), "term")
         .limit(count)
-        .selectExpr("term", lean)
+        .select("term", variance.alias("variance"))
         .toArrow()
         .sort_by("term")
     )
 
 
-def _fit(
-    examples: pa.Table, terms: np.ndarray, leans: np.ndarray, training: Training
-) -> ToxicityModel:
-    """Minimise the logistic loss with Adam. The more a term leans, the less its weight is held back."""
+def _fit(examples: pa.Table, telling: pa.Table, training: Training) -> ToxicityModel:
+    """Minimise the penalised logistic loss with Adam (Kingma and Ba, 2015)."""
     lists, labels = examples["terms"].combine_chunks(), examples["toxic"].to_numpy()
     places, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
     starts, random = offsets_of(sizes), np.random.default_rng(training.seed)
     model = ToxicityModel(
-        terms,
-        np.array(math.log((labels.sum() + 0.99) / (len(labels) - labels.sum() + 1))),
-        np.zeros(len(terms)),
-        random.normal(0, 0.05, (len(terms), training.factors)),
+        telling["term"].to_numpy(),
+        np.array(math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))),
+        np.zeros(len(telling)),
+        random.normal(0, 0.05, (len(telling), training.factors)),
     )
+    if not len(labels):
+        return model
+
     parameters = (model.bias, model.weights, model.factors)
-    penalties = (0, training.weight_penalty / (0.01 + np.maximum(leans, 0) ** 2), training.factor_penalty)
+    weight_penalties = training.weight_penalty / telling["variance"].to_numpy()
+    penalties = (0, weight_penalties, training.factor_penalty)
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
-    for step in range(1, training.steps + 1) if len(labels) else ():
+    for step in range(1, training.steps + 1):
         batch = random.choice(len(labels), min(training.batch_docs, len(labels)), replace=False)
         known = places[ranges(starts[batch], sizes[batch])]
         slopes = _loss_slopes(model, known, sizes[batch], labels[batch])
         rate = training.learning_rate * min(1, 2 * (1 - step / training.steps))
-        for parameter, slope, penalty, moment in zip(parameters, slopes, penalties, moments, strict=True):
-            slope = slope + penalty * parameter / len(labels)
+        for values, slope, penalty, moment in zip(parameters, slopes, penalties, moments, strict=True):
+            slope = slope + penalty * values / len(labels)
             moment[0] += (slope - moment[0]) / min(step, 10)
             moment[1] += (slope**2 - moment[1]) / min(step, 200)
-            parameter -= rate * moment[0] / (np.sqrt(moment[1]) + 1e-8)
+            values -= rate * moment[0] / (np.sqrt(moment[1]) + 1e-8)
     return model
 
 
@@ -187,13 +206,28 @@ def _run_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _hashed_terms(texts: pa.Array) -> tuple[pa.Array]:
-    """Each text's distinct hashed terms."""
+def _hashed_terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[pa.Array]:
+    """Each text's distinct hashed terms, or only the ``wanted`` among them."""
     strings = as_strings(texts)
     plain = translated("".join(strings), _term_character).tobytes().decode("utf-32-le")
     edges = offsets_of([len(text) for text in strings]).tolist()
-    words = Words.of(pa.array([plain[a:b] for a, b in zip(edges, edges[1:], strict=False)]))
-    entries = np.sort(words.owners() << 32 | (words.hashes() >> np.uint64(32)).view(np.int64))
+    words = Words.of(pa.array([plain[start:end] for start, end in pairwise(edges)]))
+
+    lengths = pc.utf8_length(words.vocabulary).to_numpy()
+    hashes = [hashes_of(words.vocabulary)]
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
+        hashes.append(hashes_of(stems.dictionary, seed=length)[stems.indices])
+    terms = np.column_stack(hashes).astype(np.uint32)
+    is_term = lengths[:, None] >= (0, *_STEM_LENGTHS)
+    if wanted is not None:
+        is_wanted = pc.is_in(terms.view(np.int32).ravel(), pa.array(wanted))
+        is_term &= is_wanted.to_numpy(zero_copy_only=False).reshape(terms.shape)
+
+    per_word = is_term.sum(axis=1)
+    counts = per_word[words.codes]
+    found = terms[is_term][ranges(offsets_of(per_word)[words.codes], counts)]
+    entries = np.sort(np.repeat(words.owners() << 32, counts) | found)
     entries = entries[np.diff(entries, prepend=-1) != 0]
     return (as_lists(entries.astype(np.int32), np.bincount(entries >> 32, minlength=len(texts))),)
 

@@ -1,6 +1,8 @@
 """Token counts, against the unigram models of two tokenizer libraries."""
 
 import random
+import struct
+from dataclasses import astuple
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -37,15 +39,15 @@ def test_the_query_agrees_with_the_library(spark, sample_dir, vocabulary):
     assert {row.doc_id: row.n_tokens for row in found} == expected
 
 
-def test_words_are_counted_as_by_sentencepiece(tiny_dir, vocabulary):
-    library = SentencePieceProcessor(model_proto=vocabulary.normaliser + AS_UNIGRAM)
-    counter = PieceCounter(vocabulary.scores, vocabulary.byte_fallback, vocabulary.normaliser)
-    words = {word for doc in stored(tiny_dir, "documents") for word in doc["text"].split()}
-    # This library sums in single precision, in which a lone space sign's score of -1e9 swallows the
-    # scores after it. So it is asked about the words whose space sign joins their first letter.
-    joined = [word for word in words if SPACE + word[0] in vocabulary.scores]
-    assert len(joined) > 0.9 * len(words)
-    assert [counter.count(word) for word in joined] == [len(library.encode(w)) for w in joined]
+def test_paragraphs_are_counted_as_by_sentencepiece(spark, tiny_dir, tmp_path, vocabulary):
+    # This library sums in single precision, where the -1e9 that a BPE model gives to runs of spaces
+    # swallows all other scores. So both sides get a model in which those have an ordinary score.
+    ordinary = vocabulary.normaliser.replace(struct.pack("<f", -1e9), struct.pack("<f", -32_000))
+    (path := tmp_path / "unigram.model").write_bytes(ordinary + AS_UNIGRAM)
+    library = SentencePieceProcessor(model_file=str(path))
+    counter = PieceCounter(*astuple(UnigramVocabulary.read(spark, str(path))))
+    lines = [line for doc in stored(tiny_dir, "documents") for line in doc["text"].splitlines()]
+    assert list(map(counter.count, lines)) == list(map(len, library.encode(lines)))
 
 
 @pytest.mark.parametrize("seed", range(40))

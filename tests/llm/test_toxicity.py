@@ -1,6 +1,7 @@
 """The toxicity model, by held-out accuracy and on labels that only pairs of terms explain."""
 
 import math
+import os
 import random
 import zlib
 from itertools import combinations
@@ -16,15 +17,17 @@ from tests.support import f1_at, records, roc_area, table
 LABELS = "doc_id long, toxic int"
 
 
-def test_held_out_accuracy(spark, sample_dir):
-    truth = {row["doc_id"]: row["toxic"] for row in stored(sample_dir, "labels")}
-    found = toxicity_scores(spark, sample_dir).collect()
-    assert len(found) == len(stored(sample_dir, "documents"))
+def test_held_out_accuracy(spark):
+    # The smaller samples hold out only a handful of toxic documents.
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    truth = {row["doc_id"]: row["toxic"] for row in stored(data_dir, "labels")}
+    found = toxicity_scores(spark, data_dir).collect()
+    assert len(found) == len(stored(data_dir, "documents"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in found)
     unseen = [(row.score, truth[row.doc_id]) for row in found if row.held_out and row.doc_id in truth]
-    assert roc_area(*zip(*unseen, strict=True)) >= 0.9
-    assert f1_at(0.5, *zip(*unseen, strict=True)) >= 0.8
+    assert roc_area(*zip(*unseen, strict=True)) >= 0.95
+    assert f1_at(0.5, *zip(*unseen, strict=True)) >= 0.85
 
 
 def test_pairs_of_terms_decide_where_no_single_term_can(spark):
@@ -64,7 +67,7 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark):
 
 
 def test_the_sample_is_bounded_and_independent_of_layout(spark):
-    docs = documents(spark, [(n, f"term{n}") for n in range(50)])
+    docs = documents(spark, [(n, f"t{n}") for n in range(50)])
     labels = table(spark, LABELS, [(n, n % 2) for n in range(50)])
     training = Training(sample_docs=10, steps=50)
     one, other = (learn_toxicity(rows, labels, training) for rows in (docs, docs.repartition(5)))
