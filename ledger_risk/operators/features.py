@@ -4,8 +4,9 @@ After the shuffle, each account's rows are sorted by time, by amount and by coun
 mark day boundaries, middle amounts and first appearances, which turns peaks, medians and distinct
 counts into ordinary aggregates. Sorts spill to disk, so no account's values are held in memory.
 
-A very large account is spread over many tasks in slices of time. The few features that do not add
-up across such slices are measured for those accounts separately.
+Very large accounts are copied out by one more scan, filtered on their ids, and all further work on
+them reads that copy. They are spread over many tasks in slices of time, and the few features that do
+not add up across such slices are measured separately.
 """
 
 from __future__ import annotations
@@ -125,7 +126,7 @@ def _measure(
         rows = time_features(_with_marks(accounts), rules.round_unit)
         return per_account(rows.withColumn("is_recent", recent), aggregates)
 
-    ordinary, large = slice_accounts(account_rows(txns), row_count).apart()
+    ordinary, large = slice_accounts(account_rows(txns), row_count).apart(store=True)
     measured = in_one_pass(ordinary)
     if large:
         # Dropping the columns that slices cannot give also drops their sorts from the plan.

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_risk.domain import SEED
-from ledger_risk.functions.values import sql_text
-from ledger_risk.runtime import int_setting, shuffle_partitions
+from ledger_risk.functions.values import sql_text, sql_texts
+from ledger_risk.runtime import int_setting, shuffle_partitions, spool
 
 Order = Sequence[str]
 Expressions = Mapping[str, str]
@@ -49,25 +49,50 @@ class SlicedGroups:
     """A table, its grouping keys, and the groups that have more than about ``limit`` rows.
 
     Large groups are known by a hash of their keys; a collision merely slices one more group.
+    ``leading`` holds their values of the first key, by which a file scan can skip other rows.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     limit: int
     large: tuple[int, ...] = ()
+    leading: tuple = ()
 
     @property
     def is_large(self) -> str:
         """SQL that is true for the rows of the large groups."""
-        listed = ", ".join(f"{value}L" for value in self.large)
-        return f"({_group_hash(self.keys)} IN ({listed}))" if self.large else "false"
+        if not self.large:
+            return "false"
+        test = f"{_group_hash(self.keys)} IN ({', '.join(f'{value}L' for value in self.large)})"
+        if all(isinstance(value, str) for value in self.leading):
+            key = self.keys[0]
+            test = f"{key} IS NOT NULL AND {key} IN ({sql_texts(self.leading)}) AND {test}"
+        return f"({test})"
+
+    def apart(self, *, store: bool = False) -> tuple[SlicedGroups, SlicedGroups | None]:
+        """The groups that fit one task, and the large groups if there are any.
 
-    def apart(self) -> tuple[SlicedGroups, SlicedGroups | None]:
-        """The groups that fit one task, and the large groups if there are any."""
+        With ``store`` the large groups are copied out once, for work that reads them often.
+        """
         if not self.large:
             return self, None
-        ordinary = replace(self, rows=self.rows.where(f"NOT {self.is_large}"), large=())
-        return ordinary, replace(self, rows=self._large_rows())
+        ordinary = SlicedGroups(self.rows.where(f"NOT {self.is_large}"), self.keys, self.limit)
+        large_rows = self._only_large(self.rows)
+        return ordinary, replace(self, rows=spool(large_rows) if store else large_rows)
+
+    def look_up(self, table: DataFrame, how: str = "left") -> DataFrame:
+        """Join the rows to a ``table`` with one row, or a few, per key.
+
+        Large groups are not shuffled at all. Their rows of ``table``, which are as few as they are,
+        are broadcast to them. Adaptive execution cannot be relied on for this, because it leaves a
+        skewed join alone if one side comes straight from an aggregate on the same keys.
+        """
+        ordinary, large = self.apart()
+        joined = ordinary.rows.join(table, list(self.keys), how)
+        if large:
+            few = F.broadcast(self._only_large(table))
+            joined = joined.unionByName(large.rows.join(few, list(self.keys), how))
+        return joined
 
     def window(self, order: Order) -> str:
         """A SQL window over each slice of a scanned table. It needs no further shuffle."""
@@ -105,7 +130,7 @@ class SlicedGroups:
         )
         if self.large:
             running = {position: "1", **running} if position else running
-            sliced = with_bucket(self._large_rows(), _SLICE, point, cuts)
+            sliced = with_bucket(self._only_large(self.rows), _SLICE, point, cuts)
             carried = self._carried(sliced, order, running, totals, previous)
             corrected = {
                 **{n: f"coalesce({n} + _carried_{n}, {n}, _carried_{n})" for n in running},
@@ -118,12 +143,12 @@ class SlicedGroups:
             )
         return scanned.drop("_opens_slice")
 
-    def _large_rows(self) -> DataFrame:
-        return self.rows.where(self.is_large)
+    def _only_large(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.is_large)
 
     def _cuts(self, order: Order) -> list[str]:
         """Ascending points, as JSON, that divide the large groups into slices."""
-        probes, at_limit = _probe(self._large_rows(), self.limit)
+        probes, at_limit = _probe(self._only_large(self.rows), self.limit)
         rank = f"row_number() OVER ({_window(self.keys, order)}) AS rank"
         cuts = (
             probes.selectExpr(_group_hash(self.keys), rank, f"to_json({self._point(order)})")
@@ -171,8 +196,10 @@ def slice_groups(
     if row_count <= groups.limit:
         return groups
     probes, at_limit = _probe(rows, groups.limit)
-    large = probes.groupBy(F.expr(_group_hash(keys))).count().where(f"count >= {at_limit}")
-    return replace(groups, large=tuple(sorted(group_hash for group_hash, _ in large.collect())))
+    sizes = probes.groupBy(F.expr(_group_hash(keys)), keys[0]).count()
+    found = sorted(sizes.where(f"count >= {at_limit}").collect(), key=lambda group: group[0])
+    hashes, leading = (tuple(group[column] for group in found) for column in (0, 1))
+    return replace(groups, large=hashes, leading=leading)
 
 
 def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Order, **columns) -> DataFrame:
@@ -181,18 +208,8 @@ def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Order, **columns)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key, however often a key occurs in ``rows``.
-
-    Large groups are not shuffled at all. Their rows of ``table``, which are as few as they are, are
-    broadcast to them. Adaptive execution cannot be relied on for this, because it leaves a skewed
-    join alone if one side comes straight from an aggregate on the same keys.
-    """
-    ordinary, large = slice_groups(rows, keys).apart()
-    joined = ordinary.rows.join(table, list(keys), how)
-    if large:
-        few = F.broadcast(table.where(large.is_large))
-        joined = joined.unionByName(large.rows.join(few, list(keys), how))
-    return joined
+    """Join ``rows`` to a ``table`` with one row per key, however often a key occurs in ``rows``."""
+    return slice_groups(rows, keys).look_up(table, how)
 
 
 def with_bucket(rows: DataFrame, name: str, value: str, edges: Sequence[str]) -> DataFrame:
@@ -211,9 +228,9 @@ def with_bucket(rows: DataFrame, name: str, value: str, edges: Sequence[str]) ->
 
 
 def _large_group_limit(spark: SparkSession, row_count: int) -> int:
-    """Slicing costs extra passes. It pays from two average partitions or a fifth of the table."""
+    """Slicing costs extra passes. It pays from two average partitions or a twelfth of the rows."""
     partitions = shuffle_partitions(spark)
-    suggested = max(_LEAST_LARGE_GROUP_ROWS, min(2 * row_count // partitions, row_count // 5))
+    suggested = max(_LEAST_LARGE_GROUP_ROWS, min(2 * row_count // partitions, row_count // 12))
     return max(int_setting(spark, LARGE_GROUP_SETTING, suggested), row_count // _MAX_LARGE_GROUPS)
 
 

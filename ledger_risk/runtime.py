@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledger_risk.sources import filesystem
+
 T = TypeVar("T")
 
 BROADCAST_LIMIT_SETTING = "spark.ledger_risk.broadcastBytes"
@@ -29,6 +32,8 @@ _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _DEFAULT_CONCURRENCY = 8
 _BYTES_PER_FIELD = 16
 
+_spool_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -112,15 +117,27 @@ def spool(rows: DataFrame, compression: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     location = work_folder(spark, "spool")
     rows.write.parquet(location, compression=compression)
-    return spark.read.schema(rows.schema).parquet(location)
+    stored = spark.read.schema(rows.schema).parquet(location)
+    _spool_folders[stored] = location
+    return stored
+
+
+def discard(*spools: DataFrame) -> None:
+    """Remove tables that :func:`spool` returned and that nothing will read again.
+
+    Any other table is a KeyError, so this can never remove an input or an output.
+    """
+    for stored in spools:
+        filesystem.remove(stored.sparkSession, _spool_folders.pop(stored))
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark a table of short fields for broadcast if its counted rows fit the size limit.
+def broadcast_if_small(rows: DataFrame, row_count: int, text_bytes: int = 0) -> DataFrame:
+    """Mark a table for broadcast if its counted rows fit the size limit.
 
-    A larger table comes back unmarked and takes part in an ordinary shuffle join.
+    ``text_bytes`` is the measured total of any fields that are longer than an id. A larger table
+    comes back unmarked and takes part in an ordinary shuffle join.
     """
-    size = row_count * len(rows.schema) * _BYTES_PER_FIELD
+    size = row_count * len(rows.schema) * _BYTES_PER_FIELD + text_bytes
     limit = int_setting(rows.sparkSession, BROADCAST_LIMIT_SETTING, _DEFAULT_BROADCAST_BYTES)
     return F.broadcast(rows) if size <= limit else rows
 

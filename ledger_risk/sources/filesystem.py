@@ -24,12 +24,31 @@ def absolute_path(spark: SparkSession, location: str) -> str:
 
 
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> Iterator[str]:
-    """Names of the folders in ``parent`` that hold ``file_name``, in descending order."""
+    """Names of the folders in ``parent`` that hold ``file_name``, in descending order.
+
+    ``parent`` is listed once, and a folder is looked into only when its turn comes.
+    """
     literal_parent = re.sub(r"([*?\[\]{}\\])", r"\\\1", parent)
-    system, pattern = _resolve(spark, f"{literal_parent}/*/{file_name}")
-    matches = system.globStatus(pattern) or []
-    for index in reversed(range(len(matches))):
-        yield matches[index].getPath().getParent().getName()
+    system, pattern = _resolve(spark, f"{literal_parent}/*")
+    entries = system.globStatus(pattern) or []
+    for index in reversed(range(len(entries))):
+        name = entries[index].getPath().getName()
+        if exists(spark, f"{parent}/{name}/{file_name}"):
+            yield name
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a location where nothing is yet."""
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. Only for one that this run named and wrote itself."""
+    system, path = _resolve(spark, folder)
+    system.delete(path, True)
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:

@@ -12,10 +12,11 @@ from ledger_risk.sources import filesystem
 def read_lines(spark: SparkSession, location: str, *, as_one_file: bool = False) -> DataFrame:
     """``file_path``, ``line_no`` from 1 and ``line_text`` of the CSV files below ``location``.
 
-    With ``as_one_file`` the numbering runs on through a folder's files in name order, which is
-    how the parts of a sorted Spark output belong together.
+    With ``as_one_file`` a file may have any name, and the numbering runs on through a folder's
+    files in name order, which is how the parts of a sorted Spark output belong together.
     """
-    scan = spark.read.text(location, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}")
+    names = None if as_one_file else "*.{csv,csv.gz}"
+    scan = spark.read.text(location, recursiveFileLookup=True, pathGlobFilter=names)
     # The ids are consecutive within a block of a file. Writing them down keeps them stable.
     lines = spool(
         scan.selectExpr(
@@ -33,9 +34,8 @@ def read_lines(spark: SparkSession, location: str, *, as_one_file: bool = False)
     shifts = materialize(
         blocks.selectExpr("file_path", "block", f"sum(lines) OVER ({order}) - last_id AS shift")
     )
-    return lines.join(
-        broadcast_if_small(shifts, shifts.count()), ["file_path", "block"]
-    ).selectExpr("file_path", "read_id + shift AS line_no", "line_text")
+    shifted = lines.join(_broadcast_if_few(shifts), ["file_path", "block"])
+    return shifted.selectExpr("file_path", "read_id + shift AS line_no", "line_text")
 
 
 def read_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -61,6 +61,11 @@ def read_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
     twice = files.groupBy("batch_id", "file_name").count().where("count > 1").first()
     if twice:
         raise ValueError(f"Delivery {twice.batch_id} in {root} has several {twice.file_name} files")
-    return lines.join(broadcast_if_small(files, files.count()), "file_path").select(
+    return lines.join(_broadcast_if_few(files), "file_path").select(
         "batch_id", "file_name", "line_no", "line_text"
     )
+
+
+def _broadcast_if_few(files: DataFrame) -> DataFrame:
+    size = files.selectExpr("count(*)", "coalesce(sum(octet_length(file_path)), 0)").first()
+    return broadcast_if_small(files, *size)

@@ -6,6 +6,7 @@ import pytest
 
 from ledger_risk import runtime
 from ledger_risk.runtime import session_settings
+from ledger_risk.sources import filesystem
 from tests.support import physical_plan
 
 
@@ -22,6 +23,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(runtime.shared_folder(spark).split(":")[-1] in file for file in files)
 
 
+def test_only_a_spool_can_be_discarded(spark):
+    stored = runtime.spool(spark.range(3))
+    file = stored.inputFiles()[0]
+    with pytest.raises(KeyError):
+        runtime.discard(spark.read.parquet(file))
+    assert filesystem.exists(spark, file)
+    runtime.discard(stored)
+    assert not filesystem.exists(spark, file)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
