@@ -20,6 +20,7 @@ from ledger_risk.domain import (
 )
 from ledger_risk.functions.values import counterparty_type, sql_texts
 from ledger_risk.operators.profiles import per_account
+from ledger_risk.operators.slicing import look_up
 from ledger_risk.operators.transactions import (
     IS_REFUSED,
     account_rows,
@@ -28,6 +29,7 @@ from ledger_risk.operators.transactions import (
     with_history,
     with_overdraft_flag,
 )
+from ledger_risk.runtime import spool
 from ledger_risk.schemas import SUMMARY_METRICS
 
 
@@ -159,7 +161,7 @@ def split_leakage(txns: DataFrame) -> DataFrame:
     )
     homes = txns.selectExpr("account_id AS external_id", "split_name AS home").distinct()
     return (
-        pairs.join(homes, "external_id", "left")
+        look_up(spool(pairs), homes, ["external_id"])
         .groupBy("from_split", F.expr("coalesce(home, 'outside') AS to_split"))
         .agg(
             F.expr("sum(transfers) AS transfers"),

@@ -1,19 +1,22 @@
 """Reports on known laundering patterns, for investigators. None of them needs a model."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_risk.domain import ACCOUNT, HOURS_PER_DAY, TRAIN
+from ledger_risk.domain import ACCOUNT, HOURS_PER_DAY, SPLITS, TRAIN
 from ledger_risk.operators import profiles
 from ledger_risk.operators.features import attach_features
 from ledger_risk.operators.labels import in_split
+from ledger_risk.operators.slicing import look_up, scan_in_order
 from ledger_risk.operators.transactions import (
     IS_REFUSED,
     account_rows,
     filter_action,
     time_features,
 )
-from ledger_risk.runtime import broadcast_if_small, materialize
+from ledger_risk.runtime import broadcast_if_small, materialize, spool
 
 
 def structuring_watchlist(txns: DataFrame, size: int = 100) -> DataFrame:
@@ -22,14 +25,13 @@ def structuring_watchlist(txns: DataFrame, size: int = 100) -> DataFrame:
     The ranking needs only counts. The costlier features are computed for the listed accounts alone.
     """
     rows = account_rows(txns)
-    ranking = """
-        row_number() OVER (PARTITION BY split_name
-                           ORDER BY round_amount_rate DESC, total_transactions DESC, account_id)"""
-    listed = materialize(
-        profiles.per_account(time_features(rows), profiles.VOLUME | profiles.RATES)
-        .selectExpr(*ACCOUNT, "total_transactions", "round_amount_rate", f"{ranking} AS list_rank")
-        .where(f"list_rank <= {size}")
-    )
+    rates = profiles.per_account(time_features(rows), profiles.VOLUME | profiles.RATES)
+    rates = materialize(rates.select(*ACCOUNT, "total_transactions", "round_amount_rate"))
+    order = (F.desc("round_amount_rate"), F.desc("total_transactions"), "account_id")
+    # Each task keeps only its own top of a split, whatever the size, so no split is ever sorted.
+    tops = reduce(DataFrame.union, (in_split(rates, s).orderBy(*order).limit(size) for s in SPLITS))
+    rank = F.row_number().over(Window.partitionBy("split_name").orderBy(*order))
+    listed = materialize(tops.withColumn("list_rank", rank))
     accounts = broadcast_if_small(listed.select(*ACCOUNT), listed.count())
     their_rows = materialize(rows.join(accounts, list(ACCOUNT), "semi"))
     described = attach_features(
@@ -101,28 +103,54 @@ def quick_transfer_fanout(txns: DataFrame, span_hours: int = HOURS_PER_DAY) -> D
 def pass_through_accounts(txns: DataFrame, within_hours: int = HOURS_PER_DAY) -> DataFrame:
     """How much of the cash that each account takes in leaves again at once.
 
-    ``passed_on`` sums the transfers and withdrawals in the hour of a deposit or less than
-    ``within_hours`` after it. ``pass_through_rate`` is its share of the deposits, at most 1.
+    Each transfer or withdrawal uses up what is left of the deposits before it, oldest first, that
+    are less than ``within_hours`` old. ``passed_on`` is the total used up, and ``pass_through_rate``
+    its share of the deposits. Delivery order decides within an hour.
+
+    Rows are first reduced to one per account and hour, so a busy account is spread over its hours.
+    Cut an hour anywhere: the money that leaves in it is at most what waited at its start, plus the
+    deposits before the cut, plus the outflows after it. The narrowest cut is reached.
     """
-    by_hour = f"PARTITION BY {', '.join(ACCOUNT[::-1])} ORDER BY txn_hour ROWS UNBOUNDED PRECEDING"
-    hours = (
+    hour = (*ACCOUNT[::-1], "txn_hour")
+    flows = (
         _money_moved(txns)
         .where("txn_hour IS NOT NULL AND txn_action IN ('CASH_IN', 'CASH_OUT', 'TRANSFER')")
-        .groupBy(*ACCOUNT, "txn_hour")
+        .selectExpr(
+            *hour,
+            "~txn_seq AS backwards",
+            "IF(txn_action = 'CASH_IN', amount, 0) AS inflow",
+            "IF(txn_action = 'CASH_IN', 0, amount) AS outflow",
+        )
+    )
+    from_here = {"later_in": "inflow", "later_out": "outflow"}
+    recently = f"""
+        PARTITION BY {", ".join(ACCOUNT[::-1])} ORDER BY txn_hour
+        RANGE BETWEEN {within_hours - 1} PRECEDING AND 1 PRECEDING"""
+    young = f"coalesce(sum(came_in) OVER ({recently}), 0)" if within_hours > 1 else "0D"
+    hours = (
+        scan_in_order(flows, hour, ["backwards"], running=from_here, totals={"all_in": "inflow"})
+        .groupBy(*hour)
         .agg(
-            F.expr("sum(IF(txn_action = 'CASH_IN', amount, NULL)) AS came_in"),
-            F.expr("sum(IF(txn_action != 'CASH_IN', amount, NULL)) AS went_out"),
+            F.expr("max(all_in) AS came_in"),
+            F.expr("sum(outflow) AS went_out"),
+            F.expr("min(least(all_in - later_in + later_out, all_in)) AS narrowest"),
         )
-        .selectExpr("*", f"max(IF(came_in > 0, txn_hour, NULL)) OVER ({by_hour}) AS last_deposit")
+        .selectExpr("*", f"{young} AS young")
     )
-    totals = {
-        "deposited": "sum(came_in)",
-        "passed_on": f"sum(IF(txn_hour - last_deposit < {within_hours}, went_out, NULL))",
-    }
+    waiting = "least(s.waiting, h.young)"
+    passing = f"least(h.went_out, {waiting} + h.narrowest)"
+    matched = f"""
+        aggregate(sort_array(collect_list(struct(txn_hour, came_in, went_out, narrowest, young))),
+                  struct(0D AS passed_on, 0D AS waiting, 0D AS aged),
+                  (s, h) -> struct(s.passed_on + {passing} AS passed_on,
+                                   {waiting} + h.came_in - {passing} AS waiting,
+                                   s.aged + (s.waiting - {waiting}) AS aged)) AS cash"""
     return (
-        profiles.per_account(hours, totals)
-        .where("deposited > 0")
-        .selectExpr("*", "least(try_divide(passed_on, deposited), 1) AS pass_through_rate")
+        hours.groupBy(*ACCOUNT[::-1])
+        .agg(F.expr(matched), F.expr("max(came_in) > 0 AS has_deposits"))
+        .where("has_deposits")
+        .selectExpr(*ACCOUNT, "cash.passed_on + cash.waiting + cash.aged AS deposited", "cash.passed_on")
+        .selectExpr("*", "passed_on / deposited AS pass_through_rate")
     )
 
 
@@ -151,7 +179,7 @@ def counterparty_exposure(txns: DataFrame, labels: DataFrame) -> DataFrame:
     )
     known = in_split(labels, TRAIN).select("account_id", "fraudster")
     return (
-        customers.join(known, "account_id", "left")
+        look_up(spool(customers), known, ["account_id"])
         .groupBy("external_id")
         .agg(
             F.expr("sum(txn_count) AS txn_count"),

@@ -35,19 +35,26 @@ _MONEY_MOVED = f"SELECT * FROM ({ACCOUNT_ROWS}) WHERE amount > 0 AND NOT refused
 
 PASS_THROUGH_ACCOUNTS = f"""
 WITH moved AS ({_MONEY_MOVED} AND txn_hour IS NOT NULL),
-deposits AS (SELECT * FROM moved WHERE txn_action = 'CASH_IN'),
-prompt AS (
-    SELECT m.split_name, m.account_id, sum(m.amount) AS total
+flows AS (
+    SELECT split_name, account_id, txn_hour, txn_seq,
+           if(txn_action = 'CASH_IN', amount, 0) AS inflow, amount - inflow AS outflow,
+           (SELECT coalesce(sum(d.amount), 0) FROM moved d
+            WHERE d.split_name = m.split_name AND d.account_id = m.account_id
+              AND d.txn_action = 'CASH_IN' AND d.txn_hour BETWEEN m.txn_hour - 23 AND m.txn_hour
+              AND (d.txn_hour < m.txn_hour OR d.txn_seq < m.txn_seq)) AS young
     FROM moved m
-    SEMI JOIN deposits d ON d.split_name = m.split_name AND d.account_id = m.account_id
-        AND m.txn_hour BETWEEN d.txn_hour AND d.txn_hour + 23
-    WHERE m.txn_action IN ('CASH_OUT', 'TRANSFER')
-    GROUP BY ALL
+    WHERE txn_action IN ('CASH_IN', 'CASH_OUT', 'TRANSFER')
 )
-SELECT split_name, account_id, deposited, coalesce(total, 0) AS passed_on,
-       least(passed_on / deposited, 1) AS pass_through_rate
-FROM (SELECT split_name, account_id, sum(amount) AS deposited FROM deposits GROUP BY ALL)
-LEFT JOIN prompt USING (split_name, account_id)"""
+SELECT split_name, account_id, sum(inflow) AS deposited,
+       list_reduce(
+           list([inflow, outflow, young] ORDER BY txn_hour, txn_seq),
+           lambda cash, flow: [cash[1] + least(cash[2], flow[3], flow[2]),
+                               greatest(least(cash[2], flow[3]) - flow[2], 0) + flow[1]],
+           [0, 0]::DOUBLE[])[1] AS passed_on,
+       passed_on / deposited AS pass_through_rate
+FROM flows
+GROUP BY split_name, account_id
+HAVING deposited > 0"""
 
 MUTUAL_TRANSFERS = f"""
 WITH one_way AS (
