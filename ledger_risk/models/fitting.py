@@ -11,16 +11,18 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_risk.models.families import Forest, Settings
+from ledger_risk.models.families import Settings
 from ledger_risk.operators.labels import ClassCounts, weight_by_label
 from ledger_risk.operators.oversampling import smote
-from ledger_risk.runtime import materialize
+from ledger_risk.runtime import int_setting, materialize
 
 Classifier = GBTClassificationModel | RandomForestClassificationModel
 
+FIT_PARTITIONS_SETTING = "spark.ledger_risk.fitPartitions"
+
 # Every level of every tree is a job over all partitions, so small ones cost more than they gain.
-_LEAST_PARTITION_ROWS = 3_000
-_MOST_PARTITION_ROWS = 250_000
+_LEAST_PARTITIONS = 2
+_PARTITION_ROWS = 20_000
 
 # Declares two classes even if a fit sees only one, so that there is always a fraud probability.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -37,24 +39,20 @@ class FitRows:
     def arrange(cls, rows: DataFrame, counts: ClassCounts, *identity: str) -> FitRows:
         """Store rows in partitions of a useful size, in an order that ``identity`` alone decides.
 
-        MLlib draws its random numbers by partition and position, so this makes a fit repeatable.
+        MLlib draws its random numbers by partition and position, so the layout is part of the seed.
+        It follows from the rows or from the explicit setting, and never from the machine.
         """
         size = sum(counts)
         if not size:
             raise ValueError("There are no labelled train accounts to fit a model on.")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(
-            min(size // _LEAST_PARTITION_ROWS, cores),
-            math.ceil(size / _MOST_PARTITION_ROWS),
-        )
+        suggested = max(_LEAST_PARTITIONS, math.ceil(size / _PARTITION_ROWS))
+        partitions = int_setting(rows.sparkSession, FIT_PARTITIONS_SETTING, suggested)
         arranged = rows.repartition(partitions, *identity).sortWithinPartitions(*identity)
         return cls(materialize(arranged), counts)
 
-    def oversampled(self, forest: Forest) -> FitRows:
-        """These rows with their minority class topped up from among themselves."""
-        rows = smote(
-            self.rows, seed=forest.seed, recall=forest.neighbour_recall, counts=self.counts
-        )
+    def oversampled(self, seed: int, neighbours: DataFrame) -> FitRows:
+        """These rows with their minority class topped up, given its ``neighbours`` among them."""
+        rows = smote(self.rows, seed=seed, counts=self.counts, neighbours=neighbours)
         larger = max(self.counts)
         counts = ClassCounts(larger, larger) if min(self.counts) > 1 else self.counts
         return FitRows.arrange(rows, counts, "account_id", "base_id", "gap")

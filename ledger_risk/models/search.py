@@ -2,7 +2,11 @@
 
 MLlib's cross-validator would resample once per candidate and does not expose confusion counts.
 Here each fold's rows are prepared once, candidates that one fit can stand for share it, and the
-fits run side by side. Oversampling sees only the rows of its own fit, never the held-out fold.
+fits run side by side. One neighbour search serves all folds, and oversampling takes from it only the
+rows of its own fit, never the held-out fold.
+
+Fits learn from a bounded sample of the labelled accounts, about ``spark.ledger_risk.maxFitRows``.
+Held-out results and scores always cover every account.
 """
 
 from __future__ import annotations
@@ -20,11 +24,16 @@ from pyspark.sql import DataFrame
 from ledger_risk.domain import DEFAULT_THRESHOLD, FOLDS
 from ledger_risk.models.families import Forest, Settings, covering_run
 from ledger_risk.models.fitting import Classifier, FitRows, first_trees, fit, with_scores
-from ledger_risk.operators.labels import ClassCounts, stratified_folds
-from ledger_risk.runtime import concurrently, materialize
+from ledger_risk.operators.labels import ClassCounts, share_of, stratified_folds
+from ledger_risk.operators.neighbours import nearest_of, neighbours_by_fold
+from ledger_risk.runtime import concurrently, int_setting, materialize
 
 log = logging.getLogger(__name__)
 
+MAX_FIT_ROWS_SETTING = "spark.ledger_risk.maxFitRows"
+
+_DEFAULT_MAX_FIT_ROWS = 2_000_000
+
 # In place of a held-out fold: the fit uses all train rows.
 _NO_FOLD = -1
 
@@ -46,7 +55,10 @@ class FoldResult(NamedTuple):
 
 @dataclass(frozen=True)
 class TunedModel:
-    """A search's winner, refitted on all train rows. An untuned model has no fold results."""
+    """A search's winner, refitted on all folds, with the settings that were really fitted.
+
+    An untuned model has no fold results.
+    """
 
     settings: Settings
     model: Classifier
@@ -61,23 +73,24 @@ class TrainingData:
         self.spark = train.sparkSession
         self.folds = range(folds)
         self.counts = ClassCounts.of(train)
-        folded = stratified_folds(train, folds)
         columns = ["account_id", "fold", "fraudster", "features"]
-        self._all = FitRows.arrange(folded.select(*columns), self.counts, "account_id")
-        sizes = self._all.rows.groupBy("fold", "fraudster").count().collect()
-        size_of = {(fold, label): size for fold, label, size in sizes}
-        self._fold_counts = {
-            fold: ClassCounts(size_of.get((fold, 0), 0), size_of.get((fold, 1), 0))
-            for fold in (*self.folds, _NO_FOLD)
-        }
+        self._all = materialize(stratified_folds(train, folds).select(*columns))
+        limit = int_setting(self.spark, MAX_FIT_ROWS_SETTING, _DEFAULT_MAX_FIT_ROWS)
+        sample = share_of(self._all, limit / max(sum(self.counts), 1), "fit")
+        self._fold_counts, self._sampled = concurrently(
+            self.spark, (partial(self._count_folds, rows) for rows in (self._all, sample))
+        )
+        self._sample = FitRows.arrange(sample, self._left(_NO_FOLD), "account_id").rows
         self._prepared: dict[tuple[Forest | None, int], FitRows] = {}
+        self._neighbours: dict[tuple[int, float | None], DataFrame] = {}
 
     def tune(self, name: str, candidates: Sequence[Settings]) -> TunedModel:
         """:meth:`search`, or the first candidate untuned if a class cannot fill every fold."""
         if min(self.counts) >= len(self.folds):
             return self.search(name, candidates)
-        log.warning("%s: too few accounts in a class to tune; using %s", name, candidates[0])
-        return TunedModel(candidates[0], self.fit(candidates[0]), (), ())
+        first = candidates[0].effective()
+        log.warning("%s: too few accounts in a class to tune; using %s", name, first)
+        return TunedModel(first, self.fit(first), (), ())
 
     def search(self, name: str, candidates: Sequence[Settings]) -> TunedModel:
         """Refit the candidate with the highest mean F1 over the folds, the earliest on a tie."""
@@ -92,12 +105,12 @@ class TrainingData:
         results = [[outcomes[run_of[c], fold][c.trees] for fold in self.folds] for c in candidates]
         mean_f1s = [fmean(result.f1 for result in folds) for folds in results]
         winner = mean_f1s.index(max(mean_f1s))
-        best = candidates[winner]
+        best = candidates[winner].effective()
         log.info("%s: best settings %s, cross-validated F1 %.4f", name, best, mean_f1s[winner])
         return TunedModel(best, self.fit(best), results[winner], mean_f1s)
 
     def fit(self, settings: Settings) -> Classifier:
-        """Fit one model on all train rows."""
+        """Fit one model on all folds."""
         self._prepare([settings], [_NO_FOLD])
         return self._fit(settings, _NO_FOLD)
 
@@ -117,16 +130,35 @@ class TrainingData:
         """Make the rows for these fits. Candidates that resample alike share theirs."""
         wanted = set(product(map(_resampling, candidates), held_out))
         missing = [recipe for recipe in wanted if recipe not in self._prepared]
+        for label, recall in {self._search_for(*recipe) for recipe in missing if recipe[0]}:
+            if (label, recall) not in self._neighbours:
+                found = neighbours_by_fold(self._sample.where(f"fraudster = {label}"), recall=recall)
+                self._neighbours[label, recall] = materialize(found)
         made = concurrently(self.spark, (partial(self._without, *recipe) for recipe in missing))
         self._prepared.update(zip(missing, made, strict=True))
 
+    def _search_for(self, resampling: Forest, fold: int) -> tuple[int, float | None]:
+        return self._left(fold).minority_label, resampling.neighbour_recall
+
     def _without(self, resampling: Forest | None, fold: int) -> FitRows:
-        left = (a - b for a, b in zip(self.counts, self._fold_counts[fold], strict=True))
-        rows = FitRows(self._all.rows.where(f"fold != {fold}"), ClassCounts(*left))
-        return rows.oversampled(resampling) if resampling else rows
+        rows = FitRows(self._sample.where(f"fold != {fold}"), self._left(fold))
+        if resampling is None:
+            return rows
+        found = self._neighbours[self._search_for(resampling, fold)]
+        allowed = found.where(f"{fold} NOT IN (fold, neighbour_fold)")
+        return rows.oversampled(resampling.seed, nearest_of(allowed))
+
+    def _count_folds(self, rows: DataFrame) -> list[ClassCounts]:
+        sizes = {row[:2]: row[2] for row in rows.groupBy("fold", "fraudster").count().collect()}
+        return [ClassCounts(sizes.get((f, 0), 0), sizes.get((f, 1), 0)) for f in self.folds]
+
+    def _left(self, held_out: int) -> ClassCounts:
+        """The sampled accounts outside a fold."""
+        kept = [counts for fold, counts in enumerate(self._sampled) if fold != held_out]
+        return ClassCounts(*map(sum, zip(*kept, strict=True)))
 
     def _held_out(self, fold: int) -> DataFrame:
-        return self._all.rows.where(f"fold = {fold}")
+        return self._all.where(f"fold = {fold}")
 
     def _fit(self, settings: Settings, held_out: int) -> Classifier:
         return fit(settings, self._prepared[_resampling(settings), held_out], self.counts)

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Distances held at once by a task.
 _WORKING_SET = 2**19
 
+# Queries whose neighbours so far, and whose distances from cells, a task holds at once.
+_QUERIES_AT_ONCE = 16_384
+
 # Arrow batches of edges held at once by a task: two million edges at the default batch size.
 _BATCHES_OF_EDGES = 200
 
@@ -27,6 +31,15 @@ _BATCHES_OF_EDGES = 200
 _SLACK = 1e-11
 
 
+class Cells(NamedTuple):
+    """Each cell's centre, its radius (minus infinity if empty), and its first and last block."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    first_blocks: np.ndarray
+    last_blocks: np.ndarray
+
+
 def nearest_centre(batch: pa.RecordBatch, centres: np.ndarray) -> pa.RecordBatch:
     """Add each point's ``cell`` and its ``offset``, the distance from that cell's centre."""
     points = _matrix(batch["features"])
@@ -36,60 +49,40 @@ def nearest_centre(batch: pa.RecordBatch, centres: np.ndarray) -> pa.RecordBatch
     return placed.append_column("offset", pa.array(offsets))
 
 
-def cells_in_reach(
-    batch: pa.RecordBatch, centres: np.ndarray, radii: np.ndarray, probes: int
-) -> pa.RecordBatch:
-    """Add ``cells``: the other cells that can hold a point within ``reach``, nearest first.
-
-    A cell is out of reach if its ball is, or if the plane that parts it from the query's own cell
-    is. Only the first ``probes`` cells are listed, unless the query still lacks neighbours.
-    """
-    points = _matrix(batch["features"])
-    homes, reaches = batch["cell"].to_numpy(), batch["reach"].to_numpy()
-    # The most that rounding can have misplaced a cell's members across such a plane.
-    extents = np.linalg.norm(centres, axis=1) + np.maximum(radii, 0)
-    listed, counts = [], []
-    for rows, squared in _blocks(points, centres):
-        home, reach = homes[rows], reaches[rows, None]
-        doubt = 8 * _SLACK * (extents**2 + extents[home, None] ** 2)
-        lead = squared - ((points[rows] - centres[home]) ** 2).sum(axis=1, keepdims=True) - doubt
-        between = np.vstack([block for _, block in _blocks(centres[home], centres)]) + doubt
-        possible = lead / (2 * np.sqrt(between + np.finfo(float).tiny)) <= reach
-        possible &= np.sqrt(np.maximum(squared, 0)) - radii <= reach
-        possible[np.arange(len(home)), home] = False
-        order = squared.argsort(axis=1)
-        chosen = np.take_along_axis(possible, order, axis=1)
-        chosen &= (chosen.cumsum(axis=1) <= probes) | np.isinf(reach)
-        listed.append(order[chosen])
-        counts.append(chosen.sum(axis=1))
+def blocks_in_reach(batch: pa.RecordBatch, cells: Cells, effort: float | None) -> pa.RecordBatch:
+    """Add ``blocks``: those that hold a cell which the query has to search at this ``effort``."""
+    filled = np.flatnonzero(cells.radii >= 0)
+    blocks = np.arange(cells.last_blocks.max() + 1)
+    begins = np.searchsorted(cells.last_blocks[filled], blocks)
+    ends = np.searchsorted(cells.first_blocks[filled], blocks, "right")
+    step, listed, counts = max(1, _WORKING_SET // (len(filled) + len(blocks))), [], []
+    for start in range(0, len(batch), step):
+        is_due = np.isfinite(_efforts(batch.slice(start, step), cells, filled, effort))
+        due_before = np.pad(is_due.cumsum(axis=1), ((0, 0), (1, 0)))
+        is_visited = due_before[:, ends] > due_before[:, begins]
+        listed.append(np.nonzero(is_visited)[1])
+        counts.append(is_visited.sum(axis=1))
     starts = pa.array(np.concatenate([[0], *counts]).cumsum(), pa.int32())
-    cells = pa.ListArray.from_arrays(starts, pa.array(np.concatenate(listed), pa.int32()))
-    return batch.append_column("cells", cells)
+    visited = pa.ListArray.from_arrays(starts, pa.array(np.concatenate(listed), pa.int32()))
+    return batch.append_column("blocks", visited)
+
 
+def search_block(
+    queries: pa.Table, members: pa.Table, cells: Cells, effort: float | None, k: int
+) -> pa.Table:
+    """For each query, its ``k`` nearest members of each fold in the cells that it has to search.
 
-def search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """For each query, its ``k`` nearest members within ``reach``. Ties go to the smaller id."""
+    Ties go to the smaller id. A hit's ``effort`` is the least at which its cell is searched.
+    """
     members = members.sort_by("neighbour_id")
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if queries.num_rows and members.num_rows:
-        points, others = _matrix(queries["features"]), _matrix(members["neighbour_features"])
-        reaches = queries["reach"].to_numpy()
-        own_place = pc.index_in(queries["account_id"], members["neighbour_id"])
-        itself = own_place.fill_null(-1).to_numpy()
-        for rows, squared in _blocks(points, others):
-            i, j = _candidates(squared, reaches[rows], points[rows], others, k + 1)
-            i += rows.start
-            i, j = i[j != itself[i]], j[j != itself[i]]
-            distances = np.linalg.norm(points[i] - others[j], axis=1)
-            best = np.lexsort((j, distances, i))[np.arange(len(i)) - np.searchsorted(i, i) < k]
-            found.append((i[best], j[best], distances[best]))
-    query, member, distance = map(np.concatenate, zip(*found, strict=True))
-    return (
-        queries.select(["account_id", "probe"])
-        .take(query)
-        .append_column("neighbour_id", members["neighbour_id"].take(member))
-        .append_column("distance", pa.array(distance))
-    )
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0))]
+    for start in range(0, len(queries) if len(members) else 0, _QUERIES_AT_ONCE):
+        i, *rest = _search_cells(queries.slice(start, _QUERIES_AT_ONCE), members, cells, effort, k)
+        found.append((start + i, *rest))
+    query, member, distances, efforts = map(np.concatenate, zip(*found, strict=True))
+    columns = {name: queries[name].take(query) for name in ("account_id", "fold")}
+    columns |= {name: members[name].take(member) for name in ("neighbour_id", "neighbour_fold")}
+    return pa.table(columns | {"distance": distances, "effort": efforts})
 
 
 def lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,6 +103,73 @@ def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _efforts(
+    queries: pa.RecordBatch | pa.Table, cells: Cells, among: np.ndarray, effort: float | None
+) -> np.ndarray:
+    """The part of each query's ``reach`` that parts it from each cell; infinite if not to be searched.
+
+    A cell's members lie within its ball, and beyond the plane between it and the query's own cell.
+    Without an ``effort`` only that own cell is searched, and with one only the others.
+    """
+    homes, reaches = queries["cell"].to_numpy(), queries["reach"].to_numpy()[:, None]
+    is_home = homes[:, None] == among
+    if effort is None:
+        return np.where(is_home, 0, np.inf)
+    points, centres, tiny = _matrix(queries["features"]), cells.centres, np.finfo(float).tiny
+    # The most that rounding can have misplaced a cell's members across such a plane.
+    extents = np.linalg.norm(centres, axis=1) + np.maximum(cells.radii, 0)
+    doubt = 8 * _SLACK * (extents[among] ** 2 + extents[homes, None] ** 2)
+    squared, between = (
+        np.vstack([block for _, block in _blocks(origins, centres[among])])
+        for origins in (points, centres[homes])
+    )
+    lead = squared - ((points - centres[homes]) ** 2).sum(axis=1, keepdims=True) - doubt
+    to_ball = np.sqrt(np.maximum(squared, 0)) - cells.radii[among]
+    gaps = np.maximum(np.maximum(lead, 0) / (2 * np.sqrt(between + doubt + tiny)), to_ball)
+    needed = np.minimum(gaps, reaches) / np.maximum(reaches, tiny)
+    return np.where((gaps <= reaches) & (needed <= effort) & ~is_home, needed, np.inf)
+
+
+def _search_cells(
+    queries: pa.Table, members: pa.Table, cells: Cells, effort: float | None, k: int
+) -> tuple[np.ndarray, ...]:
+    """Query row, member row, distance and effort of each hit. What is found narrows the search."""
+    points, others = _matrix(queries["features"]), _matrix(members["neighbour_features"])
+    present, cell_of = np.unique(members["neighbour_cell"].to_numpy(), return_inverse=True)
+    folds, fold_of = np.unique(members["neighbour_fold"].to_numpy(), return_inverse=True)
+    efforts, reaches = _efforts(queries, cells, present, effort), queries["reach"].to_numpy()
+    itself = pc.index_in(queries["account_id"], members["neighbour_id"]).fill_null(-1).to_numpy()
+    distances = np.full((len(folds), len(points), k), np.inf)
+    nearest = np.zeros(distances.shape, int)
+    for cell, fold in product(range(len(present)), range(len(folds))):
+        guests = np.flatnonzero(np.isfinite(efforts[:, cell]))
+        hosts = np.flatnonzero((cell_of == cell) & (fold_of == fold))
+        theirs = others[hosts]
+        for rows, squared in _blocks(points[guests], theirs) if len(hosts) else ():
+            some = guests[rows]
+            limits = np.minimum(reaches[some], distances[fold, some, -1])
+            i, j = _candidates(squared, limits, points[some], theirs, k + 1)
+            is_other = hosts[j] != itself[some[i]]
+            i, j = some[i[is_other]], hosts[j[is_other]]
+            measured = np.linalg.norm(points[i] - others[j], axis=1)
+            _keep_nearest(nearest[fold], distances[fold], i, j, measured)
+    is_hit = np.isfinite(distances)
+    query, member = np.nonzero(is_hit)[1], nearest[is_hit]
+    return query, member, distances[is_hit], efforts[query, cell_of[member]]
+
+
+def _keep_nearest(
+    nearest: np.ndarray, distances: np.ndarray, i: np.ndarray, j: np.ndarray, measured: np.ndarray
+) -> None:
+    """Merge members ``j`` into the sorted rows ``i`` of the neighbours so far."""
+    rows, k = np.unique(i), nearest.shape[1]
+    i = np.concatenate([i, np.repeat(rows, k)])
+    j, measured = np.append(j, nearest[rows]), np.append(measured, distances[rows])
+    order = np.lexsort((j, measured, i))
+    kept = order[np.searchsorted(i[order], rows)[:, None] + np.arange(k)]
+    nearest[rows], distances[rows] = j[kept], measured[kept]
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()

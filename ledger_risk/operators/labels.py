@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.domain import ACCOUNT, EPSILON, FOLDS
-from ledger_risk.functions.values import sql_texts
+from ledger_risk.functions.values import sql_text, sql_texts
 from ledger_risk.operators.slicing import slice_groups
 from ledger_risk.runtime import materialize
 
@@ -53,6 +53,15 @@ def in_split(rows: DataFrame, *splits: str) -> DataFrame:
     return rows.where(f"split_name IN ({sql_texts(splits)})")
 
 
+def share_of(accounts: DataFrame, share: float, purpose: str = "") -> DataFrame:
+    """Roughly ``share`` of the accounts, chosen by id so that row layout is no factor.
+
+    Choices for different purposes are independent of each other.
+    """
+    lot = f"shiftrightunsigned(xxhash64({sql_text(purpose)}, account_id), 11)"
+    return accounts.where(f"{lot} < {share * 2**53!r}D")
+
+
 def align_labels(matrix: DataFrame, labels: DataFrame, *, strict: bool = False) -> DataFrame:
     """Give each label its account's features.
 

@@ -1,9 +1,10 @@
 """Nearest neighbours by Euclidean distance, without joining every account to every other.
 
-k-means divides the accounts into cells. An account first searches its own cell, which tells it how
-far away its k-th neighbour can be at most. It then visits only the cells that reach within that
-distance. Work is dealt out in tiles of bounded size, so neither a crowded cell nor a popular one
-lands on one task, and a tile returns at most k rows for an account.
+k-means divides the accounts into cells, and the cells are packed into blocks of bounded size. An
+account first searches its own cell, which tells it how far away its k-th neighbour can be at most.
+It then travels once to each block that has a cell within that reach, and the block's task skips the
+other cells. A block's visitors are divided into lanes, so neither a crowded cell nor a popular one
+lands on one task. The route is the same at every size.
 """
 
 from __future__ import annotations
@@ -19,24 +20,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.domain import NEIGHBOURS, SEED
-from ledger_risk.operators.kernels import cells_in_reach, nearest_centre, search_tile
-from ledger_risk.runtime import int_setting, materialize, small_table
-from ledger_risk.schemas import INT, struct_of
+from ledger_risk.operators.kernels import Cells, blocks_in_reach, nearest_centre, search_block
+from ledger_risk.operators.labels import share_of
+from ledger_risk.runtime import int_setting, materialize, shuffle_partitions, small_table
+from ledger_risk.schemas import BIGINT, INT, struct_of
 
-CELL_ROWS_SETTING = "spark.ledger_risk.neighbourCellRows"
+BLOCK_ROWS_SETTING = "spark.ledger_risk.neighbourBlockRows"
 
-_DEFAULT_CELL_ROWS = 2048
-_CELLS_PER_TILE = 4
+# With 61 features, a block and a lane of this many accounts take 64 MB each.
+_DEFAULT_BLOCK_ROWS = 131_072
 
-# Bounds the centres and the table of tiles, which are sent to every task.
+# Bounds the centres and the table of cells, which are sent to every task.
 _MAX_CELLS = 16_384
 
 _TRAINING_ROWS_PER_CELL = 64
 _CALIBRATION_QUERIES = 400
 
-_POINT = "account_id string, features array<double>"
-_HIT = "account_id string, probe int, neighbour_id string, distance double"
-_TILE = ("cell", "shard", "lane")
+_POINT = "account_id string, fold int, features array<double>, cell int"
+_HIT = """
+    account_id string, fold int, neighbour_id string, neighbour_fold int, distance double,
+    effort double"""
 _UNKNOWN_REACH = "double('inf')"
 
 
@@ -46,136 +49,140 @@ def nearest_neighbours(
     """Each account's k nearest others: ``neighbour_rank``, ``neighbour_id`` and ``distance``.
 
     ``accounts`` has unique ids and a ``features`` array. Equal distances rank by id. The search is
-    exact unless ``recall`` is given. In that case accounts visit only as many cells as an exact
-    search of a few hundred of them needed to find that share of the true neighbours. In many
-    dimensions this is far cheaper, because few cells can be ruled out for certain.
+    exact unless ``recall`` is given. In that case accounts visit only the cells within a part of
+    their reach: the part in which an exact search of a few hundred of them found that share of the
+    true neighbours. In many dimensions this is far cheaper, as few cells can be ruled out for sure.
     """
-    points = materialize(accounts.select("account_id", "features"))
-    count = points.count()
-    cell_rows = int_setting(points.sparkSession, CELL_ROWS_SETTING, _DEFAULT_CELL_ROWS)
-    if count <= cell_rows:
-        one_tile = points.selectExpr("*", *(f"0 AS {part}" for part in _TILE))
-        queries = one_tile.selectExpr("*", "0 AS probe", f"{_UNKNOWN_REACH} AS reach")
-        hits = _search_tiles(queries, one_tile, k)
-    else:
-        hits = _CellIndex.build(points, count, cell_rows, k).search(recall)
-    return _nearest(hits, k).select("account_id", "neighbour_rank", "neighbour_id", "distance")
+    return nearest_of(neighbours_by_fold(accounts.withColumn("fold", F.lit(0)), k, recall), k)
+
+
+def neighbours_by_fold(
+    accounts: DataFrame, k: int = NEIGHBOURS, recall: float | None = None
+) -> DataFrame:
+    """Each account's k nearest others in every ``fold``, with both ``fold`` and ``neighbour_fold``.
+
+    One search so serves every choice of folds: drop the rows of the others and take
+    :func:`nearest_of` what is left.
+    """
+    points = materialize(accounts.select("account_id", "fold", "features"))
+    count, folds = points.selectExpr("count(*)", "count(DISTINCT fold)").first()
+    if count < 2:
+        return points.sparkSession.createDataFrame([], _HIT)
+    return _CellIndex.build(points, count, folds, k).search(recall)
+
+
+def nearest_of(candidates: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """Rank each account's candidate neighbours and keep the ``k`` nearest."""
+    nearest = _nearest(candidates, k, "account_id")
+    return nearest.select("account_id", "neighbour_rank", "neighbour_id", "distance")
 
 
 @dataclass(frozen=True)
 class _CellIndex:
     points: DataFrame
-    count: int
     members: DataFrame
-    centres: Broadcast
-    radii: np.ndarray
-    sizes: dict[int, int]
-    tile_rows: int
+    cells: Broadcast
+    count: int
+    folds: int
     k: int
 
     @classmethod
-    def build(cls, points: DataFrame, count: int, cell_rows: int, k: int) -> _CellIndex:
-        cells = min(math.ceil(count / cell_rows), _MAX_CELLS)
-        centres = points.sparkSession.sparkContext.broadcast(_find_centres(points, count, cells))
+    def build(cls, points: DataFrame, count: int, folds: int, k: int) -> _CellIndex:
+        spark = points.sparkSession
+        centres = spark.sparkContext.broadcast(_find_centres(points, count))
         placed = materialize(
             points.mapInArrow(
                 lambda batches: (nearest_centre(batch, centres.value) for batch in batches),
-                f"{_POINT}, cell int, offset double",
+                f"{_POINT}, offset double",
             )
         )
-        # Of accounts with equal features, only the first k + 1 by id can be anyone's neighbour.
-        copy_number = "row_number() OVER (PARTITION BY offset, features ORDER BY account_id)"
+        # Of a fold's accounts with equal features, only the first k + 1 can be anyone's neighbour.
+        copy_number = "row_number() OVER (PARTITION BY offset, fold, features ORDER BY account_id)"
         members = materialize(
             placed.selectExpr("*", f"{copy_number} AS copy").where(f"copy <= {k + 1}")
         )
-        radii, sizes = np.full(len(centres.value), -np.inf), {}
-        extents = members.groupBy("cell").agg(F.count("*"), F.max("offset"))
-        for cell, size, radius in extents.collect():
+        radii, sizes = np.full(len(centres.value), -np.inf), np.zeros(len(centres.value), int)
+        for cell, size, radius in members.groupBy("cell").agg(F.count("*"), F.max("offset")).collect():
             sizes[cell], radii[cell] = size, radius
-        return cls(placed, count, members, centres, radii, sizes, cell_rows * _CELLS_PER_TILE, k)
+
+        starts, rows = sizes.cumsum() - sizes, _block_rows(points)
+        spans = zip(range(len(sizes)), starts.tolist(), sizes.tolist(), strict=True)
+        layout = small_table(spark, spans, struct_of(cell=INT, start=BIGINT, size=BIGINT))
+        members = members.join(F.broadcast(layout), "cell").selectExpr(
+            f"int((start + pmod(xxhash64(account_id), size)) DIV {rows}) AS block",
+            "cell AS neighbour_cell",
+            "account_id AS neighbour_id",
+            "fold AS neighbour_fold",
+            "features AS neighbour_features",
+        )
+        cells = (centres.value, radii, starts // rows, (starts + sizes - 1) // rows)
+        return cls(placed, members, spark.sparkContext.broadcast(cells), count, folds, k)
 
     def search(self, recall: float | None) -> DataFrame:
-        at_home = self.points.selectExpr("*", f"{_UNKNOWN_REACH} AS reach", "array(cell) AS cells")
-        own_hits = materialize(_nearest(self._visit(at_home, first_probe=0), self.k))
-        reaches = own_hits.where(f"neighbour_rank = {self.k}").select("account_id", "distance")
+        at_home = self.points.selectExpr("*", f"{_UNKNOWN_REACH} AS reach")
+        own_hits = materialize(self._best(self._visit(at_home, effort=None)))
+        reaches = (
+            own_hits.groupBy("account_id")
+            .agg(F.expr("count(*) AS found"), F.expr("max(distance) AS farthest"))
+            .where(f"found = {self.k * self.folds}")
+        )
         queries = self.points.join(reaches, "account_id", "left").selectExpr(
-            "account_id", "features", "cell", f"coalesce(distance, {_UNKNOWN_REACH}) AS reach"
+            "*", f"coalesce(farthest, {_UNKNOWN_REACH}) AS reach"
         )
-        own_hits = own_hits.drop("neighbour_rank")
-        probes = len(self.radii)
+        effort = 1.0
         if recall is not None:
             share = _CALIBRATION_QUERIES / self.count
-            trial = _share_of(own_hits, share).union(self._probe(_share_of(queries, share), probes))
-            needed = _nearest(trial, self.k).selectExpr(f"ceil(percentile(probe, {recall}))")
-            probes = needed.first()[0]
-        return own_hits.union(self._probe(queries, probes))
-
-    def _probe(self, queries: DataFrame, probes: int) -> DataFrame:
-        centres, radii = self.centres, self.radii
-        routed = queries.mapInArrow(
-            lambda batches: (cells_in_reach(b, centres.value, radii, probes) for b in batches),
-            f"{_POINT}, cell int, reach double, cells array<int>",
+            trial = share_of(own_hits, share).union(self._visit(share_of(queries, share), effort))
+            needed = f"percentile_disc({recall}) WITHIN GROUP (ORDER BY effort)"
+            effort = self._best(trial).selectExpr(f"coalesce({needed}, 1D)").first()[0]
+        return self._best(own_hits.union(self._visit(queries, effort)))
+
+    def _best(self, hits: DataFrame) -> DataFrame:
+        return _nearest(hits, self.k, "account_id, neighbour_fold").drop("neighbour_rank")
+
+    def _visit(self, queries: DataFrame, effort: float | None) -> DataFrame:
+        """Search the other cells within ``effort`` times a query's reach, or without one its own."""
+        spark, cells, k = queries.sparkSession, self.cells, self.k
+        routed = queries.select("account_id", "fold", "features", "cell", "reach").mapInArrow(
+            lambda batches: (blocks_in_reach(b, Cells(*cells.value), effort) for b in batches),
+            f"{_POINT}, reach double, blocks array<int>",
         )
-        return self._visit(materialize(routed), first_probe=1)
-
-    def _visit(self, queries: DataFrame, first_probe: int) -> DataFrame:
-        """Search each query's ``cells``. Members are split into shards and visitors into lanes."""
-        visits = queries.selectExpr(
-            "account_id", "features", "reach", "posexplode(cells) AS (nth, cell)"
-        ).selectExpr("*", f"nth + {first_probe} AS probe")
-        layout = [
-            (cell, math.ceil(self.sizes[cell] / self.tile_rows), math.ceil(n / self.tile_rows))
-            for cell, n in visits.groupBy("cell").count().collect()
-            if cell in self.sizes
-        ]
-        tiles = F.broadcast(
-            small_table(queries.sparkSession, layout, struct_of(cell=INT, shards=INT, lanes=INT))
+        visits = materialize(routed).selectExpr("* EXCEPT (blocks)", "explode(blocks) AS block")
+        visitors = dict(visits.groupBy("block").count().collect())
+        busy_lane = math.ceil(sum(visitors.values()) / shuffle_partitions(spark))
+        lane_rows = min(_block_rows(queries), max(busy_lane, math.isqrt(self.count)))
+        layout = [(block, math.ceil(count / lane_rows)) for block, count in visitors.items()]
+        lanes = F.broadcast(small_table(spark, layout, struct_of(block=INT, lanes=INT)))
+        members = self.members.join(lanes, "block").selectExpr(
+            "* EXCEPT (block, lanes)", "block AS host", "explode(sequence(0, lanes - 1)) AS copy"
         )
-        return _search_tiles(
-            visits.join(tiles, "cell").selectExpr(
-                "*",
-                "explode(sequence(0, shards - 1)) AS shard",
-                "pmod(hash(account_id), lanes) AS lane",
-            ),
-            self.members.join(tiles, "cell").selectExpr(
-                "*",
-                "pmod(hash(account_id), shards) AS shard",
-                "explode(sequence(0, lanes - 1)) AS lane",
-            ),
-            self.k,
+        return (
+            visits.join(lanes, "block")
+            .selectExpr("* EXCEPT (lanes)", "pmod(hash(account_id), lanes) AS lane")
+            .groupBy("block", "lane")
+            .cogroup(members.groupBy("host", "copy"))
+            .applyInArrow(lambda q, m: search_block(q, m, Cells(*cells.value), effort, k), _HIT)
         )
 
 
-def _find_centres(points: DataFrame, count: int, cells: int) -> np.ndarray:
+def _block_rows(rows: DataFrame) -> int:
+    return int_setting(rows.sparkSession, BLOCK_ROWS_SETTING, _DEFAULT_BLOCK_ROWS)
+
+
+def _find_centres(points: DataFrame, count: int) -> np.ndarray:
     """Cell centres from a few steps of k-means. Their quality affects only speed."""
+    cells = min(2 + math.isqrt(count) // 2, _MAX_CELLS)
     training = (
-        _share_of(points, cells * _TRAINING_ROWS_PER_CELL / count)
+        share_of(points, cells * _TRAINING_ROWS_PER_CELL / count)
         .repartition(math.ceil(cells / _TRAINING_ROWS_PER_CELL), "account_id")
         .sortWithinPartitions("account_id")
         .select(array_to_vector(F.col("features")).alias("features"))
     )
-    model = KMeans(k=cells, initMode="random", maxIter=5, seed=SEED).fit(training)
+    # The block solver fails if there are fewer distinct accounts than cells.
+    model = KMeans(k=cells, initMode="random", maxIter=5, seed=SEED, solver="row").fit(training)
     return np.array(model.clusterCenters())
 
 
-def _share_of(accounts: DataFrame, share: float) -> DataFrame:
-    """Roughly ``share`` of the accounts, chosen by id so that row layout is no factor."""
-    return accounts.where(f"shiftrightunsigned(xxhash64(account_id), 11) < {share * 2**53!r}D")
-
-
-def _search_tiles(queries: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    queries = queries.select(*_TILE, "account_id", "features", "reach", "probe")
-    member_tile = [f"member_{part}" for part in _TILE]
-    members = members.select(*_TILE, "account_id", "features").toDF(
-        *member_tile, "neighbour_id", "neighbour_features"
-    )
-    return (
-        queries.groupBy(*_TILE)
-        .cogroup(members.groupBy(*member_tile))
-        .applyInArrow(lambda left, right: search_tile(left, right, k), _HIT)
-    )
-
-
-def _nearest(hits: DataFrame, k: int) -> DataFrame:
-    rank = "row_number() OVER (PARTITION BY account_id ORDER BY distance, neighbour_id)"
+def _nearest(hits: DataFrame, k: int, within: str) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {within} ORDER BY distance, neighbour_id)"
     return hits.selectExpr("*", f"{rank} AS neighbour_rank").where(f"neighbour_rank <= {k}")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from ledger_risk.domain import NEIGHBOURS, SEED
 from ledger_risk.operators.labels import ClassCounts
 from ledger_risk.operators.neighbours import nearest_neighbours
-from ledger_risk.operators.slicing import slice_groups
+from ledger_risk.operators.slicing import look_up, slice_groups
+from ledger_risk.runtime import materialize
 
 
 def minority_neighbours(
@@ -24,13 +25,15 @@ def smote(
     seed: int = SEED,
     recall: float | None = None,
     counts: ClassCounts | None = None,
+    neighbours: DataFrame | None = None,
 ) -> DataFrame:
     """The given rows, plus synthetic minority rows until both classes are equally large.
 
     A synthetic row lies at ``gap`` along the line from a minority account, ``base_id``, to one of
     its ``k`` nearest minority neighbours. Bases take turns in a shuffled order. Every draw is a
     hash of the seed and the draw's number, so the result is the same however the input is laid out
-    and whichever tasks are retried. ``recall`` selects the approximate neighbour search.
+    and whichever tasks are retried. ``recall`` selects the approximate neighbour search, and
+    ``neighbours`` saves the search if the minority's are already known.
     """
     counts = counts or ClassCounts.of(train)
     label = counts.minority_label
@@ -56,10 +59,13 @@ def smote(
         f"shiftrightunsigned(xxhash64({seed}, 'gap', id), 11) / {2**53} AS gap",
     )
     ends = minority.selectExpr("account_id AS neighbour_id", "features AS neighbour_features")
+    if neighbours is None:
+        neighbours = nearest_neighbours(minority, k, recall)
+    # All accounts with equal features share the same few neighbours.
+    lines = look_up(materialize(neighbours), ends, ["neighbour_id"], "inner")
     synthetic = (
         draws.join(bases, "turn")
-        .join(nearest_neighbours(minority, k, recall), ["account_id", "neighbour_rank"])
-        .join(ends, "neighbour_id")
+        .join(lines, ["account_id", "neighbour_rank"])
         .selectExpr(
             "string(NULL) AS account_id",
             f"{label} AS fraudster",

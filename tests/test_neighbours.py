@@ -5,7 +5,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledger_risk.operators.neighbours import CELL_ROWS_SETTING, nearest_neighbours
+from ledger_risk.operators.neighbours import (
+    BLOCK_ROWS_SETTING,
+    nearest_neighbours,
+    nearest_of,
+    neighbours_by_fold,
+)
 from ledger_risk.operators.oversampling import smote
 from ledger_risk.plans import preparation, preparation_sql
 from ledger_risk.runtime import session_settings
@@ -43,6 +48,7 @@ def point_sets():
         "outliers": np.vstack([clusters[:100], 1e5 * dice.normal(size=(3, 8))]),
         "all equal": np.zeros((60, 2)),
         "fewer than k": clusters[:3],
+        "two equal": clusters[[0, 0]],
         "one": clusters[:1],
     }
 
@@ -50,7 +56,7 @@ def point_sets():
 @pytest.mark.parametrize("name", point_sets())
 def test_search_by_cells_is_exact(spark, name):
     points = point_sets()[name]
-    with session_settings(spark, {CELL_ROWS_SETTING: 10}):
+    with session_settings(spark, {BLOCK_ROWS_SETTING: 40}):
         found = records(nearest_neighbours(accounts(spark, points)))
     assert_same_rows(found, brute_force(points))
 
@@ -58,14 +64,31 @@ def test_search_by_cells_is_exact(spark, name):
 def test_approximate_search_finds_nine_in_ten_neighbours(spark, sample_dir):
     exact = run_sql(preparation_sql.MINORITY_NEIGHBOURS, sample_dir)
     farthest = {row["account_id"]: row["distance"] for row in exact if row["neighbour_rank"] == 5}
-    with session_settings(spark, {CELL_ROWS_SETTING: 8}):
-        found = records(preparation.approx_minority_neighbours(spark, sample_dir))
+    found = records(preparation.approx_minority_neighbours(spark, sample_dir))
 
     assert Counter(row["account_id"] for row in found) == dict.fromkeys(farthest, 5)
     assert len({(row["account_id"], row["neighbour_id"]) for row in found}) == len(found)
     assert np.mean([row["distance"] <= farthest[row["account_id"]] + 1e-9 for row in found]) >= 0.9
 
 
+def test_one_search_gives_the_exact_neighbours_without_any_one_fold(spark):
+    points = point_sets()["a third are copies"]
+    folded = accounts(spark, points).selectExpr("*", "int(substr(account_id, 2)) % 3 AS fold")
+    found = neighbours_by_fold(folded).checkpoint()
+    for fold in range(3):
+        far_away = np.where((np.arange(len(points)) % 3 == fold)[:, None], 1e6, points)
+        expected = [row for row in brute_force(far_away) if int(row["account_id"][1:]) % 3 != fold]
+        kept = found.where(f"{fold} NOT IN (fold, neighbour_fold)")
+        assert_same_rows(records(nearest_of(kept)), expected)
+
+
+def test_the_recall_applies_to_a_small_search_too(spark):
+    points = np.random.default_rng(4).normal(size=(300, 12))
+    exact = {(row["account_id"], row["neighbour_id"]) for row in brute_force(points)}
+    found = nearest_neighbours(accounts(spark, points), recall=0.8).collect()
+    assert np.mean([(r.account_id, r.neighbour_id) in exact for r in found]) == pytest.approx(0.8, 0.01)
+
+
 def test_synthetic_rows_balance_the_classes_between_near_neighbours(spark):
     points = np.random.default_rng(6).normal(size=(700, 3))
     rows = records(smote(accounts(spark, points, minority=12)))
