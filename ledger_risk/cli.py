@@ -23,7 +23,9 @@ from ledger_risk.plans import (
     training,
 )
 from ledger_risk.runtime import build_session
-from ledger_risk.sources.versions import Output
+from ledger_risk.sources.deliveries import ROSTER_NAME
+from ledger_risk.sources.outputs import Output
+from ledger_risk.sources.tables import FIRST_MONTH, LATER_MONTH
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +43,24 @@ _AREAS = (
 )
 _GRIDS = {"full": FULL_GRIDS, "quick": QUICK_GRIDS}
 
+# The option behind each parameter that a job may take.
+_OPTIONS = {
+    "earlier": ("--earlier", {"help": "flag file of the run whose flags to use"}),
+    "strict": ("--strict", {"action": "store_true", "help": "stop if a label has no features"}),
+    "model": ("--model", {"required": True, "help": "folder of a stored model"}),
+    "roster_name": ("--roster-name", {"default": ROSTER_NAME, "help": "name of the roster files"}),
+    "roster_file": ("--roster-file", {"help": "CSV file to use instead of the roster table"}),
+    "month": (
+        "--later-month",
+        {
+            "action": "store_const",
+            "const": LATER_MONTH,
+            "default": FIRST_MONTH,
+            "help": "read the tables whose names begin with later_",
+        },
+    ),
+}
+
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function, eval_str=True)
@@ -75,12 +95,9 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
                 type=float,
                 help="oversample with approximate neighbours that reach this recall, such as 0.95",
             )
-        if "earlier" in takes:
-            command.add_argument("--earlier", help="output location of the run whose flags to use")
-        if "strict" in takes:
-            command.add_argument(
-                "--strict", action="store_true", help="stop if a label has no features"
-            )
+        for parameter, (flag, details) in _OPTIONS.items():
+            if parameter in takes:
+                command.add_argument(flag, dest=parameter, **details)
     return parser.parse_args(argv)
 
 
@@ -95,7 +112,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.output:
         output = Output(spark, f"{arguments.output}/results/{arguments.job}")
         result = output.replace_table(result)
-        log.info("Wrote the result to %s", output.current_folder())
+        log.info("Wrote the result to %s", output.location)
     return result
 
 

@@ -8,9 +8,9 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from ledger_risk.domain import DEFAULT_THRESHOLD, TRAIN, VAL
+from ledger_risk.domain import TRAIN, VAL
 from ledger_risk.models.families import FULL_GRIDS, Grids, Settings
 from ledger_risk.models.fitting import Classifier, with_scores
 from ledger_risk.models.search import TrainingData
@@ -21,7 +21,8 @@ from ledger_risk.operators.scaling import FeatureScale, Scaler, fit_scaler
 from ledger_risk.runtime import concurrently, materialize
 from ledger_risk.schemas import FEATURE_NAMES
 from ledger_risk.sources import filesystem
-from ledger_risk.sources.versions import Output
+from ledger_risk.sources.outputs import Output
+from ledger_risk.sources.tables import LABELS, SCORES
 
 _DESCRIPTION = "detector.json"
 _CLASSIFIERS = {kind.__name__: kind for kind in get_args(Classifier)}
@@ -32,38 +33,57 @@ class Detector:
     """Everything needed to turn a feature matrix into scores and flags.
 
     ``report`` records each model's settings and val metrics, for whoever must justify a flag later.
+    A detector that was never calibrated on val has no ``threshold``: it scores, but cannot flag.
     """
 
     scaler: Scaler
     members: Mapping[str, Classifier]
-    threshold: float = DEFAULT_THRESHOLD
+    threshold: float | None = None
     report: Mapping[str, Mapping] = field(default_factory=dict)
 
     def score(self, matrix: DataFrame) -> DataFrame:
         """Replace unscaled ``features`` by each member's probability and their mean, ``score``."""
-        return _score_standardised(self.scaler.apply(matrix), self.members)
+        return self.score_standardised(self.scaler.apply(matrix))
+
+    def score_standardised(self, accounts: DataFrame) -> DataFrame:
+        """:meth:`score` for features that this detector's scaler has already standardised."""
+        scored = with_scores(accounts, {f"{n}_score": model for n, model in self.members.items()})
+        return scored.drop("features").withColumn("score", ensemble.mean_score(list(self.members)))
+
+    def calibrated_threshold(self) -> float:
+        """The threshold, which must have been chosen on val."""
+        if self.threshold is None:
+            raise ValueError("This model has no threshold chosen on val, so it cannot flag accounts.")
+        return self.threshold
+
+    def member(self, name: str) -> Detector:
+        """One member as a detector of its own, with its own threshold."""
+        report = self.report[name]
+        return Detector(self.scaler, {name: self.members[name]}, report["threshold"], {name: report})
 
     def save(self, output: Output) -> None:
-        """Publish the models together with their scaler, feature order and threshold."""
+        """Publish the detector, replacing the one that was there."""
+        with output.publish() as folder:
+            self.write(output.spark, folder)
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Write the models, and last their scaler, feature order and threshold, to a new folder."""
         description = {
             "threshold": self.threshold,
             "members": {name: type(model).__name__ for name, model in self.members.items()},
             "report": self.report,
             "features": [feature._asdict() for feature in self.scaler.features],
         }
-        with output.publish() as folder:
-            concurrently(
-                output.spark,
-                (partial(model.save, f"{folder}/{name}") for name, model in self.members.items()),
-            )
-            text = json.dumps(description, indent=2)
-            filesystem.create_text(output.spark, f"{folder}/{_DESCRIPTION}", text)
+        saving = (partial(model.save, f"{folder}/{name}") for name, model in self.members.items())
+        concurrently(spark, saving)
+        filesystem.create_text(spark, f"{folder}/{_DESCRIPTION}", json.dumps(description, indent=2))
 
     @classmethod
-    def load(cls, output: Output) -> Detector:
-        """Load the current detector. One that expects other features is refused."""
-        folder = output.current_folder()
-        description = json.loads(filesystem.read_text(output.spark, f"{folder}/{_DESCRIPTION}"))
+    def load(cls, spark: SparkSession, folder: str) -> Detector:
+        """Load a stored detector. One that expects other features is refused."""
+        if not filesystem.exists(spark, f"{folder}/{_DESCRIPTION}"):
+            raise FileNotFoundError(f"No model is stored at {folder}")
+        description = json.loads(filesystem.read_text(spark, f"{folder}/{_DESCRIPTION}"))
         scaler = Scaler(tuple(FeatureScale(**feature) for feature in description["features"]))
         if tuple(feature.name for feature in scaler.features) != FEATURE_NAMES:
             raise ValueError(f"The detector at {folder} was trained on other features")
@@ -76,11 +96,17 @@ class Detector:
 
 @dataclass(frozen=True)
 class Training:
-    """A trained detector and its scores for the labelled val accounts."""
+    """A trained detector, the labelled and standardised val accounts, and its scores for them."""
 
     detector: Detector
+    val_accounts: DataFrame
     val_scores: DataFrame
 
+    def write_val_scores(self, folder: str) -> None:
+        """Write the scores and their labels as a data folder that the evaluation jobs can read."""
+        for table in (SCORES, LABELS):
+            self.val_scores.to(table.schema).write.parquet(table.location(folder))
+
 
 def standardise(
     matrix: DataFrame, labels: DataFrame, *, strict: bool = False
@@ -104,7 +130,8 @@ def train_detector(
     tuned = concurrently(data.spark, (partial(data.tune, *family) for family in grids.items()))
     searches = dict(zip(grids, tuned, strict=True))
     members = {name: search.model for name, search in searches.items()}
-    val_scores = materialize(_score_standardised(in_split(labelled, VAL), members))
+    val = in_split(labelled, VAL)
+    val_scores = materialize(Detector(scaler, members).score_standardised(val))
     scores = ensemble.member_scores(list(members))
     if len(members) > 1:
         scores[ENSEMBLE] = ensemble.mean_score(list(members))
@@ -114,16 +141,12 @@ def train_detector(
     report = {card.model_name: card.asDict() for card in calibration.scorecard.collect()}
     for name, search in searches.items():
         report[name] |= {"settings": asdict(search.settings), "candidate_f1s": search.candidate_f1s}
-    return Training(Detector(scaler, members, threshold, report), val_scores)
+    return Training(Detector(scaler, members, threshold, report), val, val_scores)
 
 
 def fit_detector(matrix: DataFrame, labels: DataFrame, name: str, settings: Settings) -> Detector:
     """Fit a scaler and a single model with fixed settings. Only train labels are used."""
     scaler, train = standardise(matrix, in_split(labels, TRAIN))
     model = TrainingData(train).fit(settings)
-    return Detector(scaler, {name: model}, report={name: {"settings": asdict(settings)}})
-
-
-def _score_standardised(accounts: DataFrame, members: Mapping[str, Classifier]) -> DataFrame:
-    scored = with_scores(accounts, {f"{name}_score": model for name, model in members.items()})
-    return scored.drop("features").withColumn("score", ensemble.mean_score(list(members)))
+    report = {name: {"settings": asdict(settings.effective())}}
+    return Detector(scaler, {name: model}, report=report)

@@ -1,15 +1,19 @@
-"""Checks of the feature matrix: what each feature is worth, and whether the splits look alike."""
+"""Checks of the feature matrix: what features are worth, and whether splits and months differ."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.domain import ACCOUNT, TRAIN
+from ledger_risk.functions.values import sql_texts
 from ledger_risk.operators import evaluation
 from ledger_risk.operators.labels import in_split
 from ledger_risk.operators.matrix import feature_name, feature_values
-from ledger_risk.operators.scaling import without_noise
+from ledger_risk.operators.scaling import Scaler, double_array, without_noise
 from ledger_risk.schemas import FEATURE_NAMES
 
+# Changes this close are a tie, as those of features that repeat one another must be.
+_SAME_CHANGE = 1e-6
+
 
 def feature_separation(matrix: DataFrame, labels: DataFrame) -> DataFrame:
     """Each feature's class means on train, and its ROC area if it were the only score."""
@@ -45,3 +49,35 @@ def feature_drift(standardised: DataFrame) -> DataFrame:
         )
         .selectExpr("split_name", feature_name(), "* EXCEPT (split_name, feature_index)")
     )
+
+
+def behaviour_change(first: DataFrame, later: DataFrame, scaler: Scaler) -> DataFrame:
+    """Compare each account's features in two months, in units of their deviation on train.
+
+    ``distance`` is the Euclidean length of the change. ``top_feature`` moved most, the earliest on a
+    tie, and by ``top_change``. All three are null for an account that is not ``seen_in`` both.
+    """
+    scales = double_array([f.scale for f in scaler.features] or [1.0] * len(FEATURE_NAMES))
+    scaled = f"transform(later, (value, i) -> (value - first[i]) / {scales}[i])"
+    is_top = f"transform(changes, change -> abs(change) >= greatest - {_SAME_CHANGE})"
+    volume = FEATURE_NAMES.index("total_transactions")
+    return (
+        first.selectExpr("account_id", "features AS first")
+        .join(later.selectExpr("account_id", "features AS later"), "account_id", "full")
+        .selectExpr(
+            "*",
+            "IF(first IS NULL, 'later', IF(later IS NULL, 'first', 'both')) AS seen_in",
+            f"transform({scaled}, change -> {without_noise('change')}) AS changes",
+        )
+        .selectExpr("*", "greatest(array_max(changes), -array_min(changes)) AS greatest")
+        .selectExpr("*", f"int(array_position({is_top}, true)) - 1 AS top")
+        .selectExpr(
+            "account_id",
+            "seen_in",
+            f"bigint(first[{volume}]) AS first_transactions",
+            f"bigint(later[{volume}]) AS later_transactions",
+            "sqrt(aggregate(changes, 0D, (total, change) -> total + change * change)) AS distance",
+            f"get(array({sql_texts(FEATURE_NAMES)}), top) AS top_feature",
+            "get(changes, top) AS top_change",
+        )
+    )

@@ -146,6 +146,26 @@ def scorecard(counts: DataFrame, models: Sequence[str]) -> DataFrame:
     )
 
 
+def all_curves(counts: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Every point of the precision-recall, ROC and F1 curves, with each model's areas and best."""
+    cards = scorecard(counts, models).selectExpr("model_name", "threshold AS best", "roc_auc", "pr_auc")
+    return counts.join(F.broadcast(cards), "model_name").selectExpr(
+        "model_name",
+        "threshold",
+        "flagged",
+        *CELLS,
+        "precision_rate",
+        "recall_rate",
+        "try_divide(fp, fp + tn) AS fpr",
+        "f1",
+        "threshold = best AS is_best",
+        "roc_auc",
+        "pr_auc",
+        "flagged + fn + tn AS accounts",
+        "tp + fn AS positives",
+    )
+
+
 def best_threshold(counts: DataFrame, models: Sequence[str]) -> DataFrame:
     """The threshold with the highest F1 for each model, and how many accounts it flags."""
     return scorecard(counts, models).selectExpr(

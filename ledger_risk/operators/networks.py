@@ -1,21 +1,25 @@
 """The graph of transfers between accounts: its connected networks, and distances from fraudsters.
 
 Both searches run in passes of aggregates and equi-joins, with no limit on their number. Aggregates
-reduce a hub on the map side, and adaptive execution splits it in the joins. Each pass is written to
-the shared folder, which keeps plans short and survives the loss of executors.
+reduce a hub on the map side, and joins leave its links where they lie. Each pass is written to the
+shared folder, which keeps plans short and survives the loss of executors, and is removed once a
+later pass has taken its place.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.domain import TRAIN
 from ledger_risk.operators.kernels import lowest_connected
 from ledger_risk.operators.labels import in_split
-from ledger_risk.operators.slicing import look_up
+from ledger_risk.operators.slicing import look_up, slice_groups
 from ledger_risk.operators.transactions import IS_REFUSED, filter_action, with_overdraft_flag
-from ledger_risk.runtime import broadcast_if_small, materialize, spool
+from ledger_risk.runtime import broadcast_if_small, discard, spool, work_folder
+from ledger_risk.sources.outputs import write_table
 
 # Most paths are short, so shortcuts start late. They stop doubling at a length of 2 ** 28.
 _PASSES_THAT_ADD_SHORTCUTS = range(17, 45)
@@ -45,13 +49,10 @@ def transfer_networks(txns: DataFrame) -> DataFrame:
         .agg(F.expr("collect_set(split_name) AS splits"))
         .selectExpr("*", "monotonically_increasing_id() AS node")
     )
-    edges = (
-        transfer_links(txns)
-        .join(accounts.selectExpr("account_id AS sender", "node AS a"), "sender")
-        .join(accounts.selectExpr("account_id AS recipient", "node AS b"), "recipient")
-        .select("a", "b")
-    )
+    links = spool(transfer_links(txns).toDF("a", "b"))
+    edges = _renamed(links, accounts.select("account_id", "node"))
     members = spool(connected_components(accounts, edges))
+    discard(accounts, links)
     networks = members.groupBy("component").agg(
         F.expr("min(account_id) AS network_id"),
         F.expr("count(*) AS network_size"),
@@ -78,13 +79,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .agg(F.expr("min(lowest) AS merged_into"))
         )
         merges.append(merge)
-        edges = spool(
-            hashed.join(merge.toDF("a", "new_a"), "a")
-            .join(merge.toDF("b", "new_b"), "b")
-            .where("new_a != new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        contracted = spool(
+            _renamed(hashed, merge)
+            .where("a != b")
+            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             .distinct()
         )
+        discard(edges)
+        edges = contracted
+    discard(edges)
 
     # A component is known by the pass in which it became a single node, and by that node's id.
     # Labels flow from the last and smallest pass back to the first.
@@ -92,10 +95,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labelled = levels.pop().selectExpr("*", f"struct({len(levels)}, merged_into) AS component")
     while levels:
         later = labelled.selectExpr("node AS later_node", "component AS later")
-        labelled = (
-            levels.pop()
-            .join(later, F.expr("later_node = xxhash64(merged_into)"), "left")
-            .selectExpr("*", f"coalesce(later, struct({len(levels)}, merged_into)) AS component")
+        merged = levels.pop().withColumn("later_node", F.xxhash64("merged_into"))
+        level = slice_groups(merged, ["later_node"])
+        # A look-up with large groups reads the table twice, which must not compound over the levels.
+        labelled = level.look_up(spool(later) if level.large else later).selectExpr(
+            "*", f"coalesce(later, struct({len(levels)}, merged_into)) AS component"
         )
     return labelled.select(*nodes.columns, "component")
 
@@ -118,38 +122,52 @@ def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
     Each pass follows the links out of the accounts whose distance just improved. That takes a pass
     per hop, so a long search also adds shortcuts of doubling length, which cross a chain of n
     accounts in about log n passes. A shortcut stands for a real path and changes no distance.
+
+    A pass writes only the accounts that it improved, and moves only those that it made offers to.
     """
-    steps = spool(links.selectExpr("sender", "recipient", "1 AS length"))
-    jumps = _jumps(steps)
-    reached = materialize(
-        sources.selectExpr("account_id", "0 AS hops", "account_id AS source_id", "true AS is_new")
-    )
-    passes = 0
-    while improved := reached.where("is_new").count():
+    spark, log = links.sparkSession, work_folder(links.sparkSession, "paths")
+    steps = slice_groups(spool(links.selectExpr("sender", "recipient", "1 AS length")), ["sender"])
+    jumps, stored = _jumps(steps.rows), [steps.rows]
+    start = sources.selectExpr("account_id", "struct(0 AS hops, account_id AS source_id) AS path")
+    frontier, passes = write_table(start, f"{log}/0"), 0
+
+    def reached() -> DataFrame:
+        return spark.read.schema(frontier.schema).parquet(log, recursiveFileLookup=True)
+
+    while improved := frontier.count():
         passes += 1
         if passes in _PASSES_THAT_ADD_SHORTCUTS:
-            jumps = spool(_doubled(jumps, reached))
-            steps = steps.unionByName(jumps)
-        frontier = reached.where("is_new").selectExpr("account_id AS sender", "hops", "source_id")
-        offers = steps.join(broadcast_if_small(frontier, improved), "sender").selectExpr(
-            "recipient", "hops + length", "source_id", "true"
-        )
-        # An offer that merely equals what is known sorts after it, and so does not count as new.
-        reached = materialize(
-            reached.withColumn("is_new", F.lit(False))
-            .union(offers)
-            .groupBy("account_id")
-            .agg(F.expr("min(struct(hops, source_id, is_new)) AS best"))
-            .selectExpr("account_id", "best.*")
+            stored.append(jumps := spool(_doubled(jumps, reached())))
+            steps = slice_groups(steps.rows.unionByName(jumps), ["sender"])
+        offers = spool(
+            steps.look_up(broadcast_if_small(frontier.toDF("sender", "path"), improved), "inner")
+            .groupBy(F.col("recipient").alias("account_id"))
+            .agg(F.expr("min(struct(path.hops + length AS hops, path.source_id)) AS path"))
         )
-    return reached.drop("is_new")
+        offered = broadcast_if_small(offers.toDF("recipient", "offer"), offers.count())
+        as_good = reached().join(offered, F.expr("account_id = recipient AND path <= offer"), "semi")
+        frontier = write_table(offers.join(as_good, "account_id", "anti"), f"{log}/{passes}")
+        discard(offers)
+    discard(*stored)
+    best = reached().groupBy("account_id").agg(F.expr("min(path) AS path"))
+    return best.select("account_id", "path.*")
+
+
+def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """Stored edges ``a``, ``b`` with both ends replaced by way of a table of old and new names."""
+    count = edges.count()
+    by_a, by_b = (slice_groups(edges, [end], count) for end in "ab")
+    half = by_a.look_up(names.toDF("a", "new_a"), "inner")
+    both = replace(by_b, rows=half).look_up(names.toDF("b", "new_b"), "inner")
+    return both.selectExpr("new_a AS a", "new_b AS b")
 
 
 def _doubled(jumps: DataFrame, reached: DataFrame) -> DataFrame:
     """Join jumps end to end, for the accounts that are not yet reached."""
     wanted = jumps.join(reached.selectExpr("account_id AS recipient"), "recipient", "anti")
     earlier = jumps.selectExpr("sender AS origin", "recipient AS sender", "length AS lead")
-    longer = wanted.join(earlier, "sender").where("origin != recipient")
+    by_sender = replace(slice_groups(jumps, ["sender"]), rows=wanted)
+    longer = by_sender.look_up(earlier, "inner").where("origin != recipient")
     return _jumps(longer.selectExpr("origin AS sender", "recipient", "lead + length AS length"))
 
 

@@ -43,8 +43,8 @@ class Scaler:
         """Replace each entry of ``features`` by ``(value - mean) / scale``, without a shuffle."""
         if not self.features:
             return matrix.where("false")
-        means = _double_array([feature.mean for feature in self.features])
-        scales = _double_array([feature.scale for feature in self.features])
+        means = double_array([feature.mean for feature in self.features])
+        scales = double_array([feature.scale for feature in self.features])
         scaled = f"transform(features, (value, i) -> (value - {means}[i]) / {scales}[i])"
         cleaned = f"transform({scaled}, value -> {without_noise('value')})"
         return matrix.withColumn("features", F.expr(cleaned))
@@ -77,5 +77,6 @@ def without_noise(standardised: str) -> str:
     return f"IF(abs({standardised}) <= 1e-9, 0D, {standardised})"
 
 
-def _double_array(values: Sequence[float]) -> str:
+def double_array(values: Sequence[float]) -> str:
+    """``values`` as a Spark SQL array, to the last bit."""
     return f"array({', '.join(f'{value!r}D' for value in values)})"

@@ -39,6 +39,20 @@ def plain_metrics(include_refused: bool = False) -> Aggregates:
     }
 
 
+def merged_metrics() -> Aggregates:
+    """The summary of an account from summaries of its parts, which also hold ``amount_count``.
+
+    A peak frequency is right only if each part has counted whole hours and days.
+    """
+    mean = "try_divide(sum(avg_amount * amount_count), sum(amount_count))"
+    return {
+        **{name: f"sum({name})" for name in ("num_transactions", "amount_count")},
+        **{name: f"max({name})" for name in ("max_amount", "max_freq_h", "max_freq_d")},
+        **{name: f"{combine}({name})" for name, (combine, _) in _FLOWS.items()},
+        "avg_amount": mean,
+    }
+
+
 def account_summary(txns: DataFrame, include_refused: bool = False) -> DataFrame:
     """Volume, money in and out, largest amounts by action and peak frequencies per account.
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_risk.operators import audits, diagnostics
+from ledger_risk.domain import TEST, TRAIN
+from ledger_risk.operators import audits, diagnostics, scaling
 from ledger_risk.plans.features import account_summary, feature_matrix
 from ledger_risk.plans.preparation import apply_scaler
-from ledger_risk.sources.tables import LABELS, ROSTER, SUMMARIES, TRANSACTIONS
+from ledger_risk.sources.tables import LABELS, LATER_MONTH, ROSTER, SUMMARIES, TRANSACTIONS
 
 
 def input_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +44,18 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone tells fraudsters from the other train accounts."""
     labels = LABELS.read(spark, data_dir)
-    return diagnostics.feature_separation(feature_matrix(spark, data_dir), labels)
+    return diagnostics.feature_separation(feature_matrix(spark, data_dir, [TRAIN]), labels)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature's distribution on val and test is from that on train."""
     return diagnostics.feature_drift(apply_scaler(spark, data_dir))
+
+
+def account_behaviour_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which test accounts are new or gone in the later month, and how far the others have moved."""
+    return diagnostics.behaviour_change(
+        feature_matrix(spark, data_dir, [TEST]),
+        feature_matrix(spark, data_dir, [TEST], LATER_MONTH),
+        scaling.fit_scaler(feature_matrix(spark, data_dir, [TRAIN])),
+    )

@@ -4,10 +4,11 @@ from ledger_risk.plans.features_sql import (
     ACCOUNT_ROWS,
     ACCOUNT_SUMMARY,
     CLEAN_TRANSACTIONS,
+    FEATURE_MATRIX,
     HISTORY,
 )
 from ledger_risk.plans.preparation_sql import FEATURE_LIST, SCALING
-from ledger_risk.schemas import SUMMARY_METRICS
+from ledger_risk.schemas import FEATURE_NAMES, SUMMARY_METRICS
 
 _OUTGOING = "'CASH_OUT', 'DEBIT', 'PAYMENT', 'TRANSFER'"
 
@@ -120,3 +121,32 @@ SELECT split_name, feature_name, count(*) AS accounts, avg(value) AS mean_shift,
 FROM scaled
 WHERE split_name <> 'train'
 GROUP BY ALL"""
+
+_LATER_MATRIX = FEATURE_MATRIX.replace("bank_txns", "later_txns").replace("supplied_", "later_")
+_VOLUME = FEATURE_NAMES.index("total_transactions") + 1
+
+ACCOUNT_BEHAVIOUR_CHANGE = f"""{SCALING},
+months AS MATERIALIZED (
+    SELECT account_id, a.features AS earlier, b.features AS later
+    FROM (FROM ({FEATURE_MATRIX}) WHERE split_name = 'test') a
+    FULL JOIN (FROM ({_LATER_MATRIX}) WHERE split_name = 'test') b USING (account_id)
+),
+changes AS (
+    SELECT account_id, feature_name, place, gap / coalesce(scale_value, 1) AS exact,
+           if(abs(exact) <= 1e-9, 0, exact) AS change
+    FROM (SELECT account_id, unnest({FEATURE_LIST}) AS feature_name,
+                 generate_subscripts(later, 1) AS place, unnest(later) - unnest(earlier) AS gap
+          FROM months)
+    LEFT JOIN scaler USING (feature_name)
+),
+moves AS (
+    SELECT account_id, sqrt(sum(change * change)) AS distance,
+           arg_min(feature_name, place) FILTER (abs(change) >= most - 1e-6) AS top_feature,
+           arg_min(change, place) FILTER (abs(change) >= most - 1e-6) AS top_change
+    FROM (SELECT *, max(abs(change)) OVER (PARTITION BY account_id) AS most FROM changes)
+    GROUP BY ALL
+)
+SELECT account_id, if(earlier IS NULL, 'later', if(later IS NULL, 'first', 'both')) AS seen_in,
+       earlier[{_VOLUME}]::BIGINT AS first_transactions,
+       later[{_VOLUME}]::BIGINT AS later_transactions, distance, top_feature, top_change
+FROM months JOIN moves USING (account_id)"""

@@ -1,4 +1,4 @@
-"""The whole detection, from the inputs to the flag file."""
+"""The whole detection, from the inputs to the flag file, and its use on later months."""
 
 from __future__ import annotations
 
@@ -6,89 +6,113 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledger_risk.domain import TEST
 from ledger_risk.models.detector import Detector, train_detector
-from ledger_risk.models.families import QUICK_GRIDS, Grids
+from ledger_risk.models.families import FULL_GRIDS, Grids
+from ledger_risk.operators.ensemble import ENSEMBLE
 from ledger_risk.operators.labels import in_split
 from ledger_risk.operators.roster import flag_roster
-from ledger_risk.plans import ingestion
+from ledger_risk.plans import ingestion, training
 from ledger_risk.plans.features import feature_matrix
 from ledger_risk.runtime import concurrently, materialize
-from ledger_risk.sources.deliveries import INPUT_KINDS, ROSTER_FILES, Deliveries
-from ledger_risk.sources.flag_files import write_flags
-from ledger_risk.sources.tables import LABELS, ROSTER
-from ledger_risk.sources.versions import Output
+from ledger_risk.sources.deliveries import ROSTER_NAME, Deliveries, input_kinds
+from ledger_risk.sources.flag_files import publish_flags, read_flag_file, write_flags
+from ledger_risk.sources.outputs import Output
+from ledger_risk.sources.tables import FIRST_MONTH, LABELS, LATER_MONTH, ROSTER, Month
 
 
 def detect_accounts(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    grids: Grids = QUICK_GRIDS,
+    grids: Grids = FULL_GRIDS,
     strict: bool = False,
 ) -> DataFrame:
     """Build the features, tune the ensemble, choose its threshold and flag the roster.
 
-    Publishes the flag file as ``flags`` and the trained detector as ``model``.
+    Publishes ``detection`` in one step: the ``flags``, the ``model`` and its ``val_scores``.
     """
     labels, roster = LABELS.read(spark, data_dir), ROSTER.read(spark, data_dir)
     matrix = materialize(feature_matrix(spark, data_dir))
-    return _detect(matrix, labels, roster, output, grids, strict)
+    return _detect(matrix, labels, roster, None, output, grids, strict)
 
 
 def detect_accounts_from_files(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    grids: Grids = QUICK_GRIDS,
+    grids: Grids = FULL_GRIDS,
     strict: bool = False,
+    roster_name: str = ROSTER_NAME,
 ) -> DataFrame:
     """Run the detection on raw CSV deliveries, taken as one data set, and fill each one's roster.
 
-    Publishes a flag file per delivery as ``flags``, the ``model`` and the ``quarantine``.
+    Publishes the ``quarantine``, and ``detection`` with a flag file for every roster file.
     """
-    deliveries = Deliveries.at(spark, data_dir, INPUT_KINDS)
+    *_, rosters = kinds = input_kinds(roster_name)
+    deliveries = Deliveries.at(spark, data_dir, kinds)
     deliveries.store()
     matrix, roster, *_ = concurrently(
         spark,
         [
             lambda: materialize(ingestion.delivered_matrix(deliveries)),
-            lambda: deliveries.numbered_rows(ROSTER_FILES).drop("split_name"),
+            lambda: deliveries.numbered_rows(rosters).drop("split_name"),
             lambda: ingestion.quarantine(spark, deliveries, output),
-            lambda: deliveries.report_missing_files(INPUT_KINDS),
+            lambda: deliveries.report_missing_files(kinds),
         ],
     )
-    return _detect(matrix, ingestion.delivered_labels(deliveries), roster, output, grids, strict)
+    labels, batches = ingestion.delivered_labels(deliveries), deliveries.batches_with(rosters)
+    return _detect(matrix, labels, roster, batches, output, grids, strict)
 
 
-def detect_with_stored_model(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """Flag the roster with the detector that an earlier detection published at ``output``."""
-    detector = Detector.load(Output.of_job(spark, output, "model"))
-    matrix = feature_matrix(spark, data_dir, [TEST])
-    return _publish_flags(detector, matrix, ROSTER.read(spark, data_dir), output)
+def detect_with_stored_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, grids: Grids = FULL_GRIDS
+) -> DataFrame:
+    """Train and store the ensemble on the first month, then flag the later month from the store."""
+    model = training.model_output(spark, output, ENSEMBLE)
+    training.tune(spark, data_dir, grids).detector.save(model)
+    return flag_month(spark, data_dir, model.location, output, month=LATER_MONTH)
+
+
+def flag_month(
+    spark: SparkSession,
+    data_dir: str,
+    model: str,
+    output: str | None = None,
+    roster_file: str | None = None,
+    month: Month = FIRST_MONTH,
+) -> DataFrame:
+    """Flag a month's roster with the detector stored at ``model``, and publish it as ``flags``.
+
+    Nothing is fitted and no label is read. The roster is the month's table, or else the CSV file at
+    ``roster_file``. A model that is absent or has no threshold chosen on val stops the job.
+    """
+    detector = Detector.load(spark, model)
+    threshold = detector.calibrated_threshold()
+    roster = read_flag_file(spark, roster_file) if roster_file else month.roster.read(spark, data_dir)
+    scores = detector.score(feature_matrix(spark, data_dir, [TEST], month))
+    flags = flag_roster(roster, materialize(scores), threshold)
+    publish_flags(flags, Output.of_job(spark, output, "flags"))
+    return flags
 
 
 def _detect(
     matrix: DataFrame,
     labels: DataFrame,
     roster: DataFrame,
+    batches: DataFrame | None,
     output: str | None,
     grids: Grids,
     strict: bool,
 ) -> DataFrame:
-    spark = matrix.sparkSession
-    detector = train_detector(matrix, labels, grids, strict=strict).detector
-    flags, _ = concurrently(
-        spark,
-        [
-            lambda: _publish_flags(detector, matrix, roster, output),
-            lambda: detector.save(Output.of_job(spark, output, "model")),
-        ],
-    )
-    return flags
-
-
-def _publish_flags(
-    detector: Detector, matrix: DataFrame, roster: DataFrame, output: str | None
-) -> DataFrame:
+    spark, trained = matrix.sparkSession, train_detector(matrix, labels, grids, strict=strict)
+    detector = trained.detector
     flags = flag_roster(roster, detector.score(in_split(matrix, TEST)), detector.threshold)
-    write_flags(flags, Output.of_job(matrix.sparkSession, output, "flags"))
+    with Output.of_job(spark, output, "detection").publish() as folder:
+        concurrently(
+            spark,
+            [
+                lambda: write_flags(flags, f"{folder}/flags", batches),
+                lambda: detector.write(spark, f"{folder}/model"),
+                lambda: trained.write_val_scores(f"{folder}/val_scores"),
+            ],
+        )
     return flags

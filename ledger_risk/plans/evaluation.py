@@ -47,6 +47,13 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_curve(_sweep(spark, data_dir))
 
 
+def model_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision-recall, ROC and F1 curves of each model and of their ensemble, in one table."""
+    scores = ensemble.member_scores() | {ENSEMBLE: ensemble.mean_score()}
+    counts = evaluation.threshold_counts(evaluation.by_model(_val_scores(spark, data_dir), scores))
+    return evaluation.all_curves(counts, list(scores))
+
+
 def approx_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's curve areas and a near-best threshold, without sorting the scores."""
     counts = evaluation.approx_threshold_counts(_member_scores(spark, data_dir))

@@ -10,8 +10,9 @@ from ledger_risk.domain import ACCOUNT, DAYS_PER_MONTH, HOURS_PER_DAY
 from ledger_risk.operators import features, matrix, profiles, summary, transactions
 from ledger_risk.operators.labels import in_split
 from ledger_risk.schemas import ENGINEERED_FEATURES
-from ledger_risk.sources.tables import SUMMARIES, TRANSACTIONS
-from ledger_risk.sources.versions import Output
+from ledger_risk.sources.outputs import job_location
+from ledger_risk.sources.tables import FIRST_MONTH, TRANSACTIONS, Month
+from ledger_risk.sources.versions import Versions
 from ledger_risk.streaming.feature_store import FeatureStore
 
 _FIRST_HOUR_OF_LAST_DAY = (DAYS_PER_MONTH - 1) * HOURS_PER_DAY
@@ -128,12 +129,14 @@ def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.account_features(TRANSACTIONS.read(spark, data_dir))
 
 
-def feature_matrix(spark: SparkSession, data_dir: str, splits: Sequence[str] = ()) -> DataFrame:
+def feature_matrix(
+    spark: SparkSession, data_dir: str, splits: Sequence[str] = (), month: Month = FIRST_MONTH
+) -> DataFrame:
     """The 61-feature model input: the supplied summaries, then the engineered features.
 
     Name the ``splits`` to read only those. A filter on the result cannot pass the outer join.
     """
-    inputs = [table.read(spark, data_dir) for table in (TRANSACTIONS, SUMMARIES)]
+    inputs = [table.read(spark, data_dir) for table in (month.transactions, month.summaries)]
     return matrix.feature_matrix(*(in_split(rows, *splits) if splits else rows for rows in inputs))
 
 
@@ -150,7 +153,7 @@ def refresh_account_features(
 ) -> DataFrame:
     """Store the features as of the eve of the month's last day, then merge in what came after."""
     txns = TRANSACTIONS.read(spark, data_dir)
-    store = FeatureStore(Output.of_job(spark, output, "feature_store"))
+    store = FeatureStore(Versions(spark, job_location(spark, output, "feature_store")))
     store.merge(txns.where(f"txn_hour < {cutoff_hour}"), "first")
     store.merge(txns.where(f"txn_hour >= {cutoff_hour} OR txn_hour IS NULL"), "second")
     seen_in = "IF(first_delivery = last_delivery, first_delivery, 'both') AS seen_in"

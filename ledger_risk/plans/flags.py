@@ -11,11 +11,12 @@ from ledger_risk.operators import ensemble, roster
 from ledger_risk.operators.labels import in_split
 from ledger_risk.plans import evaluation
 from ledger_risk.runtime import concurrently, materialize
-from ledger_risk.sources import flag_files
-from ledger_risk.sources.deliveries import PREDICTION_FILES, ROSTER_FILES, Deliveries
+from ledger_risk.sources import filesystem, flag_files
+from ledger_risk.sources.deliveries import PREDICTION_FILES, ROSTER_NAME, Deliveries, roster_files
 from ledger_risk.sources.keyed_table import KeyedTable
+from ledger_risk.sources.outputs import Output, job_location
 from ledger_risk.sources.tables import ROSTER, SAVED_FLAGS, SCORES, SUMMARIES, TRANSACTIONS
-from ledger_risk.sources.versions import Output
+from ledger_risk.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +26,7 @@ def finalize_flags(
 ) -> DataFrame:
     """Reconcile an earlier run's flags with the roster, fill the gaps and publish the flag file.
 
-    The flags are the data folder's saved ones, or those published at the ``earlier`` run's output.
+    The flags are the data folder's saved ones, or those in the flag file at ``earlier``.
     """
     flags = materialize(_reconciled(spark, data_dir, earlier))
     if log.isEnabledFor(logging.INFO):
@@ -35,26 +36,29 @@ def finalize_flags(
     return flags
 
 
-def finalize_flag_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def finalize_flag_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, roster_name: str = ROSTER_NAME
+) -> DataFrame:
     """Fill each delivery's roster from its predictions file, if it has one, and publish it."""
-    deliveries = Deliveries.at(spark, data_dir, [ROSTER_FILES, PREDICTION_FILES])
+    rosters = roster_files(roster_name)
+    deliveries = Deliveries.at(spark, data_dir, [rosters, PREDICTION_FILES])
     deliveries.report_missing_files([PREDICTION_FILES])
     flags = materialize(
         roster.reconcile_batches(
-            deliveries.numbered_rows(ROSTER_FILES),
+            deliveries.numbered_rows(rosters),
             deliveries.rows(PREDICTION_FILES),
-            deliveries.files().where(PREDICTION_FILES.selector),
+            deliveries.batches_with(PREDICTION_FILES),
         )
     )
-    _report_and_publish(flags, output)
+    _report_and_publish(flags, output, deliveries.batches_with(rosters))
     return flags
 
 
 def write_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the reconciled flag file and return its lines as they were written."""
-    flags = materialize(_reconciled(spark, data_dir))
-    folder = flag_files.write_flags(flags, Output.of_job(spark, output, "flags"))
-    return flag_files.read_flag_lines(spark, folder)
+    published = Output.of_job(spark, output, "flags")
+    flag_files.publish_flags(materialize(_reconciled(spark, data_dir)), published)
+    return flag_files.read_flag_lines(spark, published.location)
 
 
 def flag_roster_from_scores(
@@ -64,7 +68,7 @@ def flag_roster_from_scores(
     threshold = evaluation.ensemble_threshold(spark, data_dir)
     scores = ensemble.predict_ensemble(in_split(SCORES.read(spark, data_dir), TEST), threshold)
     flags = roster.flag_roster(ROSTER.read(spark, data_dir), scores, threshold)
-    flag_files.write_flags(flags, Output.of_job(spark, output, "flags"))
+    flag_files.publish_flags(flags, Output.of_job(spark, output, "flags"))
     return flags.drop("score", "threshold")
 
 
@@ -106,8 +110,9 @@ def upsert_flags(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     columns = ["account_id", "fraudster"]
     run = materialize(evaluation.predict_ensemble(spark, data_dir).select(*columns))
-    table = KeyedTable(Output.of_job(spark, output, "current_flags"), ["account_id"], run.schema)
-    if table.output.current() is None:
+    versions = Versions(spark, job_location(spark, output, "current_flags"))
+    table = KeyedTable(versions, ["account_id"], run.schema)
+    if versions.current() is None:
         table.upsert(roster.latest_flags(SAVED_FLAGS.read(spark, data_dir)).select(*columns))
     before = table.read()
     table.upsert(run)
@@ -116,7 +121,7 @@ def upsert_flags(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def _reconciled(spark: SparkSession, data_dir: str, earlier: str | None = None) -> DataFrame:
     if earlier:
-        saved = flag_files.read_flags(Output.of_job(spark, earlier, "flags"))
+        saved = flag_files.read_flag_file(spark, earlier) if filesystem.exists(spark, earlier) else None
     else:
         saved = SAVED_FLAGS.read(spark, data_dir) if SAVED_FLAGS.exists(spark, data_dir) else None
     if saved is None:
@@ -128,13 +133,15 @@ def _first_rows(flags: DataFrame) -> str:
     return "; ".join(f"{r.account_id},{r.fraudster}" for r in roster.preview(flags).collect())
 
 
-def _report_and_publish(flags: DataFrame, output: str | None) -> None:
+def _report_and_publish(
+    flags: DataFrame, output: str | None, batches: DataFrame | None = None
+) -> None:
     spark = flags.sparkSession
     summary, _ = concurrently(
         spark,
         [
             roster.flag_summary(flags).first,
-            lambda: flag_files.write_flags(flags, Output.of_job(spark, output, "flags")),
+            lambda: flag_files.publish_flags(flags, Output.of_job(spark, output, "flags"), batches),
         ],
     )
     if summary.missing_flags:

@@ -1,7 +1,8 @@
 """Jobs that read raw CSV deliveries.
 
 ``data_dir`` is either a folder of delivery folders or a data folder with a table of raw lines.
-No job fails on an unreadable line. The readers leave it out, and ``rejected_lines`` lists it.
+No job fails on an unreadable line. Each sets such lines aside in ``quarantine`` below its output,
+with their reason, and warns of their number.
 """
 
 from __future__ import annotations
@@ -17,44 +18,47 @@ from ledger_risk.operators import matrix
 from ledger_risk.runtime import concurrently
 from ledger_risk.sources.deliveries import (
     FILE,
-    INPUT_KINDS,
     LABEL_FILES,
     PREDICTION_FILES,
-    ROSTER_FILES,
+    ROSTER_NAME,
     SUMMARY_FILES,
     TRANSACTION_FILES,
     Deliveries,
     FileKind,
+    input_kinds,
+    roster_files,
 )
-from ledger_risk.sources.versions import Output, write_table
+from ledger_risk.sources.outputs import Output, read_like, write_table
 
 log = logging.getLogger(__name__)
 
 
-def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed rows of the transaction files, with their delivery and line number."""
-    return Deliveries.at(spark, data_dir, [TRANSACTION_FILES]).transactions()
+    return _read(spark, data_dir, TRANSACTION_FILES, output).transactions()
 
 
-def read_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_summaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed rows of the account summary files, with their delivery and line number."""
-    return Deliveries.at(spark, data_dir, [SUMMARY_FILES]).rows(SUMMARY_FILES)
+    return _read(spark, data_dir, SUMMARY_FILES, output).rows(SUMMARY_FILES)
 
 
-def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed rows of the label files, numbered in the order that later decides the folds."""
-    return Deliveries.at(spark, data_dir, [LABEL_FILES]).numbered_rows(LABEL_FILES)
+    return _read(spark, data_dir, LABEL_FILES, output).numbered_rows(LABEL_FILES)
 
 
-def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_roster(
+    spark: SparkSession, data_dir: str, output: str | None = None, roster_name: str = ROSTER_NAME
+) -> DataFrame:
     """Each delivery's list of accounts to report on, numbered in file order."""
-    deliveries = Deliveries.at(spark, data_dir, [ROSTER_FILES])
-    return deliveries.numbered_rows(ROSTER_FILES).drop("split_name")
+    rosters = roster_files(roster_name)
+    return _read(spark, data_dir, rosters, output).numbered_rows(rosters).drop("split_name")
 
 
-def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The flags that earlier runs left in the deliveries. A delivery without any is reported."""
-    deliveries = Deliveries.at(spark, data_dir, [PREDICTION_FILES])
+    deliveries = _read(spark, data_dir, PREDICTION_FILES, output)
     deliveries.report_missing_files([PREDICTION_FILES])
     return deliveries.numbered_rows(PREDICTION_FILES).drop("split_name")
 
@@ -64,26 +68,33 @@ def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None
     return quarantine(spark, Deliveries.at(spark, data_dir), output)
 
 
-def load_splits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_splits(
+    spark: SparkSession, data_dir: str, output: str | None = None, roster_name: str = ROSTER_NAME
+) -> DataFrame:
     """Load the nine files of every delivery into typed tables and account for each of their lines.
 
     The four tables and the quarantine are published together, so a rerun never doubles a row.
     """
-    deliveries = Deliveries.at(spark, data_dir, INPUT_KINDS)
-    with Output.of_job(spark, output, "splits").publish() as folder:
-
-        def load(kind: FileKind) -> DataFrame:
-            table = write_table(deliveries.rows(kind), f"{folder}/{kind.name}", "split_name")
-            return table.selectExpr("batch_id", f"'{kind.name}' AS kind", "split_name")
-
-        *tables, quarantined, _ = concurrently(
+    kinds, splits = input_kinds(roster_name), Output.of_job(spark, output, "splits")
+    deliveries = Deliveries.at(spark, data_dir, kinds)
+    deliveries.store()
+    typed = {kind.name: deliveries.rows(kind) for kind in kinds}
+    with splits.publish() as folder:
+        concurrently(
             spark,
             [
-                *(partial(load, kind) for kind in INPUT_KINDS),
+                *(partial(write_table, typed[n], f"{folder}/{n}", "split_name") for n in typed),
                 lambda: write_table(deliveries.rejected_lines(), f"{folder}/quarantine"),
-                lambda: deliveries.report_missing_files(INPUT_KINDS),
+                lambda: deliveries.report_missing_files(kinds),
             ],
         )
+    quarantined = read_like(deliveries.rejected_lines(), f"{splits.location}/quarantine")
+    tables = (
+        read_like(rows, f"{splits.location}/{name}").selectExpr(
+            "batch_id", f"'{name}' AS kind", "split_name"
+        )
+        for name, rows in typed.items()
+    )
     source = ["batch_id", "kind", "split_name"]
     loaded = reduce(DataFrame.union, tables).groupBy(*source).agg(F.expr("count(*) AS loaded"))
     rejected = quarantined.groupBy(*FILE).agg(F.expr("count(*) AS rejected"))
@@ -123,8 +134,12 @@ def feature_matrix_from_files(
 
 
 def quarantine(spark: SparkSession, deliveries: Deliveries, output: str | None) -> DataFrame:
-    """Publish the unreadable lines of these deliveries, with a warning if there are any."""
-    stored = Output.of_job(spark, output, "quarantine")
+    """Publish the unreadable lines of these deliveries, with a warning if there are any.
+
+    The folder is named after the kinds of file, so jobs that read others do not replace it.
+    """
+    kinds = "-".join(kind.name for kind in deliveries.kinds)
+    stored = Output.of_job(spark, output, f"quarantine/{kinds}")
     lines = stored.replace_table(deliveries.rejected_lines())
     if count := lines.count():
         log.warning("%d unreadable lines were set aside in %s", count, stored.location)
@@ -144,6 +159,13 @@ def delivered_labels(deliveries: Deliveries) -> DataFrame:
     return labels.selectExpr(*ACCOUNT, "struct(batch_id, line_no) AS row_pos", "fraudster")
 
 
+def _read(spark: SparkSession, data_dir: str, kind: FileKind, output: str | None) -> Deliveries:
+    deliveries = Deliveries.at(spark, data_dir, [kind])
+    deliveries.store()
+    quarantine(spark, deliveries, output)
+    return deliveries
+
+
 def _last_per_account(rows: DataFrame) -> DataFrame:
     values = ", ".join(name for name in rows.columns if name not in ACCOUNT)
     return (

@@ -17,8 +17,8 @@ from ledger_risk.plans.evaluation import ensemble_threshold
 from ledger_risk.plans.features import feature_matrix_from_transactions
 from ledger_risk.plans.training import DEFAULT_BOOSTED, stored_detector
 from ledger_risk.runtime import concurrently, materialize
+from ledger_risk.sources.outputs import Output, job_location
 from ledger_risk.sources.tables import LABELS, ROSTER, SAVED_FLAGS, SCORES, TRANSACTIONS
-from ledger_risk.sources.versions import Output, job_location
 from ledger_risk.streaming import accounts, flags
 from ledger_risk.streaming.replay import replay
 

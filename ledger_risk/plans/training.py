@@ -1,27 +1,33 @@
 """Jobs that tune, train and apply the models.
 
-They search the quick grids unless given others; pass ``families.FULL_GRIDS`` for the full search.
+They search the full grids unless given others; see ``trial_runs`` for a quick rehearsal. Models are
+stored below an output location as ``models/<name>``, each apart from the others.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledger_risk.domain import ACCOUNT, TRAIN, VAL
-from ledger_risk.models.detector import Detector, fit_detector, train_detector
-from ledger_risk.models.families import QUICK_GRIDS, Boosted, Forest, Grids
+from ledger_risk.domain import ACCOUNT, SEED, TEST, TRAIN, VAL
+from ledger_risk.models.detector import Detector, Training, fit_detector, train_detector
+from ledger_risk.models.families import FULL_GRIDS, Boosted, Forest, Grids
+from ledger_risk.models.importance import PERMUTATIONS, permutation_importance
 from ledger_risk.models.search import TrainingData
-from ledger_risk.operators.ensemble import flag_accounts
+from ledger_risk.operators.ensemble import ENSEMBLE, flag_accounts
+from ledger_risk.operators.labels import in_split
+from ledger_risk.plans.evaluation import model_curves
 from ledger_risk.plans.features import feature_matrix
 from ledger_risk.plans.preparation import align_labels
 from ledger_risk.runtime import concurrently, materialize, small_table
 from ledger_risk.schemas import BIGINT, DOUBLE, DOUBLES, INT, STRING, struct_of
+from ledger_risk.sources.outputs import Output
 from ledger_risk.sources.tables import LABELS
-from ledger_risk.sources.versions import Output
 
 log = logging.getLogger(__name__)
 
@@ -41,32 +47,80 @@ _SEARCH_RESULTS = struct_of(
 )
 
 
-def train_forest(spark: SparkSession, data_dir: str, grids: Grids = QUICK_GRIDS) -> DataFrame:
+def train_forest(
+    spark: SparkSession, data_dir: str, output: str | None = None, grids: Grids = FULL_GRIDS
+) -> DataFrame:
     """Tune a random forest on oversampled train accounts, then score and flag the val accounts."""
-    return _train_family(spark, data_dir, "forest", grids)
+    return _train_family(spark, data_dir, output, "forest", grids)
 
 
-def train_boosted(spark: SparkSession, data_dir: str, grids: Grids = QUICK_GRIDS) -> DataFrame:
+def train_boosted(
+    spark: SparkSession, data_dir: str, output: str | None = None, grids: Grids = FULL_GRIDS
+) -> DataFrame:
     """Tune depth-limited boosted trees, then score and flag the val accounts."""
-    return _train_family(spark, data_dir, "boosted", grids)
+    return _train_family(spark, data_dir, output, "boosted", grids)
 
 
 def train_boosted_balanced(
-    spark: SparkSession, data_dir: str, grids: Grids = QUICK_GRIDS
+    spark: SparkSession, data_dir: str, output: str | None = None, grids: Grids = FULL_GRIDS
 ) -> DataFrame:
     """Tune size-limited, class-balanced boosted trees, then score and flag the val accounts."""
-    return _train_family(spark, data_dir, "balanced", grids)
+    return _train_family(spark, data_dir, output, "balanced", grids)
 
 
-def train_ensemble(spark: SparkSession, data_dir: str, grids: Grids = QUICK_GRIDS) -> DataFrame:
+def train_ensemble(
+    spark: SparkSession, data_dir: str, output: str | None = None, grids: Grids = FULL_GRIDS
+) -> DataFrame:
     """Tune all families, then flag the val accounts by the mean of their probabilities."""
-    matrix = materialize(feature_matrix(spark, data_dir, [TRAIN, VAL]))
-    training = train_detector(matrix, LABELS.read(spark, data_dir), grids)
-    scores = training.val_scores.drop("split_name", "row_pos")
-    return flag_accounts(scores, training.detector.threshold, "flag")
+    return _train(spark, data_dir, output, ENSEMBLE, grids)
+
+
+def store_tuned_models(
+    spark: SparkSession, data_dir: str, output: str | None = None, grids: Grids = FULL_GRIDS
+) -> DataFrame:
+    """Store each family's winner by itself, then score and flag val and test with what was stored."""
+    matrix, labels = materialize(feature_matrix(spark, data_dir)), LABELS.read(spark, data_dir)
+    detector = train_detector(matrix, labels, grids).detector
+    accounts = materialize(in_split(matrix, VAL, TEST).join(labels, list(ACCOUNT), "left"))
+
+    def store_and_apply(name: str) -> DataFrame:
+        stored = model_output(spark, output, name)
+        detector.member(name).save(stored)
+        loaded = Detector.load(spark, stored.location)
+        named = loaded.score(accounts).withColumn("model_name", F.lit(name))
+        scores = named.select("model_name", *ACCOUNT, "fraudster", "score")
+        flags = flag_accounts(scores, loaded.calibrated_threshold(), "flag")
+        return flags.withColumn("fitted_settings", F.lit(json.dumps(loaded.report[name]["settings"])))
+
+    return reduce(DataFrame.union, concurrently(spark, (partial(store_and_apply, n) for n in grids)))
+
 
+def trained_model_curves(
+    spark: SparkSession, data_dir: str, output: str | None = None, grids: Grids = FULL_GRIDS
+) -> DataFrame:
+    """Train the three models, and give the curves of each and of their ensemble on val.
+
+    Publishes ``val_scores``, a data folder on which ``model_curves`` gives the same curves again.
+    """
+    stored = Output.of_job(spark, output, "val_scores")
+    with stored.publish() as folder:
+        tune(spark, data_dir, grids).write_val_scores(folder)
+    return model_curves(spark, stored.location)
 
-def grid_search(spark: SparkSession, data_dir: str, grids: Grids = QUICK_GRIDS) -> DataFrame:
+
+def feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    grids: Grids = FULL_GRIDS,
+    permutations: int = PERMUTATIONS,
+    seed: int = SEED,
+) -> DataFrame:
+    """The F1 and ROC area that the trained ensemble loses on val when a feature is shuffled."""
+    training = tune(spark, data_dir, grids)
+    return permutation_importance(training.detector, training.val_accounts, permutations, seed)
+
+
+def grid_search(spark: SparkSession, data_dir: str, grids: Grids = FULL_GRIDS) -> DataFrame:
     """Each family's winning settings, their results on each fold and all candidates' mean F1."""
     data = TrainingData(align_labels(spark, data_dir, [TRAIN]))
     searches = concurrently(spark, (partial(data.search, *family) for family in grids.items()))
@@ -94,20 +148,43 @@ def score_accounts(
     """Every account's fraud probability from the stored model, which is trained only if absent."""
     matrix = materialize(feature_matrix(spark, data_dir))
     detector = stored_detector(
-        Output.of_job(spark, output, "model"),
+        model_output(spark, output, "untuned"),
         lambda: fit_detector(matrix, LABELS.read(spark, data_dir), "boosted", settings),
     )
     return detector.score(matrix).select(*ACCOUNT, "score")
 
 
+def tune(spark: SparkSession, data_dir: str, grids: Grids) -> Training:
+    """Train a detector on a data folder's train and val accounts."""
+    matrix = materialize(feature_matrix(spark, data_dir, [TRAIN, VAL]))
+    return train_detector(matrix, LABELS.read(spark, data_dir), grids)
+
+
+def model_output(spark: SparkSession, output: str | None, name: str) -> Output:
+    """Where the model called ``name`` is stored."""
+    return Output.of_job(spark, output, f"models/{name}")
+
+
 def stored_detector(output: Output, train: Callable[[], Detector]) -> Detector:
     """Load the detector at ``output``, after training and storing one if there is none."""
-    if output.current() is None:
+    if not output.is_complete():
         train().save(output)
     else:
         log.info("Using the model stored at %s", output.location)
-    return Detector.load(output)
+    return Detector.load(output.spark, output.location)
+
+
+def _train_family(
+    spark: SparkSession, data_dir: str, output: str | None, name: str, grids: Grids
+) -> DataFrame:
+    return _train(spark, data_dir, output, name, {name: grids[name]}).drop(f"{name}_score")
 
 
-def _train_family(spark: SparkSession, data_dir: str, name: str, grids: Grids) -> DataFrame:
-    return train_ensemble(spark, data_dir, {name: grids[name]}).drop(f"{name}_score")
+def _train(
+    spark: SparkSession, data_dir: str, output: str | None, name: str, grids: Grids
+) -> DataFrame:
+    training = tune(spark, data_dir, grids)
+    if output:
+        training.detector.save(model_output(spark, output, name))
+    scores = training.val_scores.drop("split_name", "row_pos")
+    return flag_accounts(scores, training.detector.threshold, "flag")

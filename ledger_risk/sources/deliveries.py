@@ -100,13 +100,24 @@ SUMMARY_FILES = FileKind(
 )
 _FLAG_HEADERS = _headers(schemas.FLAGS, AccountID="account_id", Fraudster="fraudster")
 LABEL_FILES = FileKind("labels", {"y_train.csv": TRAIN, "y_val.csv": VAL}, _FLAG_HEADERS)
-ROSTER_FILES = FileKind("roster", {"roster.csv": TEST}, _FLAG_HEADERS)
+ROSTER_NAME = "roster.csv"
+ROSTER_FILES = FileKind("roster", {ROSTER_NAME: TEST}, _FLAG_HEADERS)
 PREDICTION_FILES = FileKind("predictions", {"predictions.csv": TEST}, _FLAG_HEADERS)
 
 INPUT_KINDS = (TRANSACTION_FILES, SUMMARY_FILES, LABEL_FILES, ROSTER_FILES)
 ALL_KINDS = (*INPUT_KINDS, PREDICTION_FILES)
 
 
+def roster_files(name: str = ROSTER_NAME) -> FileKind:
+    """The roster files, for deliveries that call them ``name``."""
+    return replace(ROSTER_FILES, splits={name: TEST})
+
+
+def input_kinds(roster_name: str = ROSTER_NAME) -> tuple[FileKind, ...]:
+    """The kinds of a delivery's nine input files, the roster last."""
+    return (*INPUT_KINDS[:-1], roster_files(roster_name))
+
+
 class Deliveries:
     """The files of the given kinds in a table of raw lines, with their headers read."""
 
@@ -185,6 +196,10 @@ class Deliveries:
         )
         return reduce(DataFrame.union, described)
 
+    def batches_with(self, kind: FileKind) -> DataFrame:
+        """The ``batch_id`` of each delivery that has a file of this kind, even one without rows."""
+        return self._headers.where(kind.selector).select("batch_id").distinct()
+
     def line_counts(self) -> DataFrame:
         """Each file's number of lines after the header, and how many of those are empty."""
         return (

@@ -9,8 +9,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_risk.sources.deliveries import PREDICTION_FILES, Deliveries
+from ledger_risk.sources.outputs import Output
 from ledger_risk.sources.text_files import read_lines
-from ledger_risk.sources.versions import Output
 
 log = logging.getLogger(__name__)
 
@@ -25,20 +25,24 @@ _CSV_OPTIONS = {
 }
 
 
-def write_flags(flags: DataFrame, output: Output) -> str:
-    """Publish ``flags`` in ``row_pos`` order, replacing the earlier output, and return the folder.
+def publish_flags(flags: DataFrame, output: Output, batches: DataFrame | None = None) -> None:
+    """Replace the flag file at ``output`` as :func:`write_flags` writes it."""
+    with output.publish() as folder:
+        write_flags(flags, folder, batches)
+    log.info("Wrote the flags to %s", output.location)
+
 
-    If the flags have a ``batch_id``, every delivery gets a file of its own in a subfolder.
+def write_flags(flags: DataFrame, folder: str, batches: DataFrame | None = None) -> None:
+    """Write ``flags`` in ``row_pos`` order to a new folder. Without rows there is still a header.
+
+    Given the ``batch_id`` of each delivery, every one gets a file of its own in a subfolder.
     """
-    file_key = ["batch_id"] if "batch_id" in flags.columns else []
-    files = flags.select(*file_key).distinct() if file_key else flags.sparkSession.sql("SELECT 1")
+    file_key = [] if batches is None else ["batch_id"]
+    files = flags.sparkSession.sql("SELECT 1") if batches is None else batches
     headers = files.selectExpr(*file_key, "bigint(NULL)", "'AccountID'", "'Fraudster'")
     rows = flags.selectExpr(*file_key, "row_pos", "account_id", "string(fraudster) AS fraudster")
     lines = rows.union(headers).orderBy(*file_key, "row_pos").drop("row_pos")
-    with output.publish() as folder:
-        lines.write.options(**_CSV_OPTIONS).partitionBy(*file_key).csv(folder)
-    log.info("Wrote the flags to %s", folder)
-    return folder
+    lines.write.options(**_CSV_OPTIONS).partitionBy(*file_key).csv(folder)
 
 
 def read_flag_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,13 +50,11 @@ def read_flag_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, folder, as_one_file=True).select("line_no", "line_text")
 
 
-def read_flags(output: Output) -> DataFrame | None:
-    """The rows of the current flag file in the form of ``schemas.FLAGS``; None without a file."""
-    current = output.current()
-    if current is None:
-        return None
-    lines = read_flag_lines(output.spark, current.folder).selectExpr(
-        "0L AS batch_id", "'predictions.csv' AS file_name", "*"
-    )
-    flags = Deliveries(lines, [PREDICTION_FILES]).numbered_rows(PREDICTION_FILES)
-    return flags.select("row_pos", "account_id", "fraudster")
+def read_flag_file(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of a flag or roster file of any name, in the form of ``schemas.FLAGS``."""
+    [name] = PREDICTION_FILES.splits
+    lines = read_flag_lines(spark, location).selectExpr("0L AS batch_id", f"'{name}' AS file_name", "*")
+    delivery = Deliveries(lines, [PREDICTION_FILES])
+    if count := delivery.rejected_lines().count():
+        log.warning("%d unreadable lines of %s were left out", count, location)
+    return delivery.numbered_rows(PREDICTION_FILES).select("row_pos", "account_id", "fraudster")

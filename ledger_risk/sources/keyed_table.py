@@ -10,7 +10,6 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from ledger_risk.runtime import small_table
 from ledger_risk.sources import filesystem
-from ledger_risk.sources.versions import Output
+from ledger_risk.sources.versions import Versions
 
 _CHANGES, _WHOLE, _DEFINITION = "changes", "whole", "table.json"
 
@@ -27,22 +26,22 @@ _CHANGES, _WHOLE, _DEFINITION = "changes", "whole", "table.json"
 class KeyedTable:
     """A stored table with one row per key.
 
-    ``combine`` names the columns whose upserted values accumulate instead of replacing each other,
-    and how. Without a ``schema`` the table can be read only once something has been written.
+    ``combine`` has a SQL aggregate for each column whose upserted values accumulate instead of
+    replacing each other. Without a ``schema`` the table can be read only once it has been written.
     """
 
-    output: Output
+    versions: Versions
     keys: Sequence[str]
     schema: StructType | None = None
-    combine: Mapping[str, Literal["sum", "max"]] = field(default_factory=dict)
+    combine: Mapping[str, str] = field(default_factory=dict)
     max_layers: int = 12
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> KeyedTable:
         """Open a table that another job keeps, with the keys and rules it was written with."""
-        output = Output(spark, location)
-        definition = filesystem.read_text(spark, f"{output.current_folder()}/{_DEFINITION}")
-        return cls(output, **json.loads(definition))
+        versions = Versions(spark, location)
+        definition = filesystem.read_text(spark, f"{versions.current_folder()}/{_DEFINITION}")
+        return cls(versions, **json.loads(definition))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -50,8 +49,8 @@ class KeyedTable:
         if layers:
             return self._merge(layers)
         if self.schema is None:
-            raise FileNotFoundError(f"No complete table is stored at {self.output.location}")
-        return small_table(self.output.spark, [], self.schema)
+            raise FileNotFoundError(f"No complete table is stored at {self.versions.location}")
+        return small_table(self.versions.spark, [], self.schema)
 
     def last_written(self) -> DataFrame:
         """The rows of the newest version, which include all that the last upsert changed."""
@@ -59,12 +58,12 @@ class KeyedTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the changes with this number are already in the table."""
-        current = self.output.current()
+        current = self.versions.current()
         return current is not None and current.number >= batch_id
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace rows, all at once. ``changes`` may hold each key only once."""
-        with self.output.publish(batch_id) as folder:
+        with self.versions.publish(batch_id) as folder:
             self.write_version(changes, folder)
 
     def write_version(self, changes: DataFrame, folder: str) -> None:
@@ -75,12 +74,12 @@ class KeyedTable:
         else:
             self._merge([changes, *layers]).write.parquet(f"{folder}/{_WHOLE}")
         definition = json.dumps({"keys": self.keys, "combine": self.combine})
-        filesystem.create_text(self.output.spark, f"{folder}/{_DEFINITION}", definition)
+        filesystem.create_text(self.versions.spark, f"{folder}/{_DEFINITION}", definition)
 
     def _layers(self) -> list[DataFrame]:
         """The versions back to the last whole one, newest first."""
-        spark, schema, layers = self.output.spark, self.schema, []
-        for version in self.output.versions():
+        spark, schema, layers = self.versions.spark, self.schema, []
+        for version in self.versions:
             is_whole = filesystem.exists(spark, f"{version.folder}/{_WHOLE}")
             folder = f"{version.folder}/{_WHOLE if is_whole else _CHANGES}"
             layers.append(spark.read.load(folder, "parquet", schema))
@@ -95,9 +94,7 @@ class KeyedTable:
         names = layers[0].columns
         aged = (layer.selectExpr(*names, f"{age} AS _age") for age, layer in enumerate(layers))
         values = (
-            f"{self.combine[name]}({name}) AS {name}"
-            if name in self.combine
-            else f"min_by({name}, _age) AS {name}"
+            f"{self.combine.get(name, f'min_by({name}, _age)')} AS {name}"
             for name in names
             if name not in self.keys
         )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -58,3 +59,19 @@ ROSTER = Table("account_roster", schemas.FLAGS)
 SAVED_FLAGS = Table("saved_flags", schemas.FLAGS)
 SCORES = Table("model_scores", schemas.SCORES)
 CSV_LINES = Table("csv_lines", schemas.LINES)
+
+
+class Month(NamedTuple):
+    """The tables from which one month's accounts are described and flagged."""
+
+    transactions: Table
+    summaries: Table
+    roster: Table
+
+
+FIRST_MONTH = Month(TRANSACTIONS, SUMMARIES, ROSTER)
+LATER_MONTH = Month(
+    replace(TRANSACTIONS, name="later_txns"),
+    replace(SUMMARIES, name="later_summaries"),
+    replace(ROSTER, name="later_roster"),
+)

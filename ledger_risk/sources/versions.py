@@ -1,10 +1,8 @@
-"""Outputs that are replaced all at once.
+"""Numbered versions, from which the tables that grow batch by batch are made.
 
-An output location holds one folder per version, such as ``v00000003-1f0c9a2e``. A version counts
-once its ``_COMPLETE`` marker exists, and the highest complete one is the output. A job that stops
-halfway therefore leaves the previous output whole, and a rerun replaces it in one step. Nothing is
-renamed, so this also holds on object stores. Nothing is deleted either: old versions are left to
-the storage's own retention rules. One job at a time may write to a location.
+A location holds one folder per version, such as ``v00000003-1f0c9a2e``. A version counts once its
+``_COMPLETE`` marker exists, so a batch that stops halfway leaves no trace in the table. Nothing is
+renamed or deleted. One job at a time may write to a location.
 """
 
 from __future__ import annotations
@@ -15,12 +13,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from ledger_risk.runtime import work_folder
 from ledger_risk.sources import filesystem
+from ledger_risk.sources.outputs import COMPLETE
 
-_MARKER = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
@@ -33,26 +30,21 @@ class Version:
 
 
 @dataclass(frozen=True)
-class Output:
-    """A location whose newest complete version is the current output."""
+class Versions:
+    """The versions at a location."""
 
     spark: SparkSession
     location: str
 
-    @classmethod
-    def of_job(cls, spark: SparkSession, output: str | None, name: str) -> Output:
-        """The output at :func:`job_location`."""
-        return cls(spark, job_location(spark, output, name))
-
-    def versions(self) -> Iterator[Version]:
+    def __iter__(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        for name in filesystem.folders_holding(self.spark, self.location, _MARKER):
+        for name in filesystem.folders_holding(self.spark, self.location, COMPLETE):
             if match := _VERSION_NAME.fullmatch(name):
                 yield Version(int(match[1]), f"{self.location}/{name}")
 
     def current(self) -> Version | None:
         """The newest complete version, if there is one."""
-        return next(self.versions(), None)
+        return next(iter(self), None)
 
     def current_folder(self) -> str:
         """The folder of the newest complete version, which must exist."""
@@ -69,20 +61,4 @@ class Output:
             number = current.number + 1 if current else 0
         folder = f"{self.location}/v{number:08d}-{uuid.uuid4().hex[:8]}"
         yield folder
-        filesystem.create_text(self.spark, f"{folder}/{_MARKER}", "")
-
-    def replace_table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Publish ``rows`` as Parquet and return the stored table."""
-        with self.publish() as folder:
-            return write_table(rows, folder, *partition_by)
-
-
-def job_location(spark: SparkSession, output: str | None, name: str) -> str:
-    """Where a job keeps its result called ``name``: below ``output``, or in a fresh work folder."""
-    return f"{output}/{name}" if output else work_folder(spark, name)
-
-
-def write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as Parquet to a new folder and return them as read from there."""
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).selectExpr(*rows.columns)
+        filesystem.create_text(self.spark, f"{folder}/{COMPLETE}", "")

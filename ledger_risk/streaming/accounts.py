@@ -8,37 +8,45 @@ a very busy account does not overload a task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_risk.domain import ACCOUNT
+from ledger_risk.domain import ACCOUNT, DAYS_PER_MONTH, HOURS_PER_DAY
+from ledger_risk.functions.calendar import hour_of_day
 from ledger_risk.operators import profiles
-from ledger_risk.operators.summary import plain_metrics
+from ledger_risk.operators.summary import merged_metrics, plain_metrics
 from ledger_risk.operators.transactions import (
     account_rows,
     with_day,
     with_overdraft_flag,
     without_nan,
 )
+from ledger_risk.runtime import shuffle_partitions
+from ledger_risk.schemas import SUMMARY_METRICS
 from ledger_risk.streaming.sinks import StreamJob, add_to_table, append_to_table, upsert_into_table
 
 
-def ingest_transactions(txns: DataFrame, location: str, interval: str | None = None) -> StreamJob:
-    """Append transactions to a table divided by split and day, or quarantine them if ownerless."""
-    rows = with_day(without_nan(with_overdraft_flag(txns)))
-    by_day = ("split_name", "day_index")
-    stored = append_to_table(
-        rows.where("account_id IS NOT NULL"), f"{location}/transactions", interval, by_day
-    )
-    quarantine = append_to_table(
-        rows.where("account_id IS NULL"), f"{location}/quarantine", interval
-    )
-
-    def read_both() -> DataFrame:
-        accepted = stored.read().selectExpr("*", "false AS quarantined")
-        return accepted.union(quarantine.read().selectExpr("*", "true"))
+def ingest_transactions(
+    txns: DataFrame, location: str, interval: str | None = None, files_per_day: int | None = None
+) -> StreamJob:
+    """Append transactions to a table divided by split and day, or quarantine them if ownerless.
 
-    return StreamJob([*stored.queries, *quarantine.queries], read_both)
+    One query writes both, as ``quarantined=false`` and ``quarantined=true``; the quarantine is not
+    divided by day. A batch adds at most ``files_per_day`` files to a split's day. By default that
+    is a thirtieth of the shuffle partitions.
+    """
+    files = files_per_day or math.ceil(shuffle_partitions(txns.sparkSession) / DAYS_PER_MONTH)
+    folders = ("quarantined", "split_name", "day_index")
+    rows = (
+        with_day(without_nan(with_overdraft_flag(txns)))
+        .withColumn("quarantined", F.isnull("account_id"))
+        .withColumn("day_index", F.expr("IF(quarantined, NULL, day_index)"))
+        .repartition(*folders, F.pmod(F.xxhash64("txn_seq"), F.lit(files)))
+    )
+    job = append_to_table(rows, location, interval, folders)
+    return StreamJob(job.queries, lambda: with_day(job.read()))
 
 
 def keep_daily_counts(txns: DataFrame, location: str, interval: str | None = None) -> StreamJob:
@@ -61,30 +69,32 @@ def keep_account_summaries(
 ) -> StreamJob:
     """The twelve summary metrics of every account.
 
-    A peak frequency is an aggregate of an aggregate, which a stream cannot update. Instead one
-    aggregate counts by account, by day and by hour at once. Counts only grow, so a peak is the
-    greatest count ever emitted, and the stored table keeps that.
+    Ten of them are merged batch by batch in the stored table, where a metric with nothing to
+    measure yet is null. Only the peak frequencies need state: a bare count for each hour, in one
+    row per account and active day. Counts only grow, so a peak is the greatest ever emitted.
     """
-    metrics = plain_metrics()
-    levels = [ACCOUNT, (*ACCOUNT, "day_index"), (*ACCOUNT, "txn_hour")]
-    cells = (
-        with_day(account_rows(txns))
-        .groupingSets([list(level) for level in levels], *ACCOUNT, "day_index", "txn_hour")
-        .agg(
-            F.expr("grouping(day_index) = 1 AND grouping(txn_hour) = 1 AS is_whole_month"),
-            *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()),
-        )
+    rows, hours = account_rows(txns), [f"hour_{hour}" for hour in range(HOURS_PER_DAY)]
+    clock = hour_of_day(F.col("txn_hour"))
+    days = (
+        with_day(rows.where("txn_hour IS NOT NULL"))
+        .groupBy(*ACCOUNT, "day_index")
+        .agg(*(F.count_if(clock == hour).alias(name) for hour, name in enumerate(hours)))
+        .select(*ACCOUNT, F.greatest(*hours).alias("in_hour"), sum(map(F.col, hours)).alias("in_day"))
     )
-    peaks = {
-        "max_freq_h": "max(IF(txn_hour IS NOT NULL, num_transactions, NULL))",
-        "max_freq_d": "max(IF(day_index IS NOT NULL, num_transactions, NULL))",
+    of_batch = {
+        **plain_metrics(),
+        "num_transactions": "count_if(in_day IS NULL)",
+        "amount_count": "count(amount)",
+        "max_freq_h": "max(in_hour)",
+        "max_freq_d": "max(in_day)",
     }
-    of_cells = {name: f"max(IF(is_whole_month, {name}, NULL))" for name in metrics} | peaks
-    return upsert_into_table(
-        cells,
+    metrics = [F.expr(sql).alias(name) for name, sql in of_batch.items()]
+    job = upsert_into_table(
+        rows.unionByName(days, allowMissingColumns=True),
         location,
         interval,
         ACCOUNT,
-        to_rows=lambda changed: profiles.per_account(changed, of_cells),
-        peaks=list(peaks),
+        to_rows=lambda batch: batch.groupBy(*ACCOUNT).agg(*metrics),
+        combine=merged_metrics(),
     )
+    return StreamJob(job.queries, lambda: job.read().select(*ACCOUNT, *SUMMARY_METRICS).na.fill(0))

@@ -1,86 +1,121 @@
 """A stored feature table that is brought up to date one delivery at a time.
 
 Medians, distinct counts and velocities cannot be updated from their old values, so the store also
-keeps the transactions. A delivery recomputes only the accounts it touches. When it moves a split's
-latest day, the other accounts get just their two last-week features recounted.
+keeps the transactions, in buckets by account. A delivery reads only the buckets it touches and
+recomputes only its own accounts. When it moves a split's latest day, the other accounts get just
+their two last-week features recounted.
+
+Each delivery adds a part to the history, and every few parts of one generation are merged into one
+of the next. The number of parts so grows with the logarithm of the number of deliveries.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledger_risk import schemas
 from ledger_risk.domain import ACCOUNT
 from ledger_risk.operators.features import DEFAULT_RULES, FeatureRules, features_with_summary
 from ledger_risk.operators.slicing import look_up
 from ledger_risk.operators.transactions import is_recent, measure_splits, with_overdraft_flag
-from ledger_risk.runtime import spool
+from ledger_risk.runtime import broadcast_if_small, discard, shuffle_partitions, spool
+from ledger_risk.schemas import INT, STRING, struct_of
 from ledger_risk.sources import filesystem
 from ledger_risk.sources.keyed_table import KeyedTable
-from ledger_risk.sources.versions import Output, write_table
+from ledger_risk.sources.outputs import write_table
+from ledger_risk.sources.versions import Versions
+
+_STATE = "state.json"
+_HISTORY = StructType([*schemas.TRANSACTIONS, *struct_of(turn=INT, delivery=STRING, bucket=INT)])
+_PARTS_TO_MERGE = 4
+
+
+class _Part(NamedTuple):
+    """A folder of the history, relative to the store, and the range of ``txn_seq`` in it."""
 
-_TRANSACTIONS, _LATEST_DAYS = "transactions", "latest_days.json"
+    folder: str
+    generation: int
+    first_seq: int
+    last_seq: int
+
+
+class _State(NamedTuple):
+    buckets: int
+    turn: int
+    latest_days: dict[str, int]
+    parts: list[_Part]
 
 
 class FeatureStore:
-    """Every account's features and summary metrics, with its first and last delivery's name."""
+    """Every account's features and summary metrics, with its first and last delivery's name.
 
-    def __init__(self, output: Output, rules: FeatureRules = DEFAULT_RULES):
-        self.table = KeyedTable(output, ACCOUNT)
-        self._output = output
-        self._rules = rules
+    A new store gets as many ``buckets`` as the session has shuffle partitions, and keeps them.
+    """
+
+    def __init__(
+        self, versions: Versions, rules: FeatureRules = DEFAULT_RULES, buckets: int | None = None
+    ):
+        self.table = KeyedTable(versions, ACCOUNT)
+        self._spark, self._versions, self._rules = versions.spark, versions, rules
+        self._buckets = buckets or shuffle_partitions(versions.spark)
 
     def merge(self, delivery: DataFrame, name: str, batch_id: int | None = None) -> None:
         """Add a delivery's transactions and update the features, both in one version.
 
         Rows whose ``txn_seq`` is already stored are ignored, so repeating a delivery is harmless.
         """
-        spark, history = self._output.spark, self._history()
-        delivery = with_overdraft_flag(delivery).select(*schemas.TRANSACTIONS.names)
-        if history is not None:
-            delivery = _not_yet_in(history, delivery)
-        earlier_days = self._latest_days()
-        with self._output.publish(batch_id) as folder:
-            fresh = write_table(delivery, f"{folder}/{_TRANSACTIONS}")
-            latest_days = dict(earlier_days)
-            for split, day in measure_splits(fresh)[1].items():
-                latest_days[split] = max(day, latest_days.get(split, day))
-            if history is None:
-                changes = features_with_summary(fresh, self._rules, latest_days).withColumns(
-                    {"first_delivery": F.lit(name), "last_delivery": F.lit(name)}
-                )
-            else:
-                touched = fresh.select(*ACCOUNT).distinct()
-                rows = spool(look_up(history, touched, ACCOUNT, "semi")).unionByName(fresh)
-                changes = self._recomputed(rows, latest_days, name)
-                if latest_days != earlier_days:
-                    changes = changes.unionByName(self._recounted(history, touched, latest_days))
+        state = self._state()
+        rows = self._not_yet_in(state.parts, with_overdraft_flag(delivery)).select(
+            *schemas.TRANSACTIONS.names,
+            F.lit(state.turn).alias("turn"),
+            F.lit(name).alias("delivery"),
+            F.expr(f"int(pmod(xxhash64(account_id), {state.buckets})) AS bucket"),
+        )
+        with self._versions.publish(batch_id) as folder:
+            version = folder.rpartition("/")[2]
+            fresh = self._write(rows, f"{version}/transactions")
+            count, days = measure_splits(fresh)
+            latest_days = state.latest_days | {
+                split: max(day, state.latest_days.get(split, day)) for split, day in days.items()
+            }
+            *span, buckets = fresh.selectExpr("min(txn_seq)", "max(txn_seq)", "collect_set(bucket)").first()
+            touched, earlier = broadcast_if_small(fresh.select(*ACCOUNT).distinct(), count), []
+            if state.parts:
+                near = self._read(state.parts).where(F.col("bucket").isin(buckets))
+                earlier = [spool(look_up(near, touched, ACCOUNT[::-1], "semi"))]
+            changes = self._recomputed(reduce(DataFrame.unionByName, earlier, fresh), latest_days)
+            if state.parts and latest_days != state.latest_days:
+                changes = changes.unionByName(self._recounted(state.parts, touched, latest_days))
             self.table.write_version(changes, folder)
-            filesystem.create_text(spark, f"{folder}/{_LATEST_DAYS}", json.dumps(latest_days))
+            discard(*earlier)
 
-    def _recomputed(self, rows: DataFrame, latest_days: Mapping[str, int], name: str) -> DataFrame:
-        origins = self.table.read().select(*ACCOUNT, "first_delivery")
-        return (
-            features_with_summary(rows, self._rules, latest_days)
-            .join(origins, list(ACCOUNT), "left")
-            .withColumns(
-                {
-                    "first_delivery": F.coalesce("first_delivery", F.lit(name)),
-                    "last_delivery": F.lit(name),
-                }
-            )
-        )
+            added = [_Part(f"{version}/transactions", 0, *span)] if count else []
+            parts = self._compacted([*state.parts, *added], version)
+            after = _State(state.buckets, state.turn + 1, latest_days, parts)
+            filesystem.create_text(self._spark, f"{folder}/{_STATE}", json.dumps(after._asdict()))
+
+    def _recomputed(self, rows: DataFrame, latest_days: Mapping[str, int]) -> DataFrame:
+        deliveries = {
+            "first_delivery": "min_by(delivery, turn)",
+            "last_delivery": "max_by(delivery, turn)",
+        }
+        seen = rows.groupBy(*ACCOUNT).agg(*(F.expr(sql).alias(n) for n, sql in deliveries.items()))
+        return features_with_summary(rows, self._rules, latest_days).join(seen, list(ACCOUNT))
 
     def _recounted(
-        self, history: DataFrame, touched: DataFrame, latest_days: Mapping[str, int]
+        self, parts: Sequence[_Part], touched: DataFrame, latest_days: Mapping[str, int]
     ) -> DataFrame:
         """The untouched accounts whose last week has lost rows."""
         recent = (
-            history.where(is_recent(latest_days, self._rules.recent_days))
+            self._read(parts)
+            .where(is_recent(latest_days, self._rules.recent_days))
             .groupBy(*ACCOUNT)
             .agg(F.expr("count(*) AS recent"))
         )
@@ -96,22 +131,39 @@ class FeatureStore:
             )
         )
 
-    def _history(self) -> DataFrame | None:
-        folders = [f"{version.folder}/{_TRANSACTIONS}" for version in self._output.versions()]
-        reader = self._output.spark.read.schema(schemas.TRANSACTIONS)
-        return reader.parquet(*folders) if folders else None
-
-    def _latest_days(self) -> dict[str, int]:
-        current = self._output.current()
+    def _not_yet_in(self, parts: Sequence[_Part], delivery: DataFrame) -> DataFrame:
+        """Deliveries rarely overlap, so this seldom has to open any part."""
+        if not parts:
+            return delivery
+        span = ("coalesce(min(txn_seq), 0)", "coalesce(max(txn_seq), 0)")
+        first, last = delivery.selectExpr(*span).first()
+        overlapping = [part for part in parts if part.first_seq <= last and first <= part.last_seq]
+        if not overlapping:
+            return delivery
+        stored = self._read(overlapping).where(F.col("txn_seq").between(first, last))
+        return delivery.join(stored.select("txn_seq"), "txn_seq", "anti")
+
+    def _compacted(self, parts: list[_Part], version: str) -> list[_Part]:
+        older, newest = parts[:-_PARTS_TO_MERGE], parts[-_PARTS_TO_MERGE:]
+        if len(newest) < _PARTS_TO_MERGE or newest[0].generation != newest[-1].generation:
+            return parts
+        generation = newest[0].generation + 1
+        first, last = min(p.first_seq for p in newest), max(p.last_seq for p in newest)
+        merged = _Part(f"{version}/merged-{generation}", generation, first, last)
+        self._write(self._read(newest), merged.folder)
+        return self._compacted([*older, merged], version)
+
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        location = f"{self._versions.location}/{folder}"
+        return write_table(rows.hint("rebalance", "bucket"), location, "bucket")
+
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        reader, root = self._spark.read.schema(_HISTORY), self._versions.location
+        return reduce(DataFrame.union, (reader.parquet(f"{root}/{part.folder}") for part in parts))
+
+    def _state(self) -> _State:
+        current = self._versions.current()
         if current is None:
-            return {}
-        return json.loads(
-            filesystem.read_text(self._output.spark, f"{current.folder}/{_LATEST_DAYS}")
-        )
-
-
-def _not_yet_in(history: DataFrame, delivery: DataFrame) -> DataFrame:
-    # Deliveries rarely overlap, so the range test usually skips the history's files outright.
-    first, last = delivery.agg(F.min("txn_seq"), F.max("txn_seq")).first()
-    stored = history.where(F.col("txn_seq").between(F.lit(first), F.lit(last))).select("txn_seq")
-    return delivery.join(stored, "txn_seq", "anti")
+            return _State(self._buckets, 0, {}, [])
+        state = _State(**json.loads(filesystem.read_text(self._spark, f"{current.folder}/{_STATE}")))
+        return state._replace(parts=[_Part(*part) for part in state.parts])

@@ -10,9 +10,11 @@ from ledger_risk.operators.ensemble import predict_ensemble
 from ledger_risk.operators.labels import in_split
 from ledger_risk.operators.matrix import pack_derived
 from ledger_risk.operators.roster import latest_flags
+from ledger_risk.operators.slicing import slice_groups
+from ledger_risk.runtime import broadcast_if_small, materialize
 from ledger_risk.schemas import BIGINT, DOUBLE, FEATURE_NAMES, STRING, struct_of
 from ledger_risk.sources.keyed_table import KeyedTable
-from ledger_risk.sources.versions import Output
+from ledger_risk.sources.versions import Versions
 from ledger_risk.streaming.feature_store import FeatureStore
 from ledger_risk.streaming.sinks import (
     StreamJob,
@@ -29,9 +31,11 @@ def keep_roster_flags(
 ) -> StreamJob:
     """A flag for every roster row: 0 at first, then its account's last one by position."""
     listed = roster.select("row_pos", "account_id")
+    by_account = slice_groups(listed, ["account_id"])
 
     def to_roster_rows(changed: DataFrame) -> DataFrame:
-        return changed.join(listed, "account_id").selectExpr(
+        changed = materialize(changed)
+        return by_account.look_up(broadcast_if_small(changed, changed.count()), "inner").selectExpr(
             "row_pos", "account_id", "coalesce(fraudster, 0) AS fraudster", "updates"
         )
 
@@ -62,8 +66,8 @@ def keep_scores(
     whose features a batch changed are scored again.
     """
     spark = txns.sparkSession
-    store = FeatureStore(Output(spark, f"{location}/features"))
-    table = KeyedTable(Output(spark, f"{location}/table"), ["account_id"], _SCORES)
+    store = FeatureStore(Versions(spark, f"{location}/features"))
+    table = KeyedTable(Versions(spark, f"{location}/table"), ["account_id"], _SCORES)
     volume = f"bigint(features[{FEATURE_NAMES.index('total_transactions')}]) AS total_transactions"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

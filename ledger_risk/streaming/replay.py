@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_risk.sources.tables import Table
-from ledger_risk.sources.versions import Output
+from ledger_risk.sources.versions import Versions
 
 _LEAST_ROWS_PER_TASK = 25_000
 
@@ -19,14 +19,14 @@ def replay(
     few is first copied into smaller files, and a resumed job reads that same copy again.
     """
     folder, rows = table.location(data_dir), table.read(spark, data_dir)
-    copy = Output(spark, f"{location}/replayed")
+    copy = Versions(spark, f"{location}/replayed")
     if copy.current() or len(rows.inputFiles()) < max(batches, 2):
         folder = _divided_copy(rows, copy, batches)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return table.watch(spark, folder, math.ceil(files / batches)).select(*rows.columns)
 
 
-def _divided_copy(rows: DataFrame, copy: Output, batches: int) -> str:
+def _divided_copy(rows: DataFrame, copy: Versions, batches: int) -> str:
     """Write enough files for every batch to keep the cluster busy, without shuffling."""
     if copy.current() is None:
         batch_rows = math.ceil(rows.count() / batches)

@@ -6,14 +6,14 @@ Without an ``interval`` a job works through what has arrived and stops; with one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledger_risk.sources.keyed_table import KeyedTable
-from ledger_risk.sources.versions import Output
+from ledger_risk.sources.versions import Versions
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def add_to_table(
     The stream itself keeps no state, so nothing has to expire and no row is ever too late.
     """
     schema = count(rows).schema.toNullable()
-    totals = {name: "sum" for name in schema.names if name not in keys}
+    totals = {name: f"sum({name})" for name in schema.names if name not in keys}
     table = KeyedTable(_table_at(rows.sparkSession, location), keys, schema, totals)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -88,7 +88,7 @@ def upsert_into_table(
     keys: Sequence[str],
     *,
     to_rows: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-    peaks: Sequence[str] = (),
+    combine: Mapping[str, str] | None = None,
     initial: DataFrame | None = None,
 ) -> StreamJob:
     """Upsert the changed groups of a streaming aggregate into a keyed table after each batch.
@@ -97,8 +97,8 @@ def upsert_into_table(
     with. A version is numbered after its batch, so a repeated batch is recognised and not applied.
     """
     spark = aggregated.sparkSession
-    schema = to_rows(aggregated).schema.toNullable()
-    table = KeyedTable(_table_at(spark, location), keys, schema, dict.fromkeys(peaks, "max"))
+    schema = (to_rows(aggregated) if initial is None else initial).schema.toNullable()
+    table = KeyedTable(_table_at(spark, location), keys, schema, combine or {})
     if initial is not None and not table.has_batch(0):
         table.upsert(initial, 0)
 
@@ -113,5 +113,5 @@ def upsert_into_table(
     return StreamJob([writer.foreachBatch(apply_batch).start()], table.read)
 
 
-def _table_at(spark: SparkSession, location: str) -> Output:
-    return Output(spark, f"{location}/table")
+def _table_at(spark: SparkSession, location: str) -> Versions:
+    return Versions(spark, f"{location}/table")

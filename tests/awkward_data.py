@@ -55,6 +55,9 @@ def write_awkward_folder(folder: Path, seed: int = 7) -> str:
         saved_flags=[(*row, dice.choice([0, 1, 1, None])) for row in _scattered(dice, saved)],
         model_scores=scores + dice.sample(scores, 15),
         csv_lines=list(_csv_lines(dice)),
+        later_txns=[(seq, "test", *rest) for seq, _, *rest in _transactions(dice, home)],
+        later_summaries=[(account, "test", *_summary(dice)) for account in dice.sample(_IDS, 20)],
+        later_roster=[(*row, None) for row in _scattered(dice, roster)],
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledger_risk.operators.neighbours import CELL_ROWS_SETTING
+from ledger_risk.operators.neighbours import BLOCK_ROWS_SETTING
 from ledger_risk.operators.slicing import LARGE_GROUP_SETTING
 from ledger_risk.runtime import BROADCAST_LIMIT_SETTING, small_table
 from ledger_risk.sources import tables
@@ -27,12 +27,13 @@ ALL_TABLES = (
     tables.SAVED_FLAGS,
     tables.SCORES,
     tables.CSV_LINES,
+    *tables.LATER_MONTH,
 )
 
 # With these limits a few hundred rows take the routes that otherwise only huge inputs take.
 AS_IF_HUGE = {
     LARGE_GROUP_SETTING: 8,
-    CELL_ROWS_SETTING: 4,
+    BLOCK_ROWS_SETTING: 7,
     BROADCAST_LIMIT_SETTING: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
@@ -87,12 +88,22 @@ def by_account(rows: DataFrame) -> dict[str, dict]:
     return {row["account_id"]: row for row in records(rows)}
 
 
-def assert_same_rows(actual: Sequence[dict], expected: Sequence[dict]) -> None:
-    """Both hold the same columns and rows, in any row order, up to floating-point noise."""
+def assert_same_rows(
+    actual: Sequence[dict], expected: Sequence[dict], leeway: Mapping[str, float] | None = None
+) -> None:
+    """Both hold the same columns and rows, in any row order, up to floating-point noise.
+
+    ``leeway`` allows single columns a larger absolute difference.
+    """
+    leeway = leeway or {}
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_rank), sorted(expected, key=_rank), strict=True):
         assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"
-        differing = {n: (got[n], wanted[n]) for n in got if not _is_close(got[n], wanted[n])}
+        differing = {
+            name: (value, wanted[name])
+            for name, value in got.items()
+            if not _is_close(value, wanted[name], leeway.get(name, 1e-9))
+        }
         assert not differing, f"{differing} in {got}"
 
 
@@ -121,9 +132,9 @@ def _rank(row: dict) -> tuple:
     return exact, rounded
 
 
-def _is_close(a: object, b: object) -> bool:
+def _is_close(a: object, b: object, leeway: float = 1e-9) -> bool:
     if isinstance(a, list) and isinstance(b, list):
         return len(a) == len(b) and all(map(_is_close, a, b))
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=leeway)
     return type(a) is type(b) and a == b

@@ -5,10 +5,10 @@ from itertools import groupby
 
 import pytest
 
-from ledger_risk.plans import ingestion, ingestion_sql
+from ledger_risk.plans import flags, ingestion, ingestion_sql
 from ledger_risk.runtime import session_settings
+from ledger_risk.sources.deliveries import TRANSACTION_FILES, Deliveries
 from ledger_risk.sources.text_files import read_delivery_folders
-from ledger_risk.sources.versions import Output
 from tests.support import assert_same_rows, physical_plan, records, run_sql
 
 
@@ -42,7 +42,7 @@ def test_loading_twice_gives_the_same_tables(spark, delivered, awkward_dir, tmp_
     for _ in range(2):
         assert_same_rows(records(ingestion.load_splits(spark, delivered[0], tmp_path)), expected)
 
-    folder = Output(spark, f"{tmp_path}/splits").current_folder()
+    folder = f"{tmp_path}/splits"
     loaded = sum(file["loaded"] for file in expected if file["kind"] == "transactions")
     assert spark.read.parquet(f"{folder}/transactions").count() == loaded
     rejected = sum(file["rejected"] for file in expected)
@@ -71,7 +71,42 @@ def test_a_file_name_may_occur_once_in_a_delivery(spark, tmp_path):
 
 
 def test_lines_are_split_once_and_never_shuffled(spark, tiny_dir):
-    txns = ingestion.read_transactions(spark, tiny_dir).where("amount > 0 AND txn_hour > 5")
-    plan = physical_plan(txns)
+    txns = Deliveries.at(spark, tiny_dir, [TRANSACTION_FILES]).transactions()
+    plan = physical_plan(txns.where("amount > 0 AND txn_hour > 5"))
     assert plan.count("split(line_text") == 1
     assert "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize(
+    "job, name, header",
+    [
+        (ingestion.read_transactions, "x_val.csv", "AccountID,Hour"),
+        (ingestion.read_summaries, "x_val_aggregated.csv", "AccountID,MaxIn"),
+        (ingestion.read_labels, "y_val.csv", "AccountID,Fraudster"),
+        (ingestion.read_roster, "roster.csv", "AccountID,Fraudster"),
+    ],
+)
+def test_readers_set_rejected_lines_aside(spark, tmp_path, caplog, job, name, header):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / name).write_text(f"{header}\nC1,1\nC2,one\nC3\n")
+    assert [row.account_id for row in job(spark, f"{tmp_path}/in", tmp_path).collect()] == ["C1"]
+    [folder] = (tmp_path / "quarantine").glob("[a-z]*")
+    rejected = spark.read.parquet(str(folder)).select("line_no", "reason", "line_text")
+    assert sorted(rejected.collect()) == [(3, "bad_number", "C2,one"), (4, "field_count", "C3")]
+    assert "2 unreadable lines" in caplog.text
+
+
+def test_every_roster_file_gets_a_flag_file_whatever_its_name_and_rows(spark, tmp_path):
+    files = {
+        "batch_1/list.csv": "C2,1\nC1,\nC3,1\nC1,0\n",
+        "batch_1/predictions.csv": "C1,0\nC2,0\nC9,1\nC1,1.0\n",
+        "batch_2/list.csv": "C1,1\nC2,\n",
+        "batch_3/list.csv": "cut short\n",
+    }
+    for name, lines in files.items():
+        (path := tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"AccountID,Fraudster\n{lines}")
+    flags.finalize_flag_files(spark, f"{tmp_path}/in", str(tmp_path), roster_name="list.csv")
+    for batch, lines in {1: "C2,0\nC1,1\nC3,0\nC1,1\n", 2: "C1,1\nC2,0\n", 3: ""}.items():
+        parts = sorted(tmp_path.glob(f"flags/batch_id={batch}/*.csv"))
+        assert "".join(part.read_text() for part in parts) == f"AccountID,Fraudster\n{lines}"

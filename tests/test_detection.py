@@ -1,16 +1,21 @@
 """The whole detection, run as the command line runs it."""
 
 import csv
+import json
+import os
 from pathlib import Path
 from statistics import fmean, median
+from unittest.mock import patch
 
 import pytest
 
 from ledger_risk import cli
+from ledger_risk.domain import MODEL_NAMES
+from ledger_risk.models import search
 from ledger_risk.models.detector import Detector
-from ledger_risk.plans import features_sql, ingestion_sql
-from ledger_risk.sources.versions import Output
-from tests.support import run_sql
+from ledger_risk.models.families import Boosted
+from ledger_risk.plans import detection, evaluation, features_sql, ingestion_sql
+from tests.support import f1_at, roc_area, run_sql
 
 
 def run(spark, job, data_dir, output, *options):
@@ -18,8 +23,8 @@ def run(spark, job, data_dir, output, *options):
     return sorted(cli.run(spark, arguments).collect())
 
 
-def written_flags(spark, output, subfolder=""):
-    parts = sorted(Path(Output(spark, f"{output}/flags").current_folder(), subfolder).glob("*.csv"))
+def written_flags(folder):
+    parts = sorted(Path(folder).glob("*.csv"))
     header, *rows = csv.reader("".join(part.read_text("utf-8") for part in parts).splitlines())
     assert header == ["AccountID", "Fraudster"]
     return [(account or None, int(flag)) for account, flag in rows]
@@ -37,13 +42,18 @@ def test_detection_from_tables(spark, sample_dir, tmp_path, caplog):
     with caplog.at_level("INFO", "ledger_risk"):
         flags = run(spark, "detect_accounts", sample_dir, tmp_path, "--grid", "quick")
 
+    published = f"{tmp_path}/detection"
     roster = run_sql("SELECT row_pos, account_id FROM account_roster ORDER BY 1", sample_dir)
     assert [row[:2] for row in flags] == [tuple(row.values()) for row in roster]
     assert_flags_follow_scores(flags, features_sql.FEATURE_MATRIX, sample_dir)
-    assert written_flags(spark, tmp_path) == [(row.account_id, row.fraudster) for row in flags]
-    report = Detector.load(Output(spark, f"{tmp_path}/model")).report
+    assert written_flags(f"{published}/flags") == [(r.account_id, r.fraudster) for r in flags]
+    report = Detector.load(spark, f"{published}/model").report
     assert report["ensemble"]["threshold"] == flags[0].threshold
-    assert run(spark, "detect_with_stored_model", sample_dir, tmp_path) == flags
+    assert run(spark, "flag_month", sample_dir, tmp_path, "--model", f"{published}/model") == flags
+    forest = report["forest"]
+    curve = evaluation.pr_curve(spark, f"{published}/val_scores").where("model_name = 'forest'")
+    [best] = [point for point in curve.collect() if point.threshold == forest["threshold"]]
+    assert best.precision_rate == forest["tp"] / (forest["tp"] + forest["fp"])
 
     scored = [row for row in flags if row.scored]
     assert 0.05 <= fmean(row.fraudster for row in scored) <= 0.35
@@ -67,7 +77,74 @@ def test_detection_from_deliveries(spark, awkward_dir, tmp_path):
     assert_flags_follow_scores(flags, ingestion_sql.FEATURE_MATRIX_FROM_FILES, awkward_dir)
     for batch in {row.batch_id for row in flags}:
         own = [(row.account_id, row.fraudster) for row in flags if row.batch_id == batch]
-        assert written_flags(spark, tmp_path, f"batch_id={batch}") == own
+        assert written_flags(f"{tmp_path}/detection/flags/batch_id={batch}") == own
+
+
+def test_a_plausible_share_of_the_delivered_accounts_is_flagged(spark, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    flags = run(spark, "detect_accounts_from_files", data_dir, tmp_path, "--grid", "quick")
+    assert 0.05 <= fmean(row.fraudster for row in flags if row.scored) <= 0.35
+
+
+def test_flags_are_not_published_without_their_model(spark, tiny_dir, tmp_path):
+    with patch.object(Detector, "write", side_effect=OSError), pytest.raises(OSError):
+        detection.detect_accounts(spark, tiny_dir, str(tmp_path), {"boosted": [Boosted(trees=1)]})
+    assert not (tmp_path / "detection").exists()
+
+
+def test_a_later_month_is_flagged_from_the_store_alone(spark, sample_dir, tmp_path):
+    flags = run(spark, "detect_with_stored_model", sample_dir, tmp_path, "--grid", "quick")
+    roster = run_sql("SELECT row_pos, account_id FROM later_roster ORDER BY 1", sample_dir)
+    assert [row[:2] for row in flags] == [tuple(row.values()) for row in roster]
+    known = "SELECT account_id, split_name FROM later_txns UNION BY NAME FROM later_summaries"
+    assert_flags_follow_scores(flags, known, sample_dir)
+    assert 0.05 <= fmean(row.fraudster for row in flags if row.scored) <= 0.35
+    assert written_flags(tmp_path / "flags") == [(row.account_id, row.fraudster) for row in flags]
+
+    (month := tmp_path / "april").mkdir()
+    for name in ("later_txns.parquet", "later_summaries.parquet"):
+        (month / name).symlink_to(Path(sample_dir, name))
+    listed = [(row.account_id, row.fraudster) for row in flags[::-3]]
+    (month / "watch.txt").write_text("AccountID\n" + "".join(f"{a}\n" for a, _ in listed))
+    options = ["--later-month", "--roster-file", f"{month}/watch.txt", "--model"]
+    with patch.object(search, "fit", side_effect=AssertionError):
+        run(spark, "flag_month", str(month), tmp_path, *options, f"{tmp_path}/models/ensemble")
+    assert written_flags(tmp_path / "flags") == listed
+    with pytest.raises(FileNotFoundError, match="No model"):
+        run(spark, "flag_month", str(month), tmp_path, *options, f"{tmp_path}/models/forest")
+
+
+def test_each_tuned_model_is_stored_and_flags_by_itself(spark, sample_dir, tmp_path):
+    rows = run(spark, "store_tuned_models", sample_dir, tmp_path, "--grid", "quick")
+    for name in MODEL_NAMES:
+        own = [row for row in rows if row.model_name == name]
+        [(threshold, settings)] = {(row.threshold, row.fitted_settings) for row in own}
+        val = list(zip(*((r.score, r.fraudster) for r in own if r.fraudster is not None), strict=True))
+        assert f1_at(threshold, *val) == max(f1_at(score, *val) for score in val[0]) >= 0.55
+        assert all(row.flag == (row.score >= threshold) for row in own)
+    assert json.loads(settings)["depth"] == 3
+
+    flags = run(spark, "flag_month", sample_dir, tmp_path, "--model", f"{tmp_path}/models/{name}")
+    stored = {(row.account_id, row.score, row.flag) for row in own if row.split_name == "test"}
+    assert {(row.account_id, row.score, row.fraudster) for row in flags if row.scored} <= stored
+
+
+def test_curves_of_trained_models_follow_from_the_scores_they_keep(spark, sample_dir, tmp_path):
+    points = run(spark, "trained_model_curves", sample_dir, tmp_path, "--grid", "quick")
+    assert run(spark, "model_curves", f"{tmp_path}/val_scores", tmp_path) == points
+
+    scores, labels = (spark.read.parquet(str(t)) for t in tmp_path.glob("val_scores/*.parquet"))
+    val = scores.join(labels, "account_id").toArrow().to_pydict()
+    members = {name: val[f"{name}_score"] for name in MODEL_NAMES}
+    mean = [(a + b + c) / 3 for a, b, c in zip(*members.values(), strict=True)]
+    for name, own in (members | {"ensemble": mean}).items():
+        curve = [point for point in points if point.model_name == name]
+        assert [point.threshold for point in curve] == sorted(set(own))
+        f1s = [f1_at(point.threshold, own, val["fraudster"]) for point in curve]
+        assert [point.f1 for point in curve] == pytest.approx(f1s)
+        assert [point.f1 for point in curve if point.is_best] == pytest.approx([max(f1s)])
+        assert curve[0].roc_auc == pytest.approx(roc_area(own, val["fraudster"]))
+        assert (curve[0].flagged, curve[0].accounts, curve[0].fpr) == (len(own), len(own), 1)
 
 
 def test_strict_detection_stops_before_writing_anything(spark, awkward_dir, tmp_path):

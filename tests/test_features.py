@@ -2,13 +2,25 @@
 
 import math
 import random
+from unittest.mock import patch
 
 import pytest
 
 from ledger_risk import schemas
-from ledger_risk.operators import features, matrix, profiles, summary, transactions
+from ledger_risk.operators import (
+    evaluation,
+    features,
+    matrix,
+    profiles,
+    slicing,
+    summary,
+    transactions,
+)
 from ledger_risk.operators.features import FeatureRules
+from ledger_risk.operators.slicing import LARGE_GROUP_SETTING
+from ledger_risk.plans import audits
 from ledger_risk.plans import features as jobs
+from ledger_risk.runtime import session_settings
 from ledger_risk.sources.tables import TRANSACTIONS
 from tests.support import assert_same_rows, by_account, physical_plan, records, table
 
@@ -151,6 +163,39 @@ def test_transactions_are_shuffled_once_and_stay_in_the_jvm(spark, tiny_dir, job
     assert "Python" not in plan
 
 
+WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": 10_000}
+
+
+def pushed_filters(rows, table_name):
+    """The filters that reach each scan of a table."""
+    scans = [line for line in physical_plan(rows).splitlines() if f"{table_name}.parquet" in line]
+    return [scan.partition("PushedFilters")[2] for scan in scans]
+
+
+def test_a_hot_account_costs_one_more_scan_that_is_filtered_on_its_id(spark, sample_dir):
+    with (
+        session_settings(spark, {LARGE_GROUP_SETTING: 2000, **WHOLE_PLANS}),
+        patch.object(slicing, "spool", wraps=slicing.spool) as copy_out,
+    ):
+        measured = jobs.account_features(spark, sample_dir)
+        [copying] = copy_out.call_args_list
+        [pushed] = pushed_filters(copying.args[0], "bank_txns")
+        assert "EqualTo(account_id," in pushed
+        assert len(pushed_filters(measured, "bank_txns")) == 1
+    assert_same_rows(records(measured), records(jobs.account_features(spark, sample_dir)))
+
+
+def test_feature_separation_reads_only_train(spark, tiny_dir):
+    with (
+        session_settings(spark, WHOLE_PLANS),
+        patch.object(evaluation, "materialize", wraps=evaluation.materialize) as first_step,
+    ):
+        audits.feature_separation(spark, tiny_dir)
+        for name in ("bank_txns", "supplied_summaries"):
+            scans = pushed_filters(first_step.call_args.args[0], name)
+            assert scans and all("EqualTo(split_name,train)" in pushed for pushed in scans)
+
+
 def test_a_profile_reads_only_its_own_columns(spark, tiny_dir):
     plan = physical_plan(jobs.time_of_day_profile(spark, tiny_dir))
     assert "ReadSchema: struct<split_name:string,account_id:string,txn_hour:bigint>" in plan

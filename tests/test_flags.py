@@ -6,7 +6,6 @@ from ledger_risk import schemas
 from ledger_risk.operators import roster
 from ledger_risk.plans import flags
 from ledger_risk.sources import flag_files
-from ledger_risk.sources.versions import Output
 from tests.support import by_account, table, write_data_folder, write_parquet
 
 ROSTER = [(10, "C3", None), (20, "C9", 1), (30, "C1", 0), (40, "C3", 1)]
@@ -24,7 +23,7 @@ def test_the_last_saved_flag_wins_and_the_file_follows_the_roster(spark, tmp_pat
     result = flags.finalize_flags(spark, data_dir, str(tmp_path / "out"))
 
     assert [row.defaulted for row in sorted(result.collect())] == [True, True, False, True]
-    written = flag_files.read_flags(Output(spark, f"{tmp_path}/out/flags"))
+    written = flag_files.read_flag_file(spark, f"{tmp_path}/out/flags")
     assert sorted(written.collect()) == [(1, "C3", 0), (2, "C9", 0), (3, "C1", 1), (4, "C3", 0)]
     assert "before: C3,None; C9,1; C1,0; C3,1" in caplog.text
     assert "3 missing flags were filled with 0" in caplog.text
@@ -40,7 +39,7 @@ def test_without_saved_flags_the_roster_keeps_its_own(spark, tmp_path, caplog):
 
 def test_feeding_the_published_flags_back_changes_no_flag(spark, tiny_dir, tmp_path):
     first = flags.finalize_flags(spark, tiny_dir, str(tmp_path))
-    again = flags.finalize_flags(spark, tiny_dir, str(tmp_path), earlier=str(tmp_path))
+    again = flags.finalize_flags(spark, tiny_dir, str(tmp_path), earlier=f"{tmp_path}/flags")
     assert sorted(again.collect()) == sorted((*row[:3], False) for row in first.collect())
 
 

@@ -1,42 +1,48 @@
 """The search, the fits and the stored detector, measured on held-out accounts."""
 
+import inspect
 import json
 from dataclasses import replace
 from pathlib import Path
 from statistics import fmean
-from unittest.mock import patch
+from unittest.mock import PropertyMock, patch
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import Observation, Row
 from pyspark.sql import functions as F
 
+from ledger_risk.cli import JOBS
 from ledger_risk.domain import MODEL_NAMES
 from ledger_risk.models import search
 from ledger_risk.models.detector import Detector, fit_detector, train_detector
 from ledger_risk.models.families import FULL_GRIDS, BalancedBoosted, Boosted, Forest, covering_run
 from ledger_risk.models.fitting import first_trees, with_scores
+from ledger_risk.models.importance import permutation_importance
 from ledger_risk.operators.labels import ClassCounts
-from ledger_risk.plans import features, preparation_sql, training
-from ledger_risk.runtime import materialize
+from ledger_risk.operators.scaling import FeatureScale, Scaler
+from ledger_risk.plans import detection, features, preparation_sql, training, trial_runs
+from ledger_risk.runtime import materialize, session_settings
+from ledger_risk.sources.outputs import Output
 from ledger_risk.sources.tables import LABELS
-from ledger_risk.sources.versions import Output
 from tests.support import assert_same_rows, f1_at, records, roc_area, run_jobs, run_sql, table
 
 SMALL_FOREST, SMALL_BOOSTED = Forest(trees=5, depth=3), Boosted(trees=3, depth=2)
 
 TRAINING_JOBS = [
-    training.train_forest,
-    training.train_boosted,
-    training.train_boosted_balanced,
-    training.train_ensemble,
+    trial_runs.train_forest,
+    trial_runs.train_boosted,
+    trial_runs.train_boosted_balanced,
+    trial_runs.train_ensemble,
 ]
 
 
-def made_up_train(spark, negatives, positives):
+def made_up_train(spark, negatives, positives, separation=8):
     dice = np.random.default_rng(10)
     classes = dice.permutation([0] * negatives + [1] * positives).tolist()
-    rows = [(f"C{i}", i, y, dice.normal(8 * y, size=3).tolist()) for i, y in enumerate(classes)]
+    points = [dice.normal(separation * label, size=3).tolist() for label in classes]
+    rows = [(f"C{i}", i, label, points[i]) for i, label in enumerate(classes)]
     schema = "account_id string, row_pos long, fraudster int, features array<double>"
     return table(spark, schema, rows)
 
@@ -48,8 +54,8 @@ def matrix(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def outcomes(spark, sample_dir):
-    jobs = [*TRAINING_JOBS, training.grid_search, training.resampled_fold_scores]
-    return run_jobs(spark, sample_dir, jobs)
+    others = [trial_runs.grid_search, trial_runs.feature_importance, training.resampled_fold_scores]
+    return run_jobs(spark, sample_dir, [training.score_accounts, *TRAINING_JOBS, *others])
 
 
 def test_full_grids_and_their_distinct_fits():
@@ -90,12 +96,76 @@ def test_the_search_reports_the_winner_on_each_fold(outcomes, sample_dir):
         assert [(row.fold, row.held_out, row.positives) for row in rows] == folds
         assert [row.f1 for row in rows] == [2 * r.tp / (r.tp + r.fp + r.positives) for r in rows]
         assert rows[0].mean_f1 == fmean(row.f1 for row in rows) == max(rows[0].candidate_f1s) >= 0.4
+    assert "depth=3" in rows[0].best_settings
+
+
+def test_jobs_search_the_full_grids_unless_told_otherwise():
+    takes = (inspect.signature(job).parameters for job in JOBS.values())
+    assert all(found["grids"].default is FULL_GRIDS for found in takes if "grids" in found)
+
+
+def test_scores_do_not_depend_on_the_number_of_cores(spark):
+    train, scores = made_up_train(spark, 8000, 1500, separation=1), []
+    for cores in (2, 5):
+        with (
+            patch.object(SparkContext, "defaultParallelism", PropertyMock(return_value=cores)),
+            session_settings(spark, {"spark.sql.shuffle.partitions": cores}),
+        ):
+            model = search.TrainingData(train.repartition(cores)).fit(SMALL_FOREST)
+        scores.append([row.score for row in with_scores(train, {"score": model}).collect()])
+    assert scores[0] == scores[1]
+    assert len(set(scores[0])) > 10
+
+
+def test_a_fit_learns_from_a_bounded_sample_but_all_accounts_are_scored(spark):
+    with session_settings(spark, {search.MAX_FIT_ROWS_SETTING: 150}):
+        data = search.TrainingData(made_up_train(spark, 900, 300))
+    with patch.object(search, "fit", wraps=search.fit) as fit:
+        scored = data.out_of_fold_scores(SMALL_BOOSTED).collect()
+    assert all(70 < call.args[1].rows.count() < 130 for call in fit.call_args_list)
+    assert len(scored) == 1200
+    assert fmean(round(row.score) == row.fraudster for row in scored) > 0.95
+
+
+def test_the_untuned_model_ranks_held_out_fraud_first(outcomes, sample_dir):
+    scored = outcomes["score_accounts"].result().to_pylist()
+    scores = {row["account_id"]: row["score"] for row in scored if row["split_name"] == "val"}
+    labels = run_sql("FROM account_labels WHERE split_name = 'val'", sample_dir)
+    known = [(scores[r["account_id"]], r["fraudster"]) for r in labels if r["account_id"] in scores]
+    assert roc_area(*zip(*known, strict=True)) >= 0.8
+
+
+def test_only_a_feature_that_the_model_uses_has_importance(spark):
+    accounts = made_up_train(spark, 300, 100).selectExpr(
+        "* EXCEPT (features)", "'val' AS split_name", "array(0D, features[0], row_pos % 7) AS features"
+    )
+    model = search.TrainingData(accounts).fit(Boosted(trees=1, depth=1))
+    scaler = Scaler(tuple(FeatureScale(n, 1, 0, 1, False) for n in ("constant", "signal", "noise")))
+    rows = permutation_importance(Detector(scaler, {"stump": model}, 0.5), accounts, 5).collect()
+    constant, noise, signal = sorted(rows)
+    assert constant[4:] == noise[4:] == (0, 0)
+    assert signal.accounts == 400
+    # With its one feature shuffled, the model flags a quarter of the accounts at random.
+    assert signal[2:] == pytest.approx((1, 1, 0.75, 0.5), abs=0.08)
+
+
+def test_every_feature_of_the_ensemble_gets_an_importance(outcomes):
+    found = outcomes["feature_importance"].result().to_pydict()
+    val = outcomes["train_ensemble"].result().to_pydict()
+    assert len(set(found["feature_name"])) == 61
+    assert set(found["accounts"]) == {len(val["score"])}
+    assert found["base_f1"][0] == f1_at(val["threshold"][0], val["score"], val["fraudster"])
+    assert found["base_roc_auc"][0] == pytest.approx(roc_area(val["score"], val["fraudster"]))
 
 
 def test_no_fit_sees_its_held_out_fold_even_as_a_neighbour(spark):
     data = search.TrainingData(made_up_train(spark, 45, 15))
-    with patch.object(search, "fit", wraps=search.fit) as fit:
+    with (
+        patch.object(search, "fit", wraps=search.fit) as fit,
+        patch.object(search, "neighbours_by_fold", wraps=search.neighbours_by_fold) as searches,
+    ):
         scored = data.out_of_fold_scores(SMALL_FOREST).collect()
+    assert searches.call_count == 1
     fold_of = {row.account_id: row.fold for row in scored}
 
     assert len(scored) == len(fold_of) == 60
@@ -121,7 +191,8 @@ def test_alike_candidates_are_fitted_once_and_the_earliest_wins(spark):
     data = search.TrainingData(made_up_train(spark, 20, 10))
     with patch.object(search, "fit", wraps=search.fit) as fit:
         tuned = data.tune("balanced", [first, replace(first, max_leaves=31, trees=3)])
-    assert (tuned.settings, tuned.candidate_f1s, fit.call_count) == (first, [1, 1], 3 + 1)
+    fitted = replace(first, max_leaves=4)
+    assert (tuned.settings, tuned.candidate_f1s, fit.call_count) == (fitted, [1, 1], 3 + 1)
 
 
 def test_the_start_of_a_boosted_model_is_the_shorter_model(spark):
@@ -170,17 +241,19 @@ def test_scores_ignore_val_labels_test_rows_and_layout(spark, sample_dir, matrix
 def test_a_stored_detector_scores_as_before_and_checks_its_features(
     spark, sample_dir, matrix, tmp_path
 ):
-    output = Output(spark, f"{tmp_path}/model")
+    output = Output(spark, f"{tmp_path}/models/untuned")
     detector = fit_detector(matrix, LABELS.read(spark, sample_dir), "boosted", SMALL_BOOSTED)
     detector.save(output)
     with patch.object(search, "fit") as fit:
         scored = training.score_accounts(spark, sample_dir, str(tmp_path))
     fit.assert_not_called()
     assert_same_rows(records(scored), records(detector.score(matrix).select(*scored.columns)))
+    with pytest.raises(ValueError, match="no threshold chosen on val"):
+        detection.flag_month(spark, sample_dir, output.location)
 
-    description = json.loads(Path(output.current_folder(), "detector.json").read_text())
+    description = json.loads(Path(output.location, "detector.json").read_text())
     assert description["features"][0]["name"] == "num_transactions"
     reordered = replace(detector.scaler, features=detector.scaler.features[::-1])
     replace(detector, scaler=reordered).save(output)
     with pytest.raises(ValueError, match="other features"):
-        Detector.load(output)
+        Detector.load(spark, output.location)

@@ -7,9 +7,10 @@ from unittest.mock import patch
 
 import pytest
 
-from ledger_risk.operators import networks
+from ledger_risk import schemas
+from ledger_risk.operators import audits, networks, patterns
 from ledger_risk.runtime import session_settings
-from tests.support import table
+from tests.support import physical_plan, table
 
 
 def breadth_first(links, sources):
@@ -64,10 +65,43 @@ def test_paths_of_a_thousand_hops_take_few_passes(spark):
         *pairwise(["ring1", "ring2", "ring3", "ring1", chain[700]]),
     ]
     sources = ["S1", "S2", "S-without-links"]
-    with patch.object(networks, "materialize", wraps=networks.materialize) as one_pass:
+    with patch.object(networks, "write_table", wraps=networks.write_table) as one_pass:
         paths = networks.shortest_paths(
             table(spark, "sender string, recipient string", links),
             table(spark, "account_id string", [[source] for source in sources]),
         )
     assert {row[0]: row[1:] for row in paths.collect()} == breadth_first(links, sources)
     assert one_pass.call_count < 50
+
+
+@pytest.fixture
+def hub(spark, as_if_huge):
+    """Transfers both ways between a hub and 200 others, and from one of those down a short chain."""
+    spokes = [("hub", f"C{n}") for n in range(200)]
+    links = [*spokes, *(link[::-1] for link in spokes), *pairwise(["C0", "D1", "D2", "D3"])]
+    rows = [(n, "train", a, 0, "TRANSFER", b, 1.0, 0.0, 0.0, 0) for n, (a, b) in enumerate(links)]
+    labels = [("hub", "train", 0, 1), ("C0", "train", 1, 0)]
+    return table(spark, schemas.TRANSACTIONS, rows), table(spark, schemas.LABELS, labels)
+
+
+def test_a_hub_s_pairs_are_joined_where_they_lie(hub):
+    exposure, leakage = patterns.counterparty_exposure(*hub), audits.split_leakage(hub[0])
+    for report in (exposure, leakage):
+        assert {"BroadcastHashJoin", "SortMergeJoin"} <= set(physical_plan(report).split())
+    shares = {row.external_id: row[4:] for row in exposure.collect()}
+    assert (shares["C7"], shares["hub"], shares["D3"]) == ((1, 1, 1), (1, 0, 0), (0, 0, None))
+    expected = [("train", "outside", 1, 1, 1, 1), ("train", "train", 402, 202, 203, 402)]
+    assert sorted(leakage.collect()) == expected
+
+
+def test_a_hub_makes_one_network(hub):
+    found = networks.transfer_networks(hub[0]).collect()
+    assert len(found) == 203
+    assert {row[1:] for row in found} == {("C0", 203, 1)}
+
+
+def test_a_pass_writes_only_the_accounts_that_it_improves(spark, hub):
+    paths = networks.fraud_proximity(*hub)
+    hops = {row.account_id: row.hops for row in paths.collect()}
+    assert hops == {"hub": 0, "D1": 2, "D2": 3} | {f"C{n}": 1 for n in range(200)}
+    assert spark.read.parquet(*paths.inputFiles()).count() == 204

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, and survive stops at any point."""
 
 import random
+from collections import Counter
 from pathlib import Path
 from unittest.mock import patch
 
@@ -14,10 +15,18 @@ from ledger_risk.operators.features import features_with_summary
 from ledger_risk.plans import evaluation, features, streams, streams_sql
 from ledger_risk.sources.keyed_table import KeyedTable
 from ledger_risk.sources.tables import LABELS, ROSTER, SAVED_FLAGS, SCORES, TRANSACTIONS
-from ledger_risk.sources.versions import Output
-from ledger_risk.streaming import accounts, flags
+from ledger_risk.sources.versions import Versions
+from ledger_risk.streaming import accounts, feature_store, flags
 from ledger_risk.streaming.feature_store import FeatureStore
-from tests.support import assert_same_rows, by_account, records, run_sql, table, write_parquet
+from tests.support import (
+    assert_same_rows,
+    by_account,
+    physical_plan,
+    records,
+    run_sql,
+    table,
+    write_parquet,
+)
 
 
 class Landing:
@@ -106,7 +115,7 @@ def test_a_backfill_runs_in_three_batches(spark, tiny_dir, tmp_path, files, is_c
     counts = streams.stream_daily_counts(spark, data_dir, str(output))
 
     assert_same_rows(records(counts), run_sql(streams_sql.STREAM_DAILY_COUNTS, tiny_dir))
-    assert len(list(Output(spark, f"{output}/daily_counts/table").versions())) == 3
+    assert len(list(Versions(spark, f"{output}/daily_counts/table"))) == 3
     assert (output / "daily_counts" / "replayed").exists() == is_copied
 
 
@@ -143,7 +152,7 @@ def deposits(spark, *rows):
 def test_a_delivery_rewrites_only_the_accounts_it_changes(spark, tmp_path):
     first = deposits(spark, (1, "idle", 0), (2, "fading", 250), (3, "busy", 400), (4, "calm", 399))
     second = deposits(spark, (3, "busy", 400), (5, "busy", 30), (6, "new", 480))
-    store = FeatureStore(Output(spark, str(tmp_path)))
+    store = FeatureStore(Versions(spark, str(tmp_path)))
     store.merge(first, "first")
     with patch.object(KeyedTable, "write_version", side_effect=OSError), pytest.raises(OSError):
         store.merge(second, "second")
@@ -155,3 +164,54 @@ def test_a_delivery_rewrites_only_the_accounts_it_changes(spark, tmp_path):
 
     store.merge(second, "second")
     assert store.table.last_written().count() == 0
+
+
+def test_a_delivery_for_one_account_reads_only_its_bucket(spark, tmp_path):
+    store = FeatureStore(Versions(spark, str(tmp_path)), buckets=16)
+    store.merge(deposits(spark, *((n, f"C{n % 50}", n) for n in range(200))), "first")
+    [history] = tmp_path.glob("v*/transactions")
+    own = spark.read.parquet(str(history)).where("account_id = 'C7'").first().bucket
+    others = [f for f in history.glob("*/*.parquet") if f.parent.name != f"bucket={own}"]
+    assert len(others) > 10
+    for file in others:
+        file.write_text("made-up damage, which fails any job that opens this file")
+
+    store.merge(deposits(spark, (500, "C7", 3)), "second")
+    [row] = store.table.last_written().collect()
+    assert (row.account_id, row.total_transactions, row.first_delivery) == ("C7", 5, "first")
+
+
+def test_the_history_is_merged_into_few_parts(spark, tmp_path):
+    store = FeatureStore(Versions(spark, str(tmp_path)), buckets=1)
+    rows = [(n, "C1", 5 - n) for n in range(5)]
+    with patch.object(feature_store, "spool", wraps=feature_store.spool) as read_back:
+        for n, row in enumerate(rows):
+            store.merge(deposits(spark, row, rows[0]).distinct(), str(n))
+    parts = {Path(file).parents[1] for file in read_back.call_args.args[0].inputFiles()}
+    assert sorted(part.name for part in parts) == ["merged-1", "transactions"]
+    expected = features_with_summary(deposits(spark, *rows))
+    assert_same_rows(records(store.table.read().select(*expected.columns)), records(expected))
+
+
+def test_summaries_keep_only_counts_in_one_state_row_a_day(spark, tiny_dir, tmp_path):
+    streams.stream_account_summary(spark, tiny_dir, str(tmp_path))
+    state = spark.read.format("statestore").load(f"{tmp_path}/account_summaries/checkpoint")
+    assert {kind for _, kind in state.select("value.*").dtypes} == {"bigint"}
+    assert state.count() == len(run_sql(streams_sql.STREAM_DAILY_COUNTS, tiny_dir))
+
+
+def test_a_batch_adds_few_files_to_a_day_however_many_tasks_read_it(spark, tiny_dir, tmp_path):
+    TRANSACTIONS.read(spark, tiny_dir).repartition(8).write.parquet(f"{tmp_path}/landing")
+    txns = TRANSACTIONS.watch(spark, f"{tmp_path}/landing")
+    accounts.ingest_transactions(txns, str(tmp_path), files_per_day=2).wait()
+    assert max(Counter(file.parent for file in tmp_path.glob("table/**/*.parquet")).values()) <= 2
+
+
+def test_an_account_that_fills_the_roster_is_not_shuffled(spark, tmp_path, as_if_huge):
+    roster = table(spark, schemas.FLAGS, [(n, f"C{n * (n % 3)}", None) for n in range(90)])
+    write_parquet(tmp_path / "landing" / "1.parquet", schemas.FLAGS, [(1, "C0", 1), (2, "C1", 1)])
+    saved = SAVED_FLAGS.watch(spark, f"{tmp_path}/landing")
+    with patch.object(KeyedTable, "upsert", autospec=True, side_effect=KeyedTable.upsert) as upsert:
+        stored = flags.keep_roster_flags(saved, roster, f"{tmp_path}/job").wait()
+    assert "BroadcastHashJoin" in physical_plan(upsert.call_args.args[1])
+    assert stored.where("fraudster = 1").count() == 31
