@@ -22,6 +22,15 @@ def stated_sql(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+def leeway(name: str, data_dir: str) -> dict[str, float]:
+    """Rounding can break a tie between two accounts' features, and so move an area by half a pair."""
+    if name != "feature_separation":
+        return {}
+    pairs = "sum(fraudster) * sum(1 - fraudster) AS pairs"
+    [train] = run_sql(f"SELECT {pairs} FROM account_labels WHERE split_name = 'train'", data_dir)
+    return {"roc_auc": 2 / (train["pairs"] or 1)}
+
+
 @pytest.fixture(scope="module", params=CASES)
 def case(request, spark):
     """Runs the selected jobs side by side, which is several times faster than one by one."""
@@ -38,4 +47,4 @@ def test_job_agrees_with_its_sql(case, name):
     case_name, data_dir, outcomes = case
     expected = run_sql(stated_sql(name), data_dir)
     assert expected or case_name == "empty"
-    assert_same_rows(outcomes[name].result().to_pylist(), expected)
+    assert_same_rows(outcomes[name].result().to_pylist(), expected, leeway(name, data_dir))
