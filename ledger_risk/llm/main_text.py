@@ -48,9 +48,9 @@ _ENDS = {
 # Words in a class, id or role that mark page furniture, and those that mark the article.
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies share "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu "
+    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
+    "share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _ARTICLE_WORDS = set("article content entry main post story".split())
 

@@ -52,8 +52,8 @@ class Mix:
     """A planned mix.
 
     ``sizes`` has a ``row`` number for each document, with its ``size`` and its source's
-    ``source_size`` and ``target``. ``pieces`` is the schedule: from word ``slot_start`` on, the block
-    in ``slot`` holds ``words`` words of that row in ``epoch``, from the document's word ``start``.
+    ``source_size`` and ``target``. ``pieces`` is the schedule: from its word ``slot_start`` on, the
+    block in ``slot`` holds ``words`` words of that row in ``epoch``, from the row's word ``start``.
     """
 
     sizes: DataFrame
@@ -121,10 +121,11 @@ def plan_mix(
 
     lane_words = max(1, budget / (_LANES_PER_PARTITION * shuffle_partitions(spark)))
     plans = [
-        (n, name, words, float(t), round(t), math.ceil(t / max(words, 1)), math.ceil(t / lane_words))
-        for n, (name, words, t) in enumerate(zip(names, sizes, targets, strict=True))
+        (n, name, size, float(t), round(t), math.ceil(t / max(size, 1)), math.ceil(t / lane_words))
+        for n, (name, size, t) in enumerate(zip(names, sizes, targets, strict=True))
     ]
-    sources = broadcast_if_small(small_table(spark, plans, StructType.fromDDL(_SOURCES)), len(plans))
+    sources = small_table(spark, plans, StructType.fromDDL(_SOURCES))
+    sources = broadcast_if_small(sources, len(plans), sum(len(name or "") for name in names))
     sized = sized.join(sources.withColumnRenamed("source", "name"), F.expr("source <=> name"))
     slots = _schedule(sources, [math.ceil(Fraction(round(t), block_words)) for t in targets])
     pieces = _blocks(sized, block_words, seed).join(slots, ["source_no", "block"])
@@ -180,7 +181,8 @@ def _schedule(sources: DataFrame, blocks: Sequence[int]) -> DataFrame:
     count = sum(blocks)
     point = f"bigint(CAST(slot AS decimal(19)) * {golden_step(count)} % {max(count, 1)})"
     cumulative = [str(edge) for edge in accumulate(blocks)]
-    slots = with_bucket(sources.sparkSession.range(count).toDF("slot"), "source_no", point, cumulative)
+    slots = sources.sparkSession.range(count).toDF("slot")
+    slots = with_bucket(slots, "source_no", point, cumulative)
     placed = slots.join(sources.select("source_no", "lanes"), "source_no").selectExpr(
         "*", f"slot / {max(count, 1)} AS place", "1L AS size"
     )

@@ -80,14 +80,14 @@ def drop_near_duplicates(
 def hamming_links(fingerprints: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
     """Edges ``a``, ``b`` that connect what the pairs within ``radius`` bits connect.
 
-    ``fingerprints`` holds each ``fingerprint`` once. A bucket gives fewer edges than it has members.
+    ``fingerprints`` holds each ``fingerprint`` once. A bucket has fewer edges than members.
     """
     if not 0 <= radius <= _LARGEST_RADIUS:
         raise ValueError(f"The distance must be from 0 to {_LARGEST_RADIUS} bits.")
     # A larger bucket varies in more than r + 1 bits, so that each of its masks splits it.
     limit = max(bucket_limit, 2 ** (radius + 1))
     first_masks = covering_masks(np.array([-1]), radius)[0].tolist()
-    waiting = fingerprints.select("fingerprint", F.lit(first_masks).cast("array<long>").alias("masks"))
+    waiting = fingerprints.withColumn("masks", F.lit(first_masks).cast("array<long>"))
     links = []
     while True:
         entries = waiting.selectExpr("fingerprint", "explode(masks) AS mask").selectExpr(
@@ -133,13 +133,13 @@ def covering_masks(positions: np.ndarray, radius: int) -> np.ndarray:
 
 def _groups(docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the key of its group's ``leader``."""
-    signed = settle(
-        docs.select(document_key().alias("key"), simhash("text", shingle_words).alias("fingerprint"))
-    )
+    bits = simhash("text", shingle_words)
+    signed = settle(docs.select(document_key().alias("key"), bits.alias("fingerprint")))
     first = "min(struct(key.doc_id IS NULL AS lacks_id, key)) AS first"
     distinct = settle(signed.groupBy("fingerprint").agg(F.expr(first)))
     links = hamming_links(distinct, radius, bucket_limit)
-    connected = settle(connected_components(distinct.selectExpr("fingerprint AS node", "first"), links))
+    nodes = distinct.selectExpr("fingerprint AS node", "first")
+    connected = settle(connected_components(nodes, links))
     leaders = with_group_facts(connected, ["component"], "min(first).key AS leader")
     return look_up(signed, leaders.selectExpr("node AS fingerprint", "leader"), ["fingerprint"])
 

@@ -4,7 +4,7 @@ Besides a weight, each term has a short vector, and every two terms of a text ad
 of their vectors. So an insult beside a mention of a group can count for more than the two apart,
 which no sum of weights can express.
 
-The terms of a text are its lower-cased runs of letters and digits and their stems, hashed to 32 bits.
+A text's terms are its lower-cased runs of letters and digits and their stems, hashed to 32 bits.
 A term is present or absent, so one insult weighs the same in a long text as in a short one.
 """
 
@@ -134,7 +134,8 @@ def _telling_terms(sample: DataFrame, total: int, toxic: int, count: int) -> pa.
     """
 
     def entropy(ones: Column, rows: Column) -> Column:
-        whole, first, second = (n * F.ln(F.greatest(n, F.lit(1))) for n in (rows, ones, rows - ones))
+        counts = (rows, ones, rows - ones)
+        whole, first, second = (count * F.ln(F.greatest(count, F.lit(1))) for count in counts)
         return whole - first - second
 
     hits, docs, share = F.col("hits"), F.col("docs"), (toxic + 1) / (total + 2)
@@ -177,7 +178,8 @@ def _fit(examples: pa.Table, telling: pa.Table, training: Training) -> ToxicityM
         known = places[ranges(starts[batch], sizes[batch])]
         slopes = _loss_slopes(model, known, sizes[batch], labels[batch])
         rate = training.learning_rate * min(1, 2 * (1 - step / training.steps))
-        for values, slope, penalty, moment in zip(parameters, slopes, penalties, moments, strict=True):
+        updates = zip(parameters, slopes, penalties, moments, strict=True)
+        for values, slope, penalty, moment in updates:
             slope = slope + penalty * values / len(labels)
             moment[0] += (slope - moment[0]) / min(step, 10)
             moment[1] += (slope**2 - moment[1]) / min(step, 200)

@@ -2,9 +2,9 @@
 
 One more coordinate puts all vectors on a sphere, where the largest inner product is the smallest
 distance (Neyshabur and Srebro, 2015). Each table hashes a point by the cells that several Gaussian
-projections fall in (Datar et al., 2004). A query visits its own bucket and then the buckets one step
-away in some projections, likeliest first (Lv et al., 2007). The candidates of all tables are merged
-and ranked by their exact inner product.
+projections fall in (Datar et al., 2004). A query visits its own bucket and then the buckets one
+step away in some projections, likeliest first (Lv et al., 2007). The candidates of all tables are
+merged and ranked by their exact inner product.
 
 Vectors are dealt to shards by id, and each shard holds its part of every table, so a crowded bucket
 is spread over all shards. Blocks of queries visit each shard, which returns k rows a query at most.
@@ -74,8 +74,11 @@ class HashTables:
         """Each vector's bucket, one row for each table."""
         scaled = vectors / self.longest
         points = np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
-        tables = enumerate(zip(self.directions, self.shifts, self.strides, strict=True))
-        return np.stack([np.floor(points @ d.T + b).astype(np.int64) @ s + n for n, (d, b, s) in tables])
+        keys = np.empty((len(self.strides), len(points)), np.int64)
+        for table, strides in enumerate(self.strides):
+            cells = np.floor(points @ self.directions[table].T + self.shifts[table])
+            keys[table] = cells.astype(np.int64) @ strides + table
+        return keys
 
     def visits(self, query: np.ndarray) -> np.ndarray:
         """The buckets that a query visits in order, one row for each table."""
@@ -210,9 +213,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _calibrated(
-    queries: list[np.ndarray], neighbours: list[np.ndarray], longest: float, recall: float, seed: int
+    queries: list[np.ndarray],
+    neighbours: list[np.ndarray],
+    longest: float,
+    recall: float,
+    seed: int,
 ) -> HashTables | None:
-    """The most selective tables that find ``recall`` of the neighbours, with the probes it takes."""
+    """The most selective tables that find ``recall`` of the neighbours, with the fewest probes."""
     for projections in _PROJECTIONS if queries else ():
         tables = HashTables.draw(len(queries[0]), projections, longest, seed)
         is_hit = [

@@ -69,7 +69,8 @@ def test_the_query_agrees_with_merging(spark, sample_dir, vocabulary):
 @pytest.mark.parametrize("is_packed", [False, True])
 def test_odd_rows_survive_a_round_trip(spark, vocabulary, is_packed):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None, "<|endoftext|>")], "ids", "decoded")
-    found, theirs = records(decode(encode(docs, vocabulary, is_packed), vocabulary)), merging(vocabulary)
+    found = records(decode(encode(docs, vocabulary, is_packed), vocabulary))
+    theirs = merging(vocabulary)
     assert len(found) == len(ODD_TEXTS) + 1
     for row in found:
         ids = theirs(row["text"] or "")

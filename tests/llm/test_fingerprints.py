@@ -51,7 +51,8 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(compared):
         change, none = row["changes"]
         assert Counter(map(named.get, change.removed)) == Counter(old) - Counter(new)
         assert Counter(map(named.get, change.added)) == Counter(new) - Counter(old)
-        shared, either = (Counter(old) & Counter(new)).total(), (Counter(old) | Counter(new)).total()
+        shared = (Counter(old) & Counter(new)).total()
+        either = (Counter(old) | Counter(new)).total()
         assert change.likeness == (shared / either if either else 1)
         assert (change.fingerprint == row["fingerprint"]) == (Counter(old) == Counter(new))
         assert tuple(none) == (row["fingerprint"], [], [], 1, CELLS)
@@ -66,7 +67,8 @@ def test_tables_grow_with_the_difference_and_not_with_the_text(compared):
 
 def test_stored_fingerprints_give_the_difference_or_nothing(pairs, compared):
     prints = pairs.withColumns({side: fingerprint(side) for side in ("old", "new")})
-    for row, full in zip(records(compare_fingerprints(prints, "old", "new")), compared, strict=True):
+    found = records(compare_fingerprints(prints, "old", "new"))
+    for row, full in zip(found, compared, strict=True):
         change = full["changes"][0]
         expected = change[1:4] if change.cells == CELLS else (None, None, None)
         assert (row["removed"], row["added"], row["likeness"]) == expected

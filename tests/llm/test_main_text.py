@@ -31,10 +31,12 @@ def test_the_query_finds_each_page_s_article(spark, sample_dir):
 @pytest.mark.parametrize(
     "furniture",
     [
-        *(f"<{tag}><p>{OTHER}</p></{tag}>" for tag in "nav header footer aside form noscript".split()),
-        *(f'<div class="{name}"><p>{OTHER}</div>' for name in ("ad", "cookie-notice", "leftSidebar")),
+        *(f"<{tag}><p>{OTHER}</p></{tag}>" for tag in ("nav", "header", "footer", "aside", "form")),
+        f"<noscript><p>{OTHER}</p></noscript>",
+        *(f'<div class="{n}"><p>{OTHER}</div>' for n in ("ad", "cookie-notice", "leftSidebar")),
         f'<section id="comments">{f"<article><p>{OTHER}</p></article>" * 30}</section>',
-        f'<div role="navigation">{OTHER}</div><p hidden>{OTHER}</p><p style="display: none">{OTHER}</p>',
+        f'<div role="navigation">{OTHER}</div>',
+        f'<p hidden>{OTHER}</p><p style="display: none">{OTHER}</p>',
         f'<script>var a = "</p><p>{OTHER}";</script><style>p {{}}</style><!-- <p>{OTHER} -->',
         f'<span class="sponsored">{OTHER}</span><select><option>{OTHER}</select>',
         f"<div><ul>{LINKS}</ul></div>",
@@ -50,16 +52,28 @@ def test_furniture_goes_from_around_and_within_the_article(furniture, tag):
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
-        (f"<div><div>{BODY * 3}</div></div><div><div><p>Short aside</p></div></div>", [ONE, TWO] * 3),
-        (f"<h1>Ferry</h1><div>{BODY * 2}</div><p>It sank.</p><p>Top</p>", ["Ferry", *[ONE, TWO] * 2, "It sank."]),
+        (f"<div><div>{BODY * 3}</div></div><div><div><p>An aside</p></div></div>", [ONE, TWO] * 3),
+        (
+            f"<h1>Ferry</h1><div>{BODY * 2}</div><p>It sank.</p><p>Top</p>",
+            ["Ferry", *[ONE, TWO] * 2, "It sank."],
+        ),
         (f"<div><div>{BODY * 2}</div></div><div><div>{BODY}</div></div>", [ONE, TWO] * 3),
-        (f"<article><header><h1>Ferry</h1><p>By us</p></header>{BODY}</article>", ["Ferry", ONE, TWO]),
-        (f"<article><h2>A</h2><section><div>{BODY * 9}</div></section><p>z", ["A", *[ONE, TWO] * 9, "z"]),
+        (f"<article><header><h1>Ferry</h1><p>By us</p></header>{BODY}", ["Ferry", ONE, TWO]),
+        (
+            f"<article><h2>A</h2><section><div>{BODY * 9}</div></section><p>z",
+            ["A", *[ONE, TWO] * 9, "z"],
+        ),
         (f'<body class="nav-open"><form><div class="sidebar-layout"><main>{BODY}', [ONE, TWO]),
         (f'<div class="has-sidebar tag-ads">{BODY}</div>', [ONE, TWO]),
         ("<article><ul><li>a<li>b<ol><li>c</ol></ul><table><tr><td>d<td>e</table>", [*"abcde"]),
-        ("<article><p><b>un<i>clo</i>sed<br>line<p> a\n\t&amp;lt; &#233;&nbsp;&#x65E5; ", ["unclosed line", "a &lt; é 日"]),
-        ('<article><p><a href="/">Only a link</a></p>bare<p>x</p>text</article>', ["Only a link", "bare", "x", "text"]),
+        (
+            "<article><p><b>un<i>clo</i>sed<br>line<p> a\n\t&amp;lt; &#233;&nbsp;&#x65E5; ",
+            ["unclosed line", "a &lt; é 日"],
+        ),
+        (
+            '<article><p><a href="/">Only a link</a></p>bare<p>x</p>text</article>',
+            ["Only a link", "bare", "x", "text"],
+        ),
         (f'<article><p class="ad">{OTHER}<p>{ONE}<p hidden>{OTHER}<p>{TWO}', [ONE, TWO]),
         ("Just text", ["Just text"]),
         (f"<nav>{OTHER}</nav><ul>{LINKS}</ul><footer>{OTHER}</footer>", []),
@@ -69,7 +83,9 @@ def test_layouts(page, blocks):
     assert main_text(page) == "\n".join(blocks)
 
 
-SCRAPS = "<p> </p> <div> </div> <a> <li> <td> <article> <main> <h1> <header> <nav> </b> <![ <!-- &# x < >"
+SCRAPS = """
+    <p> </p> <div> </div> <a> <li> <td> <article> <main> <h1> <header> <nav> </b>
+    <![ <!-- &# x < >"""
 
 
 @given(st.lists(st.sampled_from(SCRAPS.split())))

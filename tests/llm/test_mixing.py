@@ -39,7 +39,8 @@ def assert_meets_targets(usage, rows):
     expected = Counter((doc_id, len(words_of(text))) for doc_id, text, _ in rows)
     assert Counter((row.doc_id, row.size) for row in usage) == expected
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         epochs = row.target / max(row.source_size, 1)
         assert int(epochs) * row.size <= row.taken <= min(int(epochs) + 1, 3) * row.size
         taken[row.source] += row.taken
@@ -71,7 +72,8 @@ def test_odd_rows_are_planned_and_given_as_planned(spark, skewed_rows):
         balance[row.doc_id] += row.taken
     for row in mixed:
         balance[row["doc_id"]] -= len(words_of(row["text"]))
-        assert any(n == row["doc_id"] and (text or "").startswith(row["text"]) for n, text, _ in rows)
+        originals = [text or "" for doc_id, text, _ in rows if doc_id == row["doc_id"]]
+        assert any(text.startswith(row["text"]) for text in originals)
     assert not any(balance.values())
     places = [(row["slot"], row["slot_start"]) for row in mixed]
     assert places == sorted(set(places))

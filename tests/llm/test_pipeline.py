@@ -50,7 +50,7 @@ def test_repeated_passages_are_cut_and_clean_documents_untouched(steps):
     assert Counter((doc.doc_id, *words_of(doc.text)) for doc in after) == Counter(
         (doc_id, *kept) for doc_id, *_, kept in expected if kept
     )
-    clean = {doc.text for doc, (_, _, removed, _) in zip(before, expected, strict=True) if not removed}
+    clean = {doc.text for doc, (*_, cut, _) in zip(before, expected, strict=True) if not cut}
     assert clean <= {doc.text for doc in after}
     assert all(doc.n_chars == len(doc.text) for doc in after)
 
@@ -72,7 +72,8 @@ def test_every_use_is_encoded(spark, steps):
 
 def test_without_labels_only_documents_without_letters_go(spark):
     docs = table(spark, DOCUMENTS.schema, [(1, "text", None, None, 4), (2, "12", None, None, 2)])
-    assert [doc.doc_id for doc in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [doc.doc_id for doc in kept.collect()] == [1]
 
 
 def test_a_run_over_an_empty_table(spark, tmp_path):

@@ -54,7 +54,7 @@ def test_the_query_agrees_with_brute_force(spark, tiny_dir):
     assert set(map(tuple, near_duplicates(spark, tiny_dir).collect())) == expected
 
 
-@pytest.mark.parametrize(("positions", "radius"), [(-1, 0), (-1, 3), (0x0F0F00F031, 4), (0b1111, 3)])
+@pytest.mark.parametrize("positions, radius", [(-1, 0), (-1, 3), (0x0F0F00F031, 4), (0b1111, 3)])
 def test_some_mask_avoids_every_choice_of_differing_bits(positions, radius):
     masks = covering_masks(np.array([positions]), radius)[0].tolist()
     assert all(mask and not mask & ~positions for mask in masks)

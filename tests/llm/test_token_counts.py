@@ -58,7 +58,7 @@ def test_ties_and_unknown_characters_go_as_in_the_library(seed):
     pieces |= {SPACE + piece for piece in sorted(pieces)[::3]} | {SPACE * rng.randint(1, 2)}
     scores = {piece: -float(len(piece) + (rng.random() < 0.2)) for piece in sorted(pieces)}
     vocabulary = UnigramVocabulary(scores, byte_fallback=seed % 2 == 0)
-    ours, theirs = PieceCounter(scores, vocabulary.byte_fallback, None).count, library_count(vocabulary)
+    ours, theirs = PieceCounter(*astuple(vocabulary)).count, library_count(vocabulary)
     for length in range(60):
         text = "".join(rng.choices("aaabbbéé ?日", k=length))
         assert ours(text) == theirs(text), text

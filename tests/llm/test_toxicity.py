@@ -25,7 +25,7 @@ def test_held_out_accuracy(spark):
     assert len(found) == len(stored(data_dir, "documents"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in found)
-    unseen = [(row.score, truth[row.doc_id]) for row in found if row.held_out and row.doc_id in truth]
+    unseen = [(r.score, truth[r.doc_id]) for r in found if r.held_out and r.doc_id in truth]
     assert roc_area(*zip(*unseen, strict=True)) >= 0.95
     assert f1_at(0.5, *zip(*unseen, strict=True)) >= 0.85
 
@@ -54,7 +54,7 @@ def test_the_score_sums_over_every_pair():
 
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark):
     # "grubby" is a made-up insult.
-    lessons = [(n, f"you are {'grubby' if n % 4 == 0 else ''} number{n % 3}") for n in range(20, 100)]
+    lessons = [(n, f"you are {'grubby' * (n % 4 == 0)} number{n % 3}") for n in range(20, 100)]
     labels = [(n, int(n % 4 == 0)) for n in range(20, 100)]
     labels += [(20, 0), (21, None), (None, 1), (999, 1), (0, 0), (1, 0)]
     rows = [*enumerate(ODD_TEXTS), *lessons, *lessons[:3], (None, ODD_TEXTS[-1] + "GRUBBY.")]

@@ -22,14 +22,14 @@ def recall_of(found, vectors, query_ids, k):
     for query, rows in lists.items():
         scores = {n: float(np.dot(vectors[query], v)) for n, v in vectors.items() if n != query}
         assert [row.rank for row in rows] == list(range(1, k + 1))
-        assert [row.score for row in rows] == pytest.approx([scores[row.vec_id] for row in rows], 1e-12)
+        assert all(row.score == pytest.approx(scores[row.vec_id], 1e-12) for row in rows)
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
         hits += len({row.vec_id for row in rows} & {*sorted(scores, key=lambda n: -scores[n])[:k]})
     return hits / (k * len(lists))
 
 
 def test_the_query_reaches_its_recall(spark, sample_dir):
-    vectors = {row["vec_id"]: np.array(row["embedding"]) for row in stored(sample_dir, "embeddings")}
+    vectors = {r["vec_id"]: np.array(r["embedding"]) for r in stored(sample_dir, "embeddings")}
     found = similar_embeddings(spark, sample_dir).collect()
     assert recall_of(found, vectors, [n for n in vectors if n % 20 == 0], 20) >= 0.9
 
