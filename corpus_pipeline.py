@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order.
+"""From raw documents to token ids in training order: ``python corpus_pipeline.py INPUT OUTPUT``.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of ``documents``.
@@ -6,6 +6,8 @@ but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from ledger_risk.llm import byte_bpe, language, mixing, passages, simhash
 from ledger_risk.llm.frames import settle
 from ledger_risk.llm.queries import SOURCE_WEIGHTS
 from ledger_risk.llm.tables import BYTE_RANKS_FILE, DOCUMENTS, tokenizer_file
+from ledger_risk.runtime import build_session, discard
+from ledger_risk.sources.outputs import Output
 
 _COLUMNS = DOCUMENTS.schema.names
 
@@ -66,13 +70,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, with a Parquet table in the shared folder between each two."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    *preparing, (_, last) = STAGES
-    for _, stage in preparing:
-        docs = settle(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``, storing each one's result in the shared folder."""
+    first, *middle, last = (stage for _, stage in STAGES)
+    docs = settle(first(spark, DOCUMENTS.read(spark, sf_dir), sf_dir))
+    for stage in middle:
+        earlier, docs = docs, settle(stage(spark, docs, sf_dir))
+        discard(earlier)
     return last(spark, docs, sf_dir)
 
 
+def main() -> None:
+    """Run the pipeline on a data folder and publish the token ids."""
+    parser = argparse.ArgumentParser(description="Turn documents into token ids for training.")
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="where to publish the table of token ids")
+    arguments = parser.parse_args()
+    with build_session() as spark:
+        Output(spark, arguments.output).replace_table(run(spark, arguments.input))
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
