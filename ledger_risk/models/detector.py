@@ -53,13 +53,14 @@ class Detector:
     def calibrated_threshold(self) -> float:
         """The threshold, which must have been chosen on val."""
         if self.threshold is None:
-            raise ValueError("This model has no threshold chosen on val, so it cannot flag accounts.")
+            raise ValueError("This model has no threshold chosen on val, so it cannot flag.")
         return self.threshold
 
     def member(self, name: str) -> Detector:
         """One member as a detector of its own, with its own threshold."""
         report = self.report[name]
-        return Detector(self.scaler, {name: self.members[name]}, report["threshold"], {name: report})
+        alone = {name: self.members[name]}
+        return Detector(self.scaler, alone, report["threshold"], {name: report})
 
     def save(self, output: Output) -> None:
         """Publish the detector, replacing the one that was there."""

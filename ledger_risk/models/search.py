@@ -2,8 +2,8 @@
 
 MLlib's cross-validator would resample once per candidate and does not expose confusion counts.
 Here each fold's rows are prepared once, candidates that one fit can stand for share it, and the
-fits run side by side. One neighbour search serves all folds, and oversampling takes from it only the
-rows of its own fit, never the held-out fold.
+fits run side by side. One neighbour search serves all folds, and oversampling takes from it only
+the rows of its own fit, never the held-out fold.
 
 Fits learn from a bounded sample of the labelled accounts, about ``spark.ledger_risk.maxFitRows``.
 Held-out results and scores always cover every account.
@@ -132,7 +132,8 @@ class TrainingData:
         missing = [recipe for recipe in wanted if recipe not in self._prepared]
         for label, recall in {self._search_for(*recipe) for recipe in missing if recipe[0]}:
             if (label, recall) not in self._neighbours:
-                found = neighbours_by_fold(self._sample.where(f"fraudster = {label}"), recall=recall)
+                minority = self._sample.where(f"fraudster = {label}")
+                found = neighbours_by_fold(minority, recall=recall)
                 self._neighbours[label, recall] = materialize(found)
         made = concurrently(self.spark, (partial(self._without, *recipe) for recipe in missing))
         self._prepared.update(zip(missing, made, strict=True))

@@ -54,8 +54,8 @@ def feature_drift(standardised: DataFrame) -> DataFrame:
 def behaviour_change(first: DataFrame, later: DataFrame, scaler: Scaler) -> DataFrame:
     """Compare each account's features in two months, in units of their deviation on train.
 
-    ``distance`` is the Euclidean length of the change. ``top_feature`` moved most, the earliest on a
-    tie, and by ``top_change``. All three are null for an account that is not ``seen_in`` both.
+    ``distance`` is the Euclidean length of the change. ``top_feature`` moved most, the earliest on
+    a tie, and by ``top_change``. All three are null for an account that is not ``seen_in`` both.
     """
     scales = double_array([f.scale for f in scaler.features] or [1.0] * len(FEATURE_NAMES))
     scaled = f"transform(later, (value, i) -> (value - first[i]) / {scales}[i])"

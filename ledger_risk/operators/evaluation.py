@@ -148,7 +148,7 @@ def scorecard(counts: DataFrame, models: Sequence[str]) -> DataFrame:
 
 def all_curves(counts: DataFrame, models: Sequence[str]) -> DataFrame:
     """Every point of the precision-recall, ROC and F1 curves, with each model's areas and best."""
-    cards = scorecard(counts, models).selectExpr("model_name", "threshold AS best", "roc_auc", "pr_auc")
+    cards = scorecard(counts, models).withColumnRenamed("threshold", "best").drop("f1", *CELLS)
     return counts.join(F.broadcast(cards), "model_name").selectExpr(
         "model_name",
         "threshold",

@@ -5,8 +5,8 @@ mark day boundaries, middle amounts and first appearances, which turns peaks, me
 counts into ordinary aggregates. Sorts spill to disk, so no account's values are held in memory.
 
 Very large accounts are copied out by one more scan, filtered on their ids, and all further work on
-them reads that copy. They are spread over many tasks in slices of time, and the few features that do
-not add up across such slices are measured separately.
+them reads that copy. They are spread over many tasks in slices of time, and the few features that
+do not add up across such slices are measured separately.
 """
 
 from __future__ import annotations

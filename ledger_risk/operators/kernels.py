@@ -106,7 +106,7 @@ def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _efforts(
     queries: pa.RecordBatch | pa.Table, cells: Cells, among: np.ndarray, effort: float | None
 ) -> np.ndarray:
-    """The part of each query's ``reach`` that parts it from each cell; infinite if not to be searched.
+    """How far each cell is from each query, as a part of its ``reach``; infinite if not to search.
 
     A cell's members lie within its ball, and beyond the plane between it and the query's own cell.
     Without an ``effort`` only that own cell is searched, and with one only the others.

@@ -102,7 +102,8 @@ class _CellIndex:
             placed.selectExpr("*", f"{copy_number} AS copy").where(f"copy <= {k + 1}")
         )
         radii, sizes = np.full(len(centres.value), -np.inf), np.zeros(len(centres.value), int)
-        for cell, size, radius in members.groupBy("cell").agg(F.count("*"), F.max("offset")).collect():
+        extents = members.groupBy("cell").agg(F.count("*"), F.max("offset"))
+        for cell, size, radius in extents.collect():
             sizes[cell], radii[cell] = size, radius
 
         starts, rows = sizes.cumsum() - sizes, _block_rows(points)
@@ -141,7 +142,7 @@ class _CellIndex:
         return _nearest(hits, self.k, "account_id, neighbour_fold").drop("neighbour_rank")
 
     def _visit(self, queries: DataFrame, effort: float | None) -> DataFrame:
-        """Search the other cells within ``effort`` times a query's reach, or without one its own."""
+        """Search the other cells within ``effort`` times a query's reach, or else its own cell."""
         spark, cells, k = queries.sparkSession, self.cells, self.k
         routed = queries.select("account_id", "fold", "features", "cell", "reach").mapInArrow(
             lambda batches: (blocks_in_reach(b, Cells(*cells.value), effort) for b in batches),

@@ -97,7 +97,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         later = labelled.selectExpr("node AS later_node", "component AS later")
         merged = levels.pop().withColumn("later_node", F.xxhash64("merged_into"))
         level = slice_groups(merged, ["later_node"])
-        # A look-up with large groups reads the table twice, which must not compound over the levels.
+        # A look-up with large groups reads its table twice, which must not compound over levels.
         labelled = level.look_up(spool(later) if level.large else later).selectExpr(
             "*", f"coalesce(later, struct({len(levels)}, merged_into)) AS component"
         )
@@ -145,7 +145,8 @@ def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
             .agg(F.expr("min(struct(path.hops + length AS hops, path.source_id)) AS path"))
         )
         offered = broadcast_if_small(offers.toDF("recipient", "offer"), offers.count())
-        as_good = reached().join(offered, F.expr("account_id = recipient AND path <= offer"), "semi")
+        is_no_better = F.expr("account_id = recipient AND path <= offer")
+        as_good = reached().join(offered, is_no_better, "semi")
         frontier = write_table(offers.join(as_good, "account_id", "anti"), f"{log}/{passes}")
         discard(offers)
     discard(*stored)

@@ -104,7 +104,7 @@ def pass_through_accounts(txns: DataFrame, within_hours: int = HOURS_PER_DAY) ->
     """How much of the cash that each account takes in leaves again at once.
 
     Each transfer or withdrawal uses up what is left of the deposits before it, oldest first, that
-    are less than ``within_hours`` old. ``passed_on`` is the total used up, and ``pass_through_rate``
+    are less than ``within_hours`` old. ``passed_on`` is the total used up and ``pass_through_rate``
     its share of the deposits. Delivery order decides within an hour.
 
     Rows are first reduced to one per account and hour, so a busy account is spread over its hours.
@@ -149,7 +149,8 @@ def pass_through_accounts(txns: DataFrame, within_hours: int = HOURS_PER_DAY) ->
         hours.groupBy(*ACCOUNT[::-1])
         .agg(F.expr(matched), F.expr("max(came_in) > 0 AS has_deposits"))
         .where("has_deposits")
-        .selectExpr(*ACCOUNT, "cash.passed_on + cash.waiting + cash.aged AS deposited", "cash.passed_on")
+        .select(*ACCOUNT, "cash.*")
+        .selectExpr(*ACCOUNT, "passed_on + waiting + aged AS deposited", "passed_on")
         .selectExpr("*", "passed_on / deposited AS pass_through_rate")
     )
 

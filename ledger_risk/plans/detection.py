@@ -87,7 +87,10 @@ def flag_month(
     """
     detector = Detector.load(spark, model)
     threshold = detector.calibrated_threshold()
-    roster = read_flag_file(spark, roster_file) if roster_file else month.roster.read(spark, data_dir)
+    if roster_file:
+        roster = read_flag_file(spark, roster_file)
+    else:
+        roster = month.roster.read(spark, data_dir)
     scores = detector.score(feature_matrix(spark, data_dir, [TEST], month))
     flags = flag_roster(roster, materialize(scores), threshold)
     publish_flags(flags, Output.of_job(spark, output, "flags"))

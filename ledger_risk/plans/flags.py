@@ -121,7 +121,8 @@ def upsert_flags(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def _reconciled(spark: SparkSession, data_dir: str, earlier: str | None = None) -> DataFrame:
     if earlier:
-        saved = flag_files.read_flag_file(spark, earlier) if filesystem.exists(spark, earlier) else None
+        is_there = filesystem.exists(spark, earlier)
+        saved = flag_files.read_flag_file(spark, earlier) if is_there else None
     else:
         saved = SAVED_FLAGS.read(spark, data_dir) if SAVED_FLAGS.exists(spark, data_dir) else None
     if saved is None:

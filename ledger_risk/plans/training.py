@@ -78,7 +78,7 @@ def train_ensemble(
 def store_tuned_models(
     spark: SparkSession, data_dir: str, output: str | None = None, grids: Grids = FULL_GRIDS
 ) -> DataFrame:
-    """Store each family's winner by itself, then score and flag val and test with what was stored."""
+    """Store each family's winner by itself, then score and flag val and test from the store."""
     matrix, labels = materialize(feature_matrix(spark, data_dir)), LABELS.read(spark, data_dir)
     detector = train_detector(matrix, labels, grids).detector
     accounts = materialize(in_split(matrix, VAL, TEST).join(labels, list(ACCOUNT), "left"))
@@ -90,9 +90,11 @@ def store_tuned_models(
         named = loaded.score(accounts).withColumn("model_name", F.lit(name))
         scores = named.select("model_name", *ACCOUNT, "fraudster", "score")
         flags = flag_accounts(scores, loaded.calibrated_threshold(), "flag")
-        return flags.withColumn("fitted_settings", F.lit(json.dumps(loaded.report[name]["settings"])))
+        settings = json.dumps(loaded.report[name]["settings"])
+        return flags.withColumn("fitted_settings", F.lit(settings))
 
-    return reduce(DataFrame.union, concurrently(spark, (partial(store_and_apply, n) for n in grids)))
+    applied = concurrently(spark, (partial(store_and_apply, name) for name in grids))
+    return reduce(DataFrame.union, applied)
 
 
 def trained_model_curves(

@@ -119,22 +119,31 @@ def input_kinds(roster_name: str = ROSTER_NAME) -> tuple[FileKind, ...]:
 
 
 class Deliveries:
-    """The files of the given kinds in a table of raw lines, with their headers read."""
-
-    def __init__(self, lines: DataFrame, kinds: Sequence[FileKind] = ALL_KINDS):
+    """The files of the given kinds in a table of raw lines, with their headers read.
+
+    A header is a file's lowest line. If lines are ``numbered_from_one`` that needs no search.
+    """
+
+    def __init__(
+        self,
+        lines: DataFrame,
+        kinds: Sequence[FileKind] = ALL_KINDS,
+        *,
+        numbered_from_one: bool = False,
+    ):
         self.kinds = tuple(kinds)
         self._all_lines = lines
         self._lines = lines.where(" OR ".join(kind.selector for kind in kinds))
         first_lines = self._lines.groupBy(*FILE).agg(F.expr("min(line_no) AS line_no"))
-        self._file_count, last_header_no = first_lines.selectExpr(
-            "count(*)", "coalesce(max(line_no), 0)"
-        ).first()
+        latest = first_lines.selectExpr("coalesce(max(line_no), 0)")
+        last_header_no = 1 if numbered_from_one else latest.first()[0]
         self._headers = materialize(
             self._lines.where(f"line_no <= {last_header_no}")
             .groupBy(*FILE)
             .agg(F.expr("min(line_no) AS header_no"), F.expr("min_by(line_text, line_no) AS text"))
             .selectExpr(*FILE, "header_no", f"{csv_text.split_fields('text')} AS header")
         )
+        self._file_count = self._headers.count()
         self._parsed = {layout: self._parse(kind) for layout, kind in _by_layout(kinds).items()}
 
     @classmethod
@@ -144,7 +153,7 @@ class Deliveries:
         """Open a data folder that has a table of raw lines, or else a folder of CSV files."""
         if tables.CSV_LINES.exists(spark, location):
             return cls(tables.CSV_LINES.read(spark, location), kinds)
-        return cls(read_delivery_folders(spark, location), kinds)
+        return cls(read_delivery_folders(spark, location), kinds, numbered_from_one=True)
 
     def store(self) -> None:
         """Parse the lines now and keep the result, for a job that needs it more than once."""

@@ -53,8 +53,9 @@ def read_flag_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_flag_file(spark: SparkSession, location: str) -> DataFrame:
     """The rows of a flag or roster file of any name, in the form of ``schemas.FLAGS``."""
     [name] = PREDICTION_FILES.splits
-    lines = read_flag_lines(spark, location).selectExpr("0L AS batch_id", f"'{name}' AS file_name", "*")
-    delivery = Deliveries(lines, [PREDICTION_FILES])
+    lines = read_flag_lines(spark, location)
+    lines = lines.selectExpr("0L AS batch_id", f"'{name}' AS file_name", "*")
+    delivery = Deliveries(lines, [PREDICTION_FILES], numbered_from_one=True)
     if count := delivery.rejected_lines().count():
         log.warning("%d unreadable lines of %s were left out", count, location)
     return delivery.numbered_rows(PREDICTION_FILES).select("row_pos", "account_id", "fraudster")

@@ -44,14 +44,15 @@ class Output:
 
     @contextmanager
     def publish(self) -> Iterator[str]:
-        """Yield a new folder to fill. It becomes the output only if the block ends without error."""
+        """Yield a new folder to fill. It becomes the output if the block ends without error."""
         spark, location = self.spark, self.location
         is_taken = filesystem.exists(spark, location)
         if is_taken and not filesystem.exists(spark, f"{location}/{_STAGED}"):
             raise FileExistsError(f"{location} exists and is not an earlier output")
         parent, _, name = location.rstrip("/").rpartition("/")
         unique = f"{name}-{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-        staging, archive = (f"{parent or '.'}/_{use}/{unique}" for use in ("unfinished", "superseded"))
+        staging = f"{parent or '.'}/_unfinished/{unique}"
+        archive = f"{parent or '.'}/_superseded/{unique}"
         yield staging
         filesystem.create_text(spark, f"{staging}/{_STAGED}", "")
         if is_taken:

@@ -79,7 +79,8 @@ def keep_account_summaries(
         with_day(rows.where("txn_hour IS NOT NULL"))
         .groupBy(*ACCOUNT, "day_index")
         .agg(*(F.count_if(clock == hour).alias(name) for hour, name in enumerate(hours)))
-        .select(*ACCOUNT, F.greatest(*hours).alias("in_hour"), sum(map(F.col, hours)).alias("in_day"))
+        .withColumns({"in_hour": F.greatest(*hours), "in_day": sum(map(F.col, hours))})
+        .select(*ACCOUNT, "in_hour", "in_day")
     )
     of_batch = {
         **plain_metrics(),

@@ -85,7 +85,8 @@ class FeatureStore:
             latest_days = state.latest_days | {
                 split: max(day, state.latest_days.get(split, day)) for split, day in days.items()
             }
-            *span, buckets = fresh.selectExpr("min(txn_seq)", "max(txn_seq)", "collect_set(bucket)").first()
+            facts = fresh.selectExpr("min(txn_seq)", "max(txn_seq)", "collect_set(bucket)")
+            *span, buckets = facts.first()
             touched, earlier = broadcast_if_small(fresh.select(*ACCOUNT).distinct(), count), []
             if state.parts:
                 near = self._read(state.parts).where(F.col("bucket").isin(buckets))
@@ -165,5 +166,6 @@ class FeatureStore:
         current = self._versions.current()
         if current is None:
             return _State(self._buckets, 0, {}, [])
-        state = _State(**json.loads(filesystem.read_text(self._spark, f"{current.folder}/{_STATE}")))
+        stored = filesystem.read_text(self._spark, f"{current.folder}/{_STATE}")
+        state = _State(**json.loads(stored))
         return state._replace(parts=[_Part(*part) for part in state.parts])

@@ -119,7 +119,8 @@ def test_each_tuned_model_is_stored_and_flags_by_itself(spark, sample_dir, tmp_p
     for name in MODEL_NAMES:
         own = [row for row in rows if row.model_name == name]
         [(threshold, settings)] = {(row.threshold, row.fitted_settings) for row in own}
-        val = list(zip(*((r.score, r.fraudster) for r in own if r.fraudster is not None), strict=True))
+        labelled = [(row.score, row.fraudster) for row in own if row.fraudster is not None]
+        val = list(zip(*labelled, strict=True))
         assert f1_at(threshold, *val) == max(f1_at(score, *val) for score in val[0]) >= 0.55
         assert all(row.flag == (row.score >= threshold) for row in own)
     assert json.loads(settings)["depth"] == 3

@@ -137,7 +137,9 @@ def test_the_untuned_model_ranks_held_out_fraud_first(outcomes, sample_dir):
 
 def test_only_a_feature_that_the_model_uses_has_importance(spark):
     accounts = made_up_train(spark, 300, 100).selectExpr(
-        "* EXCEPT (features)", "'val' AS split_name", "array(0D, features[0], row_pos % 7) AS features"
+        "* EXCEPT (features)",
+        "'val' AS split_name",
+        "array(0D, features[0], row_pos % 7) AS features",
     )
     model = search.TrainingData(accounts).fit(Boosted(trees=1, depth=1))
     scaler = Scaler(tuple(FeatureScale(n, 1, 0, 1, False) for n in ("constant", "signal", "noise")))

@@ -86,7 +86,8 @@ def test_the_recall_applies_to_a_small_search_too(spark):
     points = np.random.default_rng(4).normal(size=(300, 12))
     exact = {(row["account_id"], row["neighbour_id"]) for row in brute_force(points)}
     found = nearest_neighbours(accounts(spark, points), recall=0.8).collect()
-    assert np.mean([(r.account_id, r.neighbour_id) in exact for r in found]) == pytest.approx(0.8, 0.01)
+    recall = np.mean([(row.account_id, row.neighbour_id) in exact for row in found])
+    assert recall == pytest.approx(0.8, 0.01)
 
 
 def test_synthetic_rows_balance_the_classes_between_near_neighbours(spark):

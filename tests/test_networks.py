@@ -76,7 +76,7 @@ def test_paths_of_a_thousand_hops_take_few_passes(spark):
 
 @pytest.fixture
 def hub(spark, as_if_huge):
-    """Transfers both ways between a hub and 200 others, and from one of those down a short chain."""
+    """Transfers both ways between a hub and 200 others, and from one of those down a chain."""
     spokes = [("hub", f"C{n}") for n in range(200)]
     links = [*spokes, *(link[::-1] for link in spokes), *pairwise(["C0", "D1", "D2", "D3"])]
     rows = [(n, "train", a, 0, "TRANSFER", b, 1.0, 0.0, 0.0, 0) for n, (a, b) in enumerate(links)]

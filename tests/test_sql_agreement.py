@@ -23,7 +23,7 @@ def stated_sql(name: str) -> str | None:
 
 
 def leeway(name: str, data_dir: str) -> dict[str, float]:
-    """Rounding can break a tie between two accounts' features, and so move an area by half a pair."""
+    """Rounding can break a tie between two accounts, and each moves an area by half a pair."""
     if name != "feature_separation":
         return {}
     pairs = "sum(fraudster) * sum(1 - fraudster) AS pairs"

@@ -32,9 +32,8 @@ def txns(spark, *lines):
 
 
 def assert_rows(result, *expected):
-    kinds = [float if kind == "double" else lambda value: value for _, kind in result.dtypes]
-    typed = [[v if v is None else kind(v) for kind, v in zip(kinds, row, strict=True)] for row in expected]
-    assert_same_rows(records(result), [dict(zip(result.columns, row, strict=True)) for row in typed])
+    typed = table(result.sparkSession, result.schema.toNullable(), expected)
+    assert_same_rows(records(result), records(typed))
 
 
 def matrix(spark, *rows):
@@ -56,7 +55,7 @@ def test_transaction_quality(spark):
 
 
 def test_vocabulary_audit(spark):
-    rows = txns(spark, line("C1", to="m1"), line("C1", to=""), line(None, action="FEE", split="val"))
+    rows = txns(spark, line("C1", to="m1"), line("C1", to=""), line(None, 0, "FEE", split="val"))
     assert_rows(
         audits.vocabulary_audit(rows),
         ("train", "txn_action", "TRANSFER", 2, 1, True),
@@ -159,7 +158,8 @@ def test_feature_drift(spark):
 
 def test_behaviour_change(spark):
     first = matrix(spark, ("test", "gone"), ("test", "same", 7), ("test", "moved", 0, 4, 0))
-    later = matrix(spark, ("test", "new", *[0] * 12, 5), ("test", "same", 7), ("test", "moved", 2, 0, 4))
+    new = ("test", "new", *[0] * 12, 5)
+    later = matrix(spark, new, ("test", "same", 7), ("test", "moved", 2, 0, 4))
     scaler = Scaler(tuple(FeatureScale(name, 9, 100.0, 2.0, False) for name in FEATURE_NAMES))
     assert_rows(
         diagnostics.behaviour_change(first, later, scaler),
@@ -195,7 +195,8 @@ def test_a_burst_spans_24_hours_and_the_empty_string_is_a_recipient(spark):
         *(line("C2", hour, to=to) for hour, to in [(0, "A"), (24, "B"), (None, "C")]),
         line("C2", 1, "PAYMENT", "M1"),
     )
-    assert_rows(patterns.quick_transfer_fanout(rows), ("train", "C1", 3, 10, 4), ("train", "C2", 1, 0, 1))
+    bursts = patterns.quick_transfer_fanout(rows)
+    assert_rows(bursts, ("train", "C1", 3, 10, 4), ("train", "C2", 1, 0, 1))
 
 
 def test_mutual_transfers_and_exposure(spark):
