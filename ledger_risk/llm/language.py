@@ -13,6 +13,8 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,8 @@ from ledger_risk.llm.batches import (
     ranges,
     translated,
 )
-from ledger_risk.llm.frames import with_fields
+from ledger_risk.llm.frames import settle, with_fields
+from ledger_risk.runtime import small_table
 
 UNDETERMINED = "und"
 SAMPLE_DOCS = 256
@@ -73,23 +76,13 @@ def learn_languages(
         .where("lang IS NOT NULL")
         .where(has_letter("text"))
     )
-    drawn = (
-        labelled.select("lang", "draw")
-        .distinct()
-        .selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY draw) AS place")
-        .where(f"place <= {sample_docs}")
-        .select("lang", "draw")
-        .limit(MAX_LANGUAGES * sample_docs + 1)
-        .toArrow()
-    )
-    if len(drawn["lang"].unique()) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} languages to learn.")
+    drawn = _lowest_draws(labelled.select("lang", "draw").distinct(), sample_docs)
     references = (
-        labelled.join(F.broadcast(docs.sparkSession.createDataFrame(drawn)), ["lang", "draw"])
+        labelled.join(F.broadcast(drawn), ["lang", "draw"])
         .select("lang", F.substring("text", 1, reference_chars).alias("text"))
         .distinct()
         .groupBy("lang")
-        .applyInArrow(lambda sample: _reference(sample, reference_chars), "lang string, text string")
+        .applyInArrow(lambda rows: _reference(rows, reference_chars), "lang string, text string")
     )
     return LanguageModel(dict(sorted(references.collect())))
 
@@ -166,7 +159,8 @@ class _CrossParser:
         if readable and self._automata:
             bits = self._count_phrases([strings[n] for n in readable]) * self._phrase_bits
             excess = (bits - bits.min(axis=1, keepdims=True)) / self._phrase_bits.mean()
-            winners[readable], scores[readable] = bits.argmin(axis=1), 1 / np.exp(-excess).sum(axis=1)
+            winners[readable] = bits.argmin(axis=1)
+            scores[readable] = 1 / np.exp(-excess).sum(axis=1)
         return self._languages[winners], scores
 
     def _count_phrases(self, texts: list[str]) -> np.ndarray:
@@ -187,6 +181,22 @@ class _CrossParser:
         return np.add.reduceat(by_block, places[:-1] // BLOCK_CHARS) - padding[:, None]
 
 
+def _lowest_draws(draws: DataFrame, count: int) -> DataFrame:
+    """Each language's ``count`` lowest draws.
+
+    Draws are spread evenly, so a language's size tells below which value those lie, with a wide
+    margin. No language is ever sorted.
+    """
+    spark, draws = draws.sparkSession, settle(draws)
+    sizes = draws.groupBy("lang").agg(F.expr("count(*) AS size"))
+    if sizes.count() > MAX_LANGUAGES:
+        raise ValueError(f"There are more than {MAX_LANGUAGES} languages to learn.")
+    is_low = f"(draw / {2**64}D + 0.5) * size <= {2 * count + 50}"
+    low = sorted(draws.join(F.broadcast(sizes), "lang").where(is_low).drop("size").collect())
+    lowest = (row for _, rows in groupby(low, itemgetter(0)) for row in islice(rows, count))
+    return small_table(spark, lowest, draws.schema)
+
+
 def _folded(character: str) -> str:
     return character.lower()[0] if is_letter_or_mark(character) else " "
 
