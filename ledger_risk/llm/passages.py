@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.llm.batches import WORD, Words, as_bytes, as_lists, computed, offsets_of, ranges
-from ledger_risk.llm.frames import attach, document_key, pick, settle, with_fields, with_group_facts
+from ledger_risk.llm.frames import attach, document_key, settle, with_fields, with_group_facts
+from ledger_risk.runtime import discard
 
 WINDOW_WORDS = 50
 SHARD_STRETCHES = 2048
@@ -35,7 +36,7 @@ SHARD_STRETCHES = 2048
 # One anchor fills at most this part of a shard before it is spread over several.
 _LANES_PER_SHARD = 4
 
-# Periodic text keeps one anchor for as long as it lasts, so stretches also end at multiples of this.
+# Periodic text keeps one anchor however long it is, so stretches also end at multiples of this.
 _STRETCH_WINDOWS = 1024
 
 # Words become code points from here on, clear of the surrogates.
@@ -61,19 +62,21 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
-    found = _occurrences(_routed_stretches(docs, window, shard_stretches), window)
+    stretches = _routed_stretches(docs, window, shard_stretches)
     spans = F.expr("sort_array(collect_set(struct(start, end))) AS removed_spans")
-    marked = attach(docs, settle(found.groupBy("key").agg(spans)))
+    marked = attach(docs, settle(_occurrences(stretches, window).groupBy("key").agg(spans)))
+    discard(stretches)
     fields = f"text string, n_words long, n_removed long, removed_spans {_SPANS}"
     return with_fields(marked, computed(_cut, fields, "text", "removed_spans"))
 
 
 def _routed_stretches(docs: DataFrame, window: int, shard_stretches: int) -> DataFrame:
     """The stretches whose anchor is in several documents, each with its ``text`` and ``shard``."""
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    # The key is made before the rows multiply, or a text would be hashed once for each stretch.
+    texts = docs.where("doc_id IS NOT NULL").select(document_key().alias("key"), "text")
     fields = "stretches array<struct<anchor: long, start: int, words: int>>"
-    cut_up = with_fields(texts, computed(partial(_stretches, window=window), fields, "text"))
-    stretches = settle(cut_up.select(document_key().alias("key"), F.inline("stretches")))
+    cut_up = computed(partial(_stretches, window=window), fields, "text")["stretches"]
+    stretches = settle(texts.select("key", F.inline(cut_up)))
     lane_stretches = math.ceil(shard_stretches / _LANES_PER_SHARD)
     shared = with_group_facts(
         stretches,
@@ -84,14 +87,12 @@ def _routed_stretches(docs: DataFrame, window: int, shard_stretches: int) -> Dat
     )
     listed = F.expr("sort_array(collect_set(struct(start, words, anchor, lanes))) AS stretches")
     wanted = settle(shared.groupBy("key").agg(listed))
-    shards = math.ceil((wanted.selectExpr("sum(size(stretches))").first()[0] or 1) / shard_stretches)
+    discard(stretches)
+    count = wanted.selectExpr("coalesce(sum(size(stretches)), 1)").first()[0]
+    shards = math.ceil(count / shard_stretches)
     return settle(
-        pick(texts, wanted)
-        .select(
-            document_key().alias("key"),
-            F.regexp_extract_all("text", F.lit(WORD), 0).alias("all_words"),
-            "stretches",
-        )
+        texts.join(wanted, "key")
+        .withColumn("all_words", F.regexp_extract_all("text", F.lit(WORD), 0))
         .selectExpr("key", "all_words", "inline(stretches)")
         .selectExpr(
             "key",
@@ -158,7 +159,7 @@ def _stretches(texts: pa.Array, window: int) -> tuple[pa.Array]:
 def _window_digests(texts: pa.Array, window: int) -> tuple[pa.Array]:
     words = Words.of(texts)
     owners, starts = _windows(words, window)
-    halves = [_slide(words.hashes(seed), window, _chained)[starts].view(np.int64) for seed in (0, 1)]
+    halves = [_slide(words.hashes(n), window, _chained)[starts].view(np.int64) for n in (0, 1)]
     digests = pa.StructArray.from_arrays(halves, ["window", "check"])
     return (as_lists(digests, np.bincount(owners, minlength=len(texts))),)
 
