@@ -6,6 +6,8 @@ token that is compatible with the one before, and steps back when none is. Only
 reaches any position, which is therefore given up at most once.
 
 Bytes are held as Latin-1 text, which is what the Aho-Corasick automaton of the vocabulary matches.
+Letters and digits are those of the ``regex`` package's Unicode version, so a tokenizer built on
+another version can split differently around the newest characters.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 import base64
 import math
 import struct
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -47,7 +49,9 @@ class ByteVocabulary:
             raise ValueError("A byte-level vocabulary needs a token for every single byte.")
 
     @classmethod
-    def read(cls, spark: SparkSession, location: str, pattern: str = SPLIT_PATTERN) -> ByteVocabulary:
+    def read(
+        cls, spark: SparkSession, location: str, pattern: str = SPLIT_PATTERN
+    ) -> ByteVocabulary:
         """Read a rank file: on each line, a token in base 64 and its rank."""
         fields = filesystem.read_bytes(spark, location).split()
         tokens, ranks = map(base64.b64decode, fields[::2]), map(int, fields[1::2])
@@ -61,13 +65,8 @@ def encode(docs: DataFrame, vocabulary: ByteVocabulary, packed: bool = False) ->
     value, as training loaders map them. A null or empty text has no ids. Rows are encoded one by
     one, repeats included.
     """
-    encoder = PerWorker(docs.sparkSession, Encoder, dict(vocabulary.ranks), vocabulary.pattern)
-
-    def ids_of(texts: pa.Array) -> tuple:
-        rows = list(map(encoder.get().encode, as_strings(texts)))
-        return rows if packed else _unpacked(rows), [len(row) // _ID.itemsize for row in rows]
-
     fields = f"ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    ids_of = _encoding(docs.sparkSession, vocabulary, packed)
     return with_fields(docs, computed(ids_of, fields, "text"))
 
 
@@ -76,20 +75,21 @@ def decode(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
 
     It is null if the ids are null or cut short, or if one is null or not in the vocabulary.
     """
-    spellings = PerWorker(encoded.sparkSession, _spellings, dict(vocabulary.ranks))
+    bytes_of = _decoding(encoded.sparkSession, vocabulary)
+    return with_fields(encoded, computed(lambda ids: [bytes_of(ids)], "decoded binary", "ids"))
 
-    def bytes_of(ids: pa.Array) -> tuple[pa.Array]:
-        is_whole = ids.is_valid()
-        if not isinstance(ids, pa.ListArray):
-            rows = as_bytes(ids)
-            is_whole = pc.and_(is_whole, [len(row) % _ID.itemsize == 0 for row in rows])
-            ids = _unpacked([b"" if len(row) % _ID.itemsize else row for row in rows])
-        known, tokens = spellings.get()
-        spelled = tokens.take(pc.index_in(ids.flatten().cast(known.type), known))
-        joined = pc.binary_join(as_lists(spelled, ids.value_lengths().fill_null(0)), b"")
-        return (pc.if_else(is_whole, joined, None),)
 
-    return with_fields(encoded, computed(bytes_of, "decoded binary", "ids"))
+def round_trip(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
+    """:func:`encode` with packed ids and then :func:`decode`, both in one Python worker."""
+    ids_of = _encoding(docs.sparkSession, vocabulary, packed=True)
+    bytes_of = _decoding(docs.sparkSession, vocabulary)
+
+    def both_ways(texts: pa.Array) -> tuple:
+        ids, counts = ids_of(texts)
+        return ids, counts, bytes_of(ids)
+
+    fields = "ids binary, n_tokens long, decoded binary"
+    return with_fields(docs, computed(both_ways, fields, "text"))
 
 
 class Encoder:
@@ -138,7 +138,7 @@ class Encoder:
         return chosen[1:]
 
     def _stay_apart(self, pair: tuple[int, int]) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank and leftmost first, gives them back."""
+        """Whether merging two tokens' bytes, lowest rank and leftmost first, gives them back."""
         tokens = [self._tokens[token] for token in pair if token != _NO_TOKEN]
         parts, rank_of = list("".join(tokens)), self._ranks.get
         ranks = [rank_of(a + b, math.inf) for a, b in pairwise(parts)]
@@ -157,6 +157,34 @@ class Encoder:
         return next((self._ranks[p] for p in prefixes if p in self._ranks), _NO_TOKEN)
 
 
+def _encoding(spark: SparkSession, vocabulary: ByteVocabulary, packed: bool) -> Callable:
+    encoder = PerWorker(spark, Encoder, dict(vocabulary.ranks), vocabulary.pattern)
+
+    def ids_of(texts: pa.Array) -> tuple[pa.Array, list[int]]:
+        rows = list(map(encoder.get().encode, as_strings(texts)))
+        counts = [len(row) // _ID.itemsize for row in rows]
+        return pa.array(rows, pa.binary()) if packed else _unpacked(rows), counts
+
+    return ids_of
+
+
+def _decoding(spark: SparkSession, vocabulary: ByteVocabulary) -> Callable:
+    spellings = PerWorker(spark, _spellings, dict(vocabulary.ranks))
+
+    def bytes_of(ids: pa.Array) -> pa.Array:
+        is_whole = ids.is_valid()
+        if not isinstance(ids, pa.ListArray):
+            rows = as_bytes(ids)
+            is_whole = pc.and_(is_whole, [len(row) % _ID.itemsize == 0 for row in rows])
+            ids = _unpacked([b"" if len(row) % _ID.itemsize else row for row in rows])
+        known, tokens = spellings.get()
+        spelled = tokens.take(pc.index_in(ids.flatten().cast(known.type), known))
+        joined = pc.binary_join(as_lists(spelled, ids.value_lengths().fill_null(0)), b"")
+        return pc.if_else(is_whole, joined, None)
+
+    return bytes_of
+
+
 def _unpacked(rows: list[bytes]) -> pa.ListArray:
     ids = np.frombuffer(b"".join(rows), _ID)
     return as_lists(ids, [len(row) // _ID.itemsize for row in rows])

@@ -88,10 +88,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoding_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's number of BPE tokens, with digests of their ids and of what they decode to."""
+    """Each document's number of BPE tokens, with digests of the ids and of the decoded bytes."""
     vocabulary = byte_bpe.ByteVocabulary.read(spark, tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir))
-    encoded = byte_bpe.encode(DOCUMENTS.read(spark, data_dir), vocabulary, packed=True)
-    return byte_bpe.decode(encoded, vocabulary).selectExpr(
+    return byte_bpe.round_trip(DOCUMENTS.read(spark, data_dir), vocabulary).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
