@@ -32,6 +32,8 @@ _NOT_TEXT = set(
     "video".split()
 )
 _FURNITURE = set("aside dialog footer form header menu nav".split())
+# Their names describe their content, as in "related-work", and not their part in the page.
+_NAMED_BY_CONTENT = _HEADINGS | {"th", "thead", "tr"}
 
 # The open elements that a start tag ends, and those that it does not reach past.
 _ENDS = {
@@ -78,10 +80,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add the article in each whole ``html`` as ``text``, and its code points as ``n_chars``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
-    go. Character references are decoded, white space and line breaks within a block become one
-    space, and blocks are joined in page order by a newline. Of equally good containers the first
-    wins. A null or empty page, or one without an article, gives an empty text. Broken markup is
-    read leniently, and rows are read one by one, repeats included.
+    go. Character references are decoded, white space or a single ``<br>`` within a block becomes
+    one space, and blocks are joined in page order by a newline. Of equally good containers the
+    first wins. A null or empty page, or one without an article, gives an empty text. Broken markup
+    is read leniently, and rows are read one by one, repeats included.
     """
     return with_fields(pages, computed(_main_texts, "text string, n_chars long", "html"))
 
@@ -153,6 +155,7 @@ class _Page(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
+        self._is_after_break = False
         self._wrappers: set[_Node] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -161,14 +164,15 @@ class _Page(HTMLParser):
         if tag in _ENDS:
             self._end_implied(tag)
         _, node, is_muted = self._open[-1]
-        if tag in _BLOCKS and not is_muted:
+        if (tag in _BLOCKS or (tag == "br" and self._is_after_break)) and not is_muted:
             self._end_block()
-        elif tag == "br":
-            self.handle_data(" ")
+        elif tag == "br" and not is_muted:
+            self._parts.append(" ")
+            self._is_after_break = True
         if tag in _VOID:
             return
-        words, is_hidden = _traits(dict(attrs)) if attrs else (set(), False)
-        is_named_furniture = not _FURNITURE_WORDS.isdisjoint(words)
+        words, is_hidden = _traits(tag, dict(attrs)) if attrs else (set(), False)
+        is_named_furniture = not (_FURNITURE_WORDS.isdisjoint(words) or self._open_tags["pre"])
         is_muted = is_muted or tag in _NOT_TEXT or (is_hidden and tag not in ("html", "body"))
         if tag in _BLOCKS and not is_muted:
             node = self._add_node(tag, node, words)
@@ -179,17 +183,21 @@ class _Page(HTMLParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        while self._open_tags[tag]:
-            if self._open[-1].tag in _BLOCKS and not self._open[-1].is_muted:
-                self._end_block()
-            ended = self._open.pop().tag
-            self._open_tags[ended] -= 1
-            if ended == tag:
-                break
+        if not self._open_tags[tag]:
+            return
+        depth = next(n for n in reversed(range(len(self._open))) if self._open[n].tag == tag)
+        # An inline element that ends too late takes nothing with it.
+        ended = slice(depth, None if tag in _BLOCKS or tag in _NOT_TEXT else depth + 1)
+        if tag in _BLOCKS and not self._open[depth].is_muted:
+            self._end_block()
+        for element in self._open[ended]:
+            self._open_tags[element.tag] -= 1
+        del self._open[ended]
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_muted:
             self._parts.append(data)
+            self._is_after_break &= data.isspace()
             if self._open_tags["a"]:
                 self._link_chars += len(data.strip())
 
@@ -230,6 +238,9 @@ class _Page(HTMLParser):
         if tag not in ("html", "body", "main"):
             node.is_furniture = tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
         # Whatever wraps the main part or a headlined article is layout, whatever it is called.
+        if tag == "h1" and self._open_tags["form"]:
+            form = next(element for element in reversed(self._open) if element.tag == "form")
+            form.node.is_furniture = False
         wrapper = node if tag == "main" else node.article if tag == "h1" else None
         while wrapper and wrapper not in self._wrappers:
             self._wrappers.add(wrapper)
@@ -238,9 +249,10 @@ class _Page(HTMLParser):
         return node
 
 
-def _traits(attributes: dict[str, str | None]) -> tuple[set[str], bool]:
+def _traits(tag: str, attributes: dict[str, str | None]) -> tuple[set[str], bool]:
     """The words in an element's class, id and role, and whether it is hidden."""
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    telling = ("class", "role", "id") if tag in _BLOCKS else ("class", "role")
+    names = " ".join(attributes.get(name) or "" for name in telling if tag not in _NAMED_BY_CONTENT)
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBES_PAGE.sub("", names))}
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     return words, is_hidden or bool(_INVISIBLE.search(attributes.get("style") or ""))

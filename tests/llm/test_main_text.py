@@ -75,6 +75,11 @@ def test_furniture_goes_from_around_and_within_the_article(furniture, tag):
             ["Only a link", "bare", "x", "text"],
         ),
         (f'<article><p class="ad">{OTHER}<p>{ONE}<p hidden>{OTHER}<p>{TWO}', [ONE, TWO]),
+        (f'<article><h2 id="related-work">Work</h2>{BODY}', ["Work", ONE, TWO]),
+        ('<article><pre>x <span class="comment"># one</span></pre>', ["x # one"]),
+        (f"<b><article><p>{ONE}</b></p><p>{TWO}</p></article>", [ONE, TWO]),
+        (f"<form><div><h1>Ferry</h1>{BODY}</div></form>", ["Ferry", ONE, TWO]),
+        (f"<div>{ONE}<br>\n<br/>{TWO}<br>More.</div>", [ONE, f"{TWO} More."]),
         ("Just text", ["Just text"]),
         (f"<nav>{OTHER}</nav><ul>{LINKS}</ul><footer>{OTHER}</footer>", []),
     ],
