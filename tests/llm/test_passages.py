@@ -3,10 +3,12 @@
 import hashlib
 import random
 
+import duckdb
 import pytest
 
 from ledger_risk.llm.passages import remove_repeated_passages
 from ledger_risk.llm.queries import repeated_passages
+from ledger_risk.llm.queries_sql import REPEATED_PASSAGES
 from tests.llm.support import ODD_TEXTS, documents, keeps_clashes, prose, stored, words_of
 from tests.support import records
 
@@ -34,7 +36,7 @@ def assert_like_brute_force(spark, rows, window, **options):
     return found
 
 
-def test_the_query_agrees_with_brute_force(spark, sample_dir):
+def test_the_query_agrees_with_brute_force_and_its_sql(spark, sample_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in stored(sample_dir, "documents")]
     expected = {
         (doc_id, words, removed, hashlib.sha256(" ".join(kept).encode()).hexdigest())
@@ -42,6 +44,9 @@ def test_the_query_agrees_with_brute_force(spark, sample_dir):
     }
     assert any(0 < removed < words for _, words, removed, _ in expected)
     assert set(map(tuple, repeated_passages(spark, sample_dir).collect())) == expected
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        assert set(connection.sql(REPEATED_PASSAGES).fetchall()) == expected
 
 
 @pytest.mark.parametrize(("window", "vocabulary"), [(1, 300), (7, 2)])
