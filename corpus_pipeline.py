@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order: ``python corpus_pipeline.py INPUT OUTPUT``.
+"""From raw documents to a mix of token ids: ``python corpus_pipeline.py INPUT OUTPUT``.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of ``documents``.
@@ -48,7 +48,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that the sources meet their weights, in schedule order.
 
-    A repeated document keeps its id. Documents without words are never taken.
+    A repeated document keeps its id. Documents without words are never taken. The order is that of
+    the stored files by name; ``Mix.apply`` gives it as columns, for a loader that depends on it.
     """
     docs = docs.select(_COLUMNS)
     return _measured(mixing.plan_mix(docs, SOURCE_WEIGHTS).apply(docs))
