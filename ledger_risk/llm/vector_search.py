@@ -6,8 +6,10 @@ projections fall in (Datar et al., 2004). A query visits its own bucket and then
 step away in some projections, likeliest first (Lv et al., 2007). The candidates of all tables are
 merged and ranked by their exact inner product.
 
-Vectors are dealt to shards by id, and each shard holds its part of every table, so a crowded bucket
-is spread over all shards. Blocks of queries visit each shard, which returns k rows a query at most.
+Buckets are dealt to shards, and a query travels only to the shards of the buckets that it probes.
+So a vector is shuffled once for each table and a query once for each probe at most, however large
+the index is. A crowded or popular shard is cut into tiles of bounded size, and a tile returns no
+more than k rows for a query.
 """
 
 from __future__ import annotations
@@ -21,19 +23,21 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_risk.domain import SEED
-from ledger_risk.llm.batches import ranges
-from ledger_risk.llm.frames import settle
-from ledger_risk.runtime import shuffle_partitions
+from ledger_risk.llm.batches import as_lists, computed, ranges
+from ledger_risk.llm.frames import settle, with_fields
+from ledger_risk.operators.slicing import look_up
+from ledger_risk.runtime import broadcast_if_small
 
 log = logging.getLogger(__name__)
 
 NEIGHBOURS = 20
 RECALL = 0.95
-SHARD_ROWS = 32_768
+SHARD_ROWS = 65_536
 CALIBRATION_QUERIES = 200
 
 TABLES = 8
@@ -45,8 +49,13 @@ _CELL_WIDTH = 3.0
 # Numbers of projections a table to try, from the most selective down.
 _PROJECTIONS = (48, 40, 32, 28, 24, 22, 20, 18, 16, 14, 12, 10, 8, 6, 4, 2)
 
-# A smaller block of queries would not repay the building of a shard's tables.
-_LEAST_BLOCK = 128
+# Every query also visits this shard of the longest vectors, so that none comes back short.
+_RESERVE = -1
+
+# Candidates whose vectors are gathered at once, few enough to stay in the CPU's cache.
+_RERANKED_AT_ONCE = 512
+
+_LENGTH = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))"
 
 
 @dataclass(frozen=True)
@@ -114,17 +123,16 @@ def nearest_vectors(
     shorter vector is padded with zeros. Without queries or vectors the result is empty.
     """
     queries, vectors = settle(_usable(queries)), settle(_usable(vectors))
-    length = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))"
-    facts = ["count(*)", "coalesce(max(size(embedding)), 0)", f"max({length})"]
+    facts = ["count(*)", "coalesce(max(size(embedding)), 0)", f"max({_LENGTH})"]
     (asked, query_width, _), (rows, width, longest) = (
         side.selectExpr(*facts).first() for side in (queries, vectors)
     )
-    shards = _Shards(vectors, rows, max(width, query_width), shard_rows, k)
-    tables = None
+    index = _Index(_without_surplus_copies(vectors, k), max(width, query_width), shard_rows, k)
     if recall is not None and asked and rows:
         trial = queries.orderBy(F.xxhash64("vec_id")).limit(CALIBRATION_QUERIES)
-        tables = _calibrated(*shards.true_pairs(trial), longest, recall, seed)
-    return shards.search(queries, asked, tables)
+        if tables := _calibrated(*index.true_pairs(settle(trial)), longest, recall, seed):
+            return index.probe(queries, tables)
+    return index.scan(queries)
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -156,50 +164,89 @@ def probe_order(projections: int, count: int = MAX_PROBES) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _Shards:
+class _Index:
     vectors: DataFrame
-    rows: int
     width: int
     shard_rows: int
     k: int
 
-    def search(self, queries: DataFrame, asked: int, tables: HashTables | None) -> DataFrame:
-        width, k = self.width, self.k
-        shards = max(1, math.ceil(self.rows / self.shard_rows))
-        idle = shuffle_partitions(queries.sparkSession) // shards
-        blocks = max(1, math.ceil(asked / self.shard_rows), min(idle, asked // _LEAST_BLOCK))
-        visitors = queries.selectExpr(
-            "vec_id AS query_id",
-            "embedding AS query",
-            f"pmod(hash(vec_id), {blocks}) AS query_block",
-            f"explode(sequence(0, {shards - 1})) AS query_shard",
-        ).selectExpr("*", f"pmod(xxhash64(query_id), {shards}) = query_shard AS is_home")
-        members = self.vectors.selectExpr(
-            "*",
-            f"int(pmod(xxhash64(vec_id), {shards})) AS shard",
-            f"explode(sequence(0, {blocks - 1})) AS block",
-        )
-        hits = (
-            visitors.groupBy("query_shard", "query_block")
-            .cogroup(members.groupBy("shard", "block"))
-            .applyInArrow(
-                lambda left, right: _search_shard(left, right, width, k, tables),
-                "query_id long, vec_id long, score double",
-            )
+    def scan(self, queries: DataFrame) -> DataFrame:
+        """Brute force: the vectors are dealt out by id, and every query visits every shard."""
+        shards = self._shards(1)
+        members = self.vectors.selectExpr("*", f"pmod(xxhash64(vec_id), {shards}) AS shard")
+        visits = queries.selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard")
+        return self._search(visits, members, None)
+
+    def probe(self, queries: DataFrame, tables: HashTables) -> DataFrame:
+        """Search the buckets that each query probes."""
+        shards, width = self._shards(TABLES), self.width
+
+        def buckets_of(vectors: pa.Array) -> list[pa.Array]:
+            buckets = tables.buckets(_matrix(vectors, width))
+            return [as_lists(buckets.T.ravel(), [TABLES] * len(vectors))]
+
+        def shards_of(vectors: pa.Array) -> list[list[np.ndarray]]:
+            return [[np.unique(tables.visits(query) % shards) for query in _matrix(vectors, width)]]
+
+        hashed = with_fields(self.vectors, computed(buckets_of, "buckets array<long>", "embedding"))
+        routed = with_fields(queries, computed(shards_of, "shards array<long>", "embedding"))
+        reserve = self.vectors.orderBy(F.expr(_LENGTH).desc(), "vec_id").limit(self.k + 1)
+        members = (
+            settle(hashed)
+            .selectExpr("vec_id", "embedding", "explode(buckets) AS bucket")
+            .selectExpr("*", f"pmod(bucket, {shards}) AS shard")
+            .union(settle(reserve).selectExpr("*", "0L", f"{_RESERVE}L"))
         )
-        rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-        return hits.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+        visited = f"explode(array_append(shards, {_RESERVE}L)) AS shard"
+        visits = settle(routed).selectExpr("vec_id", "embedding", visited)
+        return self._search(visits, members, tables)
 
     def true_pairs(self, trial: DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The vectors of a few queries, and for each those of its true neighbours."""
-        pairs = self.search(trial, CALIBRATION_QUERIES, None).join(
-            trial.toDF("query_id", "query"), "query_id"
-        )
+        pairs = self.scan(trial).join(trial.toDF("query_id", "query"), "query_id")
         found = self.vectors.join(F.broadcast(pairs), "vec_id").toArrow().sort_by("query_id")
         starts = np.unique(found["query_id"].to_numpy(), return_index=True)[1]
         neighbours = np.split(_matrix(found["embedding"], self.width), starts)[1:]
         return list(_matrix(found["query"], self.width)[starts]), neighbours
 
+    def _shards(self, entries_per_vector: int) -> int:
+        return max(1, math.ceil(entries_per_vector * self.vectors.count() / self.shard_rows))
+
+    def _search(
+        self, visits: DataFrame, members: DataFrame, tables: HashTables | None
+    ) -> DataFrame:
+        """Where they are many, a shard's members are split into parts and visitors into lanes."""
+        width, k, tile_rows = self.width, self.k, 2 * self.shard_rows
+        parts, lanes = (
+            rows.groupBy("shard").agg(F.expr(f"int(ceil(count(*) / {tile_rows})) AS {name}"))
+            for rows, name in ((members, "parts"), (visits, "lanes"))
+        )
+        layout = settle(parts.join(lanes, "shard"))
+        layout = broadcast_if_small(layout, layout.count())
+        visitors = look_up(visits, layout, ["shard"], "inner").selectExpr(
+            "vec_id AS query_id",
+            "embedding AS query",
+            "shard AS query_shard",
+            "explode(sequence(0, parts - 1)) AS query_part",
+            "pmod(hash(vec_id), lanes) AS query_lane",
+        )
+        hosts = look_up(members, layout, ["shard"], "inner").selectExpr(
+            *members.columns,
+            "pmod(hash(vec_id), parts) AS part",
+            "explode(sequence(0, lanes - 1)) AS lane",
+        )
+        hits = (
+            visitors.groupBy("query_shard", "query_part", "query_lane")
+            .cogroup(hosts.groupBy("shard", "part", "lane"))
+            .applyInArrow(
+                lambda left, right: _search_tile(left, right, width, k, tables),
+                "query_id long, vec_id long, score double",
+            )
+        )
+        # Several tables can find one vector, always with the same score.
+        rank = "dense_rank() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+        return hits.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}").distinct()
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = "x IS NOT NULL AND abs(x) < double('inf')"
@@ -212,6 +259,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """Ties go to the smaller id, so only the first k + 1 of equal vectors can ever be returned."""
+    copy = "row_number() OVER (PARTITION BY embedding ORDER BY vec_id) AS copy"
+    return settle(vectors.selectExpr("*", copy).where(f"copy <= {k + 1}").drop("copy"))
+
+
 def _calibrated(
     queries: list[np.ndarray],
     neighbours: list[np.ndarray],
@@ -235,21 +288,23 @@ def _calibrated(
     return None
 
 
-def _search_shard(
+def _search_tile(
     queries: pa.Table, members: pa.Table, width: int, k: int, tables: HashTables | None
 ) -> pa.Table:
-    members = members.sort_by("vec_id")
-    ids, vectors = members["vec_id"].to_numpy(), _matrix(members["embedding"], width)
-    points, everyone = _matrix(queries["query"], width), np.arange(len(ids))
-    proposed = _candidates(points, vectors, tables) if tables and len(ids) else repeat(everyone)
-    asking = zip(queries["query_id"].to_numpy(), queries["is_home"].to_numpy(), points, strict=True)
+    ids, firsts, rows_of = np.unique(members["vec_id"], return_index=True, return_inverse=True)
+    vectors = _matrix(members["embedding"].take(firsts), width)
+    query_ids, points = queries["query_id"].to_numpy(), _matrix(queries["query"], width)
+    proposed = repeat(np.arange(len(ids)))
+    if tables and len(ids) and members["shard"][0].as_py() != _RESERVE:
+        proposed = _candidates(points, members["bucket"].to_numpy(), rows_of, tables)
     found = [(ids[:0], ids[:0], np.empty(0))]
-    for (query_id, is_home, query), rows in zip(asking, proposed, strict=False):
-        # One shard makes sure that a query with empty buckets still gets its k rows.
-        if is_home and len(rows) <= k:
-            rows = everyone
+    for query_id, query, rows in zip(query_ids, points, proposed, strict=False):
         rows = rows[ids[rows] != query_id]
-        scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
+        scores = np.empty(len(rows))
+        for start in range(0, len(rows), _RERANKED_AT_ONCE):
+            some = slice(start, start + _RERANKED_AT_ONCE)
+            # Unlike a matrix product, this gives a vector the same score wherever it stands.
+            np.einsum("ij,j->i", vectors.take(rows[some], axis=0), query, out=scores[some])
         if len(rows) > k:
             is_in_reach = scores >= np.partition(scores, -k)[-k]
             rows, scores = rows[is_in_reach], scores[is_in_reach]
@@ -260,24 +315,22 @@ def _search_shard(
 
 
 def _candidates(
-    queries: np.ndarray, vectors: np.ndarray, tables: HashTables
+    queries: np.ndarray, buckets: np.ndarray, rows: np.ndarray, tables: HashTables
 ) -> Iterator[np.ndarray]:
-    """For each query, the rows in the buckets that it visits, each once and in order."""
-    entries = tables.buckets(vectors).ravel()
-    order = entries.argsort()
-    buckets, starts, sizes = np.unique(entries[order], return_index=True, return_counts=True)
-    rows = order % len(vectors)
+    """For each query, the ``rows`` in the ``buckets`` that it visits, each once and in order."""
+    order = buckets.argsort()
+    known, starts, sizes = np.unique(buckets[order], return_index=True, return_counts=True)
+    rows = rows[order].astype(np.int32)
     for query in queries:
         visits = np.sort(tables.visits(query), axis=None)
-        places = np.searchsorted(buckets, visits) % len(buckets)
-        places = places[buckets[places] == visits]
-        is_candidate = np.zeros(len(vectors), bool)
-        is_candidate[rows[ranges(starts[places], sizes[places])]] = True
-        yield np.flatnonzero(is_candidate)
+        places = np.searchsorted(known, visits) % len(known)
+        places = places[known[places] == visits]
+        merged = np.sort(rows[ranges(starts[places], sizes[places])])
+        yield merged[np.diff(merged, prepend=-1) != 0]
 
 
-def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    lists = lists.combine_chunks()
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(lists), width))
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten()
+    lengths = np.asarray(pc.list_value_length(lists))
+    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(lists)
     return matrix

@@ -38,9 +38,10 @@ def test_uneven_lengths_and_a_crowd_of_copies_over_several_shards(spark):
     rng = np.random.default_rng(8)
     points = rng.standard_normal((1500, 16)) * rng.lognormal(0, 0.5, (1500, 1))
     points[::3] = 2 * points[0]
+    points[1::3] = points[1] + 1e-4 * rng.standard_normal((500, 16))
     vectors = table(spark, VECTORS, enumerate(points.tolist()))
     queries = vectors.where("vec_id % 2 = 0")
-    found, exact = (nearest_vectors(queries, vectors, 10, r, shard_rows=400) for r in (0.95, None))
+    found, exact = (nearest_vectors(queries, vectors, 10, r, shard_rows=250) for r in (0.95, None))
     known, asked = dict(enumerate(points)), range(0, 1500, 2)
     assert recall_of(exact.collect(), known, asked, 10) == 1
     recall = recall_of(found.collect(), known, asked, 10)
