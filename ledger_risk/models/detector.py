@@ -18,6 +18,7 @@ from ledger_risk.operators import ensemble
 from ledger_risk.operators.ensemble import ENSEMBLE
 from ledger_risk.operators.labels import align_labels, in_split
 from ledger_risk.operators.scaling import FeatureScale, Scaler, fit_scaler
+from ledger_risk.operators.slicing import scan_in_order
 from ledger_risk.runtime import concurrently, materialize
 from ledger_risk.schemas import FEATURE_NAMES
 from ledger_risk.sources import filesystem
@@ -105,8 +106,11 @@ class Training:
 
     def write_val_scores(self, folder: str) -> None:
         """Write the scores and their labels as a data folder that the evaluation jobs can read."""
+        # Labels from several deliveries are ordered by more than one number, so they get new ones.
+        scores = self.val_scores.withColumnRenamed("row_pos", "place")
+        numbered = scan_in_order(scores, ["split_name"], ["place"], position="row_pos")
         for table in (SCORES, LABELS):
-            self.val_scores.to(table.schema).write.parquet(table.location(folder))
+            numbered.to(table.schema).write.parquet(table.location(folder))
 
 
 def standardise(
