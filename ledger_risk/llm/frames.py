@@ -66,7 +66,9 @@ def with_group_facts(
 def _joined(docs: DataFrame, facts: DataFrame, key: str, how: str) -> DataFrame:
     spares = {name: _spare_name() for name in facts.columns if name != "key"}
     renamed = facts.withColumnsRenamed({"key": key, **spares})
-    joined = docs.withColumn(key, document_key()).join(renamed, key, how)
+    # With exactly the stored type, what follows the join can reuse its shuffle.
+    keyed = docs.withColumn(key, document_key().cast(facts.schema["key"].dataType))
+    joined = keyed.join(renamed, key, how)
     named = {name: F.col(spare) for name, spare in spares.items()}
     return joined.withColumns(named).drop(*spares.values())
 
