@@ -33,6 +33,9 @@ _DEFAULT_BLOCK_ROWS = 131_072
 # Bounds the centres and the table of cells, which are sent to every task.
 _MAX_CELLS = 16_384
 
+# Every lane gets a copy of its block, so it should not be much smaller than that.
+_LEAST_LANE_SHARE = 1 / 8
+
 _TRAINING_ROWS_PER_CELL = 64
 _CALIBRATION_QUERIES = 400
 
@@ -151,7 +154,8 @@ class _CellIndex:
         visits = materialize(routed).selectExpr("* EXCEPT (blocks)", "explode(blocks) AS block")
         visitors = dict(visits.groupBy("block").count().collect())
         busy_lane = math.ceil(sum(visitors.values()) / shuffle_partitions(spark))
-        lane_rows = min(_block_rows(queries), max(busy_lane, math.isqrt(self.count)))
+        block_rows = min(_block_rows(queries), self.count)
+        lane_rows = min(block_rows, max(busy_lane, math.ceil(block_rows * _LEAST_LANE_SHARE)))
         layout = [(block, math.ceil(count / lane_rows)) for block, count in visitors.items()]
         lanes = F.broadcast(small_table(spark, layout, struct_of(block=INT, lanes=INT)))
         members = self.members.join(lanes, "block").selectExpr(
