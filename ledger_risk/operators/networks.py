@@ -18,7 +18,7 @@ from ledger_risk.operators.kernels import lowest_connected
 from ledger_risk.operators.labels import in_split
 from ledger_risk.operators.slicing import look_up, slice_groups
 from ledger_risk.operators.transactions import IS_REFUSED, filter_action, with_overdraft_flag
-from ledger_risk.runtime import broadcast_if_small, discard, spool, work_folder
+from ledger_risk.runtime import broadcast_if_small, discard, self_cleaning, spool, work_folder
 from ledger_risk.sources.outputs import write_table
 
 # Most paths are short, so shortcuts start late. They stop doubling at a length of 2 ** 28.
@@ -51,7 +51,7 @@ def transfer_networks(txns: DataFrame) -> DataFrame:
     )
     links = spool(transfer_links(txns).toDF("a", "b"))
     edges = _renamed(links, accounts.select("account_id", "node"))
-    members = spool(connected_components(accounts, edges))
+    members = connected_components(accounts, edges)
     discard(accounts, links)
     networks = members.groupBy("component").agg(
         F.expr("min(account_id) AS network_id"),
@@ -61,6 +61,7 @@ def transfer_networks(txns: DataFrame) -> DataFrame:
     return look_up(members, networks, ["component"]).select("account_id", *networks.columns[1:])
 
 
+@self_cleaning
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add a ``component`` label to ``nodes``, given edges ``a``, ``b`` between their ``node`` ids.
 

@@ -11,7 +11,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from ledger_risk.sources import filesystem
 
+P = ParamSpec("P")
 T = TypeVar("T")
 
 BROADCAST_LIMIT_SETTING = "spark.ledger_risk.broadcastBytes"
@@ -33,6 +36,7 @@ _DEFAULT_CONCURRENCY = 8
 _BYTES_PER_FIELD = 16
 
 _spool_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_step_spools: ContextVar[list[DataFrame]] = ContextVar("step_spools")
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -119,6 +123,7 @@ def spool(rows: DataFrame, compression: str | None = None) -> DataFrame:
     rows.write.parquet(location, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(location)
     _spool_folders[stored] = location
+    _step_spools.get([]).append(stored)
     return stored
 
 
@@ -131,6 +136,32 @@ def discard(*spools: DataFrame) -> None:
         filesystem.remove(stored.sparkSession, _spool_folders.pop(stored))
 
 
+def self_cleaning(step: Callable[P, T]) -> Callable[P, T]:
+    """Make a step remove the spools that its thread wrote, whether it returns or fails.
+
+    If the step returns a table, that one is stored first and stays, until an enclosing step ends.
+    Any other result must not hold tables that read the step's spools.
+    """
+
+    @wraps(step)
+    def cleaning_step(*args: P.args, **kwargs: P.kwargs) -> T:
+        written: list[DataFrame] = []
+        enclosing, token = _step_spools.get([]), _step_spools.set(written)
+        try:
+            result = step(*args, **kwargs)
+            if isinstance(result, DataFrame):
+                result = result if result in _spool_folders else spool(result)
+                if result in written:
+                    written.remove(result)
+                    enclosing.append(result)
+            return result
+        finally:
+            _step_spools.reset(token)
+            discard(*(stored for stored in written if stored in _spool_folders))
+
+    return cleaning_step
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int, text_bytes: int = 0) -> DataFrame:
     """Mark a table for broadcast if its counted rows fit the size limit.
 

@@ -25,7 +25,7 @@ from ledger_risk.domain import ACCOUNT
 from ledger_risk.operators.features import DEFAULT_RULES, FeatureRules, features_with_summary
 from ledger_risk.operators.slicing import look_up
 from ledger_risk.operators.transactions import is_recent, measure_splits, with_overdraft_flag
-from ledger_risk.runtime import broadcast_if_small, discard, shuffle_partitions, spool
+from ledger_risk.runtime import broadcast_if_small, self_cleaning, shuffle_partitions, spool
 from ledger_risk.schemas import INT, STRING, struct_of
 from ledger_risk.sources import filesystem
 from ledger_risk.sources.keyed_table import KeyedTable
@@ -66,6 +66,7 @@ class FeatureStore:
         self._spark, self._versions, self._rules = versions.spark, versions, rules
         self._buckets = buckets or shuffle_partitions(versions.spark)
 
+    @self_cleaning
     def merge(self, delivery: DataFrame, name: str, batch_id: int | None = None) -> None:
         """Add a delivery's transactions and update the features, both in one version.
 
@@ -95,7 +96,6 @@ class FeatureStore:
             if state.parts and latest_days != state.latest_days:
                 changes = changes.unionByName(self._recounted(state.parts, touched, latest_days))
             self.table.write_version(changes, folder)
-            discard(*earlier)
 
             added = [_Part(f"{version}/transactions", 0, *span)] if count else []
             parts = self._compacted([*state.parts, *added], version)

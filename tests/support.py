@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from ledger_risk.operators.neighbours import BLOCK_ROWS_SETTING
 from ledger_risk.operators.slicing import LARGE_GROUP_SETTING
-from ledger_risk.runtime import BROADCAST_LIMIT_SETTING, small_table
+from ledger_risk.runtime import BROADCAST_LIMIT_SETTING, small_table, work_folder
 from ledger_risk.sources import tables
 
 ALL_TABLES = (
@@ -121,6 +121,11 @@ def f1_at(threshold: float, scores: Sequence[float], labels: Sequence[int]) -> f
     return 2 * sum(flagged) / (len(flagged) + sum(labels))
 
 
+def spool_folders(spark: SparkSession) -> set[Path]:
+    """The intermediate tables that this session has in the shared folder."""
+    return set(Path(work_folder(spark, "spool").removeprefix("file:")).parent.glob("spool-*"))
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The text of a DataFrame's physical plan."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,7 @@ import pytest
 from ledger_risk import runtime
 from ledger_risk.runtime import session_settings
 from ledger_risk.sources import filesystem
-from tests.support import physical_plan
+from tests.support import physical_plan, spool_folders
 
 
 def session_without_folder(master):
@@ -33,6 +33,30 @@ def test_only_a_spool_can_be_discarded(spark):
     assert not filesystem.exists(spark, file)
 
 
+def test_a_self_cleaning_step_leaves_only_its_result(spark):
+    @runtime.self_cleaning
+    def doubled(rows):
+        runtime.discard(runtime.spool(rows))
+        return runtime.spool(rows).selectExpr("2 * id AS id")
+
+    given, before = runtime.spool(spark.range(3)), spool_folders(spark)
+    result = runtime.self_cleaning(lambda rows: doubled(doubled(rows)))(given)
+    assert sorted(row.id for row in result.collect()) == [0, 4, 8]
+    assert before < spool_folders(spark) and len(spool_folders(spark) - before) == 1
+
+
+def test_a_step_that_hands_back_its_input_does_not_come_to_own_it(spark):
+    given, handed_back = runtime.spool(spark.range(3)), runtime.self_cleaning(lambda rows: rows)
+    assert runtime.self_cleaning(lambda: handed_back(given).count())() == given.count() == 3
+
+
+def test_a_failed_step_leaves_nothing(spark):
+    before = spool_folders(spark)
+    with pytest.raises(ZeroDivisionError):
+        runtime.self_cleaning(lambda: runtime.spool(spark.range(3)).count() / 0)()
+    assert spool_folders(spark) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
