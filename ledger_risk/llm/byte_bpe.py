@@ -6,14 +6,14 @@ token that is compatible with the one before, and steps back when none is. Only
 reaches any position, which is therefore given up at most once.
 
 Bytes are held as Latin-1 text, which is what the Aho-Corasick automaton of the vocabulary matches.
-Letters and digits are those of the ``regex`` package's Unicode version, so a tokenizer built on
-another version can split differently around the newest characters.
+Letters and digits are those of Unicode 16, as in tiktoken. Later ones split like any other sign.
 """
 
 from __future__ import annotations
 
 import base64
 import math
+import re
 import struct
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -33,6 +33,25 @@ from ledger_risk.sources import filesystem
 # Pieces are contractions, or runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The letters and digits that Unicode assigned after version 16, which the regex package knows.
+_LATER_CHARACTERS = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4"
+    r"\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959"
+    r"\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB"
+    r"\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF"
+    r"\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191"
+    r"\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    r"\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE"
+    r"\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+
+# The first class only saves time: most characters come before all of those ranges.
+_LATER_CHARACTER = re.compile(rf"[^\x00-\u0557](?<=[{_LATER_CHARACTERS}])")
+_NEVER_ASSIGNED = "\uffff"
+
 _ID = np.dtype("<u4")
 _NO_TOKEN = -1
 
@@ -104,13 +123,19 @@ class Encoder:
         for token, rank in self._ranks.items():
             self._automaton.add_word(token, (rank, len(token) - 1))
         self._automaton.make_automaton()
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._pieces = Memo(self._encode_piece)
         self._compatible = Memo(self._stay_apart)
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text."""
-        return b"".join(map(self._pieces.__getitem__, self._split(text, concurrent=False)))
+        return b"".join(map(self._pieces.__getitem__, self._split(text)))
+
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _LATER_CHARACTER.search(text):
+            return self._pattern.findall(text, concurrent=False)
+        masked = _LATER_CHARACTER.sub(_NEVER_ASSIGNED, text)
+        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked)]
 
     def _encode_piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1")

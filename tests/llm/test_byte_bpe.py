@@ -3,8 +3,10 @@
 import hashlib
 import random
 import struct
+import sys
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,12 +40,25 @@ def encoders(spark, request):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text(st.characters(max_codepoint=0x7FF)) | st.text("aabe n'st\n\t=-0日本🙂 ", max_size=200))
+@given(
+    st.text()
+    | st.text(st.characters(max_codepoint=0x7FF))
+    | st.text("aabe n'st\n\t=-0日本🙂 ", max_size=200)
+)
 def test_any_text_is_encoded_as_by_merging(encoders, text):
     ours, theirs = encoders
     assert ours(text) == packed(theirs(text))
 
 
+def test_every_letter_and_digit_splits_as_in_tiktoken(encoders):
+    ours, theirs = encoders
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    for start in range(0, len(characters), 1000):
+        # The apostrophe begins a contraction after a letter or digit, and joins any other sign.
+        text = "".join(f"{character}'s" for character in characters[start : start + 1000])
+        assert ours(text) == packed(theirs(text))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_shuffled_ranks_with_tokens_that_no_merge_reaches(seed):
     rng = random.Random(seed)
