@@ -7,6 +7,7 @@ but the last return the columns of ``documents``.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from ledger_risk.llm import byte_bpe, language, mixing, passages, simhash
 from ledger_risk.llm.frames import settle
 from ledger_risk.llm.queries import SOURCE_WEIGHTS
 from ledger_risk.llm.tables import BYTE_RANKS_FILE, DOCUMENTS, tokenizer_file
-from ledger_risk.runtime import build_session, discard
+from ledger_risk.runtime import build_session, discard, self_cleaning
 from ledger_risk.sources.outputs import Output
 
 _COLUMNS = DOCUMENTS.schema.names
@@ -73,9 +74,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result in the shared folder."""
     first, *middle, last = (stage for _, stage in STAGES)
-    docs = settle(first(spark, DOCUMENTS.read(spark, sf_dir), sf_dir))
+    docs = _stored(first, DOCUMENTS.read(spark, sf_dir), sf_dir)
     for stage in middle:
-        earlier, docs = docs, settle(stage(spark, docs, sf_dir))
+        earlier, docs = docs, _stored(stage, docs, sf_dir)
         discard(earlier)
     return last(spark, docs, sf_dir)
 
@@ -90,6 +91,11 @@ def main() -> None:
         Output(spark, arguments.output).replace_table(run(spark, arguments.input))
 
 
+@self_cleaning
+def _stored(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str) -> DataFrame:
+    return settle(stage(docs.sparkSession, docs, sf_dir))
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(_COLUMNS)
 

@@ -31,7 +31,7 @@ from ledger_risk.llm.batches import (
     translated,
 )
 from ledger_risk.llm.frames import settle, with_fields
-from ledger_risk.runtime import small_table
+from ledger_risk.runtime import self_cleaning, small_table
 
 UNDETERMINED = "und"
 SAMPLE_DOCS = 256
@@ -62,6 +62,7 @@ def has_letter(text: str) -> Column:
     return F.col(text).rlike(r"\p{L}")
 
 
+@self_cleaning
 def learn_languages(
     docs: DataFrame, sample_docs: int = SAMPLE_DOCS, reference_chars: int = REFERENCE_CHARS
 ) -> LanguageModel:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledger_risk.llm.batches import WORD, Words, as_bytes, as_lists, computed, offsets_of, ranges
 from ledger_risk.llm.frames import attach, document_key, settle, with_fields, with_group_facts
-from ledger_risk.runtime import discard
+from ledger_risk.runtime import discard, self_cleaning
 
 WINDOW_WORDS = 50
 SHARD_STRETCHES = 2048
@@ -62,14 +62,20 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
-    stretches = _routed_stretches(docs, window, shard_stretches)
-    spans = F.expr("sort_array(collect_set(struct(start, end))) AS removed_spans")
-    marked = attach(docs, settle(_occurrences(stretches, window).groupBy("key").agg(spans)))
-    discard(stretches)
+    marked = attach(docs, _repeated_spans(docs, window, shard_stretches))
     fields = f"text string, n_words long, n_removed long, removed_spans {_SPANS}"
     return with_fields(marked, computed(_cut, fields, "text", "removed_spans"))
 
 
+@self_cleaning
+def _repeated_spans(docs: DataFrame, window: int, shard_stretches: int) -> DataFrame:
+    """The ``key`` and the sorted ``removed_spans`` of each document that loses words."""
+    found = _occurrences(_routed_stretches(docs, window, shard_stretches), window)
+    spans = F.expr("sort_array(collect_set(struct(start, end))) AS removed_spans")
+    return settle(found.groupBy("key").agg(spans))
+
+
+@self_cleaning
 def _routed_stretches(docs: DataFrame, window: int, shard_stretches: int) -> DataFrame:
     """The stretches whose anchor is in several documents, each with its ``text`` and ``shard``."""
     # The key is made before the rows multiply, or a text would be hashed once for each stretch.

@@ -27,6 +27,7 @@ from ledger_risk.llm.frames import document_key, pick, settle, with_fields, with
 from ledger_risk.operators.kernels import unite
 from ledger_risk.operators.networks import connected_components
 from ledger_risk.operators.slicing import look_up
+from ledger_risk.runtime import self_cleaning
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -131,6 +132,7 @@ def covering_masks(positions: np.ndarray, radius: int) -> np.ndarray:
     return masks
 
 
+@self_cleaning
 def _groups(docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the key of its group's ``leader``."""
     bits = simhash("text", shingle_words)
@@ -139,7 +141,7 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int)
     distinct = settle(signed.groupBy("fingerprint").agg(F.expr(first)))
     links = hamming_links(distinct, radius, bucket_limit)
     nodes = distinct.selectExpr("fingerprint AS node", "first")
-    connected = settle(connected_components(nodes, links))
+    connected = connected_components(nodes, links)
     leaders = with_group_facts(connected, ["component"], "min(first).key AS leader")
     return look_up(signed, leaders.selectExpr("node AS fingerprint", "leader"), ["fingerprint"])
 

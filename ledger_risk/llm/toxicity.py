@@ -33,6 +33,7 @@ from ledger_risk.llm.batches import (
     translated,
 )
 from ledger_risk.llm.frames import settle, with_fields
+from ledger_risk.runtime import self_cleaning
 
 THRESHOLD = 0.5
 
@@ -82,6 +83,7 @@ class ToxicityModel:
         return (1 + np.tanh((self.bias + _run_sums(singles, counts) + pairs) / 2)) / 2
 
 
+@self_cleaning
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:

@@ -31,7 +31,7 @@ from ledger_risk.domain import SEED
 from ledger_risk.llm.batches import as_lists, computed, ranges
 from ledger_risk.llm.frames import settle, with_fields
 from ledger_risk.operators.slicing import look_up
-from ledger_risk.runtime import broadcast_if_small
+from ledger_risk.runtime import broadcast_if_small, discard, self_cleaning
 
 log = logging.getLogger(__name__)
 
@@ -100,6 +100,7 @@ class HashTables:
         return home[:, None] + steps @ self.probes.T
 
 
+@self_cleaning
 def nearest_vectors(
     queries: DataFrame,
     vectors: DataFrame,
@@ -128,6 +129,7 @@ def nearest_vectors(
         side.selectExpr(*facts).first() for side in (queries, vectors)
     )
     index = _Index(_without_surplus_copies(vectors, k), max(width, query_width), shard_rows, k)
+    discard(vectors)
     if recall is not None and asked and rows:
         trial = queries.orderBy(F.xxhash64("vec_id")).limit(CALIBRATION_QUERIES)
         if tables := _calibrated(*index.true_pairs(settle(trial)), longest, recall, seed):
