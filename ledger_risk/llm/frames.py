@@ -24,9 +24,13 @@ def settle(rows: DataFrame) -> DataFrame:
         return spool(rows, compression="zstd")
 
 
-def document_key() -> Column:
-    """What tells documents apart even if ids repeat or are null. It is never null itself."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("variant"))
+def document_key(*traits: str) -> Column:
+    """What tells documents apart even if ids repeat or are null. It is never null itself.
+
+    Beside the id it holds a 64-bit hash of the text and of the columns named in ``traits``.
+    """
+    variant = F.xxhash64(F.xxhash64("text"), *traits)
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), variant.alias("variant"))
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
@@ -43,11 +47,14 @@ def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
     return _joined(docs, facts, spare, "left").drop(spare)
 
 
-def pick(docs: DataFrame, facts: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each document ``key`` in ``facts``, with the columns of both."""
+def pick(docs: DataFrame, facts: DataFrame, *traits: str) -> DataFrame:
+    """One row of ``docs`` for each document ``key`` in ``facts``, with the columns of both.
+
+    ``traits`` are those that the keys were made with.
+    """
     spare, copy = _spare_name(), _spare_name()
     number = F.row_number().over(Window.partitionBy(spare).orderBy(spare))
-    numbered = _joined(docs, facts, spare, "inner").withColumn(copy, number)
+    numbered = _joined(docs, facts, spare, "inner", *traits).withColumn(copy, number)
     return numbered.where(F.col(copy) == 1).drop(spare, copy)
 
 
@@ -63,11 +70,11 @@ def with_group_facts(
     return look_up(rows, groups, keys, "inner")
 
 
-def _joined(docs: DataFrame, facts: DataFrame, key: str, how: str) -> DataFrame:
+def _joined(docs: DataFrame, facts: DataFrame, key: str, how: str, *traits: str) -> DataFrame:
     spares = {name: _spare_name() for name in facts.columns if name != "key"}
     renamed = facts.withColumnsRenamed({"key": key, **spares})
     # With exactly the stored type, what follows the join can reuse its shuffle.
-    keyed = docs.withColumn(key, document_key().cast(facts.schema["key"].dataType))
+    keyed = docs.withColumn(key, document_key(*traits).cast(facts.schema["key"].dataType))
     joined = keyed.join(renamed, key, how)
     named = {name: F.col(spare) for name, spare in spares.items()}
     return joined.withColumns(named).drop(*spares.values())

@@ -80,7 +80,7 @@ class Mix:
             .agg(F.expr("collect_list(use) AS slot"))
         )
         # Until the last step, the output column slot holds all that is known of a use.
-        used = pick(docs, settle(uses)).withColumn("slot", F.explode("slot"))
+        used = pick(docs, settle(uses), "source").withColumn("slot", F.explode("slot"))
         ordered = used.orderBy("slot.slot", "slot.slot_start")
         trimmed = with_fields(ordered, computed(_first_words, "text string", "text", "slot.cut"))
         return with_fields(trimmed, F.col("slot").dropFields("cut"))
@@ -107,7 +107,7 @@ def plan_mix(
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = settle(
-        docs.select(document_key().alias("key"), "source", size.alias("size")).withColumn(
+        docs.select(document_key("source").alias("key"), "source", size.alias("size")).withColumn(
             "row", F.monotonically_increasing_id()
         )
     )

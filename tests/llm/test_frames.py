@@ -17,3 +17,8 @@ def test_a_filter_on_a_computed_field_does_not_compute_it_again(spark):
     long = with_fields(documents(spark, [(1, "a"), (2, "bb")]), sizes).where("size > 1")
     assert physical_plan(long).count("ArrowEvalPython") == 1
     assert [row.doc_id for row in long.collect()] == [2]
+
+
+def test_many_documents_without_ids_are_told_apart(spark):
+    docs = spark.range(300_000).selectExpr("bigint(NULL) AS doc_id", "md5(string(id)) AS text")
+    assert pick(docs, docs.select(document_key().alias("key")).distinct()).count() == 300_000

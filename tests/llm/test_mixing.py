@@ -110,3 +110,10 @@ def test_an_empty_table(spark):
     mix = plan_mix(docs, (5, 2, 1))
     assert mix.usage().isEmpty()
     assert mix.apply(docs).isEmpty()
+
+
+def test_copies_in_several_sources_keep_their_own_source(spark):
+    rows = [(doc_id, "one two", source) for doc_id in (None, 1) for source in ("a", "b", None)]
+    docs = table(spark, "doc_id long, text string, source string", rows)
+    mixed = plan_mix(docs, {"a": 3, "b": 2, None: 1}).apply(docs).collect()
+    assert Counter(doc.source for doc in mixed) == {"a": 3, "b": 2, None: 1}
