@@ -4,15 +4,18 @@ Besides a weight, each term has a short vector, and every two terms of a text ad
 of their vectors. So an insult beside a mention of a group can count for more than the two apart,
 which no sum of weights can express.
 
-A text's terms are its lower-cased runs of letters and digits and their stems, hashed to 32 bits.
-A term is present or absent, so one insult weighs the same in a long text as in a short one.
+A text's terms are its lower-cased runs of letters and digits and their stems. Every term is hashed
+into a table of fixed size, so the model is bounded however large the vocabulary is. A term is
+present or absent, so one insult weighs the same in a long text as in a short one.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledger_risk.domain import SEED
 from ledger_risk.llm.batches import (
+    PerWorker,
     Words,
     as_lists,
     as_strings,
@@ -37,6 +41,9 @@ from ledger_risk.runtime import self_cleaning
 
 THRESHOLD = 0.5
 
+# Terms that hash to the same bucket share a weight and a vector.
+_BUCKETS = 2**20
+
 # Cutting a word after this many characters lets its inflections share terms in any language.
 _STEM_LENGTHS = (4, 5, 6, 7)
 
@@ -46,17 +53,22 @@ _EVIDENCE = 8.0
 # The prior variance of the weight of a term that does not lean towards toxic texts.
 _NEUTRAL_VARIANCE = 0.01
 
+# The usual size of a gradient is judged by about this many of its latest values.
+_MEMORY = 200
+
+# The sample is fetched in parts of about this many terms, so the JVM never holds all of it.
+_TERMS_PER_FETCH = 2**23
+
 
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted.
 
     ``sample_docs`` bounds the labelled documents that it learns from: those whose ids have the
-    lowest hashes. It keeps the ``terms`` whose presence says most about the label.
+    lowest hashes. It learns from all their terms.
     """
 
     sample_docs: int = 50_000
-    terms: int = 1024
     factors: int = 8
     steps: int = 1500
     batch_docs: int = 256
@@ -68,7 +80,10 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A bias, and a weight and a vector of factors for each of the sorted hashed ``terms``."""
+    """A bias, and a weight and a vector of factors for each of the sorted hashed ``terms``.
+
+    These are all the buckets that the labelled texts fill. The rest of the table is zero.
+    """
 
     terms: np.ndarray
     bias: np.ndarray
@@ -77,10 +92,23 @@ class ToxicityModel:
 
     def probabilities(self, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Score documents, given as consecutive runs of ``counts`` places in ``terms``."""
-        vectors = self.factors[known]
-        singles = self.weights[known] - (vectors**2).sum(axis=1) / 2
-        pairs = (_run_sums(vectors, counts) ** 2).sum(axis=1) / 2
-        return (1 + np.tanh((self.bias + _run_sums(singles, counts) + pairs) / 2)) / 2
+        vectors = self.factors.take(known, axis=0)
+        singles = self.weights[known] - np.einsum("ij,ij->i", vectors, vectors) / 2
+        return _logistic(self.bias + _run_sums(singles, counts), _run_sums(vectors, counts).T)
+
+
+class _Batch(NamedTuple):
+    """Labelled texts, as consecutive runs of ``counts`` entries of ``known``.
+
+    ``known`` points into ``places``, which says where the batch's distinct terms are in the model.
+    ``shares`` is how much of each term's penalty falls to the mean loss of the batch.
+    """
+
+    places: np.ndarray
+    known: np.ndarray
+    counts: np.ndarray
+    labels: np.ndarray
+    shares: np.ndarray
 
 
 @self_cleaning
@@ -106,12 +134,11 @@ def learn_toxicity(
     sample = settle(hashed.drop("text").distinct())
     total, toxic = sample.selectExpr("count(*)", "count_if(toxic = 1)").first()
 
-    telling = _telling_terms(sample, total, toxic, training.terms)
-    terms = telling["term"].to_numpy()
-    known = computed(lambda lists: [as_lists(*_known(lists, terms))], "terms array<int>", "terms")
-    examples = with_fields(sample, known).withColumn("tie", F.hash("terms")).toArrow()
-    examples = examples.sort_by([("doc_id", "ascending"), ("tie", "ascending")])
-    return _fit(examples, telling, training)
+    priors = _term_priors(sample, total, toxic)
+    parts = 1 + int(priors["docs"].to_numpy().sum()) // _TERMS_PER_FETCH
+    tied, part = sample.withColumn("tie", F.hash("terms")), F.pmod(F.hash("doc_id"), F.lit(parts))
+    examples = pa.concat_tables(tied.where(part == n).toArrow() for n in range(parts))
+    return _fit(examples, priors, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -120,17 +147,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text gets the score of the bias alone. Rows are scored one by one, repeats
     included.
     """
+    shared = PerWorker(docs.sparkSession, lambda model: (model, _places(model.terms)), model)
 
     def scores(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        (terms,) = _hashed_terms(texts, model.terms)
-        probabilities = model.probabilities(*_known(terms, model.terms))
+        fitted, places = shared.get()
+        probabilities = fitted.probabilities(*_known(*_hashed_terms(texts), places))
         return probabilities, (probabilities >= THRESHOLD).astype(np.int32)
 
     return with_fields(docs, computed(scores, "score double, predicted int", "text"))
 
 
-def _telling_terms(sample: DataFrame, total: int, toxic: int, count: int) -> pa.Table:
-    """The terms that explain most of the label, each with the prior ``variance`` of its weight.
+def _term_priors(sample: DataFrame, total: int, toxic: int) -> pa.Table:
+    """Every hashed term, with its number of ``docs`` and the prior ``variance`` of its weight.
 
     The variance grows with how far, and how credibly, the term leans towards toxic texts.
     """
@@ -149,59 +177,123 @@ def _telling_terms(sample: DataFrame, total: int, toxic: int, count: int) -> pa.
         sample.selectExpr("explode(terms) AS term", "toxic")
         .groupBy("term")
         .agg(F.expr("count(*) AS docs"), F.expr("sum(toxic) AS hits"))
-        .orderBy(explained.desc(), docs.desc(), "term")
-        .limit(count)
-        .select("term", variance.alias("variance"))
+        .select("term", "docs", variance.alias("variance"))
         .toArrow()
         .sort_by("term")
     )
 
 
-def _fit(examples: pa.Table, telling: pa.Table, training: Training) -> ToxicityModel:
-    """Minimise the penalised logistic loss with Adam (Kingma and Ba, 2015)."""
-    lists, labels = examples["terms"].combine_chunks(), examples["toxic"].to_numpy()
-    places, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-    starts, random = offsets_of(sizes), np.random.default_rng(training.seed)
+def _fit(examples: pa.Table, priors: pa.Table, training: Training) -> ToxicityModel:
+    """Minimise the penalised logistic loss over all terms of ``examples``."""
+    labels, random = examples["toxic"].to_numpy(), np.random.default_rng(training.seed)
+    mean_terms = max(1, int(priors["docs"].to_numpy().sum()) / max(len(labels), 1))
     model = ToxicityModel(
-        telling["term"].to_numpy(),
+        priors["term"].to_numpy(),
         np.array(math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))),
-        np.zeros(len(telling)),
-        random.normal(0, 0.05, (len(telling), training.factors)),
+        np.zeros(len(priors), np.float32),
+        random.standard_normal((training.factors, len(priors)), np.float32).T * (0.05 / mean_terms),
     )
     if not len(labels):
         return model
 
-    parameters = (model.bias, model.weights, model.factors)
-    weight_penalties = training.weight_penalty / telling["variance"].to_numpy()
-    penalties = (0, weight_penalties, training.factor_penalty)
-    moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
+    batches = _batches(examples, priors, training.batch_docs, random)
+    descent = _Descent(model, priors["variance"].to_numpy(), 1 / mean_terms, training)
     for step in range(1, training.steps + 1):
-        batch = random.choice(len(labels), min(training.batch_docs, len(labels)), replace=False)
-        known = places[ranges(starts[batch], sizes[batch])]
-        slopes = _loss_slopes(model, known, sizes[batch], labels[batch])
+        descent.learn(next(batches), step)
+    return replace(model, factors=np.ascontiguousarray(model.factors))
+
+
+def _batches(
+    examples: pa.Table, priors: pa.Table, size: int, random: np.random.Generator
+) -> Iterator[_Batch]:
+    """Random batches without end, the same whatever the order of ``examples``."""
+    order = pc.sort_indices(examples, [("doc_id", "ascending"), ("tie", "ascending")]).to_numpy()
+    texts = [terms.values.to_numpy() for terms in examples["terms"]]
+    labels, counts = examples["toxic"].to_numpy(), np.array([len(text) for text in texts])
+    place_of, docs = _places(priors["term"].to_numpy()), priors["docs"].to_numpy()
+    while True:
+        drawn = random.choice(order, min(size, len(order)), replace=False)
+        terms = np.concatenate([texts[n] for n in drawn], dtype=np.intp)
+        is_present = np.zeros(_BUCKETS, bool)
+        is_present[terms] = True
+        distinct = np.flatnonzero(is_present)
+        places, known = place_of[distinct].astype(np.intp), _places(distinct)[terms].astype(np.intp)
+        shares = np.bincount(known) / (docs[places] * len(drawn))
+        yield _Batch(places, known, counts[drawn], labels[drawn], shares.astype(np.float32))
+
+
+class _Descent:
+    """RMSProp (Tieleman and Hinton, 2012) on the terms of each batch.
+
+    Thousands of terms that all took full steps would drown the few that matter. So a weight's step
+    follows its prior ``variance``, and a vector's step its length plus ``least_pace``: a vector
+    starts short, and grows by a steady factor for as long as some pair keeps pulling it one way.
+    """
+
+    def __init__(
+        self, model: ToxicityModel, variance: np.ndarray, least_pace: float, training: Training
+    ) -> None:
+        self._model, self._training = model, training
+        self._variance, self._least_pace = variance.astype(np.float32), least_pace
+        self._bias_scale = _Scales(1)
+        self._weight_scales, self._factor_scales = _Scales(len(variance)), _Scales(len(variance))
+
+    def learn(self, batch: _Batch, step: int) -> None:
+        """Move the model, in place, against the gradient of the batch's penalised mean loss."""
+        model, training, places = self._model, self._training, batch.places
         rate = training.learning_rate * min(1, 2 * (1 - step / training.steps))
-        updates = zip(parameters, slopes, penalties, moments, strict=True)
-        for values, slope, penalty, moment in updates:
-            slope = slope + penalty * values / len(labels)
-            moment[0] += (slope - moment[0]) / min(step, 10)
-            moment[1] += (slope**2 - moment[1]) / min(step, 200)
-            values -= rate * moment[0] / (np.sqrt(moment[1]) + 1e-8)
-    return model
 
+        def by_text(values: np.ndarray) -> np.ndarray:
+            return _run_sums(values[batch.known], batch.counts)
 
-def _loss_slopes(
-    model: ToxicityModel, known: np.ndarray, counts: np.ndarray, labels: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The gradient of the mean loss by the bias, the weights and the factors."""
+        def by_term(amounts: np.ndarray) -> np.ndarray:
+            return np.bincount(batch.known, np.repeat(amounts, batch.counts)).astype(np.float32)
 
-    def by_term(amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(known, amounts, len(model.terms))
+        weights, variance = model.weights[places], self._variance[places]
+        factors = [column[places] for column in model.factors.T]
+        sums, squares = [by_text(values) for values in factors], _squares(factors)
+        probabilities = _logistic(model.bias + by_text(weights - squares / 2), sums)
+        errors = (probabilities - batch.labels) / len(batch.labels)
 
-    errors = (model.probabilities(known, counts) - labels) / len(labels)
-    vectors, spread = model.factors[known], np.repeat(errors, counts)
-    partners = np.repeat(_run_sums(vectors, counts), counts, axis=0) - vectors
-    by_factor = np.array([by_term(spread * column) for column in partners.T])
-    return errors.sum(), by_term(spread), by_factor.T.reshape(model.factors.shape)
+        (scale,) = self._bias_scale.update(np.array([0]), errors.sum() ** 2)
+        model.bias[...] -= rate * errors.sum() / scale
+
+        by_weight = by_term(errors)
+        slope = by_weight + training.weight_penalty * batch.shares / variance * weights
+        scales = self._weight_scales.update(places, slope**2)
+        model.weights[places] = weights - rate * np.minimum(variance, 1) / scales * slope
+
+        # A text's sums include the term's own vector, but no term pairs with itself.
+        own = training.factor_penalty * batch.shares - by_weight
+        columns = zip(sums, factors, strict=True)
+        slopes = [by_term(errors * totals) + own * values for totals, values in columns]
+        scales = self._factor_scales.update(places, _squares(slopes))
+        paces = rate * np.minimum(self._least_pace + np.sqrt(squares), 1) / scales
+        for column, values, slope in zip(model.factors.T, factors, slopes, strict=True):
+            column[places] = values - paces * slope
+
+
+class _Scales:
+    """The running root mean square of each of several gradients."""
+
+    def __init__(self, count: int) -> None:
+        self._visits, self._means = np.zeros((2, count), np.float32)
+
+    def update(self, places: np.ndarray, squares: np.ndarray) -> np.ndarray:
+        """Take in the squared gradients at ``places``, and return their new scales."""
+        self._visits[places] = memory = np.minimum(self._visits[places] + 1, _MEMORY)
+        means = self._means[places]
+        self._means[places] = means = means + (squares - means) / memory
+        return np.sqrt(means) + 1e-8
+
+
+def _logistic(singles: np.ndarray, sums: Iterable[np.ndarray]) -> np.ndarray:
+    """Probabilities, from what single terms give each text and its ``sums`` of each factor."""
+    return (1 + np.tanh((singles + _squares(sums) / 2) / 2)) / 2
+
+
+def _squares(columns: Iterable[np.ndarray]) -> np.ndarray:
+    return sum(column**2 for column in columns)
 
 
 def _run_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -210,8 +302,8 @@ def _run_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _hashed_terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[pa.Array]:
-    """Each text's distinct hashed terms, or only the ``wanted`` among them."""
+def _hashed_terms(texts: pa.Array) -> tuple[pa.Array]:
+    """Each text's distinct hashed terms."""
     strings = as_strings(texts)
     plain = translated("".join(strings), _term_character).tobytes().decode("utf-32-le")
     edges = offsets_of([len(text) for text in strings]).tolist()
@@ -222,11 +314,8 @@ def _hashed_terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[pa
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
         hashes.append(hashes_of(stems.dictionary, seed=length)[stems.indices])
-    terms = np.column_stack(hashes).astype(np.uint32)
+    terms = (np.column_stack(hashes) % _BUCKETS).astype(np.uint32)
     is_term = lengths[:, None] >= (0, *_STEM_LENGTHS)
-    if wanted is not None:
-        is_wanted = pc.is_in(terms.view(np.int32).ravel(), pa.array(wanted))
-        is_term &= is_wanted.to_numpy(zero_copy_only=False).reshape(terms.shape)
 
     per_word = is_term.sum(axis=1)
     counts = per_word[words.codes]
@@ -240,8 +329,15 @@ def _term_character(character: str) -> int:
     return ord(character.lower()[0] if character.isdigit() or is_letter_or_mark(character) else " ")
 
 
-def _known(lists: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places in ``terms`` of the hashes that are there, and how many each list has."""
-    places = pc.index_in(lists.flatten(), pa.array(terms))
-    owners = pc.list_parent_indices(lists).filter(places.is_valid()).to_numpy()
-    return places.drop_null().to_numpy(), np.bincount(owners, minlength=len(lists))
+def _places(terms: np.ndarray) -> np.ndarray:
+    """Each bucket's place in ``terms``, or -1."""
+    places = np.full(_BUCKETS, -1, np.int32)
+    places[terms] = np.arange(len(terms))
+    return places
+
+
+def _known(lists: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``places`` of the hashes that have one, and how many of them each list has."""
+    found = places[lists.flatten().to_numpy()]
+    owners = pc.list_parent_indices(lists).to_numpy()[found >= 0]
+    return found[found >= 0], np.bincount(owners, minlength=len(lists))

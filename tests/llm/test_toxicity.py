@@ -4,7 +4,7 @@ import math
 import os
 import random
 import zlib
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -42,6 +42,19 @@ def test_pairs_of_terms_decide_where_no_single_term_can(spark):
     assert np.mean([row.predicted == truth[row.doc_id] for row in unseen]) >= 0.98
 
 
+def test_a_pair_of_neutral_terms_is_found_in_a_large_vocabulary(spark):
+    # Made-up insults and groups, each of them in exactly as many toxic texts as harmless ones.
+    rng, offends = random.Random(12), {"grubby": "blorps", "soggy": "zarns"}
+    cases = [*product(offends, offends.values())] * 600
+    texts = [f"{insult} {prose(rng, 30, 20_000)} {group}" for insult, group in cases]
+    truth = [int(offends[insult] == group) for insult, group in cases]
+    docs = documents(spark, enumerate(texts))
+    model = learn_toxicity(docs, table(spark, LABELS, enumerate(truth[:2000])))
+    unseen = score_toxicity(docs, model).where("doc_id >= 2000").collect()
+    assert np.mean([row.predicted == truth[row.doc_id] for row in unseen]) >= 0.98
+    assert len(model.terms) > 20_000
+
+
 def test_the_score_sums_over_every_pair():
     rng = np.random.default_rng(11)
     model = ToxicityModel(np.arange(6), np.array(0.3), rng.normal(size=6), rng.normal(size=(6, 3)))
