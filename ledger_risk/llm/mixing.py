@@ -18,13 +18,12 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, cycle, islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledger_risk.domain import SEED
-from ledger_risk.llm.batches import WORD, as_bytes, computed
+from ledger_risk.llm.batches import WORD
 from ledger_risk.llm.frames import document_key, pick, settle, with_fields
 from ledger_risk.operators.slicing import with_bucket
 from ledger_risk.runtime import broadcast_if_small, shuffle_partitions, small_table
@@ -54,6 +53,7 @@ class Mix:
     ``sizes`` has a ``row`` number for each document, with its ``size`` and its source's
     ``source_size`` and ``target``. ``pieces`` is the schedule: from its word ``slot_start`` on, the
     block in ``slot`` holds ``words`` words of that row in ``epoch``, from the row's word ``start``.
+    The pieces of a source add up to its ``quota``.
     """
 
     sizes: DataFrame
@@ -69,21 +69,20 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The planned ``docs``, once per use and in the order in which the schedule reaches them.
 
-        Adds the ``slot`` and ``slot_start`` where a use begins. The document at which a source
-        reaches its target ends there; all other texts are whole.
+        Adds the ``slot`` and ``slot_start`` where a use begins. Every text is whole. The use in
+        which a source reaches its target is kept if at least half of it is planned, so the source
+        ends within half of that document of its target. A source's only use is always kept.
         """
         uses = (
-            self.pieces.groupBy("key", "row", "epoch", "size")
+            self.pieces.groupBy("key", "row", "epoch", "size", "quota")
             .agg(F.expr("min(struct(slot, slot_start)) AS first"), F.expr("sum(words) AS words"))
-            .selectExpr("key", "struct(first.*, nullif(words, size) AS cut) AS use")
+            .where("2 * words >= size OR words = quota")
             .groupBy("key")
-            .agg(F.expr("collect_list(use) AS slot"))
+            .agg(F.expr("collect_list(first) AS slot"))
         )
         # Until the last step, the output column slot holds all that is known of a use.
         used = pick(docs, settle(uses), "source").withColumn("slot", F.explode("slot"))
-        ordered = used.orderBy("slot.slot", "slot.slot_start")
-        trimmed = with_fields(ordered, computed(_first_words, "text string", "text", "slot.cut"))
-        return with_fields(trimmed, F.col("slot").dropFields("cut"))
+        return with_fields(used.orderBy("slot.slot", "slot.slot_start"), F.col("slot"))
 
 
 def plan_mix(
@@ -132,7 +131,7 @@ def plan_mix(
     return Mix(
         sized.select("row", "key", "source", "size", "source_size", "target"),
         pieces.select(
-            "slot", "slot_start", "source", "row", "key", "size", "epoch", "start", "words"
+            "slot", "slot_start", "source", "row", "key", "size", "epoch", "start", "words", "quota"
         ),
     )
 
@@ -233,14 +232,3 @@ def _laid_end_to_end(rows: DataFrame, ties: str) -> DataFrame:
     return laned.join(lanes, ["source_no", "lane"]).selectExpr(
         "*", f"lane_offset + sum(size) OVER ({within}) - size AS offset"
     )
-
-
-def _first_words(texts: pa.Array, counts: pa.Array) -> tuple[pa.Array]:
-    """Each text up to its first ``count`` words; whole where that is null."""
-    if counts.null_count == len(counts):
-        return (texts,)
-    kept = [
-        text.removesuffix(text.split(None, count)[-1]).rstrip() if count else text
-        for text, count in zip(as_bytes(texts), counts.to_pylist(), strict=True)
-    ]
-    return (pa.array(kept, pa.binary()).view(pa.string()),)

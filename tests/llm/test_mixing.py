@@ -47,6 +47,14 @@ def assert_meets_targets(usage, rows):
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
 
 
+def in_whole_documents(row):
+    """The words taken from a document, to the nearest whole use. A source keeps at least one."""
+    if not row.taken:
+        return 0
+    uses = (2 * row.taken + row.size) // (2 * row.size)
+    return max(uses, row.taken == round(row.target)) * row.size
+
+
 @pytest.fixture(scope="module")
 def skewed_rows():
     rng = random.Random(6)
@@ -69,17 +77,26 @@ def test_odd_rows_are_planned_and_given_as_planned(spark, skewed_rows):
 
     balance = Counter()
     for row in usage:
-        balance[row.doc_id] += row.taken
+        balance[row.doc_id] += in_whole_documents(row)
     for row in mixed:
         balance[row["doc_id"]] -= len(words_of(row["text"]))
         originals = [text or "" for doc_id, text, _ in rows if doc_id == row["doc_id"]]
-        assert any(text.startswith(row["text"]) for text in originals)
+        assert row["text"] in originals
     assert not any(balance.values())
     places = [(row["slot"], row["slot_start"]) for row in mixed]
     assert places == sorted(set(places))
     assert keeps_clashes(mixed)
 
 
+@pytest.mark.parametrize(("target", "uses"), [(2, 1), (11, 1), (12, 2), (37, 5)])
+def test_the_document_at_the_target_is_kept_or_left_out_whole(spark, target, uses):
+    texts = [f" {prose(random.Random(n), 8)}\n" for n in range(4)]
+    docs = table(spark, SOURCED, [(n, text, "a") for n, text in enumerate(texts)])
+    mixed = plan_mix(docs, {"a": 1}, share=target / 32).apply(docs).collect()
+    assert all(doc.text == texts[doc.doc_id] for doc in mixed)
+    assert len(mixed) == uses
+
+
 def test_blocks_are_equal_evenly_spread_and_independent_of_layout(spark, skewed_rows):
     docs, weights = table(spark, SOURCED, skewed_rows), {"big": 4, "mid": 2, None: 1}
     pieces = plan_mix(docs, weights, share=0.5, block_words=16).pieces.drop("row").collect()

@@ -7,10 +7,11 @@ import pytest
 import corpus_pipeline
 from ledger_risk.llm.byte_bpe import ByteVocabulary
 from ledger_risk.llm.frames import settle
+from ledger_risk.llm.mixing import plan_mix
 from ledger_risk.llm.tables import BYTE_RANKS_FILE, DOCUMENTS, tokenizer_file
 from tests.llm.support import ODD_TEXTS, stored, with_clashes, words_of
 from tests.llm.test_byte_bpe import merging
-from tests.llm.test_mixing import plain_targets
+from tests.llm.test_mixing import assert_meets_targets, in_whole_documents
 from tests.llm.test_passages import kept_words
 from tests.llm.test_simhash import plain_groups
 from tests.support import table, write_parquet
@@ -55,12 +56,21 @@ def test_repeated_passages_are_cut_and_clean_documents_untouched(steps):
     assert all(doc.n_chars == len(doc.text) for doc in after)
 
 
-def test_the_mixed_sources_meet_their_targets(steps):
-    sizes, taken = Counter(), Counter()
-    for docs, words in zip(steps["source_mix"], (sizes, taken), strict=True):
-        for doc in docs:
-            words[doc.source] += len(words_of(doc.text))
-    assert taken == pytest.approx(plain_targets(sizes), abs=0.5)
+def test_the_mixed_sources_meet_their_targets(spark, steps):
+    before, after = steps["source_mix"]
+    usage = plan_mix(table(spark, DOCUMENTS.schema, before), (5, 2, 1)).usage().collect()
+    assert_meets_targets(usage, [(doc.doc_id, doc.text, doc.source) for doc in before])
+    planned, taken = Counter(), Counter()
+    for row in usage:
+        planned[row.source, row.doc_id] += in_whole_documents(row)
+    for doc in after:
+        taken[doc.source, doc.doc_id] += len(words_of(doc.text))
+    assert taken == planned
+
+
+def test_mixed_documents_are_whole(steps):
+    before, after = steps["source_mix"]
+    assert set(after) <= set(before)
 
 
 def test_every_use_is_encoded(spark, steps):
