@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledger_risk.cli import JOBS
 from ledger_risk.domain import MODEL_NAMES
-from ledger_risk.models import search
+from ledger_risk.models import fitting, search
 from ledger_risk.models.detector import Detector, fit_detector, train_detector
 from ledger_risk.models.families import FULL_GRIDS, BalancedBoosted, Boosted, Forest, covering_run
 from ledger_risk.models.fitting import first_trees, with_scores
@@ -117,6 +117,18 @@ def test_scores_do_not_depend_on_the_number_of_cores(spark):
     assert len(set(scores[0])) > 10
 
 
+def test_a_deep_forest_takes_all_its_rows_in_few_partitions(spark):
+    with (
+        patch.object(fitting, "_PARTITION_ROWS", 10),
+        patch.object(search, "fit", wraps=search.fit) as fit,
+    ):
+        data = search.TrainingData(made_up_train(spark, 90, 30))
+        scored = data.out_of_fold_scores(Forest(trees=2))
+    fitted = [call.args[1].rows for call in fit.call_args_list]
+    assert [(rows.count(), rows.rdd.getNumPartitions()) for rows in fitted] == [(120, 4)] * 3
+    assert (scored.count(), scored.rdd.getNumPartitions()) == (120, 4 * 3)
+
+
 def test_a_fit_learns_from_a_bounded_sample_but_all_accounts_are_scored(spark):
     with session_settings(spark, {search.MAX_FIT_ROWS_SETTING: 150}):
         data = search.TrainingData(made_up_train(spark, 900, 300))
