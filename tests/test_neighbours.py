@@ -1,10 +1,14 @@
 """Neighbour search against brute force, and the oversampling that builds on it."""
 
+import tracemalloc
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ledger_risk.operators import kernels
 from ledger_risk.operators.neighbours import (
     BLOCK_ROWS_SETTING,
     nearest_neighbours,
@@ -61,6 +65,40 @@ def test_search_by_cells_is_exact(spark, name):
     assert_same_rows(found, brute_force(points))
 
 
+def test_searching_a_block_takes_less_memory_than_a_copy_of_it():
+    dice = np.random.default_rng(8)
+    centres = 6 * dice.normal(size=(150, 61))
+    points = centres[dice.integers(150, size=80_000)] + dice.normal(size=(80_000, 61))
+    lists = pa.ListArray.from_arrays(np.arange(0, points.size + 1, 61), points.ravel())
+    ids, folds = [f"C{i}" for i in range(len(points))], np.zeros(len(points), np.int32)
+    batches = pa.table({"id": ids, "fold": folds, "features": lists}).to_batches(7000)
+    placed = pa.Table.from_batches(kernels.nearest_centre(batch, centres) for batch in batches)
+    members = placed.rename_columns([f"neighbour_{name}" for name in placed.column_names])
+    queries = placed[:16_000].rename_columns(["account_id", *placed.column_names[1:]])
+    queries = queries.append_column("reach", pa.array(np.full(len(queries), 15.0)))
+    cells = kernels.Cells(centres, np.full(150, 15.0), np.zeros(150, int), np.zeros(150, int))
+    arrow_bytes, keep_nearest = [pa.total_allocated_bytes()], kernels._keep_nearest
+
+    def watched(*arguments):
+        arrow_bytes.append(pa.total_allocated_bytes())
+        keep_nearest(*arguments)
+
+    tracemalloc.start()
+    try:
+        with patch.object(kernels, "_keep_nearest", watched):
+            hits = kernels.search_block(queries, members, cells, None, 5)
+            assert not len(kernels.search_block(queries, members, cells, 1.0, 5))
+        _, numpy_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert numpy_bytes + max(arrow_bytes) - arrow_bytes[0] < points.nbytes
+    assert len(hits) == 5 * len(queries)
+    for i in (0, 7000, 15_999):
+        expected = np.linalg.norm(points - points[i], axis=1).argsort()[1:6]
+        assert hits["neighbour_id"][5 * i : 5 * i + 5].to_pylist() == [ids[j] for j in expected]
+
+
 def test_approximate_search_finds_nine_in_ten_neighbours(spark, sample_dir):
     exact = run_sql(preparation_sql.MINORITY_NEIGHBOURS, sample_dir)
     farthest = {row["account_id"]: row["distance"] for row in exact if row["neighbour_rank"] == 5}
