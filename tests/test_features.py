@@ -2,9 +2,10 @@
 
 import math
 import random
-from unittest.mock import patch
+from unittest.mock import PropertyMock, patch
 
 import pytest
+from pyspark import SparkContext
 
 from ledger_risk import schemas
 from ledger_risk.operators import (
@@ -163,6 +164,31 @@ def test_transactions_are_shuffled_once_and_stay_in_the_jvm(spark, tiny_dir, job
     assert "Python" not in plan
 
 
+@pytest.fixture
+def long_ledger(spark):
+    """600,000 made-up payments, in a session that by itself would give them all to one task."""
+    with (
+        patch.object(SparkContext, "defaultParallelism", PropertyMock(return_value=1)),
+        session_settings(spark, {"spark.sql.shuffle.partitions": 1}),
+    ):
+        yield spark.range(600_000).selectExpr(
+            "'train' AS split_name",
+            "'C' || id % 20000 AS account_id",
+            "id DIV 20000 AS txn_hour",
+            "'PAYMENT' AS txn_action",
+            "0 AS unauthorized_overdraft",
+            *(f"2D AS {name}" for name in ("amount", "old_balance", "new_balance")),
+        ).checkpoint()
+
+
+def test_more_transactions_are_summarised_by_more_tasks(long_ledger):
+    tasks = summary.account_summary(long_ledger).rdd.glom().collect()
+    sizes = [sum(row.num_transactions for row in task) for task in tasks]
+    assert {(row.total_out, row.max_freq_d) for task in tasks for row in task} == {(60, 24)}
+    assert sum(sizes) == 600_000
+    assert max(sizes) <= 250_000
+
+
 WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": 10_000}
 
 
