@@ -17,6 +17,7 @@ from ledger_risk.operators import (
     summary,
     transactions,
 )
+from ledger_risk.operators.audits import summary_reconciliation
 from ledger_risk.operators.features import FeatureRules
 from ledger_risk.operators.slicing import LARGE_GROUP_SETTING
 from ledger_risk.plans import audits
@@ -189,6 +190,14 @@ def test_more_transactions_are_summarised_by_more_tasks(long_ledger):
     assert max(sizes) <= 250_000
 
 
+def test_reconciling_many_transactions_keeps_the_small_partitions(spark, long_ledger):
+    supplied = table(spark, schemas.SUMMARIES, [("C1", "train", 31, *[2.0] * 9, 1, 24)])
+    compared = summary_reconciliation(supplied, summary.account_summary(long_ledger))
+    gaps = {row.metric: row.max_gap for row in compared.collect()}
+    assert (gaps["num_transactions"], gaps["total_out"], gaps["max_freq_d"]) == (1, 58, 0)
+    assert ", 3), REPARTITION_BY_NUM" in physical_plan(compared)
+
+
 WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": 10_000}
 
 
