@@ -129,6 +129,14 @@ def test_a_deep_forest_takes_all_its_rows_in_few_partitions(spark):
     assert (scored.count(), scored.rdd.getNumPartitions()) == (120, 4 * 3)
 
 
+def test_fits_on_the_same_rows_share_one_conversion_to_vectors(spark):
+    with patch.object(fitting, "array_to_vector", wraps=fitting.array_to_vector) as convert:
+        data = search.TrainingData(made_up_train(spark, 20, 10))
+        models = [data.fit(Boosted(trees=trees, depth=1)) for trees in (1, 2)]
+    assert convert.call_count == 1
+    assert [model.numFeatures for model in models] == [3, 3]
+
+
 def test_a_fit_learns_from_a_bounded_sample_but_all_accounts_are_scored(spark):
     with session_settings(spark, {search.MAX_FIT_ROWS_SETTING: 150}):
         data = search.TrainingData(made_up_train(spark, 900, 300))
