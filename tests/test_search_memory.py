@@ -1,9 +1,11 @@
 """How many accounts the Python tasks of a job hold while they search for neighbours."""
 
+import tracemalloc
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledger_risk.models.families import BalancedBoosted, Boosted, Forest
@@ -61,6 +63,40 @@ def holding_few_accounts(spark, folder):
     assert members <= MINORITY / 3
 
 
+def bytes_to_search_one_cell(points, visitors, folds):
+    """The peak memory of a search for the first points among all, whose hits must be exact."""
+    numbers, centre = np.arange(len(points)), points.mean(axis=0, keepdims=True)
+    lists = pa.ListArray.from_arrays(np.arange(0, points.size + 1, points.shape[1]), points.ravel())
+    ids = [f"C{i:05}" for i in numbers]
+    batch = pa.record_batch({"id": ids, "fold": numbers % folds, "features": lists})
+    placed = pa.Table.from_batches([kernels.nearest_centre(batch, centre)])
+    members = placed.rename_columns([f"neighbour_{name}" for name in placed.column_names])
+    queries = placed[:visitors].rename_columns(["account_id", *placed.column_names[1:]])
+    queries = queries.append_column("reach", pa.array(np.full(visitors, np.inf)))
+    cells = kernels.Cells(centre, np.full(1, np.inf), np.zeros(1, int), np.zeros(1, int))
+
+    tracemalloc.start()
+    try:
+        hits = kernels.search_block(queries, members, cells, None, 5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    found = hits["neighbour_id"].to_numpy().reshape(folds, visitors, 5)
+    for i in range(visitors):
+        order = np.linalg.norm(points - points[i], axis=1).argsort(kind="stable")
+        for fold in range(folds):
+            expected = order[(order % folds == fold) & (order != i)][:5]
+            assert found[fold, i].tolist() == [ids[j] for j in expected]
+    return peak
+
+
+def test_nearly_equal_accounts_are_told_apart_in_little_memory():
+    dice = np.random.default_rng(12)
+    points = dice.normal(size=61) + 1e-7 * dice.normal(size=(1500, 61))
+    assert bytes_to_search_one_cell(points, visitors=500, folds=3) < 20 * 2**20
+
+
 def test_storing_tuned_models_holds_few_accounts(spark, month_dir, tmp_path):
     with holding_few_accounts(spark, tmp_path):
         scores = training.store_tuned_models(spark, month_dir, grids=GRIDS)
