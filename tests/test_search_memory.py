@@ -97,6 +97,11 @@ def test_nearly_equal_accounts_are_told_apart_in_little_memory():
     assert bytes_to_search_one_cell(points, visitors=500, folds=3) < 20 * 2**20
 
 
+def test_a_crowded_cell_is_searched_without_a_copy_of_it():
+    points = np.random.default_rng(13).integers(2, size=(60_000, 61)).astype(float)
+    assert bytes_to_search_one_cell(points, visitors=20, folds=1) < points.nbytes / 3
+
+
 def test_storing_tuned_models_holds_few_accounts(spark, month_dir, tmp_path):
     with holding_few_accounts(spark, tmp_path):
         scores = training.store_tuned_models(spark, month_dir, grids=GRIDS)
