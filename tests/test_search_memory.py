@@ -123,3 +123,27 @@ def test_training_the_ensemble_holds_few_accounts(spark, month_dir, tmp_path):
     with holding_few_accounts(spark, tmp_path):
         scores = training.train_ensemble(spark, month_dir, grids=GRIDS)
         assert scores.where("score BETWEEN 0 AND 1").count() == 30
+
+
+def test_training_on_nearly_equal_fraudsters_measures_few_pairs_at_once(spark, tmp_path):
+    # Made-up accounts: every third is a fraudster, and fraudsters differ by less than a cent.
+    dice, splits = np.random.default_rng(14), ["train"] * 4800 + ["val"] * 30
+    amounts = dice.uniform(1, 90_000, (len(splits), 9))
+    amounts[::3] = amounts[0] + dice.uniform(0, 0.01, amounts[::3].shape)
+    accounts = [(i, f"C{i}", split) for i, split in enumerate(splits)]
+    data_dir = write_data_folder(
+        tmp_path / "month",
+        supplied_summaries=[(name, split, 1, *amounts[i], 1, 1) for i, name, split in accounts],
+        account_labels=[(name, split, i, int(i % 3 == 0)) for i, name, split in accounts],
+    )
+    log, keep_nearest = tmp_path / "pairs.txt", kernels._keep_nearest
+
+    def watched(nearest, distances, i, j, measured):
+        with log.open("a") as lines:
+            lines.write(f"{len(measured)}\n")
+        keep_nearest(nearest, distances, i, j, measured)
+
+    with patch.object(kernels, "_keep_nearest", watched):
+        scores = training.train_ensemble(spark, data_dir, grids=GRIDS)
+        assert scores.where("score BETWEEN 0 AND 1").count() == 30
+    assert np.loadtxt(log).max() <= 2048
